@@ -1,9 +1,14 @@
-"""Expressions over nested match documents. Null lists read as empty, null runs and extras as 0."""
+"""Expressions over nested match documents. Null lists read as empty, null runs and extras as 0.
+
+Those on a single delivery use no lambdas, which Spark would interpret instead of compiling.
+"""
+
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scorebox.functions.columns import ColumnOrName, column, count_of, length_of, or_zero, sum_of
+from scorebox.functions.columns import ColumnOrName, column, length_of, let, named, or_zero, sum_of
 
 # Dismissals credited to the bowler, and the one way of leaving the crease that costs no wicket.
 BOWLER_DISMISSALS = ("bowled", "caught", "caught and bowled", "lbw", "stumped", "hit wicket")
@@ -38,12 +43,13 @@ def is_out(wicket: Column) -> Column:
 
 def wickets_lost(delivery: Column) -> Column:
     """Wickets the batting side lost on a delivery."""
-    return count_of(delivery["wickets"], is_out)
+    return length_of(F.array_remove(delivery["wickets"]["kind"], RETIRED_HURT))
 
 
 def wickets_taken(delivery: Column) -> Column:
     """Wickets credited to the bowler of a delivery."""
-    return count_of(delivery["wickets"], lambda wicket: wicket["kind"].isin(*BOWLER_DISMISSALS))
+    other_kinds = reduce(F.array_remove, BOWLER_DISMISSALS, delivery["wickets"]["kind"])
+    return departures(delivery) - length_of(other_kinds)
 
 
 def deliveries_of(overs: ColumnOrName) -> Column:
@@ -51,21 +57,20 @@ def deliveries_of(overs: ColumnOrName) -> Column:
     return F.flatten(F.array_compact(column(overs)["deliveries"]))
 
 
-def placed_deliveries(innings: Column) -> Column:
-    """An innings as one list of `team, over, ball, delivery`; ball counts from 1, wides included."""
+def placed_overs(innings: Column) -> Column:
+    """An innings' overs as `over, deliveries, bowled_before`, the last being the deliveries ahead of it."""
+
+    def place(sizes: Column) -> Column:
+        before = F.transform(sizes, lambda _, at: sum_of(F.slice(sizes, 1, at)))
+        overs = innings["overs"]
+        return F.arrays_zip(*named({"over": overs["over"], "deliveries": overs["deliveries"], "bowled_before": before}))
+
+    return let(F.transform(innings["overs"], lambda over: length_of(over["deliveries"])), place)
 
-    def place(over: Column) -> Column:
-        return F.transform(
-            over["deliveries"],
-            lambda delivery, at: F.struct(
-                innings["team"].alias("team"),
-                over["over"].alias("over"),
-                (at + 1).alias("ball"),
-                delivery.alias("delivery"),
-            ),
-        )
 
-    return F.flatten(F.array_compact(F.transform(innings["overs"], place)))
+def deliveries_in(innings: ColumnOrName) -> Column:
+    """How many deliveries a list of innings holds."""
+    return sum_of(innings, lambda it: sum_of(it["overs"], lambda over: length_of(over["deliveries"])))
 
 
 def runs_in(overs: ColumnOrName) -> Column:

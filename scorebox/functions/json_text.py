@@ -14,6 +14,8 @@ from scorebox.schemas import TEXT, struct
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_fault"}
 _CLOSED = struct(closed=T.BooleanType(), _fault=TEXT)
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+# The next member of an object, if its value is a string without escapes or begins as an integer does.
+_PLAIN_MEMBER = r'\G([{,] *+"[^"\\]*+": *+)(?:(")[^"\\\x00-\x1f]*+"|-?(?:0|[1-9]\d*+))'
 
 
 def parse_object(text: Column, schema: T.StructType | T.MapType) -> Column:
@@ -78,6 +80,11 @@ def object_entries(parsed: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
 
 
+def without_values(text: Column) -> Column:
+    """An object's text with its leading strings as "0" and integers as 0. Its fields, types and faults stay."""
+    return F.regexp_replace(text, _PLAIN_MEMBER, r"$1$2\0$2")
+
+
 def parse_untyped(text: Column) -> Column:
     """Any JSON object as a map, to be read with `untyped_name` and `untyped_kind`.
 

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from scorebox.sources.scratch import small_table
+from scorebox.sources.filesystem import Location
 
 # Models learn from before this day and are judged on what came after.
 HELD_OUT_FROM = date(2025, 1, 1)
@@ -18,30 +18,30 @@ log = logging.getLogger(__name__)
 
 
 def _write(spark: SparkSession, path: str, values: dict) -> None:
-    small_table(spark, [(json.dumps(values),)], "value string").write.text(path)
+    Location(spark, path).create(json.dumps(values))
 
 
 def _read(spark: SparkSession, path: str) -> dict:
-    return json.loads(spark.read.text(path).first().value)
+    return json.loads(Location(spark, path).read_text())
 
 
 def save_parameters(spark: SparkSession, model_path: str, **parameters: object) -> None:
     """Store parameters whose size is fixed by the model, not by the data."""
-    _write(spark, f"{model_path}/parameters", parameters)
+    _write(spark, f"{model_path}/parameters.json", parameters)
 
 
 def load_parameters(spark: SparkSession, model_path: str) -> dict:
     """The parameters a model was saved with."""
-    return _read(spark, f"{model_path}/parameters")
+    return _read(spark, f"{model_path}/parameters.json")
 
 
 def save_evaluation(spark: SparkSession, model_path: str, **figures: object) -> dict:
     """Log a model's held-out figures and keep them beside it."""
     log.info("Held-out evaluation of %s: %s", model_path, figures)
-    _write(spark, f"{model_path}/evaluation", figures)
+    _write(spark, f"{model_path}/evaluation.json", figures)
     return figures
 
 
 def load_evaluation(spark: SparkSession, model_path: str) -> dict:
     """The held-out figures kept beside a model."""
-    return _read(spark, f"{model_path}/evaluation")
+    return _read(spark, f"{model_path}/evaluation.json")

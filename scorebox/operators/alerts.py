@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebox import schemas
-from scorebox.functions.cricket import BATTING, BOWLING
-from scorebox.functions.statistics import Z_THRESHOLD, is_extreme, sample_deviation, z_score
-from scorebox.operators import gold
+from scorebox.functions.cricket import BATTING, BOWLING, balls_per_rate, overs_notation, published_rate
 from scorebox.functions.joins import stack
+from scorebox.functions.statistics import Z_THRESHOLD, is_extreme, sample_deviation, z_score
 
 ROLES = (BATTING, BOWLING)
 PERFORMANCE_KEY = ("metric_type", "player_name", "match_id")
@@ -29,13 +28,18 @@ def performances(player_stats: DataFrame, bowler_stats: DataFrame) -> DataFrame:
 
 
 def performances_in(totals: DataFrame) -> DataFrame:
-    """Both populations from gold totals."""
-    return performances(gold.player_stats(totals), gold.bowler_stats(totals))
+    """The same populations straight from gold totals, in one pass over them."""
+    bats = (F.col("gold_table") == "player_stats") & (F.col("balls") > 0)
+    bowls = (F.col("gold_table") == "bowler_stats") & (overs_notation("balls") >= FEWEST_OVERS)
+    members = totals.where(bats | bowls).withColumn("metric_type", F.when(bats, BATTING).otherwise(BOWLING))
+    rate = published_rate("runs", "balls", balls_per_rate("metric_type"))
+    return members.select("metric_type", F.col("name").alias("player_name"), "match_id", rate.alias("rate"))
 
 
 def baselines(performances: DataFrame) -> DataFrame:
     """Size, mean and sample standard deviation of each population: two rows, even if one is empty."""
-    roles = performances.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(ROLES))).alias("metric_type"))
+    one_row = performances.sparkSession.range(1, numPartitions=1)
+    roles = one_row.select(F.explode(F.lit(list(ROLES))).alias("metric_type"))
     return (
         stack([performances, roles])
         .groupBy("metric_type")

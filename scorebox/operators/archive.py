@@ -33,30 +33,32 @@ def innings_rows(docs: DataFrame, *keep: ColumnOrName, regular_only: bool = Fals
 
 
 def delivery_rows(docs: DataFrame, *keep: ColumnOrName, regular_only: bool = False) -> DataFrame:
-    """One row per delivery: those of `innings_rows` with `team`, `over` and the `delivery` struct."""
+    """One row per delivery: those of `innings_rows` with `team`, `over`, `ball` and the `delivery` struct."""
+    return _unnest(innings_rows(docs, *keep, regular_only=regular_only), F.col("inning.overs"))
+
+
+def numbered_deliveries(innings: DataFrame) -> DataFrame:
+    """Like `delivery_rows`, from rows of innings, and with each delivery's `seq` in its innings from 1."""
+    deliveries = _unnest(innings, documents.placed_overs(F.col("inning")))
+    return deliveries.withColumn("seq", (F.col("bowled_before") + F.col("ball")).cast("int")).drop("bowled_before")
+
+
+def _unnest(innings: DataFrame, overs: Column) -> DataFrame:
+    """A ball's number is its position in the over from 1, wides and no-balls included."""
     return (
-        innings_rows(docs, *keep, regular_only=regular_only)
-        .select("*", "inning.team", F.inline("inning.overs"))
-        .withColumn("delivery", F.explode("deliveries"))
+        innings.select("*", "inning.team", F.inline(overs))
+        .select("*", F.posexplode("deliveries").alias("ball", "delivery"))
+        .withColumn("ball", F.col("ball") + 1)
         .drop("inning", "deliveries")
     )
 
 
 def flat_deliveries(docs: DataFrame) -> DataFrame:
     """Every delivery under a key that can't collide, `doc_id, innings_no, seq`, with its first wicket."""
-    placed = innings_rows(docs, documents.match_id().alias("match_id")).select(
-        "*", F.posexplode(documents.placed_deliveries(F.col("inning"))).alias("at", "it")
-    )
-    delivery = F.col("it.delivery")
+    delivery = F.col("delivery")
     wicket = F.get(delivery["wickets"], 0)
-    return placed.select(
-        "doc_id",
-        "innings_no",
-        (F.col("at") + 1).alias("seq"),
-        "match_id",
-        "it.team",
-        "it.over",
-        "it.ball",
+    return numbered_deliveries(innings_rows(docs, documents.match_id().alias("match_id"))).select(
+        *("doc_id", "innings_no", "seq", "match_id", "team", "over", "ball"),
         *named(documents.event_fields(delivery)),
         (documents.departures(delivery) > 0).cast("int").alias("is_wicket"),
         wicket["player_out"].alias("player_out"),
@@ -79,36 +81,36 @@ def phase_summary(docs: DataFrame) -> DataFrame:
     return describe_phases(phases, "doc_id")
 
 
-def _marked_deliveries(over: Column) -> Column:
-    """An over's deliveries with their over.ball in tenths. A wide has the number of the ball it delays."""
-    deliveries = over["deliveries"]
+def declared_powerplays(docs: DataFrame) -> DataFrame:
+    """Scoring inside each powerplay that a document declares. Overlapping ones each count a ball.
 
-    def mark(delivery: Column, at: Column) -> Column:
-        legal_before = sum_of(F.slice(deliveries, 1, at), documents.legal_balls)
-        return F.struct(
-            (over["over"].cast("long") * 10 + legal_before + 1).alias("mark"),
-            documents.total_runs(delivery).alias("runs"),
-            documents.legal_balls(delivery).alias("legal_balls"),
-            documents.wickets_lost(delivery).alias("wickets"),
-        )
+    Bounds are written over.ball, and a wide or no-ball has the number of the legal ball it delays.
+    """
+    first, last = (F.round(F.col("powerplay")[bound] * 10) for bound in ("from", "to"))
 
-    return F.transform(deliveries, mark)
+    def inside(over: Column) -> Column:
+        start, deliveries = over["over"].cast("long") * 10 + 1, over["deliveries"]
 
+        def is_inside(_: Column, at: Column) -> Column:
+            mark = start + sum_of(F.slice(deliveries, 1, at), documents.legal_balls)
+            return mark.between(F.col("first"), F.col("last"))
+
+        # Most overs lie wholly outside, and their balls are never looked at.
+        overlaps = (start <= F.col("last")) & (start + F.size(deliveries) > F.col("first"))
+        return F.when(overlaps, F.filter(deliveries, is_inside))
 
-def declared_powerplays(docs: DataFrame) -> DataFrame:
-    """Scoring inside each powerplay that a document declares. Overlapping ones each count a ball."""
-    marked = F.flatten(F.array_compact(F.transform("inning.overs", _marked_deliveries)))
     powerplays = (
         innings_rows(docs)
-        .withColumn("marked", marked)
-        .select("doc_id", "innings_no", "marked", F.posexplode("inning.powerplays").alias("at", "powerplay"))
+        .select("doc_id", "innings_no", "inning.overs", F.posexplode("inning.powerplays").alias("at", "powerplay"))
+        .withColumns({"first": first, "last": last})
+        .withColumn("played", F.flatten(F.array_compact(F.transform("overs", inside))))
     )
-    first, last = (F.round(F.col("powerplay")[bound] * 10) for bound in ("from", "to"))
-    inside = powerplays.withColumn("marked", F.filter("marked", lambda ball: ball["mark"].between(first, last)))
-    return inside.select(
+    return powerplays.select(
         "doc_id",
         "innings_no",
         (F.col("at") + 1).alias("powerplay_no"),
         "powerplay.type",
-        *(sum_of(F.col("marked")[name]).alias(name) for name in ("runs", "legal_balls", "wickets")),
+        sum_of("played", documents.total_runs).alias("runs"),
+        sum_of("played", documents.legal_balls).alias("legal_balls"),
+        sum_of("played", documents.wickets_lost).alias("wickets"),
     ).withColumn("run_rate", rate("runs", "legal_balls"))

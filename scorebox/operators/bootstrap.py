@@ -2,10 +2,11 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.functions.columns import let, named, sum_of
 from scorebox.functions.cricket import STRIKE_RATE_BALLS, rate
 from scorebox.functions.joins import lookup
 from scorebox.operators.players import batting_by_match
@@ -18,14 +19,20 @@ STRATUM_MATCHES = 512
 _SUMS = ("runs", "balls")
 
 
-def _resample(number: Column) -> Column:
-    """Runs and balls of as many draws from `own` as it has matches. Draws are hashes, so they repeat."""
+def _resampled_totals(seed: Column, matches: Column, resamples: int) -> Column:
+    """For each resample, the `runs, balls` of as many draws from `matches` as there are matches."""
 
-    def draw(seed: Column) -> Column:
-        return F.transform("own", lambda _, at: F.col("own")[F.pmod(F.xxhash64(seed, at), F.size("own"))])
+    @F.arrow_udf("array<struct<runs: long, balls: long>>")
+    def resample(seeds: pa.Array, runs: pa.Array, balls: pa.Array) -> pa.Array:
+        totals = np.empty((2, len(seeds), resamples), np.int64)
+        for row, start in enumerate(seeds.to_pylist()):
+            size = len(runs[row])
+            draws = np.random.default_rng(abs(start)).integers(size, size=(size, resamples))
+            totals[:, row] = [amounts[row].values.to_numpy()[draws].sum(axis=0) for amounts in (runs, balls)]
+        pairs = pa.StructArray.from_arrays(list(totals.reshape(2, -1)), _SUMS)
+        return pa.ListArray.from_arrays(np.arange(len(seeds) + 1, dtype=np.int32) * resamples, pairs)
 
-    drawn = let(F.xxhash64("batsman", "stratum", number), draw)
-    return let(drawn, lambda matches: F.struct(*named({name: sum_of(matches[name]) for name in _SUMS})))
+    return resample(seed, matches["runs"], matches["balls"])
 
 
 def strike_rate_intervals(
@@ -34,7 +41,8 @@ def strike_rate_intervals(
     """Each batsman's career strike rate, with the range that holds `coverage` of its resampled values.
 
     A career is resampled as one array. One too long for that is dealt at random into strata, which are
-    resampled apart and added up; that loses about one part in `stratum_matches` of the variance.
+    resampled apart and added up; that loses about one part in `stratum_matches` of the variance. Draws
+    are seeded by the batsman's name, so the same input gives the same intervals.
     """
     matches = materialize(batting_by_match(events).select("batsman", "match_id", *_SUMS))
     careers = (
@@ -43,15 +51,12 @@ def strike_rate_intervals(
         .where(F.col("matches") >= FEWEST_MATCHES)
     )
     stratum = F.pmod(F.xxhash64("match_id"), F.ceil(F.col("matches") / stratum_matches))
-    strata = (
+    resampled = (
         lookup(matches, careers, ["batsman"])
         .groupBy(*careers.columns, stratum.alias("stratum"))
         .agg(F.sort_array(F.collect_list(F.struct(*_SUMS))).alias("own"))
-    )
-    # A stratum is few bytes and much work, so it is shared out by count instead of by size.
-    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    resampled = strata.repartition(tasks, "batsman", "stratum").select(
-        *careers.columns, F.transform(F.sequence(F.lit(1), F.lit(resamples)), _resample).alias("totals")
+        .withColumn("totals", _resampled_totals(F.xxhash64("batsman", "stratum"), F.col("own"), resamples))
+        .drop("stratum", "own")
     )
     is_split = F.col("matches") > stratum_matches
     rejoined = (

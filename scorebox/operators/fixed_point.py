@@ -1,24 +1,20 @@
 """Ratings that are defined in terms of each other, solved on the graph of who met whom.
 
-Nodes and edges stay distributed throughout. One sweep is a join and an aggregation, and its result is
-stored, so losing an executor costs at most part of a sweep. Only a few dot products per sweep are
-collected. They blend the last sweeps into a far better guess than the last one alone (Anderson
-acceleration; Walker and Ni, 2011), which cuts the number of sweeps to about a third.
+One sweep passes every value along the edges. Only a few dot products per sweep leave the executors.
+They blend the last sweeps into a far better guess than the last one alone (Anderson acceleration;
+Walker and Ni, 2011), which cuts the number of sweeps to about a third.
 """
 
 import logging
-import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from scorebox.functions.joins import lookup
-from scorebox.session import cached
-from scorebox.sources.scratch import materialize
+from scorebox.operators.networks import EDGES_PER_TASK, laid_out
+from scorebox.sources.scratch import checkpoint, materialize
 
 MOST_SWEEPS = 1000
-EDGES_PER_TASK = 1_000_000
 
 _MEMORY = 10
 _SETBACK = 4.0
@@ -57,18 +53,11 @@ class _Blender:
         return (weights / weights.sum()).tolist()
 
 
-def _slice_hubs(nodes: DataFrame, edges: DataFrame, edges_per_task: int) -> tuple[DataFrame, DataFrame]:
-    """Partition the edges by source once, dealing those of a hub into `slices` that each fit a task."""
-    degrees = edges.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("degree"))
-    slices = F.ceil(F.col("degree") / max(1, edges_per_task // 4)).cast("int")
-    nodes = materialize(nodes.join(degrees, "node", "left").withColumn("slices", slices))
-    hubs = nodes.where(F.col("slices") > 1).select(F.col("node").alias("source"), "slices")
-    own_slice = F.pmod(F.hash("target"), F.coalesce("slices", F.lit(1)))
-    sliced = lookup(edges, hubs, ["source"], "left").withColumn("slice", own_slice).drop("slices")
-    edge_count = nodes.agg(F.sum("degree")).first()[0] or 1
-    cores = nodes.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(edge_count / edges_per_task), min(cores, math.ceil(edge_count / 20_000)))
-    return nodes, sliced.repartition(tasks, "source", "slice").sortWithinPartitions("source", "slice")
+def _blend(weights: list[float]) -> Column:
+    """The weighted sum of a node's recent proposals. As an array, new weights need no new generated code."""
+    listed = ", ".join(f"{weight!r}D" for weight in weights)
+    terms = f"zip_with(array({listed}), slice(proposals, 1, {len(weights)}), (weight, proposal) -> weight * proposal)"
+    return F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)")
 
 
 def settle(
@@ -79,50 +68,37 @@ def settle(
     proposal: Column,
     error: Column,
     tolerance: float,
-    needs_target: bool = False,
+    mutual: bool = False,
     edges_per_task: int = EDGES_PER_TASK,
 ) -> DataFrame:
     """Find the `value` of each node that equals its own proposal.
 
     nodes: `node`, a first guess `value`, and whatever else the expressions read.
     edges: `source`, `target` and whatever else `message` reads.
-    message: what an edge brings its target, from `source_value` and, if `needs_target`, `target_value`.
+    message: what an edge brings its target, from `source_value` and, if edges are `mutual`, `target_value`.
     proposal: a node's next value, from `inflow`, the sum of its messages.
     error: an aggregate over nodes, with `step` as proposal minus value, that bounds how wrong `value` is.
     """
-    columns = nodes.columns
-    state, sliced = _slice_hubs(nodes, edges, edges_per_task)
-    state = state.withColumns(dict.fromkeys(("proposals", "steps"), F.array().cast("array<double>")))
+    step = proposal - F.col("value")
+    memory = {
+        "proposals": F.expr(f"slice(array_prepend(proposals, value + step), 1, {_MEMORY})"),
+        "steps": F.expr(f"slice(array_prepend(steps, step), 1, {_MEMORY})"),
+    }
+    figures = [
+        error.alias("error"),
+        F.expr("max(abs(step) / (1 + abs(value)))").alias("movement"),
+        *(F.expr(f"sum(step * get(steps, {age}))").alias(f"product_{age}") for age in range(_MEMORY)),
+    ]
     blender = _Blender()
-    each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    with cached(sliced):
+    with laid_out(nodes, edges, edges_per_task) as network:
+        state = network.nodes.withColumns(dict.fromkeys(memory, F.array().cast("array<double>")))
         for sweep in range(1, MOST_SWEEPS + 1):
-            sources = state.select(F.col("node").alias("source"), F.col("value").alias("source_value"), each_slice)
-            sent = sliced.join(sources, ["source", "slice"])
-            if needs_target:
-                sent = lookup(sent, state.select("node", "value").toDF("target", "target_value"), ["target"])
-            received = sent.groupBy(F.col("target").alias("node")).agg(F.sum(message).alias("inflow"))
-            state = materialize(
-                state.drop("inflow")
-                .join(received, "node", "left")
-                .fillna(0.0, "inflow")
-                .withColumn("step", proposal - F.col("value"))
-                .withColumns(
-                    {
-                        "proposals": F.expr(f"slice(array_prepend(proposals, value + step), 1, {_MEMORY})"),
-                        "steps": F.expr(f"slice(array_prepend(steps, step), 1, {_MEMORY})"),
-                    }
-                )
-            )
-            bound, movement, *products = state.agg(
-                error,
-                F.expr("max(abs(step) / (1 + abs(value)))"),
-                *(F.expr(f"sum(step * get(steps, {age}))") for age in range(_MEMORY)),
-            ).first()
+            received = network.gather(state, {"inflow": message}, mutual).fillna(0.0, "inflow")
+            observed = Observation()
+            state = checkpoint(received.withColumn("step", step).withColumns(memory).observe(observed, *figures))
+            bound, movement, *products = observed.get.values()
             log.debug("Sweep %d: error at most %s", sweep, bound)
             if bound is None or bound <= tolerance or movement <= _FLOATING_POINT_FLOOR:
-                return state.select(*columns)
-            weights = blender.weights(products[: blender.remembered + 1])
-            blend = " + ".join(f"{weight!r}D * proposals[{age}]" for age, weight in enumerate(weights) if weight)
-            state = state.withColumn("value", F.expr(blend))
+                return materialize(state.select(*nodes.columns))
+            state = state.withColumn("value", _blend(blender.weights(products[: blender.remembered + 1])))
     raise NotConverged(f"The error is still up to {bound} after {MOST_SWEEPS} sweeps")

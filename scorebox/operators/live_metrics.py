@@ -1,53 +1,68 @@
 """Scores per innings, batsman and bowler. They take events from a stream or from a table alike.
 
-Every event counts as it comes, so a repeat counts again, and runs that are all null sum to null.
+All three start as `tallies`, sums under one common set of columns, so a stream that feeds them all
+decodes its records once and keeps one state. Every event counts as it comes: a repeat counts again,
+and runs that are all null sum to null.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.functions.columns import named, or_zero, present
+from scorebox.functions.columns import fan_out, or_zero, present
 from scorebox.functions.cricket import STRIKE_RATE_BALLS, legal_flag, overs_notation, published_rate, rate
 from scorebox.schemas import INNINGS_KEY
 
 
-def _tally(events: DataFrame, keys: tuple[str, ...], runs: str, balls: Column) -> DataFrame:
-    sums = events.groupBy(*keys).agg(F.sum(runs).alias("runs"), F.sum(balls).alias("balls"))
-    return sums.where(F.col("balls") > 0)
+def tallies(events: DataFrame, *scores: str) -> DataFrame:
+    """Runs and balls per row of the named scores, or of all three. A row needs at least one ball."""
+    shares = {
+        "team": {"player": F.lit(None).cast("string"), "runs": "runs_total", "balls": legal_flag()},
+        "batsman": {"player": "batsman", "runs": "runs_batter", "balls": F.lit(1)},
+        "bowler": {"player": "bowler", "runs": "runs_total", "balls": legal_flag()},
+    }
+    return (
+        events.select(*INNINGS_KEY, fan_out(*({"score": F.lit(name), **shares[name]} for name in scores or shares)))
+        .groupBy(*INNINGS_KEY, "score", "player")
+        .agg(F.sum("runs").alias("runs"), F.sum("balls").alias("balls"))
+        .where(F.col("balls") > 0)
+    )
 
 
-def team_score(events: DataFrame) -> DataFrame:
-    """Runs, legal balls, overs and run rate of each innings with a legal ball."""
-    shown = {
-        "total_runs": "runs",
-        "total_balls": "balls",
-        "overs": overs_notation("balls"),
-        "run_rate": published_rate("runs", "balls"),
-    }
-    return _tally(events, INNINGS_KEY, "runs_total", legal_flag()).select(*INNINGS_KEY, *named(shown))
+def team_score(tallies: DataFrame) -> DataFrame:
+    """Runs, legal balls, overs and run rate of each innings."""
+    return tallies.where(F.col("score") == "team").select(
+        *INNINGS_KEY,
+        F.col("runs").alias("total_runs"),
+        F.col("balls").alias("total_balls"),
+        overs_notation("balls").alias("overs"),
+        published_rate("runs", "balls").alias("run_rate"),
+    )
 
 
-def batsman_stats(events: DataFrame) -> DataFrame:
+def batsman_stats(tallies: DataFrame) -> DataFrame:
     """Runs, deliveries faced (wides too) and strike rate of each batsman in each innings."""
-    keys = (*INNINGS_KEY, "batsman")
-    shown = {
-        "runs_scored": "runs",
-        "balls_faced": "balls",
-        "strike_rate": published_rate("runs", "balls", STRIKE_RATE_BALLS),
-    }
-    return _tally(events, keys, "runs_batter", F.lit(1)).select(*keys, *named(shown))
+    return tallies.where(F.col("score") == "batsman").select(
+        *INNINGS_KEY,
+        F.col("player").alias("batsman"),
+        F.col("runs").alias("runs_scored"),
+        F.col("balls").alias("balls_faced"),
+        published_rate("runs", "balls", STRIKE_RATE_BALLS).alias("strike_rate"),
+    )
 
 
-def bowler_stats(events: DataFrame) -> DataFrame:
-    """Runs conceded (extras too), overs and economy of each bowler with a legal ball in an innings."""
-    keys = (*INNINGS_KEY, "bowler")
-    shown = {
-        "runs_conceded": "runs",
-        "balls_bowled": "balls",
-        "overs_bowled": overs_notation("balls"),
-        "economy_rate": published_rate("runs", "balls"),
-    }
-    return _tally(events, keys, "runs_total", legal_flag()).select(*keys, *named(shown))
+def bowler_stats(tallies: DataFrame) -> DataFrame:
+    """Runs conceded (extras too), overs and economy of each bowler in each innings."""
+    return tallies.where(F.col("score") == "bowler").select(
+        *INNINGS_KEY,
+        F.col("player").alias("bowler"),
+        F.col("runs").alias("runs_conceded"),
+        F.col("balls").alias("balls_bowled"),
+        overs_notation("balls").alias("overs_bowled"),
+        published_rate("runs", "balls").alias("economy_rate"),
+    )
+
+
+FROM_TALLIES = {"team": team_score, "batsman": batsman_stats, "bowler": bowler_stats}
 
 
 def momentum(events: DataFrame, length: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:

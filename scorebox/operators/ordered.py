@@ -68,7 +68,7 @@ class OrderedGroups:
         """The never-null `value` of up to `count` rows just before, oldest first. Needs ascending names."""
         from_end = F.row_number().over(Window.partitionBy(BLOCK, *self.keys).orderBy(*map(F.desc, self.order)))
         tails = self.rows.withColumn("_from_end", from_end).where(F.col("_from_end") <= count)
-        inside = F.collect_list(value).over(self._block().rowsBetween(-count, -1))
+        inside = F.array_compact(F.array(*(F.lag(value, age).over(self._block()) for age in range(count, 0, -1))))
         return self._with_carry(
             summarized=tails,
             summary=F.sort_array(F.collect_list(F.struct("_from_end", *named({"value": value}))), asc=False)["value"],

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions import documents
-from scorebox.functions.columns import present, real_sum_of
+from scorebox.functions.columns import once, present, real_sum_of
 from scorebox.functions.cricket import STRIKE_RATE_BALLS, match_phase, rate
 from scorebox.functions.joins import lookup
 from scorebox.functions.statistics import Z_THRESHOLD, is_extreme, sample_deviation, z_score
@@ -36,9 +36,10 @@ def out_of_form(events: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
     return (
         careers.with_previous("history", "strike_rate", FORM_MATCHES)
         .result()
+        .withColumn("history", once(F.col("history")))
         .withColumn("history_size", F.size("history"))
         .where((size >= FEWEST_FORM_MATCHES) & (F.array_max("history") > F.array_min("history")))
-        .withColumn("form_rate", F.try_divide(real_sum_of("history"), size))
+        .withColumn("form_rate", once(F.try_divide(real_sum_of("history"), size)))
         .withColumn("z_score", z_score("strike_rate", mean, deviation))
         .where(is_extreme("z_score", threshold))
         .drop("history")

@@ -87,26 +87,23 @@ def team_history(docs: DataFrame) -> DataFrame:
     )
 
 
-def _credit(name: Column, **counts: Column) -> Column:
-    amounts = {count: counts.get(count, F.lit(0)).cast("long") for count in _CAREER_COUNTS}
-    return F.struct(name.alias("name"), *named(amounts))
+def _credit(name: Column, **counts: Column) -> dict[str, Column]:
+    return {"name": name} | {count: counts.get(count, F.lit(0)).cast("int") for count in _CAREER_COUNTS}
 
 
 def careers(docs: DataFrame) -> DataFrame:
     """Each person's batting and bowling record over all regular innings, under whatever names."""
-    delivery = F.col("delivery")
-    contest = F.array(
-        _credit(delivery["batter"], runs=documents.batter_runs(delivery), balls_faced=F.lit(1)),
-        _credit(
-            delivery["bowler"],
-            runs_conceded=documents.total_runs(delivery),
-            legal_balls=documents.legal_balls(delivery),
-            wickets=documents.wickets_taken(delivery),
-        ),
+    deliveries, delivery, wicket = delivery_rows(docs, regular_only=True), F.col("delivery"), F.col("wicket")
+    batter = _credit(delivery["batter"], runs=documents.batter_runs(delivery), balls_faced=F.lit(1))
+    bowler = _credit(
+        delivery["bowler"],
+        runs_conceded=documents.total_runs(delivery),
+        legal_balls=documents.legal_balls(delivery),
+        wickets=documents.wickets_taken(delivery),
     )
-    dismissed = F.transform(delivery["wickets"], lambda it: _credit(it["player_out"], outs=documents.is_out(it)))
-    credits = delivery_rows(docs, regular_only=True).select(
-        "doc_id", F.inline(F.concat(contest, F.coalesce(dismissed, F.array())))
+    dismissed = _credit(wicket["player_out"], outs=documents.is_out(wicket))
+    credits = deliveries.select("doc_id", fan_out(batter, bowler)).unionByName(
+        deliveries.withColumn("wicket", F.explode(delivery["wickets"])).select("doc_id", *named(dismissed))
     )
     sums = [F.sum(count).alias(count) for count in _CAREER_COUNTS]
     per_match = credits.groupBy("doc_id", "name").agg(*sums).join(identities(docs), ["doc_id", "name"])

@@ -8,7 +8,7 @@ from scorebox.functions import documents, json_text
 from scorebox.functions.columns import fan_out, named, once, or_zero, present, utc_day
 from scorebox.functions.joins import lookup, stack
 from scorebox.functions.rules import event_faults, first_fault
-from scorebox.operators.archive import innings_rows
+from scorebox.operators.archive import innings_rows, numbered_deliveries
 from scorebox.schemas import BALL_KEY, INNINGS_KEY
 
 _JSON_TYPES = {schemas.TEXT: "string", schemas.INT: "integer"}
@@ -49,21 +49,17 @@ def gaps(events: DataFrame) -> DataFrame:
 
 def schema_drift(records: DataFrame) -> DataFrame:
     """Every top-level field and JSON type on the topic: how often, when, and whether it is declared."""
-    parsed = records.select("broker_time", once(json_text.parse_untyped(json_text.utf8_text(F.col("payload")))))
-    shape = F.transform(
-        json_text.object_entries(F.col("col")),
-        lambda entry: F.struct(entry["key"].alias("key"), json_text.untyped_kind(entry["value"]).alias("kind")),
-    )
-    # Nearly all records have one of a few shapes, so shapes are counted before they are taken apart.
-    shapes = parsed.groupBy(shape.alias("shape")).agg(
+    # Without their values nearly all records read alike, so they are counted before any is parsed.
+    outline = json_text.without_values(json_text.utf8_text(F.col("payload")))
+    outlines = records.groupBy(outline.alias("outline")).agg(
         F.count("*").alias("records"), F.min("broker_time").alias("first_seen"), F.max("broker_time").alias("last_seen")
     )
+    json_type = F.when(present("parsed"), json_text.untyped_kind(F.col("value"))).otherwise("unreadable")
     fields = (
-        shapes.select("*", F.inline_outer("shape"))
-        .groupBy(
-            json_text.untyped_name(F.col("key")).alias("field"),
-            F.coalesce("kind", F.lit("unreadable")).alias("json_type"),
-        )
+        outlines.withColumn("parsed", once(json_text.parse_untyped(F.col("outline"))))
+        .select("*", F.inline_outer(json_text.object_entries(F.col("parsed"))))
+        .where(present("key") | ~present("parsed"))
+        .groupBy(json_text.untyped_name(F.col("key")).alias("field"), json_type.alias("json_type"))
         .agg(*named({"records": F.sum("records"), "first_seen": F.min("first_seen"), "last_seen": F.max("last_seen")}))
     )
     declared = [f"{_JSON_TYPES[f.dataType]} {f.name}" for f in schemas.EVENT] + ["integer match_id"]
@@ -77,13 +73,9 @@ def reconcile(events: DataFrame, docs: DataFrame) -> DataFrame:
     pick their last word on a ball in the same aggregation, so balls are shuffled once and never joined.
     """
     fed = events.select(*BALL_KEY, F.struct("event_time", F.col("runs_total").alias("runs")).alias("feed"))
-    official = (
-        innings_rows(docs, documents.match_id().alias("match_id"))
-        .select("*", F.posexplode(documents.placed_deliveries(F.col("inning"))).alias("at", "it"))
-        .select(
-            *named({"match_id": "match_id", "inning": "it.team", "over": "it.over", "ball": "it.ball"}),
-            F.struct("innings_no", "at", F.col("it.delivery.runs.total").alias("runs")).alias("document"),
-        )
+    last_word = F.struct("innings_no", "seq", F.col("delivery.runs.total").alias("runs"))
+    official = numbered_deliveries(innings_rows(docs, documents.match_id().alias("match_id"))).select(
+        "match_id", F.col("team").alias("inning"), "over", "ball", last_word.alias("document")
     )
     balls = (
         stack([fed, official])

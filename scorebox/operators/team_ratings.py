@@ -9,7 +9,8 @@ from scorebox.functions.joins import lookup, stack
 from scorebox.functions.statistics import logistic
 from scorebox.operators.components import connected_components
 from scorebox.operators.fixed_point import settle
-from scorebox.sources.scratch import materialize
+from scorebox.operators.networks import laid_out
+from scorebox.sources.scratch import checkpoint, empty_table, materialize
 
 STRENGTH_TOLERANCE = 5e-4
 ELO_START, ELO_STEP, ELO_SCALE = 1500.0, 20.0, 400.0
@@ -52,7 +53,7 @@ def strengths(docs: DataFrame) -> DataFrame:
         teams,
         rivalries.drop("wins"),
         message=F.col("games") * logistic(F.col("target_value") - F.col("source_value")),
-        needs_target=True,
+        mutual=True,
         proposal=F.col("value") + F.log(wins / (games - wins)) - F.log(bounded / (games - bounded)),
         # The imagined games alone change expected wins by 1 / (1 + cosh(value)) per unit of log strength.
         error=F.max(F.abs(wins - expected) * (1 + F.cosh("value"))),
@@ -65,36 +66,28 @@ def elo_history(docs: DataFrame, step: float = ELO_STEP) -> DataFrame:
     """Each team's Elo rating at the end of every month in which it played.
 
     A month's games all use the ratings at its start, so months must be taken in turn, but the games of
-    one month are rated in parallel. Each month's ratings are stored, which cuts the lineage.
+    one month are rated in parallel.
     """
     meetings = materialize(
         results(docs)
         .where(present("month"))
-        .groupBy("month", "team", "opponent")
+        .groupBy("month", *named({"source": "opponent", "target": "team"}))
         .agg(F.count("*").alias("games"), F.sum("score").alias("score"))
-        .repartitionByRange("month", "team", "opponent")
     )
     # One row per calendar month is collected, however many games there are.
     months = sorted(row.month for row in meetings.select("month").distinct().collect())
-    ratings = meetings.select("team", "month", "games", F.lit(ELO_START).alias("rating")).limit(0)
-    history = [ratings]
-    lead = F.coalesce("rating", F.lit(ELO_START)) - F.coalesce("opposing", F.lit(ELO_START))
-    gain = step * (F.col("score") - F.col("games") / (1 + F.pow(F.lit(10.0), -lead / ELO_SCALE)))
-    for month in months:
-        before = ratings.select("team", "rating")
-        played = lookup(meetings.where(F.col("month") == month), before, ["team"], "left")
-        played = lookup(played, before.toDF("opponent", "opposing"), ["opponent"], "left")
-        ratings = materialize(
-            stack([before, played.select("team", "month", "games", gain.alias("gain"))])
-            .groupBy("team")
-            .agg(
-                F.max("month").alias("month"),
-                F.sum("games").alias("games"),
-                (F.coalesce(F.max("rating"), F.lit(ELO_START)) + F.coalesce(F.sum("gain"), F.lit(0.0))).alias("rating"),
-            )
-        )
-        history.append(ratings.where(present("month")))
-    return stack(history)
+    teams = meetings.select(F.col("target").alias("node"), F.lit(ELO_START).alias("value")).distinct()
+    chance = 1 / (1 + F.pow(F.lit(10.0), (F.col("source_value") - F.col("target_value")) / ELO_SCALE))
+    messages = {"gain": step * (F.col("score") - F.col("games") * chance), "games": F.col("games")}
+    new_rating = F.col("value") + F.coalesce("gain", F.lit(0.0))
+    history = [empty_table(docs.sparkSession, "node string, month date, games long, value double")]
+    with laid_out(teams, meetings) as network:
+        ratings = network.nodes
+        for month in map(F.lit, months):
+            played = network.along(F.col("month") == month).gather(ratings, messages, mutual=True)
+            ratings = checkpoint(played.withColumns({"value": new_rating, "month": month}))
+            history.append(ratings)
+    return stack(history).where(present("games")).selectExpr("node AS team", "month", "games", "value AS rating")
 
 
 def pools(docs: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def boundary_chance_model(spark: SparkSession, data_dir: str, model_path: str |
 def unusual_passage_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Learn what usually follows what in each situation, and rank the hundred strangest passages of play."""
     model_path = model_path or scratch_path(spark, "model")
-    overs = materialize(passages.overs_as_text(datasets.match_docs(spark, data_dir, *datasets.SCORE_FIELDS)))
+    overs = materialize(passages.overs_as_text(datasets.spread_docs(spark, data_dir, *datasets.SCORE_FIELDS)))
     passages.fit(overs, model_path)
     scored = materialize(passages.score_overs(overs, model_path))
     passages.evaluate(scored, model_path)

@@ -77,8 +77,8 @@ def stream_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     halfway = records.agg(F.avg(offset).cast("long")).first()[0]
     for instalment in (offset <= halfway, offset > halfway):
         topic.append(records.where(instalment))
-        jobs = consumer.run_consumer(spark, topic, f"{root}/output", f"{root}/checkpoints", interval=None)
-    results = {name: job.result() for name, job in jobs.items()}
+        tables = consumer.run_consumer(spark, topic, f"{root}/output", f"{root}/checkpoints", interval=None)
+    results = {name: table.read_or_empty() for name, table in tables.items()}
     stored = results["bronze"].groupBy(*schemas.INNINGS_KEY)
     results["bronze"] = stored.agg(F.sum("runs_total").alias("runs"), F.count("*").alias("balls"))
     return stack_outputs("output", results, ("match_id", "inning", "player", "runs", "balls", "overs", "rate"))

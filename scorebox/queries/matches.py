@@ -24,7 +24,7 @@ FROM {DOCUMENT_DELIVERIES} GROUP BY 1, 2, 3
 
 def declared_powerplay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure scoring inside the powerplays each document declares, not the fixed first six overs."""
-    return archive.declared_powerplays(datasets.match_docs(spark, data_dir, *SCORE_FIELDS))
+    return archive.declared_powerplays(datasets.spread_docs(spark, data_dir, *SCORE_FIELDS))
 
 
 POWERPLAYS_SQL = f"""
@@ -47,7 +47,7 @@ GROUP BY 1, 2, 3, 4
 def batting_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce every innings' batting card: order, runs, balls, boundaries and how each batter was out."""
     fields = ("batter", "non_striker", "runs.batter", "runs.total", "wickets.player_out", "wickets.kind")
-    return scorecards.batting_cards(datasets.match_docs(spark, data_dir, *fields))
+    return scorecards.batting_cards(datasets.spread_docs(spark, data_dir, *fields))
 
 
 BATTING_CARDS_SQL = f"""
@@ -73,7 +73,7 @@ FROM cards LEFT JOIN falls USING (doc_id, innings_no, player)
 
 def bowling_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce every innings' bowling card: balls, runs, wickets, maidens and spells."""
-    return scorecards.bowling_cards(datasets.match_docs(spark, data_dir, "bowler", *SCORE_FIELDS))
+    return scorecards.bowling_cards(datasets.spread_docs(spark, data_dir, "bowler", *SCORE_FIELDS))
 
 
 BOWLING_CARDS_SQL = f"""
@@ -93,7 +93,7 @@ FROM overs JOIN match_docs USING (doc_id) GROUP BY 1, 2, 3
 def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every innings into batting partnerships, with each partner's share of the runs."""
     fields = ("batter", "non_striker", "runs.batter", "runs.total", "wickets.kind")
-    return scorecards.partnerships(datasets.match_docs(spark, data_dir, *fields))
+    return scorecards.partnerships(datasets.spread_docs(spark, data_dir, *fields))
 
 
 PARTNERSHIPS_SQL = f"""

@@ -7,7 +7,7 @@ from scorebox.plans import daily, medallion
 from scorebox.queries import definitions as sql
 from scorebox.queries.stacked import dashboard_rows, gold_rows
 from scorebox.sources import catalog, datasets
-from scorebox.sources.scratch import materialize, scratch_path
+from scorebox.sources.scratch import scratch_path
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +25,8 @@ def _stored_artifact(name: str, rows: DataFrame) -> DataFrame:
 
 
 def rated_totals(bronze_events: DataFrame) -> DataFrame:
-    """The batting and bowling totals of some bronze events, computed once for several readers."""
-    return materialize(gold.totals(events.to_silver(bronze_events), *gold.PLAYER_TABLES))
+    """The batting and bowling totals of some bronze events."""
+    return gold.totals(events.to_silver(bronze_events), *gold.PLAYER_TABLES)
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from scorebox.operators import alerts, outliers
 from scorebox.queries import definitions as sql
 from scorebox.queries.medallion import rated_totals
 from scorebox.sources import datasets
+from scorebox.sources.scratch import materialize
 
 
 def batting_form_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ SELECT * FROM judged WHERE abs({sql.rounded("z_score")}) >= 2
 
 def robust_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag extreme performances by median and median deviation, which a few wild rates can't distort."""
-    return outliers.far_from_median(alerts.performances_in(rated_totals(datasets.ball_events(spark, data_dir))))
+    performances = alerts.performances_in(rated_totals(datasets.ball_events(spark, data_dir)))
+    return outliers.far_from_median(materialize(performances))
 
 
 ROBUST_ANOMALIES_SQL = f"""

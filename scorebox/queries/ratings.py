@@ -42,4 +42,4 @@ def player_dominance_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_runs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value every state of a twenty-over innings in runs still to come, for par scores and rain targets."""
-    return expected_runs.expected_runs(datasets.match_docs(spark, data_dir, *datasets.SCORE_FIELDS))
+    return expected_runs.expected_runs(datasets.spread_docs(spark, data_dir, *datasets.SCORE_FIELDS))

@@ -107,6 +107,15 @@ RECORD = struct(record_offset=LONG, broker_time=TIME, payload=T.BinaryType())
 INNINGS_KEY = ("match_id", "inning")
 BALL_KEY = (*INNINGS_KEY, "over", "ball")
 
+# Live scores
+
+_INNINGS = struct(match_id=TEXT, inning=TEXT)
+LIVE_TEAM = struct(_INNINGS, total_runs=LONG, total_balls=LONG, overs=DOUBLE, run_rate=DOUBLE)
+LIVE_BATSMAN = struct(_INNINGS, batsman=TEXT, runs_scored=LONG, balls_faced=LONG, strike_rate=DOUBLE)
+LIVE_BOWLER = struct(
+    _INNINGS, bowler=TEXT, runs_conceded=LONG, balls_bowled=LONG, overs_bowled=DOUBLE, economy_rate=DOUBLE
+)
+
 # Bronze, silver, gold and alerts
 
 BRONZE = struct(TIMED_EVENT, is_legal_delivery=INT, is_wicket=INT)

@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # An event takes eight bytes in Parquet, so one megabyte is already worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording a Python call site for every expression triples the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,6 +31,20 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan has too few splits to keep even half of the cores busy."""
+    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share a narrow scan out over all cores ahead of costly work on each row. A wide one isn't shuffled.
+
+    Splits are sized in compressed bytes, and JSON and nested documents compress thirtyfold.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if leaves_cores_idle(scan) else scan
+
+
 @contextmanager
 def overrides(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the earlier values back afterwards."""

@@ -1,11 +1,15 @@
 """Which batches of a table have landed.
 
 Plain Parquet has no transactions. So a batch is written to a folder of its own, and counts only once
-an empty marker file names it. Nothing is renamed or deleted, which also holds up on object stores.
+an empty marker file names it. That takes no rename, so it holds up on object stores too.
 
     _batches/batch_number=7/      the rows of the seventh batch
     _batches/compacted-7-T/       everything up to batch 7, and streamed files older than time T
-    _batches/done/                one marker for each of those folders that is complete
+    _batches/tried/NAME/7         batch NAME was about to land as number 7
+    _batches/done/0/7-NAME        and it did; a thousand markers share a folder
+    _batches/compactions/7-T      the compacted folder is complete and verified
+
+No lookup lists all markers, so a stream that commits every few seconds doesn't slow down with age.
 """
 
 from dataclasses import dataclass
@@ -17,8 +21,7 @@ from pyspark.sql import SparkSession
 from scorebox.sources.filesystem import Location
 
 NUMBER = "batch_number"
-
-_DIGITS = 18
+MARKERS_PER_FOLDER = 1000
 
 
 class Compaction(NamedTuple):
@@ -28,6 +31,14 @@ class Compaction(NamedTuple):
     streamed_before_micros: int
 
 
+def _sortable(number: int) -> str:
+    return f"{number:018}"
+
+
+def _file_name(batch: str) -> str:
+    return f"batch-{quote(batch, safe='')}"
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """The markers of one table. One writer may add batches while one other compacts."""
@@ -47,27 +58,34 @@ class BatchLog:
 
     def number_of(self, batch: str) -> int:
         """The number, from 1, under which a named batch landed; 0 if it hasn't."""
-        return self._last_number(f"{'?' * _DIGITS}-{quote(batch, safe='')}")
+        number = int(self._at(f"tried/{_file_name(batch)}/*").last_match() or 0)
+        return number if number and self._done(number, batch).exists() else 0
 
     def has(self, batch: str) -> bool:
         return self.number_of(batch) > 0
 
     def last_number(self) -> int:
-        return self._last_number("*")
+        """The number of the newest batch that landed; 0 if none has."""
+        newest_folder = self._at("done/*").last_match()
+        # A stop between making a folder and its first marker leaves that folder empty.
+        for folder in range(int(newest_folder or -1), -1, -1):
+            if marker := self._at(f"done/{_sortable(folder)}/*").last_match():
+                return int(marker.partition("-")[0])
+        return 0
 
     def last_compaction(self) -> Compaction | None:
-        name = self._marker("compacted-*").last_match()
-        return Compaction(*map(int, name.split("-")[1:])) if name else None
+        marker = self._at("compactions/*").last_match()
+        return Compaction(*map(int, marker.split("-"))) if marker else None
 
     def mark_batch(self, number: int, batch: str) -> None:
-        self._marker(f"batch-{number:0{_DIGITS}}-{quote(batch, safe='')}").touch()
+        self._at(f"tried/{_file_name(batch)}/{_sortable(number)}").make_folder()
+        self._done(number, batch).create()
 
     def mark_compaction(self, compaction: Compaction) -> None:
-        self._marker("-".join(["compacted", *(f"{part:0{_DIGITS}}" for part in compaction)])).touch()
+        self._at("compactions/" + "-".join(map(_sortable, compaction))).create()
 
-    def _last_number(self, pattern: str) -> int:
-        name = self._marker(f"batch-{pattern}").last_match()
-        return int(name.split("-")[1]) if name else 0
+    def _done(self, number: int, batch: str) -> Location:
+        return self._at(f"done/{_sortable(number // MARKERS_PER_FOLDER)}/{_sortable(number)}-{_file_name(batch)}")
 
-    def _marker(self, name: str) -> Location:
-        return Location(self.spark, f"{self.folder}/done/{name}")
+    def _at(self, name: str) -> Location:
+        return Location(self.spark, f"{self.folder}/{name}")

@@ -8,6 +8,11 @@ from scorebox.sources.tables import Table
 
 JSON_LINES = Layout(format="json")
 
+LIVE_SCORES = {
+    "team": (schemas.LIVE_TEAM, schemas.INNINGS_KEY),
+    "batsman": (schemas.LIVE_BATSMAN, (*schemas.INNINGS_KEY, "batsman")),
+    "bowler": (schemas.LIVE_BOWLER, (*schemas.INNINGS_KEY, "bowler")),
+}
 GOLD_TABLES = {
     "player_stats": (schemas.PLAYER_STATS, ("match_id", "player_name")),
     "bowler_stats": (schemas.BOWLER_STATS, ("match_id", "player_name")),
@@ -21,6 +26,11 @@ ARTIFACTS = {
 }
 
 
+def live_score(spark: SparkSession, root: str, name: str) -> Table:
+    """The consumer's `team`, `batsman` or `bowler` score. It can be read while the consumer runs."""
+    return Table(spark, f"{root}/{name}", *LIVE_SCORES[name])
+
+
 def bronze(spark: SparkSession, path: str, partitioned: bool = True) -> Table:
     """Every event as received, in a folder per match and innings or else sorted by them."""
     return Table(spark, path, schemas.BRONZE, layout=Layout(schemas.INNINGS_KEY, partitioned))

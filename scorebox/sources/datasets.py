@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebox import schemas
+from scorebox.session import spread
 from scorebox.sources.topics import FolderTopic
 
 # The fields of a delivery that a run rate needs, and those that a full score needs.
@@ -44,6 +45,11 @@ def match_docs(spark: SparkSession, data_dir: str, *delivery_fields: str) -> Dat
     return spark.read.schema(schema).parquet(table_path(data_dir, "match_docs"))
 
 
+def spread_docs(spark: SparkSession, data_dir: str, *delivery_fields: str) -> DataFrame:
+    """`match_docs` for work that costs far more than the reading: a small archive is shared among the cores."""
+    return spread(match_docs(spark, data_dir, *delivery_fields), "doc_id")
+
+
 def match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly landed match files as raw text."""
     return landed_files(spark, table_path(data_dir, "match_files"))
@@ -65,6 +71,4 @@ def landed_files(spark: SparkSession, source: str) -> DataFrame:
             landed_at.alias("landed_at"),
             F.col("value").alias("body"),
         )
-    # Indented JSON compresses thirtyfold, so a scan sized by bytes can leave most cores without parsing to do.
-    cores = spark.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if 2 * files.rdd.getNumPartitions() <= cores else files
+    return spread(files, "file_id")

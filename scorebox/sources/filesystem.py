@@ -7,7 +7,7 @@ class Location:
     """A file, folder or glob, reached with the session's own credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._store = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
@@ -16,18 +16,30 @@ class Location:
     def is_file(self) -> bool:
         return self._store.isFile(self._path)
 
-    def make_folder(self) -> None:
-        self._store.mkdirs(self._path)
-
-    def touch(self) -> None:
-        """Create an empty file, failing if it is already there."""
-        self._store.create(self._path, False).close()
-
     def last_match(self) -> str | None:
         """The name that sorts last among those matching this glob."""
         matches = self._store.globStatus(self._path)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._store.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def create(self, text: str = "") -> None:
+        """Write a small file, failing if it is already there."""
+        stream = self._store.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def make_folder(self) -> None:
+        self._store.mkdirs(self._path)
+
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():

@@ -31,7 +31,7 @@ class Layout:
 
     Either way an empty value is stored as null, as a folder name has to. A value that can't name a
     folder, say a team name of 300 letters, is filed under its digest and kept in a `_verbatim` column,
-    so that one such message can't stop a job.
+    so that one such message can't stop a job. Only writing differs: each layout reads the other's files.
     """
 
     columns: tuple[str, ...] = ()
@@ -46,26 +46,29 @@ class Layout:
     def write_options(self) -> dict[str, str]:
         return _NO_CHECKSUM_FILES if self.partitioned else {}
 
+    @property
+    def write_settings(self) -> dict[str, str]:
+        """A partitioned write's cost lies in the files it opens, so even a megabyte is worth sharing out."""
+        return {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"} if self.partitioned else {}
+
     def to_stored(self, rows: DataFrame) -> DataFrame:
-        """Rows ready to write. Rebalancing gives a small folder one file and a hot one many tasks."""
+        """Rows ready to write. Rebalancing leaves a small top folder to one task and a hot one to many."""
         rows = rows.withColumns({name: blank_to_null(name) for name in self.columns})
         for name in self.folders:
             value, filed = F.col(name), folder_value(F.col(name))
             rows = rows.withColumns({f"{name}_verbatim": F.when(filed != value, value), name: filed})
         if self.partitioned:
-            return rows.hint("rebalance", *self.columns)
+            return rows.hint("rebalance", self.columns[0])
         return rows.sortWithinPartitions(*self.columns) if self.columns and not rows.isStreaming else rows
 
     def save(self, rows: DataFrame, path: str, mode: str) -> None:
         """Write rows under one of Spark's save modes."""
-        # A task's cost lies in the files it opens, so even a few megabytes are worth sharing out.
-        tuning = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"} if self.partitioned else {}
-        with defaults(rows.sparkSession, tuning):
+        with defaults(rows.sparkSession, self.write_settings):
             self.to_stored(rows).write.save(path, self.format, mode, list(self.folders), **self.write_options)
 
     def load(self, spark: SparkSession, schema: T.StructType, paths: list[str], **options: str) -> DataFrame:
         """Rows as the files hold them; see `from_stored`."""
-        stored = schemas.struct(schema, **{f"{name}_verbatim": schemas.TEXT for name in self.folders})
+        stored = schemas.struct(schema, **{f"{name}_verbatim": schemas.TEXT for name in self.columns})
         # By default each folder is listed by a task of its own, which takes longer to start than to run.
         listers = 4 * spark.sparkContext.defaultParallelism
         with defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listers}):
@@ -73,11 +76,11 @@ class Layout:
 
     def from_stored(self, name: str) -> Column:
         """A column's true value."""
-        return F.coalesce(f"{name}_verbatim", name).alias(name) if name in self.folders else F.col(name)
+        return F.coalesce(f"{name}_verbatim", name).alias(name) if name in self.columns else F.col(name)
 
     def is_among(self, name: str, values: list) -> Column:
         """A test on stored rows that prunes folders and row groups. None stands for null."""
         known = [value for value in values if value is not None]
-        if name in self.folders:
-            known = [folder_value(F.lit(value)) for value in known]
+        if name in self.columns:
+            known += [folder_value(F.lit(value)) for value in known]
         return F.col(name).isin(known) | (F.col(name).isNull() & F.lit(None in values))

@@ -48,6 +48,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder, keeping their partitioning for the next pass of a loop."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint()
+
+
 def as_schema(schema: T.StructType | str) -> T.StructType:
     """A schema given as a struct or as DDL text."""
     return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -60,6 +68,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
 
 
-def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     """No rows, with these columns."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in as_schema(schema))).limit(0)

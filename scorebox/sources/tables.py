@@ -18,6 +18,7 @@ from scorebox.sources.scratch import as_schema, empty_table
 
 TARGET_FILE_BYTES = 128 * 2**20
 MOST_PUSHED_KEYS = 200
+FEWEST_BATCHES_TO_COMPACT = 100
 
 # About how much larger rows are in a shuffle than in Parquet.
 _SHUFFLE_BLOAT = 8
@@ -104,6 +105,17 @@ class Table:
         stored = self.read(**{keys[0]: values}) if len(values) <= MOST_PUSHED_KEYS else self.read()
         return lookup(stored, rows.select(*keys).distinct(), keys, "left_semi")
 
+    def is_fragmented(self) -> bool:
+        """Whether the batches since the last compaction outnumber the files it left.
+
+        Compacting only then costs about one rewritten file per batch, however large the table grows.
+        """
+        compaction = self.log.last_compaction()
+        pending = self.log.last_number() - (compaction.last_batch if compaction else 0)
+        if pending < FEWEST_BATCHES_TO_COMPACT:
+            return False
+        return not compaction or pending >= len(self._load(self.log.compacted_folder(compaction)).inputFiles())
+
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> "Table":
         """Rewrite the table into few files and switch readers to them once their row count is verified.
 
@@ -114,14 +126,14 @@ class Table:
             return self
         parts = self._parts(covered)
         rows = self._assemble(parts, {})
-        files = max(1, math.ceil(_bytes_in(parts) / target_file_bytes))
+        old_files, old_bytes = _files_and_bytes(parts)
+        # A table smaller than one file is still shared among the cores, as far as that halves its files.
+        shared = min(self.spark.sparkContext.defaultParallelism, old_files // 2)
+        files = max(1, shared, math.ceil(old_bytes / target_file_bytes))
         folder = self.log.compacted_folder(covered)
-        sizing = {
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": target_file_bytes * _SHUFFLE_BLOAT,
-            "spark.sql.adaptive.coalescePartitions.parallelismFirst": self.layout.partitioned,
-        }
+        sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": target_file_bytes * _SHUFFLE_BLOAT}
         with overrides(self.spark, sizing):
-            self._save(rows.hint("rebalance", files, *(self.layout.columns or self.key)), folder, "overwrite")
+            self._save(rows.hint("rebalance", files, *(self.layout.columns or self.key[:1])), folder, "overwrite")
         expected, written = rows.count(), self._load(folder).count()
         if written != expected:
             raise CompactionError(f"{folder} holds {written} rows instead of {expected}")
@@ -157,6 +169,10 @@ class Table:
             parts.append(streamed.where(_is_replaced_by(until)) if until else streamed)
         elif not compaction and (last == 0 or Location(self.spark, f"{self.path}/[^_.]*").last_match()):
             parts.append(self._load(self.path))
+        if not parts:
+            # A table that began with a batch usually has its whole history in that one.
+            parts.append(self._load(self.log.batch_folder(first)))
+            first += 1
         if first <= last:
             parts.append(self._load(*map(self.log.batch_folder, range(first, last + 1)), basePath=self.log.folder))
         return parts
@@ -181,6 +197,7 @@ def _is_replaced_by(compaction: Compaction) -> Column:
     return F.col(_WRITTEN_AT) < F.timestamp_micros(F.lit(compaction.streamed_before_micros))
 
 
-def _bytes_in(parts: list[DataFrame]) -> int:
-    files = stack(part.select("_metadata.file_path", "_metadata.file_size") for part in parts).distinct()
-    return files.agg(F.sum("file_size")).first()[0] or 0
+def _files_and_bytes(parts: list[DataFrame]) -> tuple[int, int]:
+    files = stack(part.select("_metadata.file_name", "_metadata.file_size") for part in parts).distinct()
+    count, size = files.agg(F.count("*"), F.sum("file_size")).first()
+    return count, size or 0

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebox import schemas
+from scorebox.session import leaves_cores_idle
 from scorebox.sources.filesystem import Location
 from scorebox.sources.scratch import empty_table
 
@@ -53,7 +54,9 @@ class KafkaTopic:
         return messages.select(F.col("file_id").cast("string").alias("key"), F.col("payload").alias("value"))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self.to_records(spark.readStream.load(format="kafka", **self.read_options()))
+        """Even a topic of one partition is fetched and decoded by all cores, in ranges of offsets."""
+        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        return self.to_records(reader.options(**self.read_options()).load())
 
     def unsent(self, files: DataFrame) -> DataFrame:
         """All of them: Kafka delivery is at least once, and the deduplicating stream drops replays."""
@@ -75,12 +78,18 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """A topic that comes in few files is shared out, so that all cores decode it."""
         location, path = Location(spark, self.path), self.path
-        if location.is_file():
+        if not location.exists():
+            # A consumer may start before anything is published.
+            location.make_folder()
+        elif location.is_file():
             # The file source takes a folder or a glob, so a single file is named as a glob.
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
         records = spark.readStream.schema(schemas.RECORD).options(**self.options).parquet(path)
+        if leaves_cores_idle(self.read(spark)):
+            records = records.repartition("record_offset")
         return records.select(F.lit(0).alias("topic_partition"), "*")
 
     def read(self, spark: SparkSession) -> DataFrame:

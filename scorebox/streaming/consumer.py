@@ -4,20 +4,11 @@ from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 
+from scorebox.sources.tables import Table
 from scorebox.sources.topics import Topic
 from scorebox.streaming.ingest import BronzeIngest
-from scorebox.streaming.metrics import BatsmanStats, BowlerStats, TeamScore
-from scorebox.streaming.runtime import COMMIT_INTERVAL, StreamJob, supervise
-
-
-def consumer_outputs(spark: SparkSession, output_root: str, partitioned: bool = True) -> dict[str, StreamJob]:
-    """The consumer's four jobs by name. Their `result()` can be read while it runs."""
-    return {
-        "bronze": BronzeIngest(spark, f"{output_root}/bronze", partitioned),
-        "team": TeamScore(spark, f"{output_root}/team_score"),
-        "batsman": BatsmanStats(spark, f"{output_root}/batsman_stats"),
-        "bowler": BowlerStats(spark, f"{output_root}/bowler_stats"),
-    }
+from scorebox.streaming.metrics import LiveScores
+from scorebox.streaming.runtime import COMMIT_INTERVAL, supervise
 
 
 def run_consumer(
@@ -28,17 +19,18 @@ def run_consumer(
     interval: str | None = COMMIT_INTERVAL,
     preview: bool = False,
     partitioned: bool = True,
-) -> dict[str, StreamJob]:
+) -> dict[str, Table]:
     """Keep bronze and the team, batsman and bowler scores current until stopped or until one fails.
 
-    Each output has a checkpoint of its own, so each resumes exactly where it stopped. With no
-    `interval` the consumer ends once it has caught up with the topic.
+    Bronze and the scores are two queries with a checkpoint each, so a slow bronze write doesn't hold up
+    the scores and both resume exactly where they stopped. With no `interval` the consumer ends once it
+    has caught up with the topic. It returns its four tables by name.
     """
-    jobs = consumer_outputs(spark, output_root, partitioned)
+    bronze, scores = BronzeIngest(spark, f"{output_root}/bronze", partitioned), LiveScores(spark, output_root)
     with ExitStack() as started:
         queries = {}
-        for name, job in jobs.items():
+        for name, job in {"bronze": bronze, "scores": scores}.items():
             queries[name] = job.start(topic, f"{checkpoint_root}/{name}", interval, preview)
             started.callback(queries[name].stop)
         supervise(queries)
-    return jobs
+    return {"bronze": bronze.output, **scores.scores}

@@ -3,63 +3,70 @@
 Reading a job's table gives the complete result, so nothing has to re-emit every row on every trigger.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebox import schemas
 from scorebox.operators import live_metrics
 from scorebox.schemas import INNINGS_KEY
-from scorebox.sources.scratch import empty_table
+from scorebox.session import together
+from scorebox.sources import catalog
 from scorebox.sources.tables import Table
 from scorebox.streaming.runtime import ALLOWED_LATENESS_SECONDS, StreamJob
 
-
-def _watermarked(events: DataFrame) -> DataFrame:
-    """Show event-time progress in the query's status. No key holds a time, so no late event is dropped."""
-    return events.withWatermark("event_time", f"{ALLOWED_LATENESS_SECONDS} seconds")
+PREVIEW_ROWS = {"team": 2, "batsman": 5, "bowler": 5}
 
 
-class _Metric(StreamJob):
-    """A streaming aggregate stored under its grouping key."""
+class LiveScores(StreamJob):
+    """The team, batsman and bowler scores from one aggregation, each stored in a table of its own."""
 
-    key: tuple[str, ...]
+    names: tuple[str, ...] = ("team", "batsman", "bowler")
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = self.transform(empty_table(spark, schemas.TIMED_EVENT)).schema
-        super().__init__(spark, Table(spark, path, schema, self.key))
+        self.scores = {name: catalog.live_score(spark, path, name) for name in self.names}
+        super().__init__(spark, *self.scores.values())
 
+    def transform(self, events: DataFrame) -> DataFrame:
+        # The watermark shows event-time progress in the query's status. No key holds a time, so it drops nothing.
+        watermarked = events.withWatermark("event_time", f"{ALLOWED_LATENESS_SECONDS} seconds")
+        return live_metrics.tallies(watermarked, *self.names)
 
-class TeamScore(_Metric):
-    """Each innings' live score, overs and run rate."""
+    def store(self, rows: DataFrame, batch: str) -> None:
+        changed = {table: live_metrics.FROM_TALLIES[name](rows) for name, table in self.scores.items()}
+        together(self.spark, *(partial(table.commit, scores, batch) for table, scores in changed.items()))
 
-    key = INNINGS_KEY
-    preview_rows = 2
+    def preview(self) -> None:
+        for name, table in self.scores.items():
+            table.read_or_empty().show(PREVIEW_ROWS[name], truncate=False)
 
-    def transform(self, events: DataFrame) -> DataFrame:
-        return live_metrics.team_score(_watermarked(events))
 
+class TeamScore(LiveScores):
+    """Each innings' live score, overs and run rate."""
 
-class BatsmanStats(_Metric):
-    """Each batsman's live runs, balls faced and strike rate."""
+    names = ("team",)
 
-    key = (*INNINGS_KEY, "batsman")
 
-    def transform(self, events: DataFrame) -> DataFrame:
-        return live_metrics.batsman_stats(_watermarked(events))
+class BatsmanStats(LiveScores):
+    """Each batsman's live runs, balls faced and strike rate."""
 
+    names = ("batsman",)
 
-class BowlerStats(_Metric):
-    """Each bowler's live runs conceded, overs and economy."""
 
-    key = (*INNINGS_KEY, "bowler")
+class BowlerStats(LiveScores):
+    """Each bowler's live runs conceded, overs and economy."""
 
-    def transform(self, events: DataFrame) -> DataFrame:
-        return live_metrics.bowler_stats(_watermarked(events))
+    names = ("bowler",)
 
 
-class Momentum(_Metric):
+class Momentum(StreamJob):
     """Each innings' run rate over sliding windows. It has no watermark: a late event updates any window."""
 
-    key = (*INNINGS_KEY, "window_start")
+    def __init__(self, spark: SparkSession, path: str):
+        columns = (
+            "match_id string, inning string, window_start timestamp,"
+            " events long, runs long, legal_balls long, run_rate double"
+        )
+        super().__init__(spark, Table(spark, path, columns, key=(*INNINGS_KEY, "window_start")))
 
     def transform(self, events: DataFrame) -> DataFrame:
         return live_metrics.momentum(events)

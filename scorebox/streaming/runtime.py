@@ -16,7 +16,6 @@ from scorebox.sources.topics import Topic
 
 COMMIT_INTERVAL = "5 seconds"
 ALLOWED_LATENESS_SECONDS = 120
-BATCHES_PER_COMPACTION = 100
 
 # No job here may forget a key, however old, so state belongs on disk instead of the executors' heap.
 _STATE_SETTINGS = {
@@ -24,6 +23,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
     "spark.sql.streaming.noDataMicroBatches.enabled": False,
 }
 _POLL_SECONDS = 0.2
@@ -92,7 +92,7 @@ class StreamJob(ABC):
         """Start or resume the job. With no `interval` it ends once the topic's backlog is done."""
         writer = self._writer(self.transform(decode(topic.stream(self.spark))), preview)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        settings = dict(_STATE_SETTINGS)
+        settings = _STATE_SETTINGS | self.output.layout.write_settings
         if is_local(self.spark):
             # The number of state stores is fixed by the first run and never coalesced.
             settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
@@ -111,10 +111,9 @@ class StreamJob(ABC):
             with cached(batch):
                 if batch.count():
                     self.store(batch, f"{stream}.{number}")
-            if (number + 1) % BATCHES_PER_COMPACTION == 0:
-                for table in self.tables:
-                    if table.key and table.exists():
-                        table.compact()
+            for table in self.tables:
+                if table.is_fragmented():
+                    table.compact()
             if preview:
                 self.preview()
 

@@ -7,7 +7,7 @@ more row, ahead of the new records, and the batch is then worked on by all tasks
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorebox.functions.columns import named, or_zero, present
@@ -94,27 +94,25 @@ class Milestones(StreamJob):
         history = stack([self.totals.matching(rows, _BATSMAN_KEY), rows])
         innings = OrderedGroups.of(history, _BATSMAN_KEY, ["record_offset"])
         running = innings.with_running_sums(runs=F.col("scored"), balls=F.col("faced")).result()
-        firsts = [
-            F.min(
-                F.when(
-                    F.col("runs") >= milestone,
-                    F.struct("record_offset", "broker_time", "runs", "balls", F.lit(milestone).alias("milestone")),
-                )
-            )
-            for milestone in self.milestones
-        ]
         progress = running.groupBy(*_BATSMAN_KEY).agg(
             F.sum("scored").alias("scored"),
             F.sum("faced").alias("faced"),
             F.max(F.greatest("best", "runs")).alias("best"),
             or_zero(F.max("best")).alias("best_before"),
-            F.array(*firsts).alias("reached"),
+            F.array(*map(self._first_reaching, self.milestones)).alias("reached"),
         )
         with cached(progress):
             reached = progress.select(*_BATSMAN_KEY, "best_before", F.inline("reached"))
             self.output.commit(reached.where(F.col("milestone") > F.col("best_before")), batch)
             self.totals.commit(progress, batch)
 
+    @staticmethod
+    def _first_reaching(milestone: int) -> Column:
+        """Aggregate: the first record after which the running sum is at least the milestone."""
+        offset = F.when(F.col("runs") >= milestone, F.col("record_offset"))
+        first = {name: F.min_by(name, offset) for name in ("record_offset", "broker_time", "runs", "balls")}
+        return F.struct(*named({"milestone": F.when(present(F.min(offset)), milestone), **first}))
+
 
 class LateRecords(StreamJob):
     """Lists records stamped too long before the newest one ahead of them on their topic partition.
