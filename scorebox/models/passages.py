@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebox.functions import documents
+from scorebox.functions.columns import named
 from scorebox.functions.cricket import DEATH_OVERS, MIDDLE_OVERS, POWERPLAY, match_phase
 from scorebox.models.store import HELD_OUT_FROM, load_parameters, save_evaluation, save_parameters
 from scorebox.operators.archive import REGULAR_INNINGS, SHORT_FORMAT_OVERS, innings_rows
@@ -49,21 +50,23 @@ def _wickets_in(signs: Column) -> Column:
 def overs_as_text(docs: DataFrame, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
     """One row per over bowled: its `outcomes` as signs, what came before it, and where it stands."""
 
-    def signs(over: Column) -> Column:
-        return F.concat_ws("", F.transform(over["deliveries"], _outcome))
+    def as_text(innings: Column) -> Column:
+        signs = F.transform(innings["overs"], lambda over: F.concat_ws("", F.transform(over["deliveries"], _outcome)))
+        return F.struct(*named({"team": innings["team"], "numbers": innings["overs"]["over"], "signs": signs}))
 
-    held_out = F.coalesce(documents.match_date() >= held_out_from, F.lit(False))
-    long_format = F.coalesce(F.col("info.overs") > SHORT_FORMAT_OVERS, F.lit(False))
+    setting = {
+        "held_out": F.coalesce(documents.match_date() >= held_out_from, F.lit(False)),
+        "long_format": F.coalesce(F.col("info.overs") > SHORT_FORMAT_OVERS, F.lit(False)),
+    }
     before = F.concat_ws("", F.slice("signs", 1, F.col("at")))
     return (
-        innings_rows(docs, held_out.alias("held_out"), long_format.alias("long_format"))
-        .select("*", "inning.team", F.col("inning.overs.over").alias("numbers"))
-        .withColumn("signs", F.transform("inning.overs", signs))
+        innings_rows(docs.withColumn("innings", F.transform("innings", as_text)), *named(setting))
+        .select("doc_id", "innings_no", *setting, "inning.*")
         .select("*", F.posexplode_outer("signs").alias("at", "outcomes"))
         .where(F.col("outcomes") != "")
         .withColumn("over", F.col("numbers")[F.col("at")])
         .withColumns({"wickets_before": _wickets_in(before), "signs_before": F.lpad(F.right(before, F.lit(2)), 2, "^")})
-        .drop("inning", "numbers", "signs")
+        .drop("numbers", "signs")
     )
 
 
