@@ -28,9 +28,15 @@ def _with_style(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
 
 
 def _learn_centres(profiles: DataFrame, batsmen: int, styles: int) -> list[list[float]]:
-    """Seeding samples by position, so the rows get an arrangement that depends on nothing but the data."""
+    """The centres that k-means finds, or the profiles themselves if there are no more of them than styles."""
+    different = profiles.select(*PROFILE).distinct().take(styles + 1)
+    if len(different) <= styles:
+        return sorted(map(list, different))
+    # Seeding samples by position, so the rows get an arrangement that depends on nothing but the data.
     arranged = profiles.repartition(math.ceil(batsmen / _PROFILES_PER_TASK), "batsman").sortWithinPartitions("batsman")
-    model = KMeans(k=styles, seed=_SEED).fit(arranged.select(array_to_vector(F.array(*PROFILE)).alias("features")))
+    features = arranged.select(array_to_vector(F.array(*PROFILE)).alias("features"))
+    # MLlib fails if seeding finds too few centres, and among many equal profiles a step may find only one.
+    model = KMeans(k=styles, initSteps=styles, seed=_SEED).fit(features)
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 

@@ -128,7 +128,7 @@ def score_overs(overs: DataFrame, model_path: str) -> DataFrame:
     cells = small_table(spark, ((cell, *values) for cell, values in enumerate(figures)), columns)
     return (
         _balls(overs)
-        .join(F.broadcast(cells), "cell")
+        .join(F.broadcast(cells), "cell", "left")
         .groupBy("doc_id", "innings_no", "at", "team", "over", "held_out", "outcomes")
         .agg(*(F.sum(name).alias(name) for name in _FIGURES))
     )

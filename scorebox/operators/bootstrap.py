@@ -1,10 +1,11 @@
 """Uncertainty of career strike rates, by resampling whole matches (Efron, 1979)."""
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions.cricket import STRIKE_RATE_BALLS, rate
@@ -16,23 +17,55 @@ FEWEST_MATCHES = 5
 RESAMPLES = 600
 STRATUM_MATCHES = 512
 
+_CAREER = ("batsman", "matches", "strike_rate")
 _SUMS = ("runs", "balls")
+_STRATUM = ("seed", "own.runs", "own.balls")
 
 
-def _resampled_totals(seed: Column, matches: Column, resamples: int) -> Column:
-    """For each resample, the `runs, balls` of as many draws from `matches` as there are matches."""
+def _resampler(resamples: int) -> Callable[[pa.Array, pa.Array, pa.Array], np.ndarray]:
+    """A function from strata to their runs and balls in each resample. As a closure it ships with the tasks."""
 
-    @F.arrow_udf("array<struct<runs: long, balls: long>>")
-    def resample(seeds: pa.Array, runs: pa.Array, balls: pa.Array) -> pa.Array:
+    def resample(seeds: pa.Array, runs: pa.Array, balls: pa.Array) -> np.ndarray:
         totals = np.empty((2, len(seeds), resamples), np.int64)
-        for row, start in enumerate(seeds.to_pylist()):
+        for row, seed in enumerate(seeds.to_pylist()):
             size = len(runs[row])
-            draws = np.random.default_rng(abs(start)).integers(size, size=(size, resamples))
+            draws = np.random.default_rng(abs(seed)).integers(size, size=(size, resamples))
             totals[:, row] = [amounts[row].values.to_numpy()[draws].sum(axis=0) for amounts in (runs, balls)]
-        pairs = pa.StructArray.from_arrays(list(totals.reshape(2, -1)), _SUMS)
+        return totals
+
+    return resample
+
+
+def _whole_careers(strata: DataFrame, resamples: int, tail: int) -> DataFrame:
+    """Intervals of careers that are a single stratum. Only the two bounds leave the Python worker."""
+    resample = _resampler(resamples)
+
+    @F.arrow_udf("struct<low: double, high: double>")
+    def interval(seeds: pa.Array, runs: pa.Array, balls: pa.Array) -> pa.Array:
+        scored, faced = resample(seeds, runs, balls)
+        rates = np.sort(scored.astype(float) * STRIKE_RATE_BALLS / faced)
+        return pa.StructArray.from_arrays([rates[:, tail - 1], rates[:, -tail]], ("low", "high"))
+
+    return strata.withColumn("interval", interval(*_STRATUM)).select(*_CAREER, "interval.*")
+
+
+def _split_careers(strata: DataFrame, resamples: int, tail: int) -> DataFrame:
+    """Intervals of careers of several strata, whose totals are added up resample by resample."""
+    resample = _resampler(resamples)
+
+    @F.arrow_udf("array<struct<runs: long, balls: long>>")
+    def totals(seeds: pa.Array, runs: pa.Array, balls: pa.Array) -> pa.Array:
+        pairs = pa.StructArray.from_arrays(list(resample(seeds, runs, balls).reshape(2, -1)), _SUMS)
         return pa.ListArray.from_arrays(np.arange(len(seeds) + 1, dtype=np.int32) * resamples, pairs)
 
-    return resample(seed, matches["runs"], matches["balls"])
+    return (
+        strata.select(*_CAREER, F.posexplode_outer(totals(*_STRATUM)).alias("resample", "total"))
+        .groupBy(*_CAREER, "resample")
+        .agg(rate(F.sum("total.runs"), F.sum("total.balls"), STRIKE_RATE_BALLS).alias("rate"))
+        .groupBy(*_CAREER)
+        .agg(F.sort_array(F.collect_list("rate")).alias("rates"))
+        .select(*_CAREER, F.element_at("rates", tail).alias("low"), F.element_at("rates", -tail).alias("high"))
+    )
 
 
 def strike_rate_intervals(
@@ -45,33 +78,16 @@ def strike_rate_intervals(
     are seeded by the batsman's name, so the same input gives the same intervals.
     """
     matches = materialize(batting_by_match(events).select("batsman", "match_id", *_SUMS))
-    careers = (
-        matches.groupBy("batsman")
-        .agg(F.count("*").alias("matches"), rate(F.sum("runs"), F.sum("balls"), STRIKE_RATE_BALLS).alias("strike_rate"))
-        .where(F.col("matches") >= FEWEST_MATCHES)
+    careers = matches.groupBy("batsman").agg(
+        F.count("*").alias("matches"), rate(F.sum("runs"), F.sum("balls"), STRIKE_RATE_BALLS).alias("strike_rate")
     )
     stratum = F.pmod(F.xxhash64("match_id"), F.ceil(F.col("matches") / stratum_matches))
-    resampled = (
-        lookup(matches, careers, ["batsman"])
-        .groupBy(*careers.columns, stratum.alias("stratum"))
+    strata = (
+        lookup(matches, careers.where(F.col("matches") >= FEWEST_MATCHES), ["batsman"])
+        .groupBy(*_CAREER, F.xxhash64("batsman", stratum).alias("seed"))
         .agg(F.sort_array(F.collect_list(F.struct(*_SUMS))).alias("own"))
-        .withColumn("totals", _resampled_totals(F.xxhash64("batsman", "stratum"), F.col("own"), resamples))
-        .drop("stratum", "own")
-    )
-    is_split = F.col("matches") > stratum_matches
-    rejoined = (
-        resampled.where(is_split)
-        .select(*careers.columns, F.posexplode_outer("totals").alias("number", "total"))
-        .groupBy(*careers.columns, "number")
-        .agg(F.struct(*(F.sum(f"total.{name}").alias(name) for name in _SUMS)).alias("total"))
-        .groupBy(*careers.columns)
-        .agg(F.collect_list("total").alias("totals"))
     )
-    rates = F.sort_array(F.transform("totals", lambda total: rate(total["runs"], total["balls"], STRIKE_RATE_BALLS)))
-    tail = math.ceil(resamples * (1 - coverage) / 2)
-    return (
-        resampled.where(~is_split)
-        .unionByName(rejoined)
-        .withColumn("rates", rates)
-        .select(*careers.columns, F.element_at("rates", tail).alias("low"), F.element_at("rates", -tail).alias("high"))
+    is_split, tail = F.col("matches") > stratum_matches, math.ceil(resamples * (1 - coverage) / 2)
+    return _whole_careers(strata.where(~is_split), resamples, tail).unionByName(
+        _split_careers(strata.where(is_split), resamples, tail)
     )

@@ -7,7 +7,7 @@ from scorebox import schemas
 from scorebox.functions.columns import blank_to_null, named, once, or_zero, present
 from scorebox.functions.cricket import legal_flag, match_phase
 from scorebox.functions.json_text import parse_object, utf8_text
-from scorebox.schemas import BALL_KEY
+from scorebox.schemas import BALL_KEY, conform
 
 
 def encode_event() -> Column:
@@ -34,7 +34,7 @@ def _flags() -> dict[str, Column]:
 
 def to_bronze(events: DataFrame) -> DataFrame:
     """Events as received, with their two flags."""
-    return events.withColumns(_flags()).select(*schemas.BRONZE.names)
+    return conform(events.withColumns(_flags()), schemas.BRONZE)
 
 
 def to_silver(events: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def to_silver(events: DataFrame) -> DataFrame:
         "match_phase": match_phase(),
         **_flags(),
     }
-    return events.withColumns(derived).select(*(F.col(f.name).cast(f.dataType) for f in schemas.SILVER))
+    return conform(events.withColumns(derived), schemas.SILVER)
 
 
 def deliveries_per_phase(silver: DataFrame) -> DataFrame:

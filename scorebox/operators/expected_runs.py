@@ -1,20 +1,30 @@
-"""The runs still to come from each state of a twenty-over first innings."""
+"""The runs still to come from each state of a twenty-over first innings, and who changes them.
+
+A state is the legal `balls` bowled and the `wickets` lost. Deliveries lead from state to state, which
+makes an innings a Markov chain. A state leads only to itself, after a wide, or to a later one.
+"""
 
 from collections import defaultdict
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from scorebox.functions import documents
-from scorebox.functions.columns import named
+from scorebox.functions.columns import fan_out, named, or_zero, present
+from scorebox.functions.cricket import BATTING, BOWLING, STRIKE_RATE_BALLS, rate
+from scorebox.functions.joins import lookup
 from scorebox.operators.archive import twenty_over_matches
-from scorebox.sources.scratch import small_table
+from scorebox.sources.scratch import materialize, small_table
+
+# Twenty overs have about 120 x 10 states with three or four exits each, however many matches there are.
+MOST_MOVES_SOLVED_DIRECTLY = 50_000
 
 
-def _transitions(docs: DataFrame) -> DataFrame:
-    """How often, and for how many runs, each state led to each next one; null after an innings' last ball."""
+def _deliveries(docs: DataFrame) -> DataFrame:
+    """Each first-innings `delivery` with its `state` and the `following` one, which is null after the last."""
 
-    def positions(repeats) -> Column:
+    def positions(repeats: Callable[[Column], Column]) -> Column:
         return F.flatten(F.transform("played", lambda ball, at: F.array_repeat(at, repeats(ball).cast("int"))))
 
     def before(name: str) -> Column:
@@ -26,31 +36,90 @@ def _transitions(docs: DataFrame) -> DataFrame:
         .select(documents.deliveries_of(documents.nth_innings(1)["overs"]).alias("played"))
         .withColumn("illegal", positions(lambda ball: 1 - documents.legal_balls(ball)))
         .withColumn("falls", positions(documents.wickets_lost))
-        .select(F.size("played").alias("length"), "illegal", "falls", F.posexplode("played").alias("at", "ball"))
+        .select(F.size("played").alias("length"), "illegal", "falls", F.posexplode("played").alias("at", "delivery"))
         .withColumns({"balls": F.col("at") - before("illegal"), "wickets": before("falls")})
     )
-    ball = F.col("ball")
-    after = {"balls": F.col("balls") + documents.legal_balls(ball), "wickets": F.col("wickets") + documents.wickets_lost(ball)}
+    delivery = F.col("delivery")
+    after = {
+        "balls": F.col("balls") + documents.legal_balls(delivery),
+        "wickets": F.col("wickets") + documents.wickets_lost(delivery),
+    }
     following = F.when(F.col("at") + 1 < F.col("length"), F.struct(*named(after)))
-    return balls.groupBy("balls", "wickets", following.alias("following")).agg(
-        F.count("*").alias("deliveries"), F.sum(documents.total_runs(ball)).alias("runs")
-    )
+    return balls.select("delivery", F.struct("balls", "wickets").alias("state"), following.alias("following"))
 
 
-def expected_runs(docs: DataFrame) -> DataFrame:
-    """Per state of legal balls bowled and wickets lost, the deliveries seen and the runs to expect.
-
-    Spark reduces the archive to the transitions of a Markov chain. Their number follows from the length
-    of an innings (about 120 x 10 states with a few exits each), not from the number of matches, so the
-    chain is solved directly. A state leads only to itself or to a later one: one backward pass is exact.
-    """
+def _solve_directly(moves: list[Row]) -> list[tuple]:
+    """One pass from the last state back to the first."""
     exits = defaultdict(list)
-    for row in _transitions(docs).collect():
-        exits[row.balls, row.wickets].append(row)
+    for move in moves:
+        exits[move.state].append(move)
     values, table = {None: 0.0}, []
-    for state in sorted(exits, reverse=True):
-        onward = [move for move in exits[state] if move.following != state]
-        runs = sum(move.runs for move in exits[state]) + sum(move.deliveries * values[move.following] for move in onward)
+    for state, own in sorted(exits.items(), reverse=True):
+        onward = [move for move in own if move.following != state]
+        runs = sum(move.runs for move in own) + sum(move.deliveries * values[move.following] for move in onward)
         values[state] = runs / sum(move.deliveries for move in onward)
-        table.append((*state, sum(move.deliveries for move in exits[state]), values[state]))
-    return small_table(docs.sparkSession, table, "balls int, wickets int, deliveries long, expected_runs double")
+        table.append((*state, sum(move.deliveries for move in own), values[state]))
+    return table
+
+
+def _solve_by_doubling(moves: DataFrame) -> DataFrame:
+    """Each pass doubles how far ahead every state looks, so the passes are the logarithm of the longest innings."""
+    moves = materialize(moves)
+    leaving = F.when(~F.col("following").eqNullSafe(F.col("state")), F.col("deliveries"))
+    values = moves.groupBy("state").agg(
+        F.sum("deliveries").alias("deliveries"), (F.sum("runs") / F.sum(leaving)).alias("expected_runs")
+    )
+    chance = leaving / F.sum(leaving).over(Window.partitionBy("state"))
+    leaps = moves.select("state", "following", chance.alias("chance")).dropna()
+    while not leaps.isEmpty():
+        ahead = lookup(leaps, values.withColumnRenamed("state", "following"), ["following"])
+        gains = ahead.groupBy("state").agg(F.sum(F.col("chance") * F.col("expected_runs")).alias("gain"))
+        gained = values.join(gains, "state", "left")
+        values = materialize(gained.withColumn("expected_runs", F.col("expected_runs") + or_zero("gain")).drop("gain"))
+        leaps = materialize(
+            lookup(leaps, leaps.toDF("following", "beyond", "onward"), ["following"])
+            .groupBy("state", F.col("beyond").alias("following"))
+            .agg(F.sum(F.col("chance") * F.col("onward")).alias("chance"))
+        )
+    return values.select("state.*", "deliveries", "expected_runs")
+
+
+def expected_runs(docs: DataFrame, most_direct_moves: int = MOST_MOVES_SOLVED_DIRECTLY) -> DataFrame:
+    """`balls, wickets, deliveries, expected_runs` for every state that occurs.
+
+    One aggregation reduces the archive to the chain's moves. Their number follows from the length of an
+    innings, so they are solved at once unless overlong innings make them more than `most_direct_moves`.
+    """
+    moves = (
+        _deliveries(docs)
+        .groupBy("state", "following")
+        .agg(F.count("*").alias("deliveries"), F.sum(documents.total_runs(F.col("delivery"))).alias("runs"))
+    )
+    fetched = moves.take(most_direct_moves + 1)
+    if len(fetched) > most_direct_moves:
+        return _solve_by_doubling(moves)
+    columns = "balls int, wickets int, deliveries long, expected_runs double"
+    return small_table(docs.sparkSession, _solve_directly(fetched), columns)
+
+
+def run_impact(docs: DataFrame) -> DataFrame:
+    """The runs each player added to, or as a bowler took off, what first innings were expected to reach.
+
+    A delivery is worth its runs plus the change it makes to the runs still to come (Lewis, 2005). So a
+    wicket is priced in runs, and an early one costs more than one in the last over.
+    """
+    values = expected_runs(docs).select(F.struct("balls", "wickets"), "expected_runs")
+    valued = lookup(_deliveries(docs), values.toDF("state", "before"), ["state"], "left")
+    valued = lookup(valued, values.toDF("following", "after"), ["following"], "left")
+    worth = documents.total_runs(F.col("delivery")) + or_zero("after") - F.col("before")
+    credits = fan_out(
+        {"role": F.lit(BATTING), "player": "delivery.batter", "worth": worth},
+        {"role": F.lit(BOWLING), "player": "delivery.bowler", "worth": -worth},
+    )
+    return (
+        valued.select(credits)
+        .where(present("player"))
+        .groupBy("role", "player")
+        .agg(F.count("*").alias("deliveries"), F.sum("worth").alias("impact"))
+        .withColumn("impact_per_hundred", rate("impact", "deliveries", STRIKE_RATE_BALLS))
+    )

@@ -17,6 +17,7 @@ from scorebox.sources.scratch import materialize
 FORM_MATCHES = 10
 FEWEST_FORM_MATCHES = 5
 FEWEST_PASSAGE_BALLS = 12
+MOST_RATES_PER_TASK = 1_000_000
 
 # The modified z-score of Iglewicz and Hoaglin (1993), and the cut-off they recommend for it.
 MEDIAN_DEVIATION_SCALE = 0.6745
@@ -67,24 +68,33 @@ def out_of_context(docs: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame
     return scored.where(is_extreme("z_score", threshold)).drop("deviation")
 
 
-def far_from_median(performances: DataFrame, threshold: float = ROBUST_THRESHOLD) -> DataFrame:
-    """Performances far from their population's exact median, in units of its median deviation.
+def _medians(histogram: DataFrame, value: Column, name: str, in_one_task: bool) -> DataFrame:
+    """The exact median of a value that occurs `count` times per row. One row per role, so two at any scale."""
+    weighed = histogram.select("metric_type", value.alias("value"), "count")
+    if in_one_task:
+        return weighed.groupBy("metric_type").agg(F.percentile("value", 0.5, F.col("count")).alias(name))
+    ranked = OrderedGroups.of(weighed, ["metric_type"], ["value"]).with_running_sums(through=F.col("count")).result()
+    halves = weighed.groupBy("metric_type").agg((F.sum("count") / 2).alias("half"))
+    is_middle = F.col("half").between(F.col("through") - F.col("count"), F.col("through"))
+    middle = ranked.join(F.broadcast(halves), "metric_type").where(is_middle)
+    return middle.groupBy("metric_type").agg(F.avg("value").alias(name))
 
-    Both medians are read off a histogram of the rates. Rates have two decimals, so the histogram's
-    size follows from their range (60,001 values for strike rates up to 600), not from their number.
-    """
 
-    def with_median(rows: DataFrame, histogram: DataFrame, name: str, value: Column) -> DataFrame:
-        medians = histogram.groupBy("metric_type").agg(F.percentile(value, 0.5, F.col("count")).alias(name))
-        # One row per role, so the broadcast holds two rows at any scale.
-        return rows.join(F.broadcast(medians), "metric_type")
+def far_from_median(
+    performances: DataFrame, threshold: float = ROBUST_THRESHOLD, most_rates_per_task: int = MOST_RATES_PER_TASK
+) -> DataFrame:
+    """Performances far from their population's exact median, in units of its median deviation.
 
-    offset = F.col("rate") - F.col("median_rate")
-    rates = performances.groupBy("metric_type", "rate").count()
-    offsets = with_median(rates, rates, "median_rate", F.col("rate"))
-    centred = with_median(performances, rates, "median_rate", F.col("rate"))
+    Both medians are read off a histogram of the rates. Rates have two decimals, so its size follows from
+    their range, not from their number. If wild scores make it too large for a task, it is sorted by all.
+    """
+    rates = materialize(performances.groupBy("metric_type", "rate").count())
+    in_one_task, offset = rates.count() <= most_rates_per_task, F.col("rate") - F.col("median_rate")
+    centres = F.broadcast(_medians(rates, F.col("rate"), "median_rate", in_one_task))
+    spreads = F.broadcast(_medians(rates.join(centres, "metric_type"), F.abs(offset), "median_deviation", in_one_task))
     return (
-        with_median(centred, offsets, "median_deviation", F.abs(offset))
+        performances.join(centres, "metric_type")
+        .join(spreads, "metric_type")
         .withColumn("score", F.try_divide(MEDIAN_DEVIATION_SCALE * offset, "median_deviation"))
         .where(F.abs("score") >= threshold)
     )

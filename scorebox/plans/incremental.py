@@ -4,8 +4,6 @@ The caller names each batch. A table lands a name once, so a job that was interr
 twice, can simply run again.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,10 +13,10 @@ from scorebox.functions.rules import first_fault
 from scorebox.operators import events, gold, match_files, sketches
 from scorebox.plans.publish import quarantined_files
 from scorebox.schemas import BALL_KEY
-from scorebox.session import cached, together
+from scorebox.session import cached
 from scorebox.sources import catalog
 from scorebox.sources.scratch import materialize
-from scorebox.sources.tables import Table
+from scorebox.sources.tables import Table, commit_all
 
 ARCHIVED_DOC = schemas.struct(schemas.MATCH_DOC, file_id=schemas.LONG, action=schemas.TEXT)
 
@@ -40,7 +38,7 @@ def merge_into_gold(arrivals: DataFrame, gold_root: str, batch: str) -> dict[str
     if not totals.log.has(batch):
         added = materialize(gold.totals(events.to_silver(arrivals)))
         changed = materialize(gold.merge_totals(added.unionByName(totals.matching(added, totals.key))))
-        together(spark, *(partial(tables[name].commit, rows(changed), batch) for name, rows in gold.FROM_TOTALS.items()))
+        commit_all({tables[name]: finish(changed) for name, finish in gold.FROM_TOTALS.items()}, batch)
         totals.commit(changed, batch)
     return tables
 
@@ -64,11 +62,7 @@ def upsert_deliveries(arrivals: DataFrame, deliveries_path: str, quarantine_path
     spark, arrivals = arrivals.sparkSession, arrivals.select(*schemas.TIMED_EVENT.names)
     table, quarantine = current_deliveries(spark, deliveries_path), Table(spark, quarantine_path, schemas.TIMED_EVENT)
     winners = events.current_versions(arrivals.unionByName(table.matching(arrivals, BALL_KEY)))
-    together(
-        spark,
-        partial(table.commit, winners, batch),
-        partial(quarantine.commit, arrivals.where(~present(*BALL_KEY)), batch),
-    )
+    commit_all({table: winners, quarantine: arrivals.where(~present(*BALL_KEY))}, batch)
     return table
 
 
@@ -89,12 +83,12 @@ def merge_into_archive(files: DataFrame, archive_path: str, quarantine_path: str
     Among files the highest revision wins, then the last to land. Unusable files go to the quarantine.
     """
     spark = files.sparkSession
-    table = document_archive(spark, archive_path)
+    table, quarantine = document_archive(spark, archive_path), quarantined_files(spark, quarantine_path)
     status = first_fault(
         {"unreadable": ~F.col("readable"), "no_revision": ~present("meta.revision"), "no_innings": ~present("innings")}
     )
-    judged = match_files.to_documents(files).withColumns({"status": status, "body": F.when(present(status), F.col("body"))})
-    with cached(judged):
+    verdict = {"status": status, "body": F.when(present(status), F.col("body"))}
+    with cached(match_files.to_documents(files).withColumns(verdict)) as judged:
         newest_first = Window.partitionBy("doc_id").orderBy(*map(F.desc, ("meta.revision", "landed_at", "file_id")))
         usable = judged.where(~present("status")).withColumn("place", F.row_number().over(newest_first))
         stored = table.read_or_empty().select("doc_id", F.struct("meta.revision").alias("stored"))
@@ -104,9 +98,5 @@ def merge_into_archive(files: DataFrame, archive_path: str, quarantine_path: str
             .where(~present("stored.revision") | (F.col("meta.revision") > F.col("stored.revision")))
             .withColumn("action", F.when(present("stored"), "updated").otherwise("inserted"))
         )
-        together(
-            spark,
-            partial(table.commit, winners, batch),
-            partial(quarantined_files(spark, quarantine_path).commit, judged.where(present("status")), batch),
-        )
+        commit_all({table: winners, quarantine: judged.where(present("status"))}, batch)
     return table

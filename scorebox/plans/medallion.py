@@ -1,26 +1,17 @@
 """The four batch jobs: bronze to silver, silver to gold, gold to alerts, and all of it to the dashboard."""
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebox.functions.statistics import Z_THRESHOLD
 from scorebox.operators import alerts, events, gold, ranking
 from scorebox.operators.ordered import number_rows
-from scorebox.session import together
 from scorebox.sources import catalog
-from scorebox.sources.tables import Table
+from scorebox.sources.tables import Table, overwrite_all
 
 ALERT_PREVIEW_ROWS = 20
 PHASE_PREVIEW_ROWS = 10
 
 
-def overwrite_all(spark: SparkSession, tables: Mapping[str, Table], contents: Mapping[str, DataFrame]) -> None:
-    """Replace several independent tables side by side."""
-    together(spark, *(partial(tables[name].overwrite, rows) for name, rows in contents.items()))
-
-
 def refresh_silver(spark: SparkSession, bronze_path: str, silver_path: str, partitioned: bool = True) -> Table:
     """Replace the silver table with the cleaned form of all bronze events."""
     cleaned = events.to_silver(catalog.bronze(spark, bronze_path).read())
@@ -37,7 +28,7 @@ def write_gold(silver: DataFrame, gold_root: str) -> dict[str, Table]:
     spark = silver.sparkSession
     totals = catalog.gold_totals(spark, gold_root).overwrite(gold.totals(silver)).read()
     tables = catalog.gold(spark, gold_root)
-    overwrite_all(spark, tables, {name: finish(totals) for name, finish in gold.FROM_TOTALS.items()})
+    overwrite_all({tables[name]: finish(totals) for name, finish in gold.FROM_TOTALS.items()})
     return tables
 
 
@@ -76,7 +67,7 @@ def refresh_dashboard(
         "anomalies": catalog.alerts(spark, alerts_path).read(),
     }
     artifacts = catalog.dashboard(spark, dashboard_root)
-    overwrite_all(spark, artifacts, contents)
+    overwrite_all({artifacts[name]: rows for name, rows in contents.items()})
     return artifacts
 
 

@@ -1,5 +1,6 @@
 """Declared schemas. Nothing is inferred, so match 007 stays text and an empty table keeps its columns."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -35,6 +36,13 @@ def only(kind: T.DataType, *paths: str) -> T.DataType:
     return struct(**{f.name: only(f.dataType, *below[f.name]) for f in kind if f.name in below})
 
 
+def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Exactly the schema's columns, in its order and types. A missing column is an error, not nulls."""
+    if missing := set(schema.names).difference(rows.columns):
+        raise ValueError(f"Columns are missing: {', '.join(sorted(missing))}")
+    return rows.to(schema)
+
+
 # Match documents
 
 DELIVERY = struct(

@@ -1,5 +1,6 @@
 """Building a Spark session, and borrowing one without leaving changes behind."""
 
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -7,23 +8,33 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SETTINGS = {
+# An event takes eight bytes in Parquet, so one megabyte is already worth a task of its own.
+SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "1m"}
+
+_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # An event takes eight bytes in Parquet, so one megabyte is already worth a task of its own.
-    "spark.sql.files.openCostInBytes": "1m",
     # Recording a Python call site for every expression triples the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **SCAN_SETTINGS,
 }
 
+# On one machine tasks are small, and clearing a 64 MB page for each sort costs more than the sort.
+_ONE_MACHINE_SETTINGS = {"spark.buffer.pageSize": "2m"}
+if sys.platform == "linux":
+    # Without its native library Hadoop starts a `chmod` process for every file and folder it makes.
+    _ONE_MACHINE_SETTINGS["spark.driver.defaultJavaOptions"] = "-Djdk.lang.Process.launchMechanism=VFORK"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for these jobs. Without `master`, whatever spark-submit chose applies."""
-    builder = SparkSession.builder.appName("scorebox").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("scorebox").config(map=_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=_ONE_MACHINE_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -74,11 +85,17 @@ def defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[No
             spark.conf.unset(key)
 
 
+def run_through(rows: DataFrame) -> None:
+    """Compute every row and keep none."""
+    rows.write.save(format="noop", mode="append")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for several actions. Lineage stays, so a lost executor only costs a recomputation."""
+    """Compute `rows` once for several actions. Lineage stays, so a lost executor only costs a recomputation."""
     rows.persist()
     try:
+        run_through(rows)
         yield rows
     finally:
         rows.unpersist()

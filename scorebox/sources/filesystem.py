@@ -16,6 +16,9 @@ class Location:
     def is_file(self) -> bool:
         return self._store.isFile(self._path)
 
+    def is_on_local_disk(self) -> bool:
+        return self._store.getUri().getScheme() == "file"
+
     def last_match(self) -> str | None:
         """The name that sorts last among those matching this glob."""
         matches = self._store.globStatus(self._path)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from scorebox import schemas
 from scorebox.functions.columns import blank_to_null
-from scorebox.session import defaults
+from scorebox.session import SCAN_SETTINGS, defaults
 
 # Escaping can triple a value's length, and a folder name, column included, has 255 bytes.
 _LONGEST_FOLDER_VALUE = 80
@@ -63,7 +63,7 @@ class Layout:
 
     def save(self, rows: DataFrame, path: str, mode: str) -> None:
         """Write rows under one of Spark's save modes."""
-        with defaults(rows.sparkSession, self.write_settings):
+        with defaults(rows.sparkSession, SCAN_SETTINGS | self.write_settings):
             self.to_stored(rows).write.save(path, self.format, mode, list(self.folders), **self.write_options)
 
     def load(self, spark: SparkSession, schema: T.StructType, paths: list[str], **options: str) -> DataFrame:
@@ -74,9 +74,9 @@ class Layout:
         with defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listers}):
             return spark.read.load(paths, self.format, stored, **options)
 
-    def from_stored(self, name: str) -> Column:
-        """A column's true value."""
-        return F.coalesce(f"{name}_verbatim", name).alias(name) if name in self.columns else F.col(name)
+    def from_stored(self, rows: DataFrame) -> DataFrame:
+        """Loaded rows with the true values of the columns they were filed under."""
+        return rows.withColumns({name: F.coalesce(f"{name}_verbatim", name) for name in self.columns})
 
     def is_among(self, name: str, values: list) -> Column:
         """A test on stored rows that prunes folders and row groups. None stands for null."""

@@ -7,11 +7,10 @@ from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from scorebox.session import is_local
+from scorebox.session import SCAN_SETTINGS, defaults, is_local
 from scorebox.sources.filesystem import Location
 
 
@@ -44,7 +43,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     join broadcasts the table only if it is under the session's threshold.
     """
     path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    with defaults(rows.sparkSession, SCAN_SETTINGS):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -70,4 +70,5 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructT
 
 def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     """No rows, with these columns."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in as_schema(schema))).limit(0)
+    schema = as_schema(schema)
+    return spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in schema.names)).to(schema).limit(0)

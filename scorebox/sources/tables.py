@@ -2,7 +2,8 @@
 
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from scorebox.functions.joins import lookup, stack
-from scorebox.session import overrides
+from scorebox.schemas import conform
+from scorebox.session import overrides, together
 from scorebox.sources.batches import NUMBER, BatchLog, Compaction
 from scorebox.sources.filesystem import Location
 from scorebox.sources.layout import Layout
@@ -21,7 +23,8 @@ MOST_PUSHED_KEYS = 200
 FEWEST_BATCHES_TO_COMPACT = 100
 
 # About how much larger rows are in a shuffle than in Parquet.
-_SHUFFLE_BLOAT = 8
+_SHUFFLE_BLOAT = 4
+_SMALLEST_SPLIT_FILE_BYTES = 2 * 2**20
 _WRITTEN_AT = "_metadata.file_modification_time"
 
 
@@ -46,7 +49,7 @@ class Table:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = as_schema(schema)
+        self.schema = as_schema(schema).toNullable()
         self.key = tuple(key)
         self.layout = layout
         self.log = BatchLog(spark, self.path)
@@ -78,7 +81,7 @@ class Table:
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """Spark's exactly-once file sink, appending to this table."""
-        writer = self.layout.to_stored(rows.select(*self.schema.names)).writeStream.outputMode("append")
+        writer = self.layout.to_stored(conform(rows, self.schema)).writeStream.outputMode("append")
         writer = writer.format(self.layout.format).options(path=self.path, **self.layout.write_options)
         return writer.partitionBy(*self.layout.folders)
 
@@ -131,7 +134,9 @@ class Table:
         shared = min(self.spark.sparkContext.defaultParallelism, old_files // 2)
         files = max(1, shared, math.ceil(old_bytes / target_file_bytes))
         folder = self.log.compacted_folder(covered)
-        sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": target_file_bytes * _SHUFFLE_BLOAT}
+        # A group that outgrows its share of the table is split over several tasks and files.
+        share = max(old_bytes // files, _SMALLEST_SPLIT_FILE_BYTES)
+        sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": share * _SHUFFLE_BLOAT}
         with overrides(self.spark, sizing):
             self._save(rows.hint("rebalance", files, *(self.layout.columns or self.key[:1])), folder, "overwrite")
         expected, written = rows.count(), self._load(folder).count()
@@ -141,7 +146,7 @@ class Table:
         return self
 
     def _save(self, rows: DataFrame, path: str, mode: str) -> "Table":
-        self.layout.save(rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema)), path, mode)
+        self.layout.save(conform(rows, self.schema), path, mode)
         return self
 
     def _load(self, *paths: str, **options: str) -> DataFrame:
@@ -151,7 +156,7 @@ class Table:
         return Location(self.spark, f"{self.path}/_spark_metadata").exists()
 
     def _newest_streamed_file(self) -> int:
-        """A stream commits one batch before it starts the next, so every older file is committed too."""
+        """When the newest committed file was written. A file still to come may share that time, but no earlier."""
         if not self._is_streamed():
             return 0
         return self._load(self.path).agg(F.unix_micros(F.max(_WRITTEN_AT))).first()[0] or 0
@@ -180,16 +185,26 @@ class Table:
     def _assemble(self, parts: list[DataFrame], among: dict[str, list]) -> DataFrame:
         for name, values in among.items():
             parts = [part.where(self.layout.is_among(name, values)) for part in parts]
-        columns = [self.layout.from_stored(name) for name in self.schema.names]
+        parts = [self.layout.from_stored(part) for part in parts]
         if not (self.key and NUMBER in parts[-1].columns):
-            return stack(part.select(*columns) for part in parts)
-        changes = parts[-1].select(*columns, NUMBER)
+            return stack(part.to(self.schema) for part in parts)
+        changes = parts[-1]
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(NUMBER)))
-        newest = changes.withColumn(NUMBER, age).where(F.col(NUMBER) == 1).drop(NUMBER)
+        newest = changes.withColumn(NUMBER, age).where(F.col(NUMBER) == 1)
         # The bulk of the table is only probed with the changed keys, not sorted along with them.
         changed = changes.select(*self.key)
-        kept = [lookup(part.select(*columns), changed, self.key, "left_anti") for part in parts[:-1]]
-        return stack([*kept, newest])
+        kept = [lookup(part, changed, self.key, "left_anti") for part in parts[:-1]]
+        return stack(part.to(self.schema) for part in (*kept, newest))
+
+
+def overwrite_all(contents: Mapping[Table, DataFrame]) -> None:
+    """Replace several independent tables side by side."""
+    together(next(iter(contents)).spark, *(partial(table.overwrite, rows) for table, rows in contents.items()))
+
+
+def commit_all(contents: Mapping[Table, DataFrame], batch: str) -> None:
+    """Land one named batch in several independent tables side by side."""
+    together(next(iter(contents)).spark, *(partial(table.commit, rows, batch) for table, rows in contents.items()))
 
 
 def _is_replaced_by(compaction: Compaction) -> Column:

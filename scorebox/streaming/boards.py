@@ -68,17 +68,17 @@ class Scoreboard(StreamJob):
         return events.where(present(*BALL_KEY)).select(*BALL_KEY, *named({"versions": F.lit(1), "current": version}))
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        versions = rows.unionByName(self.balls.matching(rows, INNINGS_KEY))
-        latest = versions.groupBy(*BALL_KEY).agg(F.sum("versions").alias("versions"), F.max("current").alias("current"))
-        with cached(latest) as balls:
-            scores = balls.groupBy(*INNINGS_KEY).agg(
-                F.count("*").alias("deliveries"),
-                F.sum(F.col("versions") - 1).alias("superseded"),
-                F.sum("current.runs").alias("total_runs"),
-                F.sum("current.legal").alias("legal_balls"),
-            )
-            self.output.commit(scores.withColumn("run_rate", published_rate("total_runs", "legal_balls")), batch)
-            self.balls.commit(balls, batch)
+        with cached(rows):
+            versions = rows.unionByName(self.balls.matching(rows, INNINGS_KEY)).groupBy(*BALL_KEY)
+            self.balls.commit(versions.agg(*named({"versions": F.sum("versions"), "current": F.max("current")})), batch)
+        innings = self.balls.read_batch(batch).groupBy(*INNINGS_KEY)
+        scores = innings.agg(
+            F.count("*").alias("deliveries"),
+            F.sum(F.col("versions") - 1).alias("superseded"),
+            F.sum("current.runs").alias("total_runs"),
+            F.sum("current.legal").alias("legal_balls"),
+        )
+        self.output.commit(scores.withColumn("run_rate", published_rate("total_runs", "legal_balls")), batch)
 
 
 class LiveAlerts(StreamJob):
@@ -148,7 +148,8 @@ class ChaseTracker(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        innings = self.innings.commit(rows, batch).matching(rows, ["match_id"])
+        changed = self.innings.commit(rows, batch).read_batch(batch)
+        innings = self.innings.matching(changed, ["match_id"])
         side = F.struct("began", "inning", "runs", "balls")
         matches = innings.groupBy("match_id").agg(
             F.min(side).alias("first"), F.max(side).alias("second"), (F.count("*") == 2).alias("is_chase")
@@ -189,6 +190,7 @@ class Leaderboard(StreamJob):
         return players.withColumnRenamed("role", "board")
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        rivals = self.qualifiers.commit(rows, batch).matching(rows, self.output.key)
+        changed = self.qualifiers.commit(rows, batch).read_batch(batch)
+        rivals = self.qualifiers.matching(changed, self.output.key)
         best_first = F.when(F.col("board") == BATTING, -F.col("rate")).otherwise(F.col("rate"))
         self.output.commit(top_places(rivals, self.output.key, best_first, self.places), batch)

@@ -8,8 +8,9 @@ from scorebox import schemas
 from scorebox.functions.columns import present
 from scorebox.functions.rules import event_faults, first_fault
 from scorebox.operators.events import to_bronze
+from scorebox.session import cached
 from scorebox.sources import catalog
-from scorebox.sources.tables import Table
+from scorebox.sources.tables import Table, commit_all
 from scorebox.streaming.runtime import StreamJob
 
 
@@ -44,8 +45,8 @@ class Quarantine(StreamJob):
         return judged.withColumn("payload", F.when(present("reason"), F.col("payload")))
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self.clean.commit(rows.where(~present("reason")), batch)
-        self.output.commit(rows.where(present("reason")), batch)
+        with cached(rows):
+            commit_all({self.clean: rows.where(~present("reason")), self.output: rows.where(present("reason"))}, batch)
 
 
 class DistinctEvents(StreamJob):

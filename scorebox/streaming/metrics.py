@@ -3,15 +3,15 @@
 Reading a job's table gives the complete result, so nothing has to re-emit every row on every trigger.
 """
 
-from functools import partial
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebox.operators import live_metrics
 from scorebox.schemas import INNINGS_KEY
-from scorebox.session import together
+from scorebox.session import cached
 from scorebox.sources import catalog
-from scorebox.sources.tables import Table
+from scorebox.sources.tables import Table, commit_all
 from scorebox.streaming.runtime import ALLOWED_LATENESS_SECONDS, StreamJob
 
 PREVIEW_ROWS = {"team": 2, "batsman": 5, "bowler": 5}
@@ -32,8 +32,9 @@ class LiveScores(StreamJob):
         return live_metrics.tallies(watermarked, *self.names)
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        changed = {table: live_metrics.FROM_TALLIES[name](rows) for name, table in self.scores.items()}
-        together(self.spark, *(partial(table.commit, scores, batch) for table, scores in changed.items()))
+        with cached(rows) if len(self.scores) > 1 else nullcontext():
+            changed = {table: live_metrics.FROM_TALLIES[name](rows) for name, table in self.scores.items()}
+            commit_all(changed, batch)
 
     def preview(self) -> None:
         for name, table in self.scores.items():

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scorebox.operators.events import decode
-from scorebox.session import cached, defaults, is_local
+from scorebox.session import defaults, is_local, run_through
+from scorebox.sources.filesystem import Location
 from scorebox.sources.tables import Table
 from scorebox.sources.topics import Topic
 
@@ -26,6 +27,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
     "spark.sql.streaming.noDataMicroBatches.enabled": False,
 }
+# A local disk renames atomically and already has checksums. Spark's general way starts processes for both.
+_LOCAL_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
+}
 _POLL_SECONDS = 0.2
 
 log = logging.getLogger(__name__)
@@ -58,8 +66,8 @@ class StreamJob(ABC):
 
     A job states its streaming plan in `transform` and what to do with each batch of that in `store`.
     A batch that Spark replays after a crash has the same name as before, and a table lands each name
-    once. A job that carries figures from batch to batch in a table commits that table last, so that a
-    replay computes its other outputs from the same figures.
+    once. A job that carries figures from batch to batch in a table either commits that table last or
+    works from what it committed, so that a replay computes its other outputs from the same figures.
     """
 
     output_mode = "update"
@@ -75,7 +83,7 @@ class StreamJob(ABC):
         """The streaming plan over decoded records."""
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        """Land one non-empty batch of `transform`'s rows."""
+        """Land one batch of `transform`'s rows. Each action on `rows` computes them anew."""
         self.output.commit(rows, batch)
 
     def result(self) -> DataFrame:
@@ -93,6 +101,8 @@ class StreamJob(ABC):
         writer = self._writer(self.transform(decode(topic.stream(self.spark))), preview)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         settings = _STATE_SETTINGS | self.output.layout.write_settings
+        if Location(self.spark, checkpoint).is_on_local_disk():
+            settings |= _LOCAL_CHECKPOINT_SETTINGS
         if is_local(self.spark):
             # The number of state stores is fixed by the first run and never coalesced.
             settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
@@ -105,12 +115,14 @@ class StreamJob(ABC):
         return self.result()
 
     def _writer(self, rows: DataFrame, preview: bool) -> DataStreamWriter:
-        def on_batch(batch: DataFrame, number: int) -> None:
-            stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            # Counting runs every partition, which Spark needs to advance its state even on a replay.
-            with cached(batch):
-                if batch.count():
-                    self.store(batch, f"{stream}.{number}")
+        def on_batch(changes: DataFrame, number: int) -> None:
+            batch = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}.{number}"
+            landed = [table.log.has(batch) for table in self.tables]
+            if any(landed):
+                # A replay may have no need of the rows, but Spark advances its state only by computing them.
+                run_through(changes)
+            if not all(landed):
+                self.store(changes, batch)
             for table in self.tables:
                 if table.is_fragmented():
                     table.compact()

@@ -48,13 +48,15 @@ class PlaySessions(StreamJob):
         # Events in one slot of the clock, a pause long, share a session. So however busy a match is,
         # it comes down to six rows an hour before anything is put in order.
         slots = self._merge(rows.withColumn("part", F.floor(F.unix_seconds("session_start") / self.pause)))
-        spans = slots.unionByName(self.output.matching(rows, ["match_id"]))
+        with cached(slots):
+            self.output.commit(self._sessions(slots.unionByName(self.output.matching(slots, ["match_id"]))), batch)
+
+    def _sessions(self, spans: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("match_id").orderBy("session_start", "session_end")
         quiet_since = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         resumes = F.unix_micros("session_start") - F.unix_micros(quiet_since) > self.pause * _MICROS
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        numbered = spans.withColumn("resumes", resumes).withColumn("part", F.count_if("resumes").over(so_far))
-        self.output.commit(self._merge(numbered), batch)
+        return self._merge(spans.withColumn("resumes", resumes).withColumn("part", F.count_if("resumes").over(so_far)))
 
     @staticmethod
     def _merge(spans: DataFrame) -> DataFrame:
@@ -91,8 +93,9 @@ class Milestones(StreamJob):
         return events.where(present(*_BATSMAN_KEY)).select(*_BATSMAN_KEY, "record_offset", "broker_time", *counted)
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        history = stack([self.totals.matching(rows, _BATSMAN_KEY), rows])
-        innings = OrderedGroups.of(history, _BATSMAN_KEY, ["record_offset"])
+        with cached(rows):
+            history = stack([self.totals.matching(rows, _BATSMAN_KEY), rows])
+            innings = OrderedGroups.of(history, _BATSMAN_KEY, ["record_offset"])
         running = innings.with_running_sums(runs=F.col("scored"), balls=F.col("faced")).result()
         progress = running.groupBy(*_BATSMAN_KEY).agg(
             F.sum("scored").alias("scored"),
@@ -139,10 +142,12 @@ class LateRecords(StreamJob):
         return events.select("topic_partition", "record_offset", "broker_time", "match_id")
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        history = stack([self.high_water.read_or_empty(), rows])
-        arrivals = OrderedGroups.of(history, ["topic_partition"], ["record_offset"])
+        with cached(rows):
+            history = stack([self.high_water.read_or_empty(), rows])
+            arrivals = OrderedGroups.of(history, ["topic_partition"], ["record_offset"])
         marked = arrivals.with_earlier_max("high_water", "broker_time").result()
         behind = F.unix_micros("high_water") - F.unix_micros("broker_time")
         late = marked.where(behind > self.allowed_seconds * _MICROS)
         self.output.commit(late.withColumn("late_seconds", F.call_function("div", behind, F.lit(_MICROS))), batch)
-        self.high_water.commit(history.groupBy("topic_partition").agg(F.max("broker_time").alias("broker_time")), batch)
+        newest = arrivals.result().groupBy("topic_partition").agg(F.max("broker_time").alias("broker_time"))
+        self.high_water.commit(newest, batch)

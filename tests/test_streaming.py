@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from scorebox import schemas
 from scorebox.plans import history
@@ -90,7 +91,9 @@ def test_bronze_takes_a_replayed_batch_once_and_can_be_compacted_between_batches
     history.compact_bronze(spark, feed.output)
     stored = feed.run(job, message(4))
     assert rows_of(stored, "runs_total", "match_id") == [(1, "007"), (2, "7"), (3, "007"), (3, "007"), (4, "7")]
-    assert stored.selectExpr("input_file_name()").distinct().count() == 2
+    # The first batch's two files became one. The newest file at the time waits for the next compaction.
+    by_file = stored.groupBy(F.input_file_name()).agg(F.sort_array(F.collect_list("runs_total")).alias("runs"))
+    assert rows_of(by_file, "runs") == [([1, 2],), ([3, 3],), ([4],)]
 
 
 def test_every_record_is_either_clean_or_a_dead_letter(spark, feed):
