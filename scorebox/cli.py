@@ -76,6 +76,7 @@ COMMANDS: dict[str, Callable] = {
     "merge-into-archive": incremental.merge_into_archive,
     "backfill": history.backfill_deliveries,
     "people": history.rebuild_people,
+    "replay-scores": history.replay_scores,
     "compact-bronze": history.compact_bronze,
     "stream": run_stream,
     "query": run_query,

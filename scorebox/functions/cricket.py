@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorebox.functions.columns import ColumnOrName, column, fan_out, or_zero
 
 BALLS_PER_OVER = 6
+WICKETS_PER_INNINGS = 10
 STRIKE_RATE_BALLS = 100
 BOUNDARY_RUNS = (4, 6)
 

@@ -83,6 +83,11 @@ def departures_in(overs: ColumnOrName) -> Column:
     return sum_of(overs, lambda over: sum_of(over["deliveries"], departures))
 
 
+def wickets_lost_in(overs: ColumnOrName) -> Column:
+    """The wickets the batting side lost in a list of overs."""
+    return sum_of(overs, lambda over: sum_of(over["deliveries"], wickets_lost))
+
+
 def nth_innings(number: int) -> Column:
     """A document's innings by position from 1, null if it has none there."""
     return F.get("innings", number - 1)

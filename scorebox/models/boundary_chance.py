@@ -50,7 +50,8 @@ def _log_odds(chance: Column) -> Column:
 def fit(contests: DataFrame, model_path: str) -> None:
     """Save the chance in each phase and a table of player effects, from the contests not held out."""
     spark, training = contests.sparkSession, contests.where(~F.col("held_out"))
-    phases = training.groupBy("match_phase").agg(F.sum("boundaries").alias("hits"), F.sum("balls").alias("balls")).collect()
+    by_phase = training.groupBy("match_phase")
+    phases = by_phase.agg(F.sum("boundaries").alias("hits"), F.sum("balls").alias("balls")).collect()
     overall = (sum(row.hits for row in phases) + 0.5) / (sum(row.balls for row in phases) + 1)
     model = {
         "overall": overall,
@@ -73,7 +74,8 @@ def score(contests: DataFrame, model_path: str) -> DataFrame:
     """The saved model's `probability` for each held-out contest. Effects are joined, never collected."""
     spark = contests.sparkSession
     effects = _effects(spark, model_path).read()
-    rows = contests.where("held_out").withColumn("log_odds", _log_odds(_phase_chance(load_parameters(spark, model_path))))
+    phase_log_odds = _log_odds(_phase_chance(load_parameters(spark, model_path)))
+    rows = contests.where("held_out").withColumn("log_odds", phase_log_odds)
     for role in PRIOR_BALLS:
         own = effects.where(F.col("role") == role).select(F.col("player").alias(role), "effect")
         rows = lookup(rows, own, [role], "left")

@@ -45,7 +45,8 @@ def fit(states: DataFrame, model_path: str, held_out_from: date = HELD_OUT_FROM)
         F.count("*"), F.avg("final_total"), F.min(to_come), F.max(to_come)
     ).first()
     if least != most:
-        model = linear.fit_weights(LinearRegression(regParam=50 / innings, solver="normal"), training, _features(), to_come)
+        estimator = LinearRegression(regParam=50 / innings, solver="normal")
+        model = linear.fit_weights(estimator, training, _features(), to_come)
     else:
         model = linear.constant(float(least or 0))
     save_parameters(states.sparkSession, model_path, **model, mean_total=mean_total)
@@ -63,4 +64,6 @@ def evaluate(scored: DataFrame, model_path: str) -> dict:
     spark, total = scored.sparkSession, F.col("final_total")
     guesses = (F.col("forecast"), F.lit(load_parameters(spark, model_path)["mean_total"]))
     rows, model, baseline = scored.agg(F.count("*"), *(F.sqrt(F.avg((total - it) ** 2)) for it in guesses)).first()
-    return save_evaluation(spark, model_path, measure="root mean squared error", rows=rows, model=model, baseline=baseline)
+    return save_evaluation(
+        spark, model_path, measure="root mean squared error", rows=rows, model=model, baseline=baseline
+    )

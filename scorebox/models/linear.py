@@ -15,7 +15,8 @@ def fit_weights(estimator: Estimator, rows: DataFrame, features: Mapping[str, Co
     """The `intercept` and `weights` that an MLlib linear estimator finds."""
     vector = array_to_vector(F.array(*(feature.cast("double") for feature in features.values())))
     model = estimator.fit(rows.select(vector.alias("features"), label.cast("double").alias("label")))
-    return {"intercept": model.intercept, "weights": dict(zip(features, model.coefficients.toArray().tolist(), strict=True))}
+    weights = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
+    return {"intercept": model.intercept, "weights": weights}
 
 
 def constant(intercept: float) -> dict:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.functions.columns import add_up, named
+from scorebox.functions.columns import add_up
 from scorebox.models.store import load_parameters, save_parameters
 from scorebox.operators.players import batting_by_match
 from scorebox.operators.ranking import QUALIFYING_BALLS_FACED
@@ -22,7 +22,7 @@ def features(events: DataFrame) -> DataFrame:
     balls = F.col("balls")
     values = (F.col("runs") / balls, F.log(balls), F.col("dots") / balls, F.col("boundaries") / balls)
     qualified = batting_by_match(events).where(balls >= QUALIFYING_BALLS_FACED)
-    return qualified.select(F.col("batsman").alias("player_name"), "match_id", *named(dict(zip(FEATURES, values, strict=True))))
+    return qualified.select("batsman", "match_id", *values).toDF("player_name", "match_id", *FEATURES)
 
 
 def fit(performances: DataFrame, model_path: str) -> None:

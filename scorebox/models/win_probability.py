@@ -1,10 +1,11 @@
 """The chance that the chasing side wins a twenty-over match, judged at the start of each over."""
 
 import math
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebox.functions import documents
@@ -19,7 +20,7 @@ def chase_states(docs: DataFrame) -> DataFrame:
     """Each dated, decided chase as it stood before each of its overs, and whether it was won."""
     first, chase = documents.nth_innings(1), documents.nth_innings(2)
 
-    def per_over(amount) -> Column:
+    def per_over(amount: Callable[[Column], Column]) -> Column:
         return F.transform(chase["overs"], lambda over: sum_of(over["deliveries"], amount))
 
     def so_far(amounts: str) -> Column:
@@ -32,7 +33,8 @@ def chase_states(docs: DataFrame) -> DataFrame:
         "runs": per_over(documents.total_runs),
         "departures": per_over(documents.departures),
     }
-    chases = twenty_over_matches(docs).where(present("info.outcome.winner", summary["day"])).select("doc_id", *named(summary))
+    decided = twenty_over_matches(docs).where(present("info.outcome.winner", summary["day"]))
+    chases = decided.select("doc_id", *named(summary))
     return chases.select("*", F.posexplode(F.array_repeat(F.lit(0), F.array_size("runs"))).alias("done", "_")).select(
         "doc_id",
         (F.col("done") + 1).alias("over_no"),
@@ -75,6 +77,16 @@ def score(states: DataFrame, model_path: str, held_out_from: date = HELD_OUT_FRO
     return later.withColumn("probability", logistic(log_odds)).drop("day", "target")
 
 
+def turning_points(scored: DataFrame) -> DataFrame:
+    """The over of each chase that moved its chance furthest towards the result. After the last, that is known."""
+    outcome = F.col("chase_won").cast("double")
+    after = F.coalesce(F.lead("probability").over(Window.partitionBy("doc_id").orderBy("over_no")), outcome)
+    swing = F.col("probability_after") - F.col("probability")
+    largest_first = Window.partitionBy("doc_id").orderBy(F.when(F.col("chase_won"), -swing).otherwise(swing), "over_no")
+    overs = scored.withColumn("probability_after", after).withColumn("place", F.row_number().over(largest_first))
+    return overs.where(F.col("place") == 1).drop("place").withColumnRenamed("probability", "probability_before")
+
+
 def evaluate(scored: DataFrame, model_path: str) -> dict:
     """Report the mean squared error, beside that of always predicting the training share of wins."""
     spark, won = scored.sparkSession, F.col("chase_won").cast("int")

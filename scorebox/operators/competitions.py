@@ -35,7 +35,8 @@ def standings(docs: DataFrame) -> DataFrame:
 
     finished = present("info.outcome.winner") | (F.col("info.outcome.result") == "tie")
     scores = F.when(finished, F.transform(F.slice("innings", 1, REGULAR_INNINGS), scoreline))
-    games = _in_a_season(docs).select(*named(_SEASON | {"scores": scores, "teams": documents.team_set()}), "info.outcome.winner")
+    game = {**_SEASON, "scores": scores, "teams": documents.team_set(), "winner": "info.outcome.winner"}
+    games = _in_a_season(docs).select(*named(game))
     won, undecided = F.count_if(F.col("winner") == F.col("team")), F.count_if(F.col("winner").isNull())
     table = (
         games.withColumn("team", F.explode("teams"))
@@ -57,15 +58,12 @@ def season_leaders(docs: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """Each season's leading run scorers, six hitters and wicket takers, tie-breaks left out."""
     delivery = F.col("delivery")
     runs = documents.batter_runs(delivery)
-    boards = {
-        "runs": (delivery["batter"], runs),
-        "sixes": (delivery["batter"], runs == 6),
-        "wickets": (delivery["bowler"], documents.wickets_taken(delivery)),
-    }
-    credits = delivery_rows(_in_a_season(docs), *named(_SEASON), regular_only=True).select(
-        *_SEASON,
-        fan_out(*({"board": F.lit(board), "player": who, "total": n.cast("long")} for board, (who, n) in boards.items())),
+    boards = fan_out(
+        {"board": F.lit("runs"), "player": delivery["batter"], "total": runs},
+        {"board": F.lit("sixes"), "player": delivery["batter"], "total": (runs == 6).cast("int")},
+        {"board": F.lit("wickets"), "player": delivery["bowler"], "total": documents.wickets_taken(delivery)},
     )
+    credits = delivery_rows(_in_a_season(docs), *named(_SEASON), regular_only=True).select(*_SEASON, boards)
     totals = (
         credits.where(present("player") & (F.col("total") != 0))
         .groupBy(*_SEASON, "board", "player")
@@ -76,7 +74,8 @@ def season_leaders(docs: DataFrame, places: int = TOP_PLACES) -> DataFrame:
 
 def fielding(docs: DataFrame) -> DataFrame:
     """Catches, stumpings and run-outs per season and fielder, and the most of them in one match."""
-    wickets = delivery_rows(docs, "info.season").select("doc_id", "season", "delivery.bowler", F.inline("delivery.wickets"))
+    deliveries = delivery_rows(docs, "info.season")
+    wickets = deliveries.select("doc_id", "season", "delivery.bowler", F.inline("delivery.wickets"))
     kind = F.col("kind")
     involved = F.when(kind == "caught and bowled", F.array("bowler")).otherwise(F.array_distinct("fielders.name"))
     per_match = (

@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     for level in count():
         lowest = F.least(*(F.struct(F.xxhash64(F.lit(level), end), F.col(end).alias("node")) for end in edges.columns))
-        leaders = materialize(edges.groupBy(F.col("source").alias("node")).agg(F.min(lowest)["node"].alias("component")))
+        leaders = materialize(edges.groupBy("source").agg(F.min(lowest)["node"]).toDF("node", "component"))
         levels.append(leaders)
         contracted = _follow(_follow(edges, "source", leaders), "target", leaders)
         edges = materialize(contracted.where(F.col("source") != F.col("target")).distinct())

@@ -65,13 +65,9 @@ def dominance(events: DataFrame, damping: float = DAMPING) -> DataFrame:
     decided = events.where((batsman != bowler) & (is_boundary | (F.col("runs_total") == 0)))
     votes = materialize(decided.groupBy(*named(ends)).count())
     zero = F.lit(0).cast("long")
-    players = (
-        votes.select(
-            fan_out({"node": "source", "given": "count", "got": zero}, {"node": "target", "given": zero, "got": "count"})
-        )
-        .groupBy("node")
-        .agg(F.sum("got").alias("votes"), F.greatest(F.sum("given"), F.lit(1)).alias("given"))
-    )
+    sides = fan_out({"node": "source", "cast": "count", "got": zero}, {"node": "target", "cast": zero, "got": "count"})
+    by_player = votes.select(sides).groupBy("node")
+    players = by_player.agg(F.sum("got").alias("votes"), F.greatest(F.sum("cast"), F.lit(1)).alias("given"))
     # A value is a score per vote given. What players without votes would share out equally only scales
     # all scores alike, so it is left out here and made up for by dividing by the mean, which at worst
     # doubles the relative error.

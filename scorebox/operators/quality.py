@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebox import schemas
 from scorebox.functions import documents, json_text
-from scorebox.functions.columns import fan_out, named, once, or_zero, present, utc_day
+from scorebox.functions.columns import fan_out, named, once, present, utc_day
 from scorebox.functions.joins import lookup, stack
 from scorebox.functions.rules import event_faults, first_fault
 from scorebox.operators.archive import innings_rows, numbered_deliveries

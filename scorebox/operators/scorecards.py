@@ -1,11 +1,11 @@
-"""The cards of each innings. They are worked out on the innings' own arrays, without any shuffle."""
+"""The result and cards of each match. They are worked out on its own arrays, without any shuffle."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions import documents
 from scorebox.functions.columns import count_of, let, named, sum_of
-from scorebox.functions.cricket import BALLS_PER_OVER
+from scorebox.functions.cricket import BALLS_PER_OVER, WICKETS_PER_INNINGS
 from scorebox.operators.archive import innings_rows
 
 NOT_OUT = "not out"
@@ -33,6 +33,31 @@ def _scores_of(player: str, deliveries: str) -> Column:
     return F.filter(deliveries, lambda delivery: delivery["batter"] == F.col(player))["runs"]["batter"]
 
 
+def results(docs: DataFrame) -> DataFrame:
+    """Each match's two scores, how it was decided and by what margin. Documents name only the winner.
+
+    A winner that the scores contradict, as after rain or a scorer's error, is `unexplained`.
+    """
+    scores = {}
+    for number, side in enumerate(("first", "second"), 1):
+        innings = documents.nth_innings(number)
+        scores[f"{side}_team"] = innings["team"]
+        scores[f"{side}_runs"] = documents.runs_in(innings["overs"])
+        scores[f"{side}_wickets"] = documents.wickets_lost_in(innings["overs"])
+    matches = docs.select("doc_id", documents.match_date().alias("day"), *named(scores), "info.outcome.*")
+    winner, lead = F.col("winner"), F.col("first_runs") - F.col("second_runs")
+    defended, chased = (winner == F.col("first_team")) & (lead > 0), (winner == F.col("second_team")) & (lead < 0)
+    decided_by = (
+        F.when(winner.isNull(), F.col("result"))
+        .when(defended, "runs")
+        .when(chased, "wickets")
+        .when(winner.isin(F.col("first_team"), F.col("second_team")) & (lead == 0), "tie-break")
+        .otherwise("unexplained")
+    )
+    margin = F.when(defended, lead).when(chased, WICKETS_PER_INNINGS - F.col("second_wickets"))
+    return matches.withColumns({"decided_by": decided_by, "margin": margin}).drop("result")
+
+
 def batting_cards(docs: DataFrame) -> DataFrame:
     """Each batter's position, runs, balls and boundaries, how they were out, and the score then."""
 

@@ -1,9 +1,9 @@
 """The daily refresh: the four batch jobs in order, and a report of what they left behind."""
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +65,7 @@ def _run_with_retry(name: str, stage: Callable[[], object], delay: float) -> Non
         return
     except Exception:
         log.exception("Stage %s failed; trying once more in %g seconds", name, delay)
-    time.sleep(delay)
+    sleep(delay)
     try:
         stage()
     except Exception as error:

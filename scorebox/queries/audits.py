@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebox.operators import quality
+from scorebox.operators import linking, quality
 from scorebox.queries import definitions as sql
 from scorebox.sources import datasets
 
@@ -82,7 +82,8 @@ WITH compared AS (
     FROM {sql.DOCUMENT_DELIVERIES} JOIN compared USING (doc_id) WHERE team IS NOT NULL AND "over" IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY match_id, team, "over", ball ORDER BY innings_no DESC, seq DESC) = 1
 ), received AS (
-    SELECT match_id, inning, "over", ball, runs_total AS feed_runs, true AS fed FROM ball_events WHERE {sql.HAS_BALL_KEY}
+    SELECT match_id, inning, "over", ball, runs_total AS feed_runs, true AS fed
+    FROM ball_events WHERE {sql.HAS_BALL_KEY}
     QUALIFY row_number() OVER (
         PARTITION BY match_id, inning, "over", ball ORDER BY event_time DESC, runs_total DESC NULLS LAST) = 1
 )
@@ -112,3 +113,26 @@ SELECT doc_id, match_id, first_doc_id, count(*) OVER same_number AS documents,
 FROM numbered LEFT JOIN (SELECT match_id, count(*) AS fed FROM ball_events GROUP BY 1) USING (match_id)
 WINDOW same_number AS (PARTITION BY match_id) QUALIFY documents > 1
 """
+
+
+def feed_fixture_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the official document behind each fed innings, even under a shared or mistyped match id."""
+    docs = datasets.match_docs(spark, data_dir, "batter", "bowler", "non_striker", "runs.total")
+    return linking.fixture_links(datasets.ball_events(spark, data_dir), docs)
+
+
+def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stray spellings that split a player's figures, each with the name it stands for."""
+    return linking.name_variants(datasets.ball_events(spark, data_dir))
+
+
+NAME_VARIANTS_SQL = r"""
+SELECT name AS variant, mentions,
+       first_value(name) OVER same AS usual_name, first_value(mentions) OVER same AS usual_mentions
+FROM (SELECT name, count(*) AS mentions,
+             lower(nfc_normalize(trim(regexp_replace(name, '[\s\p{Z}]+', ' ', 'g')))) AS tidied
+      FROM (SELECT unnest([batsman, bowler, non_striker]) AS name FROM ball_events) GROUP BY name)
+WHERE tidied <> ''
+WINDOW same AS (PARTITION BY tidied ORDER BY mentions DESC, name)
+QUALIFY variant <> usual_name
+"""

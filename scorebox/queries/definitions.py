@@ -60,14 +60,51 @@ SELECT *,
        (coalesce(d.extras.wides, 0) = 0 AND coalesce(d.extras.noballs, 0) = 0)::INTEGER AS legal,
        coalesce(len(d.wickets), 0) AS entries,
        coalesce(len([w FOR w IN d.wickets IF w.kind IS DISTINCT FROM 'retired hurt']), 0) AS lost,
-       coalesce(len([w FOR w IN d.wickets
-                     IF w.kind IN ('bowled', 'caught', 'caught and bowled', 'lbw', 'stumped', 'hit wicket')]), 0) AS taken
+       coalesce(len([w FOR w IN d.wickets IF w.kind IN
+                     ('bowled', 'caught', 'caught and bowled', 'lbw', 'stumped', 'hit wicket')]), 0) AS taken
 FROM (SELECT doc_id, innings_no, team, over_no, o."over" AS "over",
              generate_subscripts(o.deliveries, 1)::INTEGER AS ball, unnest(o.deliveries) AS d
       FROM {DOCUMENT_OVERS})
 )"""
 
 
+def team_score_of(events: str) -> str:
+    return f"""(
+SELECT *, {overs_of("total_balls")} AS overs, {rounded("total_runs / total_balls * 6")} AS run_rate
+FROM (SELECT match_id, inning, sum(runs_total)::BIGINT AS total_runs, sum({LEGAL_BALL})::BIGINT AS total_balls
+      FROM {events} GROUP BY 1, 2 HAVING total_balls > 0)
+)"""
+
+
+def live_batsmen_of(events: str) -> str:
+    return f"""(
+SELECT match_id, inning, batsman, sum(runs_batter)::BIGINT AS runs_scored, count(*) AS balls_faced,
+       {rounded("sum(runs_batter) / count(*) * 100")} AS strike_rate
+FROM {events} GROUP BY 1, 2, 3
+)"""
+
+
+def live_bowlers_of(events: str) -> str:
+    return f"""(
+SELECT *, {overs_of("balls_bowled")} AS overs_bowled, {rounded("runs_conceded / balls_bowled * 6")} AS economy_rate
+FROM (SELECT match_id, inning, bowler, sum(runs_total)::BIGINT AS runs_conceded,
+             sum({LEGAL_BALL})::BIGINT AS balls_bowled
+      FROM {events} GROUP BY 1, 2, 3 HAVING balls_bowled > 0)
+)"""
+
+
+def live_rows_of(events: str) -> str:
+    return f"""
+SELECT 'team' AS output, match_id, inning, NULL::VARCHAR AS player, total_runs AS runs, total_balls AS balls, overs,
+       run_rate AS rate
+FROM {team_score_of(events)}
+UNION ALL
+SELECT 'batsman', match_id, inning, batsman, runs_scored, balls_faced, NULL, strike_rate FROM {live_batsmen_of(events)}
+UNION ALL
+SELECT 'bowler', * FROM {live_bowlers_of(events)}
+"""
+
+
 def silver_of(events: str) -> str:
     return f"""(
 SELECT nullif(match_id, '') AS match_id, inning, nullif(team, '') AS batting_team, "over", ball, event_time,

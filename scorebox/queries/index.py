@@ -20,9 +20,11 @@ from scorebox.queries import (
     upkeep,
 )
 
+_MODULES = (files, live, medallion, upkeep, audits, matches, seasons, players, outliers, estimates, ratings, learned)
+
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (files, live, medallion, upkeep, audits, matches, seasons, players, outliers, estimates, ratings, learned)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }

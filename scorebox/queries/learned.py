@@ -6,6 +6,7 @@ from scorebox.models import (
     batting_styles,
     boundary_chance,
     innings_total,
+    par_scores,
     passages,
     performance_shape,
     win_probability,
@@ -15,6 +16,10 @@ from scorebox.sources import datasets
 from scorebox.sources.scratch import materialize, scratch_path
 
 
+def _scoresheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return datasets.match_docs(spark, data_dir, "runs.total", "wickets.kind")
+
+
 def multivariate_anomaly_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Learn the joint shape of batting performances and flag those that are odd as a whole."""
     model_path = model_path or scratch_path(spark, "model")
@@ -34,17 +39,31 @@ def batting_style_clusters(spark: SparkSession, data_dir: str, model_path: str |
 def win_probability_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Learn from past chases the chance of winning, and score later ones at the start of every over."""
     model_path = model_path or scratch_path(spark, "model")
-    states = materialize(win_probability.chase_states(datasets.match_docs(spark, data_dir, "runs.total", "wickets.kind")))
+    states = materialize(win_probability.chase_states(_scoresheets(spark, data_dir)))
     win_probability.fit(states, model_path)
     scored = win_probability.score(states, model_path)
     win_probability.evaluate(scored, model_path)
     return scored
 
 
+def chase_turning_points(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Find the over that did most to decide each recent chase, for highlights and match reports."""
+    return win_probability.turning_points(win_probability_model(spark, data_dir, model_path))
+
+
+def rain_par_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Learn what balls and wickets are worth, and say who would win later chases if rain ended them."""
+    model_path = model_path or scratch_path(spark, "model")
+    par_scores.fit(datasets.spread_docs(spark, data_dir, *datasets.SCORE_FIELDS), model_path)
+    scored = materialize(par_scores.score(win_probability.chase_states(_scoresheets(spark, data_dir)), model_path))
+    par_scores.evaluate(scored, model_path)
+    return scored
+
+
 def innings_total_forecast(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Learn to project a first innings' total from its first ten overs, and forecast later matches."""
     model_path = model_path or scratch_path(spark, "model")
-    states = materialize(innings_total.halfway_states(datasets.match_docs(spark, data_dir, "runs.total", "wickets.kind")))
+    states = materialize(innings_total.halfway_states(_scoresheets(spark, data_dir)))
     innings_total.fit(states, model_path)
     scored = innings_total.score(states, model_path)
     innings_total.evaluate(scored, model_path)

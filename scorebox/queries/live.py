@@ -7,7 +7,7 @@ from scorebox import schemas
 from scorebox.queries import definitions as sql
 from scorebox.queries.definitions import DECODED_FEED
 from scorebox.queries.medallion import BASELINES_SQL, population_baselines
-from scorebox.queries.stacked import stack_outputs
+from scorebox.queries.stacked import live_rows
 from scorebox.sources import catalog, datasets
 from scorebox.sources.scratch import scratch_path
 from scorebox.sources.topics import FolderTopic
@@ -38,11 +38,7 @@ def stream_team_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(metrics.TeamScore, spark, data_dir)
 
 
-TEAM_SCORE_SQL = f"""
-SELECT *, {sql.overs_of("total_balls")} AS overs, {sql.rounded("total_runs / total_balls * 6")} AS run_rate
-FROM (SELECT match_id, inning, sum(runs_total)::BIGINT AS total_runs, sum(legal)::BIGINT AS total_balls
-      FROM {DECODED_FEED} GROUP BY 1, 2 HAVING sum(legal) > 0)
-"""
+TEAM_SCORE_SQL = f"SELECT * FROM {sql.team_score_of(DECODED_FEED)}"
 
 
 def stream_batsman_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +46,7 @@ def stream_batsman_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(metrics.BatsmanStats, spark, data_dir)
 
 
-BATSMAN_STATS_SQL = f"""
-SELECT match_id, inning, batsman, sum(runs_batter)::BIGINT AS runs_scored, count(*) AS balls_faced,
-       {sql.rounded("sum(runs_batter) / count(*) * 100")} AS strike_rate
-FROM {DECODED_FEED} GROUP BY 1, 2, 3
-"""
+BATSMAN_STATS_SQL = f"SELECT * FROM {sql.live_batsmen_of(DECODED_FEED)}"
 
 
 def stream_bowler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +54,7 @@ def stream_bowler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(metrics.BowlerStats, spark, data_dir)
 
 
-BOWLER_STATS_SQL = f"""
-SELECT *, {sql.overs_of("balls_bowled")} AS overs_bowled, {sql.rounded("runs_conceded / balls_bowled * 6")} AS economy_rate
-FROM (SELECT match_id, inning, bowler, sum(runs_total)::BIGINT AS runs_conceded, sum(legal)::BIGINT AS balls_bowled
-      FROM {DECODED_FEED} GROUP BY 1, 2, 3 HAVING sum(legal) > 0)
-"""
+BOWLER_STATS_SQL = f"SELECT * FROM {sql.live_bowlers_of(DECODED_FEED)}"
 
 
 def stream_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,17 +69,11 @@ def stream_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     results = {name: table.read_or_empty() for name, table in tables.items()}
     stored = results["bronze"].groupBy(*schemas.INNINGS_KEY)
     results["bronze"] = stored.agg(F.sum("runs_total").alias("runs"), F.count("*").alias("balls"))
-    return stack_outputs("output", results, ("match_id", "inning", "player", "runs", "balls", "overs", "rate"))
+    return live_rows(results)
 
 
 CONSUMER_OUTPUTS_SQL = f"""
-SELECT 'team' AS output, match_id, inning, NULL::VARCHAR AS player, total_runs AS runs, total_balls AS balls, overs,
-       run_rate AS rate
-FROM ({TEAM_SCORE_SQL})
-UNION ALL
-SELECT 'batsman', match_id, inning, batsman, runs_scored, balls_faced, NULL, strike_rate FROM ({BATSMAN_STATS_SQL})
-UNION ALL
-SELECT 'bowler', * FROM ({BOWLER_STATS_SQL})
+{sql.live_rows_of(DECODED_FEED)}
 UNION ALL
 SELECT 'bronze', match_id, inning, NULL, sum(runs_total)::BIGINT, count(*), NULL, NULL
 FROM ({BRONZE_EVENTS_SQL}) GROUP BY match_id, inning
@@ -154,7 +136,8 @@ def stream_windowed_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 WINDOWED_RUN_RATE_SQL = f"""
 SELECT match_id, inning, window_start, count(*) AS events, sum(coalesce(runs_total, 0))::BIGINT AS runs,
        sum(legal)::BIGINT AS legal_balls, 6 * sum(coalesce(runs_total, 0)) / nullif(sum(legal), 0) AS run_rate
-FROM (SELECT *, to_timestamp((floor(epoch(broker_time) / 300) - unnest([0, 1])) * 300) AS window_start FROM {DECODED_FEED})
+FROM (SELECT *, to_timestamp((floor(epoch(broker_time) / 300) - unnest([0, 1])) * 300) AS window_start
+      FROM {DECODED_FEED})
 WHERE match_id IS NOT NULL AND inning IS NOT NULL GROUP BY 1, 2, 3
 """
 
@@ -238,7 +221,8 @@ def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
 LATE_RECORDS_SQL = f"""
 SELECT *, (epoch_us(high_water) - epoch_us(broker_time)) // 1000000 AS late_seconds
 FROM (SELECT record_offset, broker_time,
-             max(broker_time) OVER (ORDER BY record_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water,
+             max(broker_time) OVER (ORDER BY record_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 AS high_water,
              match_id
       FROM {DECODED_FEED})
 WHERE epoch_us(high_water) - epoch_us(broker_time) > 120000000
@@ -252,7 +236,8 @@ def stream_live_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LIVE_LEADERBOARD_SQL = f"""
 WITH sums AS (
-    SELECT 'Batting' AS board, match_id, batsman AS player, sum(coalesce(runs_batter, 0))::BIGINT AS runs, count(*) AS balls
+    SELECT 'Batting' AS board, match_id, batsman AS player, sum(coalesce(runs_batter, 0))::BIGINT AS runs,
+           count(*) AS balls
     FROM {DECODED_FEED} GROUP BY match_id, batsman HAVING count(*) >= 10
     UNION ALL
     SELECT 'Bowling', match_id, bowler, sum(coalesce(runs_total, 0))::BIGINT, sum(legal)::BIGINT

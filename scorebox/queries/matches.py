@@ -9,6 +9,34 @@ from scorebox.sources import datasets
 from scorebox.sources.datasets import SCORE_FIELDS
 
 
+def match_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every match's scores and winning margin, and point out winners that the scores contradict."""
+    return scorecards.results(datasets.spread_docs(spark, data_dir, "runs.total", "wickets.kind"))
+
+
+RESULTS_SQL = f"""
+WITH scores AS (
+    SELECT doc_id, innings_no, sum(total) AS runs, sum(lost) AS lost FROM {DOCUMENT_DELIVERIES} GROUP BY ALL
+)
+SELECT m.doc_id, list_min(info.dates) AS day,
+       innings[1].team AS first_team,
+       coalesce(a.runs, 0)::BIGINT AS first_runs, coalesce(a.lost, 0)::BIGINT AS first_wickets,
+       innings[2].team AS second_team,
+       coalesce(b.runs, 0)::BIGINT AS second_runs, coalesce(b.lost, 0)::BIGINT AS second_wickets,
+       info.outcome.winner AS winner,
+       CASE WHEN winner IS NULL THEN info.outcome.result
+            WHEN winner = first_team AND first_runs > second_runs THEN 'runs'
+            WHEN winner = second_team AND first_runs < second_runs THEN 'wickets'
+            WHEN winner IN (first_team, second_team) AND first_runs = second_runs THEN 'tie-break'
+            ELSE 'unexplained' END AS decided_by,
+       CASE WHEN winner = first_team AND first_runs > second_runs THEN first_runs - second_runs
+            WHEN winner = second_team AND first_runs < second_runs THEN 10 - second_wickets END AS margin
+FROM match_docs AS m
+LEFT JOIN (FROM scores WHERE innings_no = 1) AS a ON a.doc_id = m.doc_id
+LEFT JOIN (FROM scores WHERE innings_no = 2) AS b ON b.doc_id = m.doc_id
+"""
+
+
 def phase_summary_with_wickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the phase summary from match documents, with the wickets that the feed lacks."""
     return archive.phase_summary(datasets.match_docs(spark, data_dir, *SCORE_FIELDS))
@@ -29,17 +57,20 @@ def declared_powerplay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 POWERPLAYS_SQL = f"""
 WITH declared AS (
-    SELECT doc_id, innings_no, generate_subscripts(i.powerplays, 1)::INTEGER AS powerplay_no, unnest(i.powerplays) AS play
+    SELECT doc_id, innings_no, generate_subscripts(i.powerplays, 1)::INTEGER AS powerplay_no,
+           unnest(i.powerplays) AS play
     FROM {sql.DOCUMENT_INNINGS}
 ), marked AS (
-    SELECT *, 10 * "over"::BIGINT + 1 - legal + sum(legal) OVER (PARTITION BY doc_id, innings_no, over_no ORDER BY ball) AS mark
+    SELECT *, 10 * "over"::BIGINT + 1 - legal
+              + sum(legal) OVER (PARTITION BY doc_id, innings_no, over_no ORDER BY ball) AS mark
     FROM {DOCUMENT_DELIVERIES}
 )
 SELECT p.doc_id, p.innings_no, powerplay_no, play.type AS type, coalesce(sum(total), 0)::BIGINT AS runs,
        coalesce(sum(legal), 0)::BIGINT AS legal_balls, coalesce(sum(lost), 0)::BIGINT AS wickets,
        6 * sum(total) / nullif(sum(legal), 0) AS run_rate
 FROM declared AS p LEFT JOIN marked AS m
-  ON p.doc_id = m.doc_id AND p.innings_no = m.innings_no AND mark BETWEEN round(play."from" * 10) AND round(play."to" * 10)
+  ON p.doc_id = m.doc_id AND p.innings_no = m.innings_no
+ AND mark BETWEEN round(play."from" * 10) AND round(play."to" * 10)
 GROUP BY 1, 2, 3, 4
 """
 
@@ -52,7 +83,8 @@ def batting_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BATTING_CARDS_SQL = f"""
 WITH played AS (
-    SELECT *, (sum(total) OVER (PARTITION BY doc_id, innings_no ORDER BY seq))::BIGINT AS score FROM {DOCUMENT_DELIVERIES}
+    SELECT *, (sum(total) OVER (PARTITION BY doc_id, innings_no ORDER BY seq))::BIGINT AS score
+    FROM {DOCUMENT_DELIVERIES}
 ), cards AS (
     SELECT doc_id, innings_no, player,
            (row_number() OVER (PARTITION BY doc_id, innings_no ORDER BY min(turn)))::INTEGER AS position,
@@ -99,7 +131,8 @@ def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
 PARTNERSHIPS_SQL = f"""
 WITH pieces AS (
     SELECT *, (1 + count(*) FILTER (entries > 0) OVER (
-        PARTITION BY doc_id, innings_no ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))::INTEGER AS stand
+        PARTITION BY doc_id, innings_no ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ))::INTEGER AS stand
     FROM {DOCUMENT_DELIVERIES}
 ), paired AS (
     SELECT *, min(least(d.batter, d.non_striker)) OVER piece AS player_a,

@@ -16,7 +16,8 @@ def batting_form_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FORM_ALERTS_SQL = f"""
 WITH performances AS (
-    SELECT batsman, match_id, min(event_time) AS started_at, 100 * sum(coalesce(runs_batter, 0)) / count(*) AS strike_rate
+    SELECT batsman, match_id, min(event_time) AS started_at,
+           100 * sum(coalesce(runs_batter, 0)) / count(*) AS strike_rate
     FROM ball_events WHERE batsman IS NOT NULL AND match_id IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 10
 ), judged AS (
     SELECT *, (count(*) OVER form)::INTEGER AS history_size, avg(strike_rate) OVER form AS form_rate,

@@ -26,7 +26,8 @@ WITH triples AS (
           FROM (SELECT doc_id, unnest(info.registry) AS entry FROM match_docs)
           UNION
           SELECT doc_id, entry.key, entry.value ->> '$'
-          FROM (SELECT doc_id, json_extract({sql.json_object("body")}, '$.info.registry.people') AS people FROM match_files),
+          FROM (SELECT doc_id, json_extract({sql.json_object("body")}, '$.info.registry.people') AS people
+                FROM match_files),
                json_each(people) AS entry
           WHERE json_type(people) = 'OBJECT')
     WHERE name IS NOT NULL AND person_id IS NOT NULL

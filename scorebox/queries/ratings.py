@@ -43,3 +43,8 @@ def player_dominance_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_runs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value every state of a twenty-over innings in runs still to come, for par scores and rain targets."""
     return expected_runs.expected_runs(datasets.spread_docs(spark, data_dir, *datasets.SCORE_FIELDS))
+
+
+def player_run_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit batsmen and bowlers with the runs they added or saved against expectation, wickets priced in."""
+    return expected_runs.run_impact(datasets.spread_docs(spark, data_dir, "batter", "bowler", *datasets.SCORE_FIELDS))

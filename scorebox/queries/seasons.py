@@ -85,7 +85,8 @@ WITH decided AS (
     SELECT info.match_type AS match_type, info.venue AS venue, info.season AS season, info.outcome.winner AS winner,
            innings[2].team AS chasers, info.toss AS toss, coalesce(runs, 0)::BIGINT AS first_total
     FROM match_docs
-    LEFT JOIN (SELECT doc_id, sum(total) AS runs FROM {DOCUMENT_DELIVERIES} WHERE innings_no = 1 GROUP BY 1) USING (doc_id)
+    LEFT JOIN (SELECT doc_id, sum(total) AS runs FROM {DOCUMENT_DELIVERIES} WHERE innings_no = 1 GROUP BY 1)
+        USING (doc_id)
     WHERE info.outcome.winner IS NOT NULL AND len(innings) >= 2
 )
 SELECT (3 - grouping(match_type) - grouping(venue) - grouping(season))::INTEGER AS level, match_type, venue, season,

@@ -27,11 +27,17 @@ def stack_outputs(label: str, outputs: Mapping[str, DataFrame], columns: Sequenc
 
     def restate(name: str, rows: DataFrame) -> DataFrame:
         sources = {it: [own for own in (it, *_ALIASES.get(it, ())) if own in rows.columns] for it in columns}
-        return rows.select(F.lit(name).alias(label), *(F.coalesce(*own).alias(it) for it, own in sources.items() if own))
+        restated = [F.coalesce(*own).alias(it) for it, own in sources.items() if own]
+        return rows.select(F.lit(name).alias(label), *restated)
 
     return stack(restate(name, rows) for name, rows in outputs.items()).select(label, *columns)
 
 
+def live_rows(outputs: Mapping[str, DataFrame]) -> DataFrame:
+    """The outputs of the consumer."""
+    return stack_outputs("output", outputs, ("match_id", "inning", "player", "runs", "balls", "overs", "rate"))
+
+
 def gold_rows(tables: Mapping[str, Table]) -> DataFrame:
     """The three gold tables as read back."""
     columns = ("match_id", "name", "match_phase", "runs", "balls", "overs", "wickets", "rate")

@@ -1,6 +1,5 @@
 """Building a Spark session, and borrowing one without leaving changes behind."""
 
-import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,19 +21,11 @@ _SETTINGS = {
     **SCAN_SETTINGS,
 }
 
-# On one machine tasks are small, and clearing a 64 MB page for each sort costs more than the sort.
-_ONE_MACHINE_SETTINGS = {"spark.buffer.pageSize": "2m"}
-if sys.platform == "linux":
-    # Without its native library Hadoop starts a `chmod` process for every file and folder it makes.
-    _ONE_MACHINE_SETTINGS["spark.driver.defaultJavaOptions"] = "-Djdk.lang.Process.launchMechanism=VFORK"
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for these jobs. Without `master`, whatever spark-submit chose applies."""
-    builder = SparkSession.builder.appName("scorebox").config(map=_SETTINGS)
-    if master:
-        builder = builder.master(master).config(map=_ONE_MACHINE_SETTINGS if master.startswith("local") else {})
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("scorebox").config(map={**_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
