@@ -10,7 +10,9 @@ from tests import oddities
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

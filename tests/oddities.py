@@ -70,12 +70,15 @@ def _odd_documents(docs: list[dict], rng: random.Random) -> list[dict]:
 
 
 def _odd_files(files: list[dict], rng: random.Random) -> list[dict]:
-    match = next(json.loads(it["body"]) for it in files if it["body"].rstrip().endswith("}") and "innings" in it["body"])
+    texts = (file["body"] for file in files)
+    match = next(json.loads(text) for text in texts if text.rstrip().endswith("}") and "innings" in text)
     match["innings"] = [innings | {"overs": innings["overs"][:2]} for innings in match["innings"]]
     parts = rng.choices(("meta", "info", "innings"), (1, 2, 6), k=120)
     bodies = [json.dumps(match | {part: _mistype(match[part], rng)}) for part in parts]
     return [
-        rng.choice(files) | {"file_id": _NEW_IDS + number, "body": body} | ({"doc_id": number // 4} if number % 3 else {})
+        rng.choice(files)
+        | {"file_id": _NEW_IDS + number, "body": body}
+        | ({"doc_id": number // 4} if number % 3 else {})
         for number, body in enumerate([*bodies, *bodies[:5], *UNREADABLE, "{}"])
     ]
 

@@ -121,7 +121,11 @@ def test_similar_batsmen_are_the_true_nearest(spark, odd_data):
 @pytest.mark.parametrize("batsmen", [1, 4, 600])
 def test_neighbours_among_crowds_copies_and_loners(spark, batsmen):
     rng = np.random.default_rng(6)
-    kinds = (lambda: np.full(5, 0.2), lambda: rng.dirichlet([900, 800, 200, 300, 100]), lambda: rng.dirichlet([0.3] * 5))
+    kinds = (
+        lambda: np.full(5, 0.2),
+        lambda: rng.dirichlet([900, 800, 200, 300, 100]),
+        lambda: rng.dirichlet([0.3] * 5),
+    )
     profiles = {f"batsman {number}": kinds[number % 3]() for number in range(batsmen)}
     columns = ", ".join(["batsman string", *(f"{share} double" for share in PROFILE)])
     table = small_table(spark, [(name, *shares) for name, shares in profiles.items()], columns)

@@ -32,7 +32,14 @@ def test_overs_are_written_as_whole_overs_and_balls(spark):
 
 @pytest.mark.parametrize(
     ("runs", "balls", "per", "rate"),
-    [(57, 23, 100, 247.83), (13, 15, 6, 5.2), (57, 24, 6, 14.25), (1, 48, 6, 0.13), (4, 0, 6, None), (None, 6, 6, None)],
+    [
+        (57, 23, 100, 247.83),
+        (13, 15, 6, 5.2),
+        (57, 24, 6, 14.25),
+        (1, 48, 6, 0.13),
+        (4, 0, 6, None),
+        (None, 6, 6, None),
+    ],
 )
 def test_published_rates_round_half_up_and_are_null_without_balls(spark, runs, balls, per, rate):
     published = cricket.published_rate("runs", "balls", per)

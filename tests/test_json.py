@@ -22,7 +22,14 @@ def decoded(spark, *payloads) -> list[dict | None]:
 
 
 def test_anything_but_one_well_formed_object_is_unreadable(spark):
-    lenient = ("{'over': 1}", '{"over": 1,}', '{"over": 01}', '{"over": NaN}', '[{"over": 1}]', '{"over": 1},{"ball": 2}')
+    lenient = (
+        "{'over': 1}",
+        '{"over": 1,}',
+        '{"over": 01}',
+        '{"over": NaN}',
+        '[{"over": 1}]',
+        '{"over": 1},{"ball": 2}',
+    )
     payloads = (None, b"\xff\xfe", *UNREADABLE, *lenient)
     assert decoded(spark, *payloads) == [None] * len(payloads)
 
@@ -94,7 +101,8 @@ def test_a_file_gets_the_first_status_that_applies(spark):
 
 
 def test_events_are_numbered_through_the_file_and_balls_through_the_over(spark):
-    first = innings("Reds", [delivery(), delivery(0, wides=1), delivery(4)], [], [delivery() | {"extras": {"wides": "2"}}])
+    mistyped = delivery() | {"extras": {"wides": "2"}}
+    first = innings("Reds", [delivery(), delivery(0, wides=1), delivery(4)], [], [mistyped])
     screened = match_files.screen(files(spark, match_json(58, first, innings("Blues", [delivery(6)]))))
     assert rows_of(match_files.to_events(screened), "seq", "match_id", "inning", "over", "ball", "extras_wides") == [
         (1, "58", "Reds", 0, 1, 0),

@@ -7,8 +7,10 @@ from datetime import date
 import numpy as np
 import pytest
 
+from scorebox.models import par_scores, win_probability
 from scorebox.models.store import load_evaluation
 from scorebox.queries import learned
+from scorebox.sources.scratch import small_table
 from tests.builders import delivery, document, event, innings, read_table, rows_of, write_tables
 from tests.plain import dig, match_day, plain_scores, profiles_in, score_of
 
@@ -85,6 +87,24 @@ def test_chases_are_described_as_they_stood_before_each_over(spark, odd_data):
     assert all(0 <= row[-1] <= 1 for row in found)
 
 
+def test_the_turning_point_is_the_largest_step_towards_the_result(spark):
+    chances = {(1, True): (0.5, 0.1, 0.4, 0.9), (2, False): (0.3, 0.9, 0.8), (3, True): (0.5, 0.75)}
+    overs = [(*chase, over, chance) for chase, own in chances.items() for over, chance in enumerate(own, 1)]
+    scored = small_table(spark, overs, "doc_id long, chase_won boolean, over_no int, probability double")
+    found = rows_of(win_probability.turning_points(scored).drop("chase_won"))
+    assert found == [(1, 3, 0.4, 0.9), (2, 3, 0.8, 0.0), (3, 1, 0.5, 0.75)]
+
+
+def test_par_rises_with_every_over_and_wicket_up_to_the_first_total(spark, odd_data, tmp_path):
+    assert not learned.rain_par_scores(spark, odd_data, str(tmp_path)).isEmpty()
+    states = [(1, over, 200, wickets, True, date.max, 201) for over in range(6, 23) for wickets in range(12)]
+    columns = "doc_id long, over_no int, runs_needed long, wickets long, chase_won boolean, day date, target long"
+    scored = par_scores.score(small_table(spark, states, columns), str(tmp_path))
+    par = np.array(rows_of(scored, "overs", "wickets", "par_score"))[:, 2].reshape(17, 12)
+    assert (np.diff(par, axis=0) >= 0).all() and (np.diff(par, axis=1) >= 0).all()
+    assert 0 < par[0, 0] <= 50 and (par[15:] == 200).all() and (par[:, 10:] == 200).all()
+
+
 def test_forecasts_start_from_the_score_after_ten_overs(spark, odd_data):
     expected = [
         (doc["doc_id"], *score_of(first, 10), score_of(first)[0])
@@ -106,10 +126,11 @@ def test_forecasts_start_from_the_score_after_ten_overs(spark, odd_data):
             "-sum(boundaries * ln(probability) + (balls - boundaries) * ln(1 - probability)) / sum(balls)",
             0.99,
         ),
+        (learned.rain_par_scores, "avg(int((runs > par_score) != chase_won))", 0.95),
     ],
-    ids=["win probability", "innings total", "boundary chance"],
+    ids=["win probability", "innings total", "boundary chance", "par scores"],
 )
-def test_model_beats_a_constant_on_held_out_matches(spark, large_data, tmp_path, query, loss, share_of_baseline):
+def test_model_beats_its_baseline_on_held_out_matches(spark, large_data, tmp_path, query, loss, share_of_baseline):
     measured = query(spark, large_data, str(tmp_path)).selectExpr(loss).first()[0]
     reported = load_evaluation(spark, str(tmp_path))
     assert reported["model"] == pytest.approx(measured)
@@ -135,7 +156,8 @@ def test_a_planted_collapse_is_the_most_unusual_passage(spark, data_root, tmp_pa
     calm = [[delivery(runs) for runs in (0, 1, 1, 0, 1, 0)]] * 8
     collapse = [[delivery(6), delivery(0, out="bowled")] * 3] * 2
     odd = [{"doc_id": -2}, document(-3, None, {"overs": [None, {"deliveries": [None]}]})]
-    docs = [*read_table(data_root / "sf0.01", "match_docs"), document(-1, innings("Reds", *calm, *collapse, *calm)), *odd]
+    planted = document(-1, innings("Reds", *calm, *collapse, *calm))
+    docs = [*read_table(data_root / "sf0.01", "match_docs"), planted, *odd]
     model = str(tmp_path / "model")
     report = learned.unusual_passage_model(spark, write_tables(tmp_path / "data", match_docs=docs), model)
     found = rows_of(report, "place", "doc_id", "first_over", "last_over", "outcomes")

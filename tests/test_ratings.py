@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebox import schemas
-from scorebox.operators import fixed_point, team_ratings
+from scorebox.operators import expected_runs, fixed_point, team_ratings
 from scorebox.operators.networks import laid_out
 from scorebox.queries import ratings
 from tests.builders import delivery, document, frame, innings, read_table, rows_of, write_tables
@@ -129,26 +129,61 @@ def test_dominance_is_the_fixed_point_of_the_votes(spark, odd_data):
     assert rows_of(ratings.player_dominance_rank(spark, odd_data)) == list(expected)
 
 
-def test_expected_runs_solve_the_chain(spark, odd_data):
+def moves_in(docs: list[dict]) -> list[tuple]:
+    """`state, following state, runs, delivery` of every ball in a twenty-over first innings."""
     moves = []
-    for doc in read_table(odd_data, "match_docs"):
+    for doc in docs:
         if (dig(doc, "info.overs"), dig(doc, "info.balls_per_over")) == (20, 6) and len(doc["innings"] or []) >= 2:
             state, balls = (0, 0), deliveries_of(doc["innings"][0])
             for number, ball in enumerate(balls, 1):
                 lost = sum(dig(wicket, "kind") != "retired hurt" for wicket in dig(ball, "wickets") or [])
                 following = (state[0] + is_legal(ball), state[1] + lost)
-                moves.append((state, following if number < len(balls) else None, dig(ball, "runs.total") or 0))
+                moves.append((state, following if number < len(balls) else None, dig(ball, "runs.total") or 0, ball))
                 state = following
-    visits = Counter(state for state, _, _ in moves)
-    place = {state: number for number, state in enumerate(visits)}
-    equations, totals = np.diag([float(count) for count in visits.values()]), np.zeros(len(visits))
-    for state, following, runs in moves:
+    return moves
+
+
+def exact_values(moves: list[tuple]) -> dict[tuple, float]:
+    place = {state: number for number, state in enumerate({move[0] for move in moves})}
+    equations, totals = np.zeros((len(place), len(place))), np.zeros(len(place))
+    for state, following, runs, _ in moves:
         totals[place[state]] += runs
+        equations[place[state], place[state]] += 1
         if following:
             equations[place[state], place[following]] -= 1
-    values = np.linalg.solve(equations, totals)
-    expected = [(*state, count, pytest.approx(values[place[state]], abs=1e-9)) for state, count in visits.items()]
-    assert rows_of(ratings.expected_runs_table(spark, odd_data)) == sorted(expected)
+    return dict(zip(place, np.linalg.solve(equations, totals), strict=True))
+
+
+def expected_table(docs: list[dict]) -> list[tuple]:
+    moves = moves_in(docs)
+    visits, values = Counter(move[0] for move in moves), exact_values(moves)
+    return sorted((*state, count, pytest.approx(values[state], abs=1e-9)) for state, count in visits.items())
+
+
+def test_expected_runs_solve_the_chain(spark, odd_data):
+    assert rows_of(ratings.expected_runs_table(spark, odd_data)) == expected_table(read_table(odd_data, "match_docs"))
+
+
+def test_a_chain_too_large_to_fetch_is_solved_by_joins(spark):
+    rng = random.Random(8)
+    kinds = [delivery(0), delivery(4), delivery(0, wides=1), delivery(0, out="bowled"), delivery(0, 1, "stumped"), None]
+    docs = [document(number, innings("Reds", rng.choices(kinds, k=7)), None) for number in range(30)]
+    found = expected_runs.expected_runs(frame(spark, docs, schemas.MATCH_DOC), most_direct_moves=10)
+    assert rows_of(found) == expected_table(docs)
+
+
+def test_impact_is_the_runs_plus_the_change_in_runs_to_come(spark, odd_data):
+    moves = moves_in(read_table(odd_data, "match_docs"))
+    values, worths = exact_values(moves) | {None: 0.0}, defaultdict(list)
+    for state, following, runs, ball in moves:
+        worth = runs + values[following] - values[state]
+        worths["Batting", dig(ball, "batter")].append(worth)
+        worths["Bowling", dig(ball, "bowler")].append(-worth)
+    assert rows_of(ratings.player_run_impact(spark, odd_data)) == sorted(
+        (*player, len(own), pytest.approx(sum(own), abs=1e-6), pytest.approx(100 * np.mean(own), abs=1e-6))
+        for player, own in worths.items()
+        if None not in player
+    )
 
 
 def test_a_wide_leads_back_to_its_own_state(spark, tmp_path):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scorebox import schemas
 from scorebox.plans import history
 from scorebox.queries import live
+from scorebox.session import overrides
 from scorebox.sources import catalog, tables
 from scorebox.sources.batches import BatchLog
 from scorebox.sources.scratch import small_table
@@ -45,8 +46,10 @@ class Feed:
 
 
 @pytest.fixture
-def feed(tmp_path) -> Feed:
-    return Feed(tmp_path)
+def feed(spark, tmp_path):
+    # Every restart opens each state store anew, and two are enough to share state between tasks.
+    with overrides(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield Feed(tmp_path)
 
 
 STATEMENTS = {
@@ -135,14 +138,19 @@ def test_a_late_event_joins_two_sessions(spark, feed):
     job = timeline.PlaySessions(spark, feed.output)
     assert feed.run(job, *[message()] * 3, seconds=(0, 1200, 1800.001)).count() == 3
     sessions = feed.run(job, message(), seconds=(600,))
-    assert rows_of(sessions, "session_start", "events") == [(START.astimezone().replace(tzinfo=None), 3), (at(1800.001).astimezone().replace(tzinfo=None), 1)]
+    assert [events for _, events in rows_of(sessions, "session_start", "events")] == [3, 1]
+    assert sorted(sessions.toArrow()["session_start"].to_pylist()) == [START, at(1800.001)]
 
 
 def test_a_total_that_falls_and_rises_is_announced_once(spark, feed):
     job = timeline.Milestones(spark, feed.output)
     feed.run(job, message(49), message(1), message(-10))
     announced = feed.run(job, message(10), message(None), message(110))
-    assert rows_of(announced, "milestone", "record_offset", "runs", "balls") == [(50, 1, 50, 2), (100, 5, 160, 6), (150, 5, 160, 6)]
+    assert rows_of(announced, "milestone", "record_offset", "runs", "balls") == [
+        (50, 1, 50, 2),
+        (100, 5, 160, 6),
+        (150, 5, 160, 6),
+    ]
 
 
 def test_a_running_job_picks_up_records_from_a_topic_that_began_empty(spark, feed):

@@ -37,7 +37,8 @@ def keyed(spark, tmp_path):
 @pytest.mark.parametrize("partitioned", [True, False])
 def test_any_text_survives_either_layout_and_is_read_by_the_other(spark, tmp_path, rows, partitioned):
     names = (*ODD_TEXTS, None, "__HIVE_DEFAULT_PARTITION__", "..", "_hidden", "2024-05-01", "nul\x00", "a*[b]{c}")
-    writer, reader = (Table(spark, str(tmp_path), COLUMNS, layout=Layout(("name",), it)) for it in (partitioned, not partitioned))
+    writer = Table(spark, str(tmp_path), COLUMNS, layout=Layout(("name",), partitioned))
+    reader = Table(spark, str(tmp_path), COLUMNS, layout=Layout(("name",), not partitioned))
     writer.overwrite(rows(*((name, number) for number, name in enumerate(names))))
     assert rows_of(reader.read(), "value", "name") == [(number, name or None) for number, name in enumerate(names)]
     assert rows_of(reader.read(name=["007", "x" * 300]), "name") == [("007",), ("x" * 300,)]
@@ -50,7 +51,8 @@ def test_an_empty_json_table_keeps_its_columns(spark, tmp_path, rows):
 
 
 def test_a_named_batch_lands_once(plain, rows):
-    plain.create(rows(("a", 0))).commit(rows(("a", 1)), "day/1").commit(rows(("a", 2)), "day/1").commit(rows(("a", 3)), "1")
+    plain.create(rows(("a", 0)))
+    plain.commit(rows(("a", 1)), "day/1").commit(rows(("a", 2)), "day/1").commit(rows(("a", 3)), "1")
     assert rows_of(plain.read(), "value") == [(0,), (1,), (3,)]
     assert rows_of(plain.read_batch("day/1")) == [("a", 1)]
 
