@@ -1,18 +1,20 @@
-"""Unusual passages of play, by how much they surprise a model of what each ball brings.
+"""Unusual passages of play, by how far they depart from a model of what each ball brings.
 
 The model is a Markov chain. It predicts a ball's outcome from the two before it and the situation:
 format, innings, phase and wickets down. Thin evidence is smoothed towards the last ball alone, that
 towards the situation alone, and that towards all balls (MacKay and Peto, 1995).
 """
 
+import math
+from collections.abc import Iterable
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scorebox.functions import documents
-from scorebox.functions.columns import named
+from scorebox.functions.columns import add_up, named
 from scorebox.functions.cricket import DEATH_OVERS, MIDDLE_OVERS, POWERPLAY, match_phase
 from scorebox.models.store import HELD_OUT_FROM, load_parameters, save_evaluation, save_parameters
 from scorebox.operators.archive import REGULAR_INNINGS, SHORT_FORMAT_OVERS, innings_rows
@@ -20,14 +22,13 @@ from scorebox.sources.scratch import small_table
 
 REPORTED_PASSAGES = 100
 
-# What a ball can bring, as one sign: nothing, 1, 2 or 3, 4 or 5, 6 or more, a wide or no-ball, a wicket.
-OUTCOMES = ".1246+W"
+# What a ball can bring, and the sign for it. Three runs count as two, five as four and more than six as six.
+OUTCOMES = {"dots": ".", "singles": "1", "twos": "2", "fours": "4", "sixes": "6", "extras": "+", "wickets": "W"}
 
-# The model's dimensions and their sizes: 34,992 cells, whatever the archive's size. An earlier ball has
-# one more value than an outcome, for the start of an innings.
-_DIMENSIONS = {"format": 2, "innings": 3, "phase": 3, "wickets": 3, "last": 9, "last_but_one": 9, "outcome": 8}
+# What the model knows before a ball, and how many values each can have: 3,456 contexts, whatever the
+# archive's size. An earlier ball is one of the outcomes, or missing at the start of an innings.
+_CONTEXT = {"format": 2, "innings": 3, "phase": 3, "wickets": 3, "last": 8, "last_but_one": 8}
 _SMOOTHING_BALLS = 400
-_FIGURES = ("surprise", "expected", "variance", "naive")
 
 
 def _outcome(delivery: Column) -> Column:
@@ -43,8 +44,8 @@ def _outcome(delivery: Column) -> Column:
     )
 
 
-def _wickets_in(signs: Column) -> Column:
-    return F.length(signs) - F.length(F.replace(signs, F.lit("W"), F.lit("")))
+def _times(outcome: str, signs: Column) -> Column:
+    return F.octet_length(signs) - F.octet_length(F.replace(signs, F.lit(OUTCOMES[outcome])))
 
 
 def overs_as_text(docs: DataFrame, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
@@ -65,97 +66,112 @@ def overs_as_text(docs: DataFrame, held_out_from: date = HELD_OUT_FROM) -> DataF
         .select("*", F.posexplode_outer("signs").alias("at", "outcomes"))
         .where(F.col("outcomes") != "")
         .withColumn("over", F.col("numbers")[F.col("at")])
-        .withColumns({"wickets_before": _wickets_in(before), "signs_before": F.lpad(F.right(before, F.lit(2)), 2, "^")})
+        .withColumn("wickets_before", _times("wickets", before))
+        .withColumn("signs_before", F.lpad(F.right(before, F.lit(2)), 2, "^"))
         .drop("numbers", "signs")
     )
 
 
 def _balls(overs: DataFrame) -> DataFrame:
-    """One row per ball, with the number of its `cell` in the model."""
+    """One row per ball, with the numbers, from 0, of its `context` and its `outcome`."""
     ball = F.col("ball")
 
     def sign(balls_ago: int) -> Column:
-        return F.position(F.substr(F.col("signs"), ball + (2 - balls_ago), F.lit(1)), F.lit(OUTCOMES))
+        return F.instr(F.lit("".join(OUTCOMES.values())), F.substr(F.col("signs"), ball + (2 - balls_ago), F.lit(1)))
 
-    wickets = F.col("wickets_before") + _wickets_in(F.left("outcomes", ball - 1))
-    place = {
+    wickets = F.col("wickets_before") + _times("wickets", F.left("outcomes", ball - 1))
+    known = {
         "format": F.col("long_format").cast("int"),
         "innings": F.least(F.col("innings_no") - 1, F.lit(REGULAR_INNINGS)),
         "phase": F.array_position(F.lit([POWERPLAY, MIDDLE_OVERS, DEATH_OVERS]), match_phase()) - 1,
         "wickets": F.least(F.floor(wickets / 3), F.lit(2)),
         "last": sign(1),
         "last_but_one": sign(2),
-        "outcome": sign(0) - 1,
     }
-    cell = F.lit(0)
-    for dimension, size in _DIMENSIONS.items():
-        cell = cell * size + place[dimension]
+    context = F.lit(0)
+    for dimension, size in _CONTEXT.items():
+        context = context * size + known[dimension]
     return (
         overs.withColumn("signs", F.concat("signs_before", "outcomes"))
         .withColumn("ball", F.explode(F.sequence(F.lit(1), F.length("outcomes"))))
-        .withColumn("cell", cell)
+        .withColumns({"context": context, "outcome": sign(0) - 1})
     )
 
 
 def fit(overs: DataFrame, model_path: str) -> None:
-    """Count the balls in each cell, leaving out held-out matches, and save the counts."""
-    counts = np.zeros(list(_DIMENSIONS.values()), dtype=np.int64)
-    for cell, balls in _balls(overs.where(~F.col("held_out"))).groupBy("cell").count().collect():
-        counts.flat[cell] = balls
-    save_parameters(overs.sparkSession, model_path, dimensions=list(_DIMENSIONS), counts=counts.tolist())
+    """Count each outcome in each context, leaving out held-out matches, and save the counts."""
+    counts = np.zeros((math.prod(_CONTEXT.values()), len(OUTCOMES)), dtype=np.int64)
+    training = _balls(overs.where(~F.col("held_out")))
+    for context, outcome, balls in training.groupBy("context", "outcome").count().collect():
+        counts[context, outcome] = balls
+    save_parameters(overs.sparkSession, model_path, context=_CONTEXT, outcomes=list(OUTCOMES), counts=counts.tolist())
 
 
-def _cell_figures(counts: np.ndarray) -> np.ndarray:
-    """Per cell: its surprise in bits, the mean and variance of surprise in its context, and its naive surprise."""
+def _chances(spark: SparkSession, model_path: str) -> tuple[DataFrame, list[float]]:
+    """The saved model's `chances` of the outcomes per `context`, and their chances without any context."""
+    counts = np.reshape(load_parameters(spark, model_path)["counts"], (*_CONTEXT.values(), len(OUTCOMES)))
 
-    def smoothed(ignored_axes: tuple[int, ...], prior: np.ndarray | float) -> np.ndarray:
-        evidence = counts.sum(axis=ignored_axes, keepdims=True) + _SMOOTHING_BALLS * prior
+    def smoothed(ignored: Iterable[str], prior: np.ndarray | float) -> np.ndarray:
+        axes = tuple(list(_CONTEXT).index(dimension) for dimension in ignored)
+        evidence = counts.sum(axis=axes, keepdims=True) + _SMOOTHING_BALLS * prior
         return evidence / evidence.sum(axis=-1, keepdims=True)
 
-    overall = smoothed((0, 1, 2, 3, 4, 5), 1 / len(OUTCOMES))
-    chances = smoothed((), smoothed((5,), smoothed((4, 5), overall)))
-    surprise = -np.log2(chances)
-    expected = (chances * surprise).sum(axis=-1, keepdims=True)
-    variance = (chances * (surprise - expected) ** 2).sum(axis=-1, keepdims=True)
-    return np.stack(np.broadcast_arrays(surprise, expected, variance, -np.log2(overall)), axis=-1).reshape(-1, 4)
+    overall = smoothed(_CONTEXT, 1 / len(OUTCOMES))
+    chances = smoothed([], smoothed(["last_but_one"], smoothed(["last", "last_but_one"], overall)))
+    contexts = enumerate(chances.reshape(-1, len(OUTCOMES)).tolist())
+    return small_table(spark, contexts, "context long, chances array<double>"), overall.ravel().tolist()
 
 
 def score_overs(overs: DataFrame, model_path: str) -> DataFrame:
-    """Each over with the saved model's figures summed over its balls."""
-    spark = overs.sparkSession
-    figures = _cell_figures(np.array(load_parameters(spark, model_path)["counts"])).tolist()
-    columns = ", ".join(["cell long", *(f"{name} double" for name in _FIGURES)])
-    cells = small_table(spark, ((cell, *values) for cell, values in enumerate(figures)), columns)
+    """Each over with how often the saved model expected each outcome, and the bits it took to predict it."""
+    contexts, overall = _chances(overs.sparkSession, model_path)
+    chances, outcome = F.col("chances"), F.col("outcome")
     return (
         _balls(overs)
-        .join(F.broadcast(cells), "cell", "left")
+        .join(F.broadcast(contexts), "context", "left")
         .groupBy("doc_id", "innings_no", "at", "team", "over", "held_out", "outcomes")
-        .agg(*(F.sum(name).alias(name) for name in _FIGURES))
+        .agg(
+            *(F.sum(chances[number]).alias(name) for number, name in enumerate(OUTCOMES)),
+            F.sum(-F.log2(chances[outcome])).alias("surprise"),
+            F.sum(-F.log2(F.lit(overall)[outcome])).alias("naive"),
+        )
     )
 
 
-def most_unusual(scored_overs: DataFrame, passages: int = REPORTED_PASSAGES) -> DataFrame:
-    """The most surprising passages of two overs in a row. Of passages that overlap, the stranger is shown.
-
-    `score` is how many standard deviations a passage's surprise lies above what its situation led the
-    model to expect, so a wild finish isn't flagged merely for being a finish.
-    """
-    in_order = Window.partitionBy("doc_id", "innings_no").orderBy("at")
-    surprise, expected, variance = (F.sum(name).over(in_order.rowsBetween(0, 1)) for name in _FIGURES[:3])
+def _passages(scored_overs: DataFrame) -> DataFrame:
+    """Every two overs in a row, with their `score` and the outcome that adds most to it."""
     pairs = scored_overs.select(
         *("doc_id", "innings_no", "at", "team"),
         F.col("over").alias("first_over"),
-        F.coalesce(F.lead("over").over(in_order), "over").alias("last_over"),
-        F.concat_ws(" ", "outcomes", F.lead("outcomes").over(in_order)).alias("outcomes"),
-        surprise.alias("surprise_bits"),
-        expected.alias("expected_bits"),
-        F.try_divide(surprise - expected, F.sqrt(variance)).alias("score"),
+        F.coalesce(F.lead("over").over(_in_order()), "over").alias("last_over"),
+        F.concat_ws(" ", "outcomes", F.lead("outcomes").over(_in_order())).alias("outcomes"),
+        *(F.sum(name).over(_in_order().rowsBetween(0, 1)).alias(name) for name in OUTCOMES),
     )
-    is_peak = F.col("at") == F.max_by("at", F.struct("score", -F.col("at"))).over(in_order.rowsBetween(-1, 1))
-    peaks = pairs.withColumn("is_peak", is_peak).where(F.col("is_peak") & F.col("score").isNotNull())
-    ranking = F.struct((-F.col("score")).alias("order"), *pairs.columns)
+    parts, findings = [], []
+    for name in OUTCOMES:
+        seen = _times(name, F.col("outcomes"))
+        parts.append(F.when(seen > 0, 2 * seen * F.log(seen / F.col(name))).otherwise(0.0))
+        findings.append(F.struct(*named({"part": parts[-1], "excess_of": F.lit(name), "seen": seen, "expected": name})))
+    scored = pairs.withColumns({"finding": F.greatest(*findings), "score": add_up(parts)})
+    return scored.select("*", "finding.*").drop("finding", "part", *OUTCOMES)
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("doc_id", "innings_no").orderBy("at")
+
+
+def most_unusual(scored_overs: DataFrame, passages: int = REPORTED_PASSAGES) -> DataFrame:
+    """The strangest passages of two overs in a row. Of passages that overlap, the stranger is shown.
+
+    `score` is the G statistic of a passage's outcomes against those its contexts led the model to expect.
+    So a wild finish isn't flagged for being a finish, but a scoreless one is. `excess_of`, `seen` and
+    `expected` say what stood out most.
+    """
+    is_peak = F.col("at") == F.max_by("at", F.struct("score", -F.col("at"))).over(_in_order().rowsBetween(-1, 1))
+    peaks = _passages(scored_overs).withColumn("is_peak", is_peak).where("is_peak").drop("is_peak")
     top = peaks.orderBy(F.desc("score"), "doc_id", "innings_no", "at").limit(passages)
-    numbered = top.agg(F.sort_array(F.collect_list(ranking)).alias("all")).select(F.posexplode("all"))
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("order"), *peaks.columns)))
+    numbered = top.agg(ranked.alias("ranked")).select(F.posexplode("ranked"))
     return numbered.select((F.col("pos") + 1).alias("place"), "col.*").drop("order", "at")
 
 

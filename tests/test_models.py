@@ -152,17 +152,17 @@ def test_boundary_chances_cover_every_later_contest_and_ignore_its_runs(spark, o
     assert [row[-1] for row in again] == pytest.approx([row[-1] for row in found], rel=1e-12)
 
 
-def test_a_planted_collapse_is_the_most_unusual_passage(spark, data_root, tmp_path):
-    calm = [[delivery(runs) for runs in (0, 1, 1, 0, 1, 0)]] * 8
-    collapse = [[delivery(6), delivery(0, out="bowled")] * 3] * 2
+def test_a_planted_collapse_is_the_most_unusual_passage_and_a_scoreless_finish_close(spark, data_root, tmp_path):
+    calm = [[delivery(runs) for runs in (0, 1, 4, 0, 1, 2)]] * 8
+    collapse, standstill = [[delivery(6), delivery(0, out="bowled")] * 3] * 2, [[delivery(0)] * 6] * 2
+    planted = document(-1, innings("Reds", *calm, *collapse, *calm), innings("Blues", *calm, *calm, *standstill))
     odd = [{"doc_id": -2}, document(-3, None, {"overs": [None, {"deliveries": [None]}]})]
-    planted = document(-1, innings("Reds", *calm, *collapse, *calm))
-    docs = [*read_table(data_root / "sf0.01", "match_docs"), planted, *odd]
-    model = str(tmp_path / "model")
+    docs, model = [*read_table(data_root / "sf0.01", "match_docs"), planted, *odd], str(tmp_path / "model")
     report = learned.unusual_passage_model(spark, write_tables(tmp_path / "data", match_docs=docs), model)
-    found = rows_of(report, "place", "doc_id", "first_over", "last_over", "outcomes")
-    assert found[0] == (1, -1, 8, 9, "6W6W6W 6W6W6W")
+    found = rows_of(report, "place", "doc_id", "first_over", "last_over", "outcomes", "excess_of", "seen")
+    assert found[0][:5] == (1, -1, 8, 9, "6W6W6W 6W6W6W")
+    assert (-1, 16, 17, "...... ......", "dots", 12) in [row[1:] for row in found[:10]]
     assert [row[0] for row in found] == list(range(1, 101))
-    assert [row[1] for row in found].count(-1) == 1
+    assert [row[1] for row in found].count(-1) == 2
     evaluation = load_evaluation(spark, model)
     assert evaluation["model"] < evaluation["baseline"]
