@@ -40,18 +40,24 @@ class Network:
         """The network with only the edges that pass a test."""
         return replace(self, edges=self.edges.where(test))
 
+    def outgoing(self, nodes: DataFrame, mutual: bool = False) -> DataFrame:
+        """Each node's columns beside each edge it is the `source` of, or beside nulls if there is none.
+
+        The node's value is called `source_value`. If edges are `mutual`, each having exactly one reverse,
+        there is a `target_value` too. `nodes` is read once, so passes can be chained in a single plan.
+        """
+        sources = nodes.withColumnsRenamed({"node": "source", "value": "source_value"})
+        if self.has_hubs:
+            sources = sources.withColumn("slice", F.explode_outer(F.sequence(F.lit(0), F.col("slices") - 1)))
+        sent = sources.hint("shuffle_hash").join(self.edges, _edge_key(self.has_hubs), "left")
+        return sent.selectExpr("*", f"{_MIRRORED_VALUE} AS target_value") if mutual else sent
+
     def gather(self, nodes: DataFrame, messages: Mapping[str, Column], mutual: bool = False) -> DataFrame:
         """Add to each node the sums of the messages on its incoming edges, null if it has none.
 
-        A message reads its edge's columns and `source_value`. If edges are `mutual`, each having exactly
-        one reverse, it may read `target_value` too.
+        A message reads its edge's columns and the values that `outgoing` provides.
         """
-        sources = nodes.selectExpr("node AS source", "value AS source_value", "slices")
-        if self.has_hubs:
-            sources = sources.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        sent = self.edges.join(sources.hint("shuffle_hash"), _edge_key(self.has_hubs))
-        if mutual:
-            sent = sent.withColumn("target_value", F.expr(_MIRRORED_VALUE))
+        sent = self.outgoing(nodes.selectExpr("node", "value", "slices"), mutual)
         sums = [F.sum(message).alias(name) for name, message in messages.items()]
         received = sent.groupBy(F.expr("target AS node")).agg(*sums)
         return nodes.drop(*messages).join(received, "node", "left")

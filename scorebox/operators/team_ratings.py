@@ -1,20 +1,26 @@
 """Team ratings from results, and the pools within which they can be compared."""
 
-from pyspark.sql import DataFrame
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions import documents
-from scorebox.functions.columns import fan_out, length_of, named, present
+from scorebox.functions.columns import fan_out, length_of, named, or_zero, present
 from scorebox.functions.joins import lookup, stack
 from scorebox.functions.statistics import logistic
 from scorebox.operators.components import connected_components
 from scorebox.operators.fixed_point import settle
-from scorebox.operators.networks import laid_out
+from scorebox.operators.networks import EDGES_PER_TASK, laid_out
 from scorebox.sources.scratch import checkpoint, empty_table, materialize
 
 STRENGTH_TOLERANCE = 5e-4
 ELO_START, ELO_STEP, ELO_SCALE = 1500.0, 20.0, 400.0
 
+_MONTHS_PER_CHECKPOINT = 6
+# What a team has done in each month since the last checkpoint.
+_DIARY = "array<struct<month: date, games: long, rating: double>>"
+
 
 def results(docs: DataFrame) -> DataFrame:
     """Each won or tied game between two teams, from both sides: `month, team, opponent, score`."""
@@ -62,32 +68,41 @@ def strengths(docs: DataFrame) -> DataFrame:
     return settled.select(F.col("node").alias("team"), "games", "wins", F.exp("value").alias("strength"))
 
 
-def elo_history(docs: DataFrame, step: float = ELO_STEP) -> DataFrame:
+def _month_end(step: float) -> list[Column]:
+    """Aggregates over a team's games of one month: its node with the new rating, and that noted in its diary."""
+    chance = 1 / (1 + F.pow(F.lit(10.0), (F.col("target_value") - F.col("source_value")) / ELO_SCALE))
+    rating = F.first("source_value") + or_zero(F.sum(step * (F.col("score") - F.col("games") * chance)))
+    entry = F.struct(*named({"month": F.max("month"), "games": F.sum("games"), "rating": rating}))
+    return named({"value": rating, "slices": F.first("slices"), "diary": F.array_append(F.first("diary"), entry)})
+
+
+def elo_history(docs: DataFrame, step: float = ELO_STEP, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each team's Elo rating at the end of every month in which it played.
 
     A month's games all use the ratings at its start, so months must be taken in turn, but the games of
-    one month are rated in parallel.
+    one month are rated in parallel. A few months are chained into one plan, which ends in a checkpoint.
     """
     meetings = materialize(
         results(docs)
         .where(present("month"))
-        .groupBy("month", *named({"source": "opponent", "target": "team"}))
+        .groupBy("month", *named({"source": "team", "target": "opponent"}))
         .agg(F.count("*").alias("games"), F.sum("score").alias("score"))
     )
     # One row per calendar month is collected, however many games there are.
     months = sorted(row.month for row in meetings.select("month").distinct().collect())
-    teams = meetings.select(F.col("target").alias("node"), F.lit(ELO_START).alias("value")).distinct()
-    chance = 1 / (1 + F.pow(F.lit(10.0), (F.col("source_value") - F.col("target_value")) / ELO_SCALE))
-    messages = {"gain": step * (F.col("score") - F.col("games") * chance), "games": F.col("games")}
-    new_rating = F.col("value") + F.coalesce("gain", F.lit(0.0))
-    history = [empty_table(docs.sparkSession, "node string, month date, games long, value double")]
-    with laid_out(teams, meetings) as network:
+    team, month_end = F.col("source").alias("node"), _month_end(step)
+    teams = meetings.select(team, F.lit(ELO_START).alias("value")).distinct()
+    history = [empty_table(docs.sparkSession, f"node string, diary {_DIARY}")]
+    with laid_out(teams, meetings, edges_per_task) as network:
         ratings = network.nodes
-        for month in map(F.lit, months):
-            played = network.along(F.col("month") == month).gather(ratings, messages, mutual=True)
-            ratings = checkpoint(played.withColumns({"value": new_rating, "month": month}))
+        for stretch in batched(months, _MONTHS_PER_CHECKPOINT):
+            ratings = ratings.withColumn("diary", F.array().cast(_DIARY))
+            for month in stretch:
+                games = network.along(F.col("month") == month).outgoing(ratings, mutual=True)
+                ratings = games.groupBy(team).agg(*month_end)
+            ratings = checkpoint(ratings)
             history.append(ratings)
-    return stack(history).where(present("games")).selectExpr("node AS team", "month", "games", "value AS rating")
+    return stack(history).select(F.col("node").alias("team"), F.inline("diary")).where(present("games"))
 
 
 def pools(docs: DataFrame) -> DataFrame:

@@ -61,10 +61,12 @@ def test_strengths_solve_their_equations(spark, odd_data):
     assert rows_of(found.where("team = 'unbeaten'"), "games", "wins") == [(160, 160)]
 
 
-def test_elo_rates_a_month_from_the_ratings_at_its_start(spark):
+@pytest.mark.parametrize("edges_per_task", [1000, 15], ids=["whole teams", "a sliced hub"])
+def test_elo_rates_a_month_from_the_ratings_at_its_start(spark, edges_per_task):
     rng = random.Random(4)
-    months = [date(2023, 11, 5), date(2023, 12, 31), date(2024, 1, 1), date(2024, 4, 9)]
-    docs = [game(number, *rng.sample("abcdefghij", 2), rng.choice(months)) for number in range(25)]
+    months = [date(2023, 11, 5), date(2023, 12, 31), *(date(2024, month, 1) for month in (1, 4, 5, 6, 7, 12))]
+    docs = [game(number, *rng.sample("abcdefghij", 2), months[number % 8]) for number in range(25)]
+    docs += [game(40 + number, "a", opponent, months[2]) for number, opponent in enumerate("bbcdefghij")]
     docs += [
         document(30, teams=["a", "b"], outcome={"result": "tie"}, dates=[months[3], None, months[0]]),
         document(31, teams=["a", "b"], outcome={"result": "no result"}),
@@ -84,7 +86,8 @@ def test_elo_rates_a_month_from_the_ratings_at_its_start(spark):
             current[team] += 20 * (score - 1 / (1 + 10 ** ((start[opponent] - start[team]) / 400)))
         played = Counter(team for team, _, _ in sides)
         expected += [(team, month, games, pytest.approx(current[team], rel=1e-12)) for team, games in played.items()]
-    assert rows_of(team_ratings.elo_history(frame(spark, docs, schemas.MATCH_DOC))) == sorted(expected)
+    found = team_ratings.elo_history(frame(spark, docs, schemas.MATCH_DOC), edges_per_task=edges_per_task)
+    assert rows_of(found) == sorted(expected)
 
 
 def test_pools_follow_a_long_chain_of_fixtures(spark):
