@@ -7,8 +7,12 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# An event takes eight bytes in Parquet, so one megabyte is already worth a task of its own.
-SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "1m"}
+SCAN_SETTINGS = {
+    # An event takes eight bytes in Parquet, so one megabyte is already worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
+    # A match file is a single value of 70 KB. Spark's usual batch of them would take 300 MB in each task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -78,7 +82,8 @@ def defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[No
 
 def run_through(rows: DataFrame) -> None:
     """Compute every row and keep none."""
-    rows.write.save(format="noop", mode="append")
+    with defaults(rows.sparkSession, SCAN_SETTINGS):
+        rows.write.save(format="noop", mode="append")
 
 
 @contextmanager

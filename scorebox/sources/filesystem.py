@@ -19,10 +19,15 @@ class Location:
     def is_on_local_disk(self) -> bool:
         return self._store.getUri().getScheme() == "file"
 
+    def first_and_last_match(self) -> list[str]:
+        """The names that sort first and last among those matching this glob; none if nothing does."""
+        matches = self._store.globStatus(self._path)
+        return [matches[at].getPath().getName() for at in (0, len(matches) - 1)] if matches else []
+
     def last_match(self) -> str | None:
         """The name that sorts last among those matching this glob."""
-        matches = self._store.globStatus(self._path)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        names = self.first_and_last_match()
+        return names[-1] if names else None
 
     def read_text(self) -> str:
         """The content of a small file."""

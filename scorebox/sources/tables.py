@@ -62,7 +62,16 @@ class Table:
         return self._save(rows, self.path, "errorifexists")
 
     def overwrite(self, rows: DataFrame) -> "Table":
-        """Replace the whole table, committed batches included."""
+        """Replace the whole table, committed batches included.
+
+        Spark empties the folder first. So one that a stream writes to, or that holds anything but a
+        table like this, is taken for a mistyped path and refused.
+        """
+        names = self._own_files().first_and_last_match()
+        prefixes = ("part-", *(f"{column}=" for column in self.layout.columns[:1]))
+        is_table = any(all(name.startswith(prefix) for name in names) for prefix in prefixes)
+        if not is_table or self._is_streamed() or Location(self.spark, self.path).is_file():
+            raise FileExistsError(f"{self.path} holds something other than this table")
         return self._save(rows, self.path, "overwrite")
 
     def commit(self, rows: DataFrame, batch: str) -> "Table":
@@ -137,8 +146,10 @@ class Table:
         # A group that outgrows its share of the table is split over several tasks and files.
         share = max(old_bytes // files, _SMALLEST_SPLIT_FILE_BYTES)
         sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": share * _SHUFFLE_BLOAT}
+        arranged = rows.hint("rebalance", files, *(self.layout.columns or self.key[:1]))
         with overrides(self.spark, sizing):
-            self._save(rows.hint("rebalance", files, *(self.layout.columns or self.key[:1])), folder, "overwrite")
+            # In key order, a later search for a few keys can skip nearly every page.
+            self._save(arranged.sortWithinPartitions(*self.key) if self.key else arranged, folder, "overwrite")
         expected, written = rows.count(), self._load(folder).count()
         if written != expected:
             raise CompactionError(f"{folder} holds {written} rows instead of {expected}")
@@ -152,6 +163,10 @@ class Table:
     def _load(self, *paths: str, **options: str) -> DataFrame:
         return self.layout.load(self.spark, self.schema, list(paths), **options)
 
+    def _own_files(self) -> Location:
+        """What a plain reader sees in the table's folder."""
+        return Location(self.spark, f"{self.path}/[^_.]*")
+
     def _is_streamed(self) -> bool:
         return Location(self.spark, f"{self.path}/_spark_metadata").exists()
 
@@ -172,7 +187,7 @@ class Table:
             if compaction:
                 streamed = streamed.where(~_is_replaced_by(compaction))
             parts.append(streamed.where(_is_replaced_by(until)) if until else streamed)
-        elif not compaction and (last == 0 or Location(self.spark, f"{self.path}/[^_.]*").last_match()):
+        elif not compaction and (last == 0 or self._own_files().last_match()):
             parts.append(self._load(self.path))
         if not parts:
             # A table that began with a batch usually has its whole history in that one.

@@ -1,13 +1,13 @@
 """Linking the feed to documents by content, and stray spellings to names."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 from scorebox import schemas
 from scorebox.operators import linking
 from scorebox.queries import audits
 from tests.builders import START, delivery, document, event, frame, innings, read_table, rows_of
-from tests.plain import dig, match_day
+from tests.plain import deliveries_of, dig
 
 A_DAY = 86_400
 
@@ -48,12 +48,19 @@ def test_links_agree_with_the_match_numbers_they_never_looked_at(spark, data_roo
     folder = str(data_root / "sf0.01")
     docs = {doc["doc_id"]: doc for doc in read_table(folder, "match_docs")}
     numbers = {doc_id: dig(doc, "info.event.match_number") for doc_id, doc in docs.items()}
-    links = rows_of(audits.feed_fixture_links(spark, folder).where("overs >= 5"), "match_id", "day", "doc_id")
-    for match_id, day, doc_id in (link for link in links if link[2]):
-        # A document without a number can only be checked by its date.
-        assert numbers[doc_id] == int(match_id) or (numbers[doc_id] is None and match_day(docs[doc_id]) == day)
+    links = rows_of(audits.feed_fixture_links(spark, folder).where("overs >= 5"), "match_id", "doc_id")
+    fed = defaultdict(set)
+    for ball in read_table(folder, "ball_events"):
+        fed[ball["match_id"]].add((ball["batsman"], ball["bowler"]))
+    for match_id, doc_id in links:
+        if doc_id and numbers[doc_id] is None:
+            # A document without a number is checked by who faced whom instead.
+            contests = {(it["batter"], it["bowler"]) for side in docs[doc_id]["innings"] for it in deliveries_of(side)}
+            assert len(contests & fed[match_id]) > 0.9 * len(contests)
+        elif doc_id:
+            assert numbers[doc_id] == int(match_id)
     uses = Counter(map(str, numbers.values()))
-    documented = [doc_id for match_id, _, doc_id in links if uses[match_id] == 1]
+    documented = [doc_id for match_id, doc_id in links if uses[match_id] == 1]
     assert documented.count(None) < 0.02 * len(documented)
 
 

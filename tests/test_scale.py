@@ -16,7 +16,8 @@ from scorebox.queries import matches, medallion
 from scorebox.session import overrides
 from scorebox.sources import catalog, datasets, scratch
 from scorebox.sources.scratch import small_table
-from tests.builders import event, frame, rows_of
+from scorebox.streaming.ingest import BronzeIngest
+from tests.builders import event, frame, message, record, rows_of, write_tables
 
 SPLIT_SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -95,6 +96,15 @@ def test_a_hot_match_is_written_by_several_tasks_and_a_small_one_by_one(spark, t
     assert hot > 1 and small == 1
 
 
+def test_a_stream_too_shares_out_only_its_hot_match(spark, tmp_path):
+    records = [record(ball, message(match_id="small" if ball < 20 else "hot", ball=ball)) for ball in range(20_000)]
+    topic, bronze = datasets.feed(write_tables(tmp_path / "data", feed_records=records)), tmp_path / "bronze"
+    with overrides(spark, SPLIT_SMALL_PARTITIONS):
+        BronzeIngest(spark, str(bronze)).catch_up(topic, str(tmp_path / "checkpoint"))
+    hot, small = (len(list(bronze.glob(f"match_id={name}/*/*.parquet"))) for name in ("hot", "small"))
+    assert hot > 1 and small == 1
+
+
 def test_gold_reads_only_its_columns_and_shuffles_once(spark, odd_data, plan_of):
     plan = plan_of(gold.build(events.to_silver(datasets.ball_events(spark, odd_data)), "player_stats"))
     assert "ReadSchema: struct<match_id:string,batsman:string,runs_batter:int>" in plan

@@ -84,6 +84,16 @@ def test_overwriting_forgets_earlier_batches(plain, rows):
     assert rows_of(plain.read(), "value") == [(2,)]
 
 
+@pytest.mark.parametrize("stranger", ["", "notes.txt", "silver/part-0.parquet", "_spark_metadata/0"])
+def test_overwriting_refuses_a_path_that_holds_something_else(plain, rows, stranger):
+    file = Path(plain.path, stranger)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.touch()
+    with pytest.raises(FileExistsError):
+        plain.overwrite(rows(("a", 1)))
+    assert file.exists()
+
+
 def test_markers_are_found_across_their_folders(plain, monkeypatch):
     monkeypatch.setattr(batches, "MARKERS_PER_FOLDER", 4)
     for number in range(1, 12):
