@@ -1,12 +1,14 @@
 """Alerts on performances that lie far from the mean of all performances in the same role."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox import schemas
+from scorebox.functions.columns import named, present
 from scorebox.functions.cricket import BATTING, BOWLING, balls_per_rate, overs_notation, published_rate
 from scorebox.functions.joins import stack
 from scorebox.functions.statistics import Z_THRESHOLD, is_extreme, sample_deviation, z_score
+from scorebox.sources.scratch import materialize
 
 ROLES = (BATTING, BOWLING)
 PERFORMANCE_KEY = ("metric_type", "player_name", "match_id")
@@ -27,13 +29,22 @@ def performances(player_stats: DataFrame, bowler_stats: DataFrame) -> DataFrame:
     )
 
 
+def _by_performance(totals: DataFrame) -> DataFrame:
+    """The batting and bowling rows of gold totals, under the key of a performance."""
+    role = F.when(F.col("gold_table") == "player_stats", BATTING).when(F.col("gold_table") == "bowler_stats", BOWLING)
+    return totals.withColumns({"metric_type": role, "player_name": F.col("name")}).where(present("metric_type"))
+
+
+def _member_rate(runs: Column, balls: Column) -> Column:
+    """A performance's rate, or null if it has too few balls to be in its population."""
+    is_member = F.when(F.col("metric_type") == BATTING, balls > 0).otherwise(overs_notation(balls) >= FEWEST_OVERS)
+    return F.when(is_member, published_rate(runs, balls, balls_per_rate("metric_type")))
+
+
 def performances_in(totals: DataFrame) -> DataFrame:
     """The same populations straight from gold totals, in one pass over them."""
-    bats = (F.col("gold_table") == "player_stats") & (F.col("balls") > 0)
-    bowls = (F.col("gold_table") == "bowler_stats") & (overs_notation("balls") >= FEWEST_OVERS)
-    members = totals.where(bats | bowls).withColumn("metric_type", F.when(bats, BATTING).otherwise(BOWLING))
-    rate = published_rate("runs", "balls", balls_per_rate("metric_type"))
-    return members.select("metric_type", F.col("name").alias("player_name"), "match_id", rate.alias("rate"))
+    rate = _member_rate(F.col("runs"), F.col("balls"))
+    return _by_performance(totals).select(*PERFORMANCE_KEY, rate.alias("rate")).where(present("rate"))
 
 
 def baselines(performances: DataFrame) -> DataFrame:
@@ -70,21 +81,27 @@ def raise_alerts(performances: DataFrame, threshold: float = Z_THRESHOLD) -> Dat
     return extreme.withColumns(shown).select(*schemas.ALERT.names)
 
 
-def changes(before: DataFrame, after: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
-    """Performances whose alert is raised, cleared or revised between two states of the populations.
+def changes(totals: DataFrame, added: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
+    """Performances whose alert is raised, cleared or revised when a batch's totals are added to gold totals.
 
-    Each state is scored against its own baseline, so a shifted mean can change untouched performances.
+    Each side is scored against its own baseline, so a shifted mean can change untouched performances.
     """
-    sides = stack(
-        score(rows).withColumnsRenamed({"rate": f"rate_{side}", "z_score": f"z_{side}"})
-        for side, rows in (("before", before), ("after", after))
-    )
-    values = ("rate_before", "rate_after", "z_before", "z_after")
-    paired = sides.groupBy(*PERFORMANCE_KEY).agg(*(F.max(name).alias(name) for name in values))
+    both = stack([totals.withColumns({"old_runs": F.col("runs"), "old_balls": F.col("balls")}), added])
+    rates = {
+        "rate_before": _member_rate(F.sum("old_runs"), F.sum("old_balls")),
+        "rate_after": _member_rate(F.sum("runs"), F.sum("balls")),
+    }
+    paired = materialize(_by_performance(both).groupBy(*PERFORMANCE_KEY).agg(*named(rates)))
+    scored = paired
+    for side in ("before", "after"):
+        own = {"rate": F.col(f"rate_{side}")}
+        scored = score(scored.withColumns(own), against=baselines(paired.withColumns(own)))
+        scored = scored.withColumnRenamed("z_score", f"z_{side}")
     was, now = is_extreme("z_before", threshold), is_extreme("z_after", threshold)
     change = (
         F.when(now & ~was, "raised")
         .when(was & ~now, "cleared")
         .when(was & (F.col("rate_before") != F.col("rate_after")), "revised")
     )
-    return paired.select(*PERFORMANCE_KEY, change.alias("change"), *values).where(F.col("change").isNotNull())
+    described = scored.select(*PERFORMANCE_KEY, change.alias("change"), *rates, "z_before", "z_after")
+    return described.where(present("change"))

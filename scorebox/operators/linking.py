@@ -36,7 +36,9 @@ def fixture_links(events: DataFrame, docs: DataFrame) -> DataFrame:
     as_fed = {"inning": "team", "batsman": "delivery.batter", "runs_total": "delivery.runs.total"}
     official = delivery_rows(docs).select("*", "delivery.bowler", "delivery.non_striker", *named(as_fed))
     sources = _over_signatures(official, "doc_id", "inning").groupBy(*_SIGNATURE).agg(F.min("doc_id").alias("doc_id"))
-    votes = lookup(fed, sources, _SIGNATURE, "left").groupBy(*sending, "doc_id").agg(F.count("*").alias("votes"))
+    # Judging by the compressed archive, Spark would underestimate its overs and might broadcast them.
+    matched = lookup(fed, sources.hint("merge"), _SIGNATURE, "left")
+    votes = matched.groupBy(*sending, "doc_id").agg(F.count("*").alias("votes"))
     candidate = F.when(present("doc_id"), F.struct((-F.col("votes")).alias("order"), "doc_id", "votes"))
     elected = votes.groupBy(*sending).agg(F.sum("votes").alias("overs"), F.min(candidate).alias("best"))
     return elected.select(

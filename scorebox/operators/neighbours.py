@@ -79,9 +79,10 @@ def nearest_peers(profiles: DataFrame, peers: int = PEERS) -> DataFrame:
         *named({cell: F.floor(F.col(axis) / F.col("width")) for axis, cell in zip(_AXES, _CELL, strict=True)}),
         F.struct(*_SHARES, "names").alias("other"),
     )
+    # Spark's size estimates ignore that both sides were multiplied, so it must not choose to broadcast one.
     found = (
         _cells_in_reach(points.drop("names"))
-        .join(residents, ["width", *_CELL])
+        .join(residents.hint("merge"), ["width", *_CELL])
         .withColumn("distance", _distance_to(F.col("other")))
         .where(F.col("distance") <= F.col("radius"))
         .select(*_SHARES, "distance", F.explode("other.names").alias("peer"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions import documents
-from scorebox.functions.columns import fan_out, named, present
+from scorebox.functions.columns import fan_out, or_zero, present
 from scorebox.functions.cricket import STRIKE_RATE_BALLS, rate
 from scorebox.functions.joins import lookup, stack
 from scorebox.operators import match_files
@@ -12,15 +12,10 @@ from scorebox.operators.archive import delivery_rows
 from scorebox.operators.ordered import OrderedGroups
 from scorebox.sources.scratch import materialize
 
+_NAME_KEY = ["doc_id", "name"]
 _CAREER_COUNTS = ("runs", "balls_faced", "outs", "runs_conceded", "legal_balls", "wickets")
 
 
-def identities(docs: DataFrame) -> DataFrame:
-    """`doc_id, name, person_id`: whom a name stands for in a document; of namesakes, the smallest id."""
-    entries = docs.select("doc_id", F.inline("info.registry")).where(present("name", "person_id"))
-    return entries.groupBy("doc_id", "name").agg(F.min("person_id").alias("person_id"))
-
-
 def registry(docs: DataFrame, files: DataFrame) -> DataFrame:
     """One row per person in any document's registry, with all their names and whether one is shared."""
     archived = docs.select("doc_id", F.inline("info.registry"))
@@ -50,17 +45,26 @@ def registry(docs: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def _appearances(docs: DataFrame) -> DataFrame:
+    """`doc_id, day, team, person_id`, each once. Of namesakes in a document, a name stands for the smallest id."""
+
+    def person(name: Column) -> Column:
+        return F.array_min(F.filter("registry", lambda entry: entry["name"] == name)["person_id"])
+
+    def members(squad: Column) -> Column:
+        team = squad["team"].alias("team")
+        return F.transform(squad["names"], lambda name: F.struct(team, person(name).alias("person_id")))
+
+    listed = F.array_distinct(F.flatten(F.array_compact(F.transform("players", members))))
+    sheets = docs.select("doc_id", documents.match_date().alias("day"), "info.players", "info.registry")
+    return sheets.select("doc_id", "day", F.inline(listed)).dropna()
+
+
 def team_history(docs: DataFrame) -> DataFrame:
     """Each person's stints: runs of consecutive appearances for one team, with the dates they cover."""
-    listed = (
-        docs.select("doc_id", documents.match_date().alias("day"), F.inline("info.players"))
-        .select("doc_id", "day", "team", F.explode("names").alias("name"))
-        .where(present("day", "team"))
-    )
-    appearances = listed.join(identities(docs), ["doc_id", "name"]).drop("name").distinct()
     moved = ~F.get("previous_team", 0).eqNullSafe(F.col("team"))
     numbered = (
-        OrderedGroups.of(appearances, ["person_id"], ["day", "doc_id", "team"])
+        OrderedGroups.of(_appearances(docs), ["person_id"], ["day", "doc_id", "team"])
         .with_previous("previous_team", "team", 1)
         .with_running_sums(stint=moved.cast("int"))
         .result()
@@ -93,20 +97,26 @@ def _credit(name: Column, **counts: Column) -> dict[str, Column]:
 
 def careers(docs: DataFrame) -> DataFrame:
     """Each person's batting and bowling record over all regular innings, under whatever names."""
-    deliveries, delivery, wicket = delivery_rows(docs, regular_only=True), F.col("delivery"), F.col("wicket")
-    batter = _credit(delivery["batter"], runs=documents.batter_runs(delivery), balls_faced=F.lit(1))
+    delivery, wicket = F.col("delivery"), F.col("wicket")
+    # A delivery with two wickets makes two rows, and counts for its batter and bowler on the first.
+    is_first = or_zero("at") == 0
+    batter = _credit(F.when(is_first, delivery["batter"]), runs=documents.batter_runs(delivery), balls_faced=F.lit(1))
     bowler = _credit(
-        delivery["bowler"],
+        F.when(is_first, delivery["bowler"]),
         runs_conceded=documents.total_runs(delivery),
         legal_balls=documents.legal_balls(delivery),
         wickets=documents.wickets_taken(delivery),
     )
-    dismissed = _credit(wicket["player_out"], outs=documents.is_out(wicket))
-    credits = deliveries.select("doc_id", fan_out(batter, bowler)).unionByName(
-        deliveries.withColumn("wicket", F.explode(delivery["wickets"])).select("doc_id", *named(dismissed))
+    credits = (
+        delivery_rows(docs, regular_only=True)
+        .select("doc_id", "delivery", F.posexplode_outer("delivery.wickets").alias("at", "wicket"))
+        .select("doc_id", fan_out(batter, bowler, _credit(wicket["player_out"], outs=documents.is_out(wicket))))
     )
     sums = [F.sum(count).alias(count) for count in _CAREER_COUNTS]
-    per_match = credits.groupBy("doc_id", "name").agg(*sums).join(identities(docs), ["doc_id", "name"])
+    entries = docs.select("doc_id", F.inline("info.registry")).dropna()
+    identities = entries.groupBy(*_NAME_KEY).agg(F.min("person_id").alias("person_id"))
+    # Both sides leave their aggregation partitioned alike, so merging them takes no shuffle or broadcast.
+    per_match = credits.groupBy(*_NAME_KEY).agg(*sums).join(identities.hint("merge"), _NAME_KEY)
     records = per_match.groupBy("person_id").agg(F.count_distinct("doc_id").alias("matches"), *sums)
     return records.withColumns(
         {

@@ -67,8 +67,9 @@ def test_an_empty_population_still_has_its_baseline_row(spark):
 
 
 def test_a_shifted_population_clears_an_untouched_alert(spark):
-    calm = [100.0] * 6
-    changed = alerts.changes(batting(spark, *calm, 300.0), batting(spark, *calm, 300.0, 2000.0))
+    stored = [event(runs, batsman=f"P{number}") for number, runs in enumerate([1] * 6 + [3])]
+    sides = (gold.totals(events.to_silver(frame(spark, balls))) for balls in (stored, [event(20, batsman="P7")]))
+    changed = alerts.changes(*sides)
     found = rows_of(changed, "player_name", "change", "rate_before")
     assert found == [("P6", "cleared", 300.0), ("P7", "raised", None)]
 
