@@ -50,9 +50,19 @@ def run_stream(
     supervise({job: STREAM_JOBS[job](spark, output_path, **settings).start(topic, checkpoint_path, interval, preview)})
 
 
-def run_query(spark: SparkSession, query: str, data_dir: str, output_path: str | None = None, rows: int = 20) -> None:
+def run_query(
+    spark: SparkSession,
+    query: str,
+    data_dir: str,
+    output_path: str | None = None,
+    model_path: str | None = None,
+    rows: int = 20,
+) -> None:
     """Run a ready-made query over a data folder, and print its first rows or store them all."""
-    result = QUERIES[query](spark, data_dir)
+    if model_path and "model_path" not in inspect.signature(QUERIES[query]).parameters:
+        raise SystemExit(f"{query} fits no model, so it takes no --model-path.")
+    settings = {"model_path": model_path} if model_path else {}
+    result = QUERIES[query](spark, data_dir, **settings)
     if output_path:
         result.write.parquet(output_path)
     else:
@@ -97,6 +107,8 @@ _HELP = {
     "topic": "kafka://host:port[/topic], or a folder",
     "batch": "a name for this batch; a table lands each name once",
     "data_dir": "the folder with the input tables",
+    "ledger_path": "where to note the files sent to this topic, and those rejected",
+    "model_path": "a new folder in which to keep the fitted model and its evaluation",
     "interval": "time between commits (default: %(default)s)",
     "partitioned": "write a folder per match and team, or else large sorted files (default: %(default)s)",
     "preview": "print the first rows of the result, untruncated",

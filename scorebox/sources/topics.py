@@ -59,7 +59,7 @@ class KafkaTopic:
         return self.to_records(reader.options(**self.read_options()).load())
 
     def unsent(self, files: DataFrame) -> DataFrame:
-        """All of them: Kafka delivery is at least once, and the deduplicating stream drops replays."""
+        """All of them: what an interrupted run sent goes again, and the deduplicating stream drops it."""
         return files
 
     def publish(self, messages: DataFrame) -> None:
@@ -104,6 +104,8 @@ class FolderTopic:
         A match file's messages share one Parquet file, which lands whole or not at all. So the topic
         itself says what an interrupted run still has to send.
         """
+        if not Location(files.sparkSession, self.path).exists():
+            return files
         sent = self.read(files.sparkSession).select("file_id").distinct()
         return files.join(sent, "file_id", "left_anti")
 

@@ -1,14 +1,18 @@
 """The command line, from JSON files on disk to what a dashboard reads."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from scorebox import cli
-from scorebox.plans.publish import rejected_files
+from scorebox.plans.publish import ledger, publish_files
 from scorebox.queries.index import QUERIES
 from scorebox.sources import catalog
+from scorebox.sources.batches import BatchLog
+from scorebox.sources.topics import FolderTopic
 from tests.builders import delivery, event, innings, match_json, rows_of, write_tables
+from tests.faults import Crash, crash_in
 
 
 @pytest.fixture
@@ -33,12 +37,24 @@ def test_running_from_files_again_adds_only_the_new_ones(spark, landing, tmp_pat
     run("from-files", landing, out)
     phases = catalog.dashboard(spark, f"{out}/dashboard")["phase_summary"].read()
     assert rows_of(phases, "match_id", "phase_runs", "phase_legal_balls") == [("7", 6, 2), ("8", 6, 1)]
-    assert rows_of(rejected_files(spark, f"{out}/rejected_files").read(), "doc_id", "status") == [(102, "unreadable")]
+    statuses = rows_of(ledger(spark, f"{out}/ledger").read(), "doc_id", "status")
+    assert statuses == [(101, "ok"), (102, "unreadable"), (103, "ok")]
+
+
+def test_an_interrupted_publish_sends_no_file_twice_and_reports_a_rejection_once(spark, landing, tmp_path, caplog):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    publish = partial(publish_files, spark, str(landing), topic, str(tmp_path / "ledger"))
+    with crash_in(BatchLog, "mark_batch"), pytest.raises(Crash):
+        publish()
+    publish()
+    assert rows_of(publish().read(), "doc_id") == [(101,), (102,)]
+    assert rows_of(topic.read(spark), "seq") == [(1,), (2,), (3,)]
+    assert caplog.text.count("Rejected 1 match files") == 1
 
 
 def test_published_files_reach_the_consumer(spark, landing, tmp_path, capsys):
     topic, out = tmp_path / "topic", tmp_path / "out"
-    run("publish", landing, topic, tmp_path / "rejected")
+    run("publish", landing, topic, tmp_path / "ledger")
     run("consume", topic, out, tmp_path / "checkpoints", "--catch-up", "--preview")
     assert rows_of(catalog.live_score(spark, str(out), "team").read()) == [("7", "Reds", 6, 2, 0.2, 18.0)]
     assert rows_of(catalog.bronze(spark, f"{out}/bronze").read(), "over", "ball") == [(0, 1), (0, 2), (1, 1)]
