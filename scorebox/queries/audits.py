@@ -8,7 +8,10 @@ from scorebox.sources import datasets
 
 
 def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per day, the bronze events that break each rule, before silver's defaults hide them."""
+    """Count, per day, the bronze events that break each rule, before silver's defaults hide them.
+
+    One row per UTC day. An event that breaks several rules counts under each.
+    """
     return quality.daily_faults(datasets.ball_events(spark, data_dir))
 
 
@@ -27,7 +30,10 @@ FROM ball_events GROUP BY 1
 
 
 def feed_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the overs and balls that never reached bronze, so that they can be sent again."""
+    """Find the overs and balls that never reached bronze, so that they can be sent again.
+
+    One row per missing range. What is missing after the last ball or over seen can't be known.
+    """
     return quality.gaps(datasets.ball_events(spark, data_dir))
 
 
@@ -46,7 +52,10 @@ SELECT * FROM (
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the fields and JSON types the topic really carries, and which of them are undeclared."""
+    """Discover the fields and JSON types the topic really carries, and which of them are undeclared.
+
+    One row per top-level field and JSON type, and one for all unreadable payloads.
+    """
     return quality.schema_drift(datasets.feed(data_dir).read(spark))
 
 
@@ -69,7 +78,10 @@ FROM fields GROUP BY 1, 2
 
 
 def feed_document_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the feed with the official documents ball by ball, and list every disagreement."""
+    """Compare the feed with the official documents ball by ball, and list every disagreement.
+
+    One row per ball that one side lacks or scores differently. Shared match numbers are left out.
+    """
     return quality.reconcile(datasets.ball_events(spark, data_dir), datasets.match_docs(spark, data_dir, "runs.total"))
 
 
@@ -97,7 +109,10 @@ WHERE problem IS NOT NULL
 
 
 def match_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find match numbers that several documents share, telling true collisions from copies."""
+    """Find match numbers that several documents share, telling true collisions from copies.
+
+    One row per document with a shared number. With more than one fixture, gold merges different matches.
+    """
     return quality.shared_match_numbers(datasets.match_docs(spark, data_dir), datasets.ball_events(spark, data_dir))
 
 
@@ -116,13 +131,19 @@ WINDOW same_number AS (PARTITION BY match_id) QUALIFY documents > 1
 
 
 def feed_fixture_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the official document behind each fed innings, even under a shared or mistyped match id."""
+    """Find the official document behind each fed innings, even under a shared or mistyped match id.
+
+    One row per match id, innings and UTC day. `doc_id` is null if no document has half of its overs.
+    """
     docs = datasets.match_docs(spark, data_dir, "batter", "bowler", "non_striker", "runs.total")
     return linking.fixture_links(datasets.ball_events(spark, data_dir), docs)
 
 
 def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stray spellings that split a player's figures, each with the name it stands for."""
+    """List the stray spellings that split a player's figures, each with the name it stands for.
+
+    One row per spelling that differs from a more frequent one only in case, spacing or Unicode form.
+    """
     return linking.name_variants(datasets.ball_events(spark, data_dir))
 
 

@@ -10,17 +10,26 @@ from scorebox.sources.scratch import scratch_path
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of strike rate and economy over all performances, to choose alert thresholds."""
+    """Estimate percentiles of strike rate and economy over all performances, to choose alert thresholds.
+
+    One row per role and percentile. Its rank is off by at most one in ten thousand.
+    """
     return sketches.rate_quantiles(alerts.performances_in(rated_totals(datasets.ball_events(spark, data_dir))))
 
 
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate players, matches and pairings per month, year and overall from stored monthly sketches."""
+    """Estimate players, matches and pairings per month, year and overall from stored monthly sketches.
+
+    One row per period. `events` is exact, and the estimates have a standard error under 1%.
+    """
     events = datasets.ball_events(spark, data_dir)
     stored = incremental.add_monthly_sketches(events, scratch_path(spark, "sketches"), batch="history")
     return sketches.distinct_counts(stored.read())
 
 
 def approx_busiest_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the players who faced or bowled at least 0.1% of all deliveries."""
+    """Find the players who faced or bowled at least 0.1% of all deliveries.
+
+    One row per role and player, with an estimate of their deliveries beside the role's exact total.
+    """
     return sketches.busiest_players(datasets.ball_events(spark, data_dir))

@@ -21,7 +21,10 @@ def _scoresheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multivariate_anomaly_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Learn the joint shape of batting performances and flag those that are odd as a whole."""
+    """Learn the joint shape of batting performances and flag those that are odd as a whole.
+
+    One row per batsman and match with ten balls or more, anomalous or not.
+    """
     model_path = model_path or scratch_path(spark, "model")
     performances = materialize(performance_shape.features(datasets.ball_events(spark, data_dir)))
     performance_shape.fit(performances, model_path)
@@ -29,7 +32,10 @@ def multivariate_anomaly_model(spark: SparkSession, data_dir: str, model_path: s
 
 
 def batting_style_clusters(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Learn four batting styles, so that players can be compared with their own kind."""
+    """Learn four batting styles, so that players can be compared with their own kind.
+
+    One row per batsman with sixty balls or more, with the distance to their style's mean profile.
+    """
     model_path = model_path or scratch_path(spark, "model")
     profiles = materialize(players.scoring_profiles(datasets.ball_events(spark, data_dir)))
     batting_styles.fit(profiles, model_path)
@@ -37,7 +43,10 @@ def batting_style_clusters(spark: SparkSession, data_dir: str, model_path: str |
 
 
 def win_probability_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Learn from past chases the chance of winning, and score later ones at the start of every over."""
+    """Learn from past chases the chance of winning, and score later ones at the start of every over.
+
+    One row per over of each twenty-over chase from 2025 on. Only earlier matches are learned from.
+    """
     model_path = model_path or scratch_path(spark, "model")
     states = materialize(win_probability.chase_states(_scoresheets(spark, data_dir)))
     win_probability.fit(states, model_path)
@@ -47,12 +56,18 @@ def win_probability_model(spark: SparkSession, data_dir: str, model_path: str |
 
 
 def chase_turning_points(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Find the over that did most to decide each recent chase, for highlights and match reports."""
+    """Find the over that did most to decide each recent chase, for highlights and match reports.
+
+    One row per chase that the win probability model scores, with the chance before and after that over.
+    """
     return win_probability.turning_points(win_probability_model(spark, data_dir, model_path))
 
 
 def rain_par_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Learn what balls and wickets are worth, and say who would win later chases if rain ended them."""
+    """Learn what balls and wickets are worth, and say who would win later chases if rain ended them.
+
+    One row per break between overs, from the fifth, of each twenty-over chase from 2025 on.
+    """
     model_path = model_path or scratch_path(spark, "model")
     par_scores.fit(datasets.spread_docs(spark, data_dir, *datasets.SCORE_FIELDS), model_path)
     scored = materialize(par_scores.score(win_probability.chase_states(_scoresheets(spark, data_dir)), model_path))
@@ -61,7 +76,10 @@ def rain_par_scores(spark: SparkSession, data_dir: str, model_path: str | None =
 
 
 def innings_total_forecast(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Learn to project a first innings' total from its first ten overs, and forecast later matches."""
+    """Learn to project a first innings' total from its first ten overs, and forecast later matches.
+
+    One row per twenty-over match from 2025 on. Only earlier matches are learned from.
+    """
     model_path = model_path or scratch_path(spark, "model")
     states = materialize(innings_total.halfway_states(_scoresheets(spark, data_dir)))
     innings_total.fit(states, model_path)
@@ -71,7 +89,10 @@ def innings_total_forecast(spark: SparkSession, data_dir: str, model_path: str |
 
 
 def boundary_chance_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Learn the chance of a boundary for a batsman, bowler and phase, and score later contests."""
+    """Learn the chance of a boundary for a batsman, bowler and phase, and score later contests.
+
+    One row per batsman, bowler and phase from 2025 on. Only earlier deliveries are learned from.
+    """
     model_path = model_path or scratch_path(spark, "model")
     contests = materialize(boundary_chance.contests(datasets.ball_events(spark, data_dir)))
     boundary_chance.fit(contests, model_path)
@@ -81,7 +102,10 @@ def boundary_chance_model(spark: SparkSession, data_dir: str, model_path: str |
 
 
 def unusual_passage_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Learn what usually follows what in each situation, and rank the hundred strangest passages of play."""
+    """Learn what usually follows what in each situation, and rank the hundred strangest passages of play.
+
+    One row per passage of two overs, with its balls as signs and the outcome that stood out most.
+    """
     model_path = model_path or scratch_path(spark, "model")
     overs = materialize(passages.overs_as_text(datasets.spread_docs(spark, data_dir, *datasets.SCORE_FIELDS)))
     passages.fit(overs, model_path)

@@ -21,7 +21,10 @@ def _catch_up(job: type[StreamJob], spark: SparkSession, data_dir: str, *setting
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode and flag every record of the topic and append it to the partitioned bronze table."""
+    """Decode and flag every record of the topic and append it to the partitioned bronze table.
+
+    One row per record. A mistyped field is null, and so are all fields of an unreadable payload.
+    """
     return _catch_up(ingest.BronzeIngest, spark, data_dir)
 
 
@@ -34,7 +37,10 @@ FROM {DECODED_FEED}
 
 
 def stream_team_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each innings' score, overs and run rate."""
+    """Keep each innings' score, overs and run rate.
+
+    One row per match and innings with a legal ball. Late and repeated events count.
+    """
     return _catch_up(metrics.TeamScore, spark, data_dir)
 
 
@@ -42,7 +48,10 @@ TEAM_SCORE_SQL = f"SELECT * FROM {sql.team_score_of(DECODED_FEED)}"
 
 
 def stream_batsman_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each batsman's runs, balls faced and strike rate per innings."""
+    """Keep each batsman's runs, balls faced and strike rate per innings.
+
+    One row per match, innings and batsman. Unreadable records are counted under null keys.
+    """
     return _catch_up(metrics.BatsmanStats, spark, data_dir)
 
 
@@ -50,7 +59,10 @@ BATSMAN_STATS_SQL = f"SELECT * FROM {sql.live_batsmen_of(DECODED_FEED)}"
 
 
 def stream_bowler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each bowler's runs conceded, overs and economy per innings."""
+    """Keep each bowler's runs conceded, overs and economy per innings.
+
+    One row per match, innings and bowler with a legal ball.
+    """
     return _catch_up(metrics.BowlerStats, spark, data_dir)
 
 
@@ -58,7 +70,10 @@ BOWLER_STATS_SQL = f"SELECT * FROM {sql.live_bowlers_of(DECODED_FEED)}"
 
 
 def stream_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole consumer over the first half of the topic, stop it, and restart it for the rest."""
+    """Run the whole consumer over the first half of the topic, stop it, and restart it for the rest.
+
+    One row per live score and per innings in bronze. The restart must make no difference to them.
+    """
     root = scratch_path(spark, "consumer")
     topic, offset = FolderTopic(f"{root}/topic"), F.col("record_offset")
     records = datasets.feed(data_dir).read(spark).select(*schemas.RECORD.names)
@@ -81,7 +96,10 @@ FROM ({BRONZE_EVENTS_SQL}) GROUP BY match_id, inning
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the topic into clean events and dead letters, and return the dead letters."""
+    """Split the topic into clean events and dead letters, and return the dead letters.
+
+    One row per rejected record, with its untouched payload and its gravest fault.
+    """
     return _catch_up(ingest.Quarantine, spark, data_dir)
 
 
@@ -100,7 +118,10 @@ FROM {DECODED_FEED} WHERE reason IS NOT NULL
 
 
 def stream_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each distinct event once, dropping the replays of a restarted sender."""
+    """Store each distinct event once, dropping the replays of a restarted sender.
+
+    One row per distinct event that says which ball it is. A correction is a different event and stays.
+    """
     return _catch_up(ingest.DistinctEvents, spark, data_dir)
 
 
@@ -112,7 +133,10 @@ FROM {DECODED_FEED} WHERE {sql.HAS_BALL_KEY} GROUP BY ALL
 
 
 def stream_scoreboard_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a scoreboard in which a resent or corrected ball replaces its earlier version."""
+    """Keep a scoreboard in which a resent or corrected ball replaces its earlier version.
+
+    One row per match and innings. `superseded` counts the versions that no longer count.
+    """
     return _catch_up(boards.Scoreboard, spark, data_dir)
 
 
@@ -129,7 +153,10 @@ GROUP BY 1, 2
 
 
 def stream_windowed_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each innings' run rate over ten-minute windows that start every five minutes."""
+    """Track each innings' run rate over ten-minute windows that start every five minutes.
+
+    One row per match, innings and window with an event. Each event lies in two windows.
+    """
     return _catch_up(metrics.Momentum, spark, data_dir)
 
 
@@ -143,7 +170,10 @@ WHERE match_id IS NOT NULL AND inning IS NOT NULL GROUP BY 1, 2, 3
 
 
 def stream_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each match's feed into sessions wherever it pauses for more than ten minutes."""
+    """Cut each match's feed into sessions wherever it pauses for more than ten minutes.
+
+    One row per session, open ones too. The gaps between them are breaks, rain or outages.
+    """
     return _catch_up(timeline.PlaySessions, spark, data_dir)
 
 
@@ -160,7 +190,10 @@ GROUP BY match_id, part
 
 
 def stream_live_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the open alerts of live strike and economy rates against the stored historical baselines."""
+    """Keep the open alerts of live strike and economy rates against the stored historical baselines.
+
+    One row per alert that still holds. A batsman is judged from ten balls on and a bowler from six.
+    """
     baselines = catalog.baselines(spark, scratch_path(spark, "baselines")).create(population_baselines(spark, data_dir))
     return _catch_up(boards.LiveAlerts, spark, data_dir, baselines.path)
 
@@ -179,7 +212,10 @@ WHERE match_id IS NOT NULL AND inning IS NOT NULL AND player IS NOT NULL AND abs
 
 
 def stream_chase_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each chase: target, runs needed, balls left and required rate."""
+    """Follow each chase: target, runs needed, balls left and required rate.
+
+    One row per match with exactly two innings. The side heard from first sets the target.
+    """
     return _catch_up(boards.ChaseTracker, spark, data_dir)
 
 
@@ -198,7 +234,10 @@ FROM sides AS a JOIN sides AS b USING (match_id) WHERE a.turn = 1 AND b.turn = 2
 
 
 def stream_batsman_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Announce each fifty and hundred once, on the record that brings it up."""
+    """Announce each fifty and hundred once, on the record that brings it up.
+
+    One row per batsman's innings and multiple of fifty up to 200, going by the order of arrival.
+    """
     return _catch_up(timeline.Milestones, spark, data_dir)
 
 
@@ -214,7 +253,10 @@ QUALIFY row_number() OVER (PARTITION BY match_id, inning, batsman, milestone ORD
 
 
 def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the records that enforcing the two-minute lateness allowance would drop."""
+    """List the records that enforcing the two-minute lateness allowance would drop.
+
+    One row per late record, with the newest time seen before it and how far behind that it is.
+    """
     return _catch_up(timeline.LateRecords, spark, data_dir)
 
 
@@ -230,7 +272,10 @@ WHERE epoch_us(high_water) - epoch_us(broker_time) > 120000000
 
 
 def stream_live_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each match's top five batsmen and bowlers current."""
+    """Keep each match's top five batsmen and bowlers current.
+
+    One row per match, board and leading player. Qualifying and ties work as on the daily dashboard.
+    """
     return _catch_up(boards.Leaderboard, spark, data_dir)
 
 

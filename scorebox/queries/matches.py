@@ -10,7 +10,10 @@ from scorebox.sources.datasets import SCORE_FIELDS
 
 
 def match_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every match's scores and winning margin, and point out winners that the scores contradict."""
+    """Give every match's scores and winning margin, and point out winners that the scores contradict.
+
+    One row per document. `margin` is in runs or wickets, as `decided_by` says.
+    """
     return scorecards.results(datasets.spread_docs(spark, data_dir, "runs.total", "wickets.kind"))
 
 
@@ -38,7 +41,10 @@ LEFT JOIN (FROM scores WHERE innings_no = 2) AS b ON b.doc_id = m.doc_id
 
 
 def phase_summary_with_wickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the phase summary from match documents, with the wickets that the feed lacks."""
+    """Build the phase summary from match documents, with the wickets that the feed lacks.
+
+    One row per document, batting team and phase. Retiring hurt costs no wicket.
+    """
     return archive.phase_summary(datasets.match_docs(spark, data_dir, *SCORE_FIELDS))
 
 
@@ -51,7 +57,10 @@ FROM {DOCUMENT_DELIVERIES} GROUP BY 1, 2, 3
 
 
 def declared_powerplay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure scoring inside the powerplays each document declares, not the fixed first six overs."""
+    """Measure scoring inside the powerplays each document declares, not the fixed first six overs.
+
+    One row per declared powerplay. A ball that lies in two counts for both.
+    """
     return archive.declared_powerplays(datasets.spread_docs(spark, data_dir, *SCORE_FIELDS))
 
 
@@ -76,7 +85,10 @@ GROUP BY 1, 2, 3, 4
 
 
 def batting_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Produce every innings' batting card: order, runs, balls, boundaries and how each batter was out."""
+    """Produce every innings' batting card: order, runs, balls, boundaries and how each batter was out.
+
+    One row per innings and player who came to the crease, even without facing a ball.
+    """
     fields = ("batter", "non_striker", "runs.batter", "runs.total", "wickets.player_out", "wickets.kind")
     return scorecards.batting_cards(datasets.spread_docs(spark, data_dir, *fields))
 
@@ -104,7 +116,10 @@ FROM cards LEFT JOIN falls USING (doc_id, innings_no, player)
 
 
 def bowling_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Produce every innings' bowling card: balls, runs, wickets, maidens and spells."""
+    """Produce every innings' bowling card: balls, runs, wickets, maidens and spells.
+
+    One row per innings and bowler. Run-outs and retirements aren't the bowler's wickets.
+    """
     return scorecards.bowling_cards(datasets.spread_docs(spark, data_dir, "bowler", *SCORE_FIELDS))
 
 
@@ -123,7 +138,10 @@ FROM overs JOIN match_docs USING (doc_id) GROUP BY 1, 2, 3
 
 
 def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every innings into batting partnerships, with each partner's share of the runs."""
+    """Split every innings into batting partnerships, with each partner's share of the runs.
+
+    One row per stand. It ends when anybody leaves, and an innings' stands add up to its total.
+    """
     fields = ("batter", "non_striker", "runs.batter", "runs.total", "wickets.kind")
     return scorecards.partnerships(datasets.spread_docs(spark, data_dir, *fields))
 
@@ -147,7 +165,10 @@ FROM paired GROUP BY 1, 2, 3, 4, 5
 
 
 def innings_progression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart every innings over by over: running score, run rate and the rate of the last five overs."""
+    """Chart every innings over by over: running score, run rate and the rate of the last five overs.
+
+    One row per match, innings and over in bronze. A lost over doesn't stretch the last five.
+    """
     return innings.progression(datasets.ball_events(spark, data_dir))
 
 
@@ -164,7 +185,10 @@ WINDOW so_far AS (PARTITION BY match_id, inning ORDER BY "over"),
 
 
 def dot_ball_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find passages of pressure: six or more deliveries in a row without a run."""
+    """Find passages of pressure: six or more deliveries in a row without a run.
+
+    One row per streak, going by each ball's latest version. A streak runs on across overs and lost balls.
+    """
     return innings.dot_streaks(datasets.ball_events(spark, data_dir))
 
 

@@ -30,7 +30,10 @@ def rated_totals(bronze_events: DataFrame) -> DataFrame:
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean every bronze event into the partitioned silver table, and read that back."""
+    """Clean every bronze event into the partitioned silver table, and read that back.
+
+    One row per bronze event, repeats and empty rows included. Missing runs become 0.
+    """
     bronze_path = datasets.table_path(data_dir, "ball_events")
     return medallion.refresh_silver(spark, bronze_path, scratch_path(spark, "silver")).read()
 
@@ -39,7 +42,10 @@ SILVER_EVENTS_SQL = f"SELECT * FROM {sql.silver_of('ball_events')}"
 
 
 def phase_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count silver's deliveries per match phase, as a quick check of the layer."""
+    """Count silver's deliveries per match phase, as a quick check of the layer.
+
+    One row per phase. The counts add up to the size of bronze.
+    """
     return events.deliveries_per_phase(_silver(spark, data_dir))
 
 
@@ -47,7 +53,10 @@ PHASE_DISTRIBUTION_SQL = f"SELECT match_phase, count(*) AS deliveries FROM {sql.
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all three gold tables from a stored silver table, and stack their rows."""
+    """Build all three gold tables from a stored silver table, and stack their rows.
+
+    One row per gold row, with `gold_table` saying whose. A column that a table doesn't have is null.
+    """
     out = daily.Outputs(scratch_path(spark, "tables"))
     medallion.refresh_silver(spark, datasets.table_path(data_dir, "ball_events"), out.silver, partitioned=False)
     return gold_rows(medallion.refresh_gold(spark, out.silver, out.gold))
@@ -57,7 +66,10 @@ GOLD_ROWS_SQL = sql.gold_rows_of("ball_events")
 
 
 def gold_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store runs, balls faced and strike rate per batsman and match."""
+    """Store runs, balls faced and strike rate per batsman and match.
+
+    One row per named batsman and match, over all its innings. Wides count as balls faced.
+    """
     return _stored_gold_table(spark, data_dir, "player_stats")
 
 
@@ -65,7 +77,10 @@ PLAYER_STATS_SQL = f"SELECT * FROM {sql.player_stats_of('ball_events')}"
 
 
 def gold_bowler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store runs conceded, overs and economy per bowler and match."""
+    """Store runs conceded, overs and economy per bowler and match.
+
+    One row per bowler and match with a legal ball. All extras count against the bowler.
+    """
     return _stored_gold_table(spark, data_dir, "bowler_stats")
 
 
@@ -73,7 +88,10 @@ BOWLER_STATS_SQL = f"SELECT * FROM {sql.bowler_stats_of('ball_events')}"
 
 
 def gold_phase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store runs, legal balls and run rate per match, batting team and phase."""
+    """Store runs, legal balls and run rate per match, batting team and phase.
+
+    One row per phase in which a team batted. A phase of nothing but wides stays, with a null rate.
+    """
     return _stored_gold_table(spark, data_dir, "phase_summary")
 
 
@@ -81,7 +99,10 @@ PHASE_SUMMARY_SQL = f"SELECT * FROM {sql.phase_summary_of('ball_events')}"
 
 
 def population_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean and spread that batting and bowling alerts are measured against."""
+    """Give the mean and spread that batting and bowling alerts are measured against.
+
+    Always two rows. Every performance weighs the same, and a bowler's needs a full over.
+    """
     return alerts.baselines(alerts.performances_in(rated_totals(datasets.ball_events(spark, data_dir))))
 
 
@@ -94,7 +115,10 @@ GROUP BY 1
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store an alert for each gold performance two standard deviations from its population's mean."""
+    """Store an alert for each gold performance two standard deviations from its population's mean.
+
+    One row per alert. Alerts name no match, so equal rows are different performances.
+    """
     out = daily.Outputs(scratch_path(spark, "tables"))
     medallion.write_gold(_silver(spark, data_dir), out.gold)
     return medallion.refresh_alerts(spark, out.gold, out.alerts).read()
@@ -112,7 +136,10 @@ FROM {sql.scores_of("ball_events")} WHERE abs(z) >= 2
 
 
 def dashboard_top_batsmen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each match's five fastest scorers among those who faced ten balls."""
+    """Publish each match's five fastest scorers among those who faced ten balls.
+
+    One row per match and batsman. Everybody tied for fifth stays.
+    """
     return _stored_artifact("top_batsmen", ranking.top_batsmen(gold.build(_silver(spark, data_dir), "player_stats")))
 
 
@@ -120,7 +147,10 @@ TOP_BATSMEN_SQL = f"SELECT * FROM {sql.top_batsmen_of('ball_events')}"
 
 
 def dashboard_top_bowlers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each match's five most economical bowlers among those who bowled two overs."""
+    """Publish each match's five most economical bowlers among those who bowled two overs.
+
+    One row per match and bowler. Everybody tied for fifth stays.
+    """
     return _stored_artifact("top_bowlers", ranking.top_bowlers(gold.build(_silver(spark, data_dir), "bowler_stats")))
 
 
@@ -128,7 +158,10 @@ TOP_BOWLERS_SQL = f"SELECT * FROM {sql.top_bowlers_of('ball_events')}"
 
 
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn stored gold tables and alerts into the four JSON artifacts, and stack their records."""
+    """Turn stored gold tables and alerts into the four JSON artifacts, and stack their records.
+
+    One row per record, with `artifact` saying whose. `detail` is a phase or an alert's role.
+    """
     out = daily.Outputs(scratch_path(spark, "tables"))
     medallion.write_gold(_silver(spark, data_dir), out.gold)
     medallion.refresh_alerts(spark, out.gold, out.alerts)
@@ -139,7 +172,10 @@ DASHBOARD_ROWS_SQL = sql.dashboard_rows_of("ball_events")
 
 
 def phase_report_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the phase artifact back from JSON and number it by team, phase and match."""
+    """Read the phase artifact back from JSON and number it by team, phase and match.
+
+    One row per `position`. All three keys sort as text with nulls first, so match 10 precedes match 9.
+    """
     root = scratch_path(spark, "dashboard")
     catalog.dashboard(spark, root)["phase_summary"].overwrite(gold.build(_silver(spark, data_dir), "phase_summary"))
     return medallion.phase_report(spark, root)
@@ -152,7 +188,10 @@ FROM {sql.phase_summary_of("ball_events")}
 
 
 def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily refresh from bronze to dashboard, and measure the nine outputs it wrote."""
+    """Run the daily refresh from bronze to dashboard, and measure the nine outputs it wrote.
+
+    One row per output, so that a stage that lost rows or runs shows at a glance.
+    """
     out = daily.run_daily(spark, datasets.table_path(data_dir, "ball_events"), scratch_path(spark, "daily"))
     return daily.measure_outputs(spark, out.root)
 

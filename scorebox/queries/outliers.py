@@ -10,7 +10,10 @@ from scorebox.sources.scratch import materialize
 
 
 def batting_form_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag performances that are unusual for that batsman, judged by their own previous ten."""
+    """Flag performances that are unusual for that batsman, judged by their own previous ten.
+
+    One row per alert. A performance needs ten balls, and five earlier ones to be judged by.
+    """
     return outliers.out_of_form(datasets.ball_events(spark, data_dir))
 
 
@@ -31,7 +34,10 @@ SELECT * FROM judged WHERE history_size >= 5 AND abs({sql.rounded("z_score")}) >
 
 
 def contextual_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag phase run rates that are unusual for the same venue, format and phase."""
+    """Flag phase run rates that are unusual for the same venue, format and phase.
+
+    One row per unusual phase of an innings. A phase needs twelve legal balls to count.
+    """
     return outliers.out_of_context(datasets.match_docs(spark, data_dir, *datasets.RATE_FIELDS))
 
 
@@ -53,7 +59,10 @@ SELECT * FROM judged WHERE abs({sql.rounded("z_score")}) >= 2
 
 
 def robust_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag extreme performances by median and median deviation, which a few wild rates can't distort."""
+    """Flag extreme performances by median and median deviation, which a few wild rates can't distort.
+
+    One row per performance with a modified z-score of 3.5 or more in size.
+    """
     performances = alerts.performances_in(rated_totals(datasets.ball_events(spark, data_dir)))
     return outliers.far_from_median(materialize(performances))
 

@@ -15,7 +15,10 @@ FROM (SELECT doc_id, unnest(info.registry) AS entry FROM match_docs) WHERE entry
 
 
 def player_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one row per person in any registry, showing changed spellings and namesakes."""
+    """Store one row per person in any registry, showing changed spellings and namesakes.
+
+    `usual_name` is the one in most documents. Officials are people too.
+    """
     docs, files = datasets.match_docs(spark, data_dir), datasets.match_files(spark, data_dir)
     return history.rebuild_people(docs, files, scratch_path(spark, "people")).read()
 
@@ -43,7 +46,10 @@ FROM counted GROUP BY 1
 
 
 def player_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Date each person's stints with each team, so that performances go to the right one."""
+    """Date each person's stints with each team, so that performances go to the right one.
+
+    One row per person and stint. `valid_to` is when the next began, and null for the current one.
+    """
     return people.team_history(datasets.match_docs(spark, data_dir))
 
 
@@ -66,7 +72,10 @@ FROM numbered GROUP BY person_id, stint, team
 
 
 def career_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each person's career batting and bowling record, whatever name they were listed under."""
+    """Compute each person's career batting and bowling record, whatever name they were listed under.
+
+    One row per person who batted, bowled or was out. Tie-breaks and unregistered names are left out.
+    """
     fields = ("batter", "bowler", "runs.batter", "wickets.player_out", *datasets.SCORE_FIELDS)
     return people.careers(datasets.match_docs(spark, data_dir, *fields))
 
@@ -88,7 +97,10 @@ FROM credits JOIN {_IDENTITIES} USING (doc_id, name) GROUP BY 1
 
 
 def batter_bowler_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each batsman scores against each bowler, beside that batsman's usual rate."""
+    """Show how each batsman scores against each bowler, beside that batsman's usual rate.
+
+    One row per pair with ten balls or more. The usual rate leaves out this bowler.
+    """
     return players.matchups(datasets.ball_events(spark, data_dir))
 
 
@@ -107,7 +119,10 @@ FROM faced WHERE batsman IS NOT NULL AND bowler IS NOT NULL GROUP BY 1, 2 HAVING
 
 
 def player_phase_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out each player's strike rate and economy side by side for the three phases."""
+    """Lay out each player's strike rate and economy side by side for the three phases.
+
+    One row per role and player. A phase without balls has a null rate.
+    """
     return players.phase_splits(datasets.ball_events(spark, data_dir))
 
 
@@ -132,10 +147,16 @@ FROM shares WHERE player IS NOT NULL GROUP BY 1, 2
 
 
 def similar_batsmen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each established batsman's five closest peers by scoring profile."""
+    """Find each established batsman's five closest peers by scoring profile.
+
+    One row per batsman with sixty balls or more and peer. The search is exact.
+    """
     return neighbours.nearest_peers(players.scoring_profiles(datasets.ball_events(spark, data_dir)))
 
 
 def strike_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a 90% interval around each career strike rate by resampling the batsman's matches."""
+    """Put a 90% interval around each career strike rate by resampling the batsman's matches.
+
+    One row per batsman with five matches or more. The same input gives the same intervals.
+    """
     return bootstrap.strike_rate_intervals(datasets.ball_events(spark, data_dir))

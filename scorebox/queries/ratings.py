@@ -7,17 +7,26 @@ from scorebox.sources import datasets
 
 
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate all teams on one scale from wins and losses, allowing for the strength of their opponents."""
+    """Rate all teams on one scale from wins and losses, allowing for the strength of their opponents.
+
+    One row per team with a decided game. Twice the `strength` means odds of two to one.
+    """
     return team_ratings.strengths(datasets.match_docs(spark, data_dir))
 
 
 def team_elo_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track every team's Elo rating month by month."""
+    """Track every team's Elo rating month by month.
+
+    One row per team and month in which it played, with its rating at the end. Teams start at 1500.
+    """
     return team_ratings.elo_history(datasets.match_docs(spark, data_dir))
 
 
 def comparable_team_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group teams linked by any chain of fixtures; ratings compare only inside such a pool."""
+    """Group teams linked by any chain of fixtures; ratings compare only inside such a pool.
+
+    One row per team. A pool is named after the first of its teams.
+    """
     return team_ratings.pools(datasets.match_docs(spark, data_dir))
 
 
@@ -31,20 +40,32 @@ JOIN (SELECT team, count(*) - 1 AS opponents FROM links GROUP BY 1) USING (team)
 
 
 def opponent_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate batsmen and bowlers jointly, so that runs against strong bowlers count for more."""
+    """Rate batsmen and bowlers jointly, so that runs against strong bowlers count for more.
+
+    One row per role and player, in runs per hundred balls. For a bowler, lower is better.
+    """
     return player_ratings.adjusted_rates(datasets.ball_events(spark, data_dir))
 
 
 def player_dominance_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank players by whom they get the better of."""
+    """Rank players by whom they get the better of.
+
+    One row per player in a contest that ended in a boundary or a dot. Scores average 1.
+    """
     return player_ratings.dominance(datasets.ball_events(spark, data_dir))
 
 
 def expected_runs_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value every state of a twenty-over innings in runs still to come, for par scores and rain targets."""
+    """Value every state of a twenty-over innings in runs still to come, for par scores and rain targets.
+
+    One row per count of legal balls and wickets that occurs in a first innings.
+    """
     return expected_runs.expected_runs(datasets.spread_docs(spark, data_dir, *datasets.SCORE_FIELDS))
 
 
 def player_run_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit batsmen and bowlers with the runs they added or saved against expectation, wickets priced in."""
+    """Credit batsmen and bowlers with the runs they added or saved against expectation, wickets priced in.
+
+    One row per role and player in twenty-over first innings. Above 0 is good in either role.
+    """
     return expected_runs.run_impact(datasets.spread_docs(spark, data_dir, "batter", "bowler", *datasets.SCORE_FIELDS))

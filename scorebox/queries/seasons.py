@@ -8,7 +8,10 @@ from scorebox.sources import datasets
 
 
 def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each competition's season table with points and net run rate."""
+    """Compute each competition's season table with points and net run rate.
+
+    One row per competition, season and team. A win is worth two points and an undecided match one.
+    """
     return competitions.standings(datasets.match_docs(spark, data_dir, *datasets.RATE_FIELDS))
 
 
@@ -37,7 +40,10 @@ FROM records LEFT JOIN rates USING (competition, season, team)
 
 
 def season_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the five best run scorers, six hitters and wicket takers of every competition and season."""
+    """Rank the five best run scorers, six hitters and wicket takers of every competition and season.
+
+    One row per board and leading player. Ties all stay, and tie-break innings don't count.
+    """
     fields = ("batter", "bowler", "runs.batter", "wickets.kind")
     return competitions.season_leaders(datasets.match_docs(spark, data_dir, *fields))
 
@@ -56,7 +62,10 @@ GROUP BY competition, season, board, player HAVING sum(amount) > 0 QUALIFY place
 
 
 def fielding_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit catches, stumpings and run-outs to fielders, per season."""
+    """Credit catches, stumpings and run-outs to fielders, per season.
+
+    One row per season and fielder. Caught and bowled is the bowler's catch.
+    """
     return competitions.fielding(datasets.match_docs(spark, data_dir, "bowler", "wickets.kind", "wickets.fielders"))
 
 
@@ -76,7 +85,10 @@ GROUP BY 1, 2
 
 
 def venue_toss_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize first-innings scores, chases and the toss by format, venue and season, with subtotals."""
+    """Summarize first-innings scores, chases and the toss by format, venue and season, with subtotals.
+
+    One row per group of decided matches, from a venue's season at `level` 3 to all matches at 0.
+    """
     return competitions.venue_rollup(datasets.match_docs(spark, data_dir, "runs.total"))
 
 
