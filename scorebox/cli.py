@@ -11,6 +11,7 @@ from scorebox.plans import daily, history, incremental, medallion, publish
 from scorebox.queries.index import QUERIES
 from scorebox.session import build_session
 from scorebox.sources import catalog, datasets
+from scorebox.sources.batches import BatchLog
 from scorebox.sources.topics import Topic, open_topic
 from scorebox.streaming import boards, consumer, ingest, metrics, timeline
 from scorebox.streaming.runtime import COMMIT_INTERVAL, supervise
@@ -69,6 +70,12 @@ def run_query(
         result.show(rows, truncate=False)
 
 
+def list_superseded(spark: SparkSession, table_path: str) -> None:
+    """Print the folders of a table that compaction has replaced. They can go once running readers have ended."""
+    for folder in BatchLog(spark, table_path.rstrip("/")).superseded_folders():
+        print(folder)
+
+
 COMMANDS: dict[str, Callable] = {
     "publish": publish.publish_files,
     "consume": consumer.run_consumer,
@@ -88,6 +95,7 @@ COMMANDS: dict[str, Callable] = {
     "people": history.rebuild_people,
     "replay-scores": history.replay_scores,
     "compact-bronze": history.compact_bronze,
+    "superseded": list_superseded,
     "stream": run_stream,
     "query": run_query,
 }

@@ -17,6 +17,7 @@ from scorebox.sources.scratch import checkpoint, empty_table, materialize
 STRENGTH_TOLERANCE = 5e-4
 ELO_START, ELO_STEP, ELO_SCALE = 1500.0, 20.0, 400.0
 
+_ROUNDING_PER_GAME = 1e-14
 _MONTHS_PER_CHECKPOINT = 6
 # What a team has done in each month since the last checkpoint.
 _DIARY = "array<struct<month: date, games: long, rating: double>>"
@@ -55,6 +56,7 @@ def strengths(docs: DataFrame) -> DataFrame:
     imagined = logistic(F.col("value"))
     games, wins, expected = F.col("games") + 2, F.col("wins") + 1, F.col("inflow") + 2 * imagined
     bounded = F.least(F.greatest(expected, F.lit(0.01)), games - 0.01)
+    beyond_rounding = F.greatest(F.abs(wins - expected) - games * _ROUNDING_PER_GAME, F.lit(0.0))
     settled = settle(
         teams,
         rivalries.drop("wins"),
@@ -62,7 +64,7 @@ def strengths(docs: DataFrame) -> DataFrame:
         mutual=True,
         proposal=F.col("value") + F.log(wins / (games - wins)) - F.log(bounded / (games - bounded)),
         # The imagined games alone change expected wins by 1 / (1 + cosh(value)) per unit of log strength.
-        error=F.max(F.abs(wins - expected) * (1 + F.cosh("value"))),
+        error=F.max(beyond_rounding * (1 + F.cosh("value"))),
         tolerance=STRENGTH_TOLERANCE,
     )
     return settled.select(F.col("node").alias("team"), "games", "wins", F.exp("value").alias("strength"))

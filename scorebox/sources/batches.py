@@ -77,6 +77,18 @@ class BatchLog:
         marker = self._at("compactions/*").last_match()
         return Compaction(*map(int, marker.split("-"))) if marker else None
 
+    def superseded_folders(self) -> list[str]:
+        """The batches and older copies that the last compaction replaced. No reader that starts now opens them."""
+        newest = self.last_compaction()
+        if not newest:
+            return []
+        numbers = sorted(int(name.partition("=")[2]) for name in self._at(f"{NUMBER}=*").all_matches())
+        copies = sorted(Compaction(*map(int, name.split("-")[1:])) for name in self._at("compacted-*").all_matches())
+        return [
+            *(self.batch_folder(number) for number in numbers if number <= newest.last_batch),
+            *(self.compacted_folder(copy) for copy in copies if copy < newest),
+        ]
+
     def mark_batch(self, number: int, batch: str) -> None:
         self._at(f"tried/{_file_name(batch)}/{_sortable(number)}").make_folder()
         self._done(number, batch).create()

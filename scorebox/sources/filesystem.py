@@ -1,5 +1,8 @@
 """The few file operations Spark has no DataFrame call for, on any Hadoop-compatible store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +22,10 @@ class Location:
     def is_on_local_disk(self) -> bool:
         return self._store.getUri().getScheme() == "file"
 
+    def all_matches(self) -> list[str]:
+        """The names matching this glob, sorted."""
+        return [match.getPath().getName() for match in self._store.globStatus(self._path) or []]
+
     def first_and_last_match(self) -> list[str]:
         """The names that sort first and last among those matching this glob; none if nothing does."""
         matches = self._store.globStatus(self._path)
@@ -50,7 +57,19 @@ class Location:
 
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
+        self._make_new_folder()
+        self._store.deleteOnExit(self._path)
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator[None]:
+        """Create this folder, which must be new, and remove it when the block ends."""
+        self._make_new_folder()
+        try:
+            yield
+        finally:
+            self._store.delete(self._path, True)
+
+    def _make_new_folder(self) -> None:
         if self.exists():
             raise FileExistsError(self._path.toString())
         self.make_folder()
-        self._store.deleteOnExit(self._path)

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 import pyarrow as pa
@@ -13,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from scorebox.session import SCAN_SETTINGS, defaults, is_local
 from scorebox.sources.filesystem import Location
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -33,7 +37,20 @@ def _own_folder(spark: SparkSession, parent: str) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path nobody has used, inside a folder this application made and removes when it ends."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
+    parent = _short_lived_folder.get() or _own_folder(spark, shared_folder(spark))
+    return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's intermediate results when it ends. A stream would otherwise pile them up for months."""
+    folder = scratch_path(spark, "block")
+    with Location(spark, folder).temporary_folder():
+        outer = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

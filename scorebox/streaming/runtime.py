@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from scorebox.operators.events import decode
 from scorebox.session import defaults, is_local, run_through
 from scorebox.sources.filesystem import Location
+from scorebox.sources.scratch import short_lived_scratch
 from scorebox.sources.tables import Table
 from scorebox.sources.topics import Topic
 
@@ -122,7 +123,8 @@ class StreamJob(ABC):
                 # A replay may have no need of the rows, but Spark advances its state only by computing them.
                 run_through(changes)
             if not all(landed):
-                self.store(changes, batch)
+                with short_lived_scratch(self.spark):
+                    self.store(changes, batch)
             for table in self.tables:
                 if table.is_fragmented():
                     table.compact()

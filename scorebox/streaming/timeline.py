@@ -15,6 +15,7 @@ from scorebox.functions.joins import stack
 from scorebox.operators.ordered import OrderedGroups
 from scorebox.schemas import INNINGS_KEY
 from scorebox.session import cached
+from scorebox.sources.scratch import materialize
 from scorebox.sources.tables import Table
 from scorebox.streaming.runtime import ALLOWED_LATENESS_SECONDS, StreamJob
 
@@ -104,10 +105,10 @@ class Milestones(StreamJob):
             or_zero(F.max("best")).alias("best_before"),
             F.array(*map(self._first_reaching, self.milestones)).alias("reached"),
         )
-        with cached(progress):
-            reached = progress.select(*_BATSMAN_KEY, "best_before", F.inline("reached"))
-            self.output.commit(reached.where(F.col("milestone") > F.col("best_before")), batch)
-            self.totals.commit(progress, batch)
+        progress = materialize(progress)
+        reached = progress.select(*_BATSMAN_KEY, "best_before", F.inline("reached"))
+        self.output.commit(reached.where(F.col("milestone") > F.col("best_before")), batch)
+        self.totals.commit(progress, batch)
 
     @staticmethod
     def _first_reaching(milestone: int) -> Column:

@@ -8,6 +8,7 @@ from scorebox.queries import upkeep
 from scorebox.session import overrides
 from scorebox.sources import batches, scratch, tables
 from scorebox.sources.batches import BatchLog
+from scorebox.sources.filesystem import Location
 from scorebox.sources.layout import Layout
 from scorebox.sources.scratch import small_table
 from scorebox.sources.tables import CompactionError, Table
@@ -115,6 +116,16 @@ def test_compaction_keeps_the_rows_and_the_names_of_batches(keyed, rows, monkeyp
     assert rows_of(keyed.read()) == [("a", 2), ("b0", 9), ("b1", 1), ("b2", 2)]
 
 
+def test_superseded_folders_are_all_those_that_readers_no_longer_open(plain, rows):
+    for batch in ("first", "second"):
+        plain.commit(rows(("a", 1)), batch).compact()
+    plain.commit(rows(("a", 1)), "third")
+    in_use = {Path(file).parent.name for file in plain.read().inputFiles()}
+    written = {file.parent.name for file in Path(plain.path).rglob("*.parquet")}
+    assert {Path(folder).name for folder in plain.log.superseded_folders()} == written - in_use
+    assert (len(written), len(in_use)) == (5, 2)
+
+
 def test_an_interrupted_or_short_compaction_changes_nothing(plain, rows, monkeypatch):
     plain.commit(rows(("a", 1), ("a", 1)), "first").commit(rows(("b", 2)), "second")
     with crash_in(BatchLog, "mark_compaction"), pytest.raises(Crash):
@@ -137,3 +148,11 @@ def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
         with overrides(spark, {"spark.checkpoint.dir": tmp_path}):
             stored = scratch.materialize(spark.range(3))
     assert all(str(tmp_path) in path for path in stored.inputFiles())
+
+
+def test_a_block_takes_away_only_its_own_intermediate_results(spark, rows):
+    (earlier,) = scratch.materialize(rows(("a", 1))).inputFiles()
+    with scratch.short_lived_scratch(spark):
+        (inside,) = scratch.materialize(rows(("a", 1))).inputFiles()
+    (later,) = scratch.materialize(rows(("a", 1))).inputFiles()
+    assert [Location(spark, file).exists() for file in (earlier, inside, later)] == [True, False, True]
