@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.functions.columns import named, present, utc_day
+from scorebox.functions.columns import present, utc_day
 from scorebox.functions.cricket import by_role
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -16,7 +16,7 @@ DISTINCT_COUNTS = ("players", "matches", "pairings")
 # Ranks are off by at most 1 in 10,000; distinct counts have a standard error of 0.8%.
 _QUANTILE_ACCURACY = 10_000
 _DISTINCT_BITS = 14
-# Item sketches are merged in this many groups first, so that no task receives one from every input split.
+# Sketches are merged in this many groups first, so that no task receives one from every input split.
 _MERGE_GROUPS = 256
 
 
@@ -30,6 +30,15 @@ def rate_quantiles(performances: DataFrame, percentiles: Sequence[int] = PERCENT
     return populations.select("*", F.inline(pairs)).select("metric_type", "percentile", "members", "rate")
 
 
+def _merge_group() -> Column:
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
+def _merged(sketches: DataFrame, key: str) -> DataFrame:
+    unions = (F.hll_union_agg(name).alias(name) for name in DISTINCT_COUNTS)
+    return sketches.groupBy(key).agg(F.sum("events").alias("events"), *unions)
+
+
 def _distinct_sketch(*columns: str) -> Column:
     """Values are hashed first, because the sketch takes one column and would skip empty text."""
     return F.hll_sketch_agg(F.when(present(*columns), F.xxhash64(*columns)), _DISTINCT_BITS)
@@ -38,20 +47,21 @@ def _distinct_sketch(*columns: str) -> Column:
 def monthly_sketches(events: DataFrame) -> DataFrame:
     """Per UTC month, the number of events and HyperLogLog sketches of players, matches and pairings."""
     batters = F.hll_union(_distinct_sketch("batsman"), _distinct_sketch("non_striker"))
-    return events.groupBy(F.trunc(utc_day("event_time"), "month").alias("month")).agg(
+    placed = events.withColumns({"month": F.trunc(utc_day("event_time"), "month"), "group": _merge_group()})
+    groups = placed.groupBy("month", "group").agg(
         F.count("*").alias("events"),
         F.hll_union(batters, _distinct_sketch("bowler")).alias("players"),
         _distinct_sketch("match_id").alias("matches"),
         _distinct_sketch("batsman", "bowler").alias("pairings"),
     )
+    return _merged(groups, "month")
 
 
 def distinct_counts(sketches: DataFrame) -> DataFrame:
     """Estimates per month, per year and overall from monthly sketches alone. A month may have several."""
     periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
-    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in DISTINCT_COUNTS}
-    by_period = sketches.withColumn("period", F.explode(periods)).groupBy("period")
-    return by_period.agg(F.sum("events").alias("events"), *named(estimates))
+    by_period = _merged(sketches.withColumn("period", F.explode(periods)), "period")
+    return by_period.withColumns({name: F.hll_sketch_estimate(name) for name in DISTINCT_COUNTS})
 
 
 def busiest_players(events: DataFrame, share: float = BUSY_SHARE) -> DataFrame:
@@ -61,7 +71,7 @@ def busiest_players(events: DataFrame, share: float = BUSY_SHARE) -> DataFrame:
     it misses nobody, as counts are never too low, and admits nobody with under half of it.
     """
     tracked, most = round(10 / share), round(2 / share)
-    roles = events.select((F.spark_partition_id() % _MERGE_GROUPS).alias("group"), by_role()).where(present("player"))
+    roles = events.select(_merge_group().alias("group"), by_role()).where(present("player"))
     groups = roles.groupBy("role", "group").agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(player, {tracked})").alias("sketch")
     )

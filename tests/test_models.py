@@ -95,6 +95,14 @@ def test_the_turning_point_is_the_largest_step_towards_the_result(spark):
     assert found == [(1, 3, 0.4, 0.9), (2, 3, 0.8, 0.0), (3, 1, 0.5, 0.75)]
 
 
+def test_every_scored_chase_has_one_turning_point(spark, odd_data):
+    chases = defaultdict(list)
+    for doc_id, *_, won, probability in rows_of(learned.win_probability_model(spark, odd_data)):
+        chases[doc_id].append(probability if won else 1 - probability)
+    expected = [(doc_id, np.argmax(np.diff([*chances, 1])) + 1) for doc_id, chances in chases.items()]
+    assert rows_of(learned.chase_turning_points(spark, odd_data), "doc_id", "over_no") == expected
+
+
 def test_par_rises_with_every_over_and_wicket_up_to_the_first_total(spark, odd_data, tmp_path):
     assert not learned.rain_par_scores(spark, odd_data, str(tmp_path)).isEmpty()
     states = [(1, over, 200, wickets, True, date.max, 201) for over in range(6, 23) for wickets in range(12)]

@@ -13,6 +13,7 @@ from scorebox import schemas
 from scorebox.operators import expected_runs, fixed_point, team_ratings
 from scorebox.operators.networks import laid_out
 from scorebox.queries import ratings
+from scorebox.sources.scratch import checkpoint
 from tests.builders import delivery, document, frame, innings, read_table, rows_of, write_tables
 from tests.plain import deliveries_of, dig, is_legal, match_day, plain_scores
 
@@ -50,19 +51,18 @@ def game(number: int, winner: str, loser: str, day: date = date(2024, 5, 1)) ->
     return document(number, day=day, teams=[winner, loser], outcome={"winner": winner})
 
 
-def test_strengths_solve_their_equations(spark, odd_data):
+def test_strengths_solve_their_equations(spark, odd_data, tmp_path):
     rng = random.Random(3)
     leagues = [[f"{league}{team}" for team in range(6)] for league in "abcd"]
     pairs = [sorted(rng.sample(league, 2), reverse=rng.random() < 0.3) for league in leagues for _ in range(80)]
     pairs += [("unbeaten", rng.choice(rng.choice(leagues))) for _ in range(160)]
     docs = read_table(odd_data, "match_docs") + [game(-number, *pair) for number, pair in enumerate(pairs)]
-    found = team_ratings.strengths(frame(spark, docs, schemas.MATCH_DOC))
+    found = ratings.team_strength_ratings(spark, write_tables(tmp_path, match_docs=docs))
     assert dict(rows_of(found, "team", "strength")) == pytest.approx(exact_strengths(docs), rel=1e-3)
     assert rows_of(found.where("team = 'unbeaten'"), "games", "wins") == [(160, 160)]
 
 
-@pytest.mark.parametrize("edges_per_task", [1000, 15], ids=["whole teams", "a sliced hub"])
-def test_elo_rates_a_month_from_the_ratings_at_its_start(spark, edges_per_task):
+def test_elo_rates_a_month_from_the_ratings_at_its_start(spark, tmp_path):
     rng = random.Random(4)
     months = [date(2023, 11, 5), date(2023, 12, 31), *(date(2024, month, 1) for month in (1, 4, 5, 6, 7, 12))]
     docs = [game(number, *rng.sample("abcdefghij", 2), months[number % 8]) for number in range(25)]
@@ -86,8 +86,9 @@ def test_elo_rates_a_month_from_the_ratings_at_its_start(spark, edges_per_task):
             current[team] += 20 * (score - 1 / (1 + 10 ** ((start[opponent] - start[team]) / 400)))
         played = Counter(team for team, _, _ in sides)
         expected += [(team, month, games, pytest.approx(current[team], rel=1e-12)) for team, games in played.items()]
-    found = team_ratings.elo_history(frame(spark, docs, schemas.MATCH_DOC), edges_per_task=edges_per_task)
-    assert rows_of(found) == sorted(expected)
+    assert rows_of(ratings.team_elo_history(spark, write_tables(tmp_path, match_docs=docs))) == sorted(expected)
+    with_sliced_hubs = team_ratings.elo_history(frame(spark, docs, schemas.MATCH_DOC), edges_per_task=15)
+    assert rows_of(with_sliced_hubs) == sorted(expected)
 
 
 def test_pools_follow_a_long_chain_of_fixtures(spark):
@@ -212,6 +213,19 @@ def test_a_hub_is_shared_among_tasks_and_loses_no_message(spark):
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_values_settle_although_executors_lose_all_they_hold_after_each_sweep(spark, monkeypatch):
+    def checkpoint_and_forget(rows):
+        stored = checkpoint(rows)
+        for held in spark.sparkContext._jsc.getPersistentRDDs().values():
+            held.unpersist(True)
+        return stored
+
+    monkeypatch.setattr(fixed_point, "checkpoint", checkpoint_and_forget)
+    rule = {"message": F.col("source_value"), "proposal": 1 + F.col("inflow") / 4, "error": F.max(F.abs("step"))}
+    settled = fixed_point.settle(*star(spark, 2), **rule, tolerance=1e-8)
+    assert dict(rows_of(settled)) == pytest.approx({0: 12 / 7, 1: 10 / 7, 2: 10 / 7})
+
+
 def test_values_that_never_settle_are_an_error(spark, monkeypatch):
     monkeypatch.setattr(fixed_point, "MOST_SWEEPS", 3)
     drifting = {"message": F.lit(0.0), "proposal": F.col("value") + 1, "error": F.max(F.abs("step"))}
