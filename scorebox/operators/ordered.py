@@ -5,6 +5,7 @@ order, and the window runs inside each block. What a block needs from the blocks
 summary value, its carry.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -17,6 +18,7 @@ from scorebox.functions.joins import lookup
 from scorebox.sources.scratch import materialize, small_table
 
 BLOCK = "_block"
+MOST_UNCUT_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -26,10 +28,18 @@ class OrderedGroups:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[ColumnOrName]
+    is_cut: bool = True
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> "OrderedGroups":
-        """Cut rows into blocks. The cuts come from a sample, so they are stored to stay put on a retry."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], largest_group: float = math.inf
+    ) -> "OrderedGroups":
+        """Cut rows into blocks. The cuts come from a sample, so they are stored to stay put on a retry.
+
+        A caller that has counted its rows, like a stream with a few seconds' worth, can spare them that.
+        """
+        if largest_group <= MOST_UNCUT_ROWS:
+            return cls(rows.withColumn(BLOCK, F.lit(0)), keys, order, is_cut=False)
         blocks = rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
         return cls(materialize(blocks), keys, order)
 
@@ -93,7 +103,8 @@ class OrderedGroups:
         parts = source.groupBy(BLOCK, *self.keys).agg(summary.alias("_summary"))
         earlier = Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         folded = parts.withColumns({"_carry": carry(F.col("_summary"), earlier), "_parts": F.count("*").over(earlier)})
-        carries = folded.where(F.col("_parts") > 0).select(BLOCK, *self.keys, "_carry")
+        # Uncut rows have no carries, and Spark drops the whole join when it sees the constant.
+        carries = folded.where(F.lit(self.is_cut) & (F.col("_parts") > 0)).select(BLOCK, *self.keys, "_carry")
         # Only a block's first group can have begun earlier, so this broadcasts at most one row per block.
         rows = lookup(self.rows, F.broadcast(carries), [BLOCK, *self.keys], "left")
         return replace(self, rows=rows.withColumns(finish(F.col("_carry"))).drop("_carry"))

@@ -20,7 +20,8 @@ from scorebox.sources.scratch import as_schema, empty_table
 
 TARGET_FILE_BYTES = 128 * 2**20
 MOST_PUSHED_KEYS = 200
-FEWEST_BATCHES_TO_COMPACT = 100
+# Beyond 32 folders Spark starts a job just to list them, which doubles the time a live batch takes.
+FEWEST_BATCHES_TO_COMPACT = 30
 
 # About how much larger rows are in a shuffle than in Parquet.
 _SHUFFLE_BLOAT = 4

@@ -95,20 +95,23 @@ class Milestones(StreamJob):
 
     def store(self, rows: DataFrame, batch: str) -> None:
         with cached(rows):
-            history = stack([self.totals.matching(rows, _BATSMAN_KEY), rows])
-            innings = OrderedGroups.of(history, _BATSMAN_KEY, ["record_offset"])
+            progress = materialize(self._progress(rows))
+        reached = progress.select(*_BATSMAN_KEY, "best_before", F.inline("reached"))
+        self.output.commit(reached.where(F.col("milestone") > F.col("best_before")), batch)
+        self.totals.commit(progress, batch)
+
+    def _progress(self, rows: DataFrame) -> DataFrame:
+        """The new totals of each batsman in a batch, and the first of its records at or past each milestone."""
+        history = stack([self.totals.matching(rows, _BATSMAN_KEY), rows])
+        innings = OrderedGroups.of(history, _BATSMAN_KEY, ["record_offset"], largest_group=rows.count() + 1)
         running = innings.with_running_sums(runs=F.col("scored"), balls=F.col("faced")).result()
-        progress = running.groupBy(*_BATSMAN_KEY).agg(
+        return running.groupBy(*_BATSMAN_KEY).agg(
             F.sum("scored").alias("scored"),
             F.sum("faced").alias("faced"),
             F.max(F.greatest("best", "runs")).alias("best"),
             or_zero(F.max("best")).alias("best_before"),
             F.array(*map(self._first_reaching, self.milestones)).alias("reached"),
         )
-        progress = materialize(progress)
-        reached = progress.select(*_BATSMAN_KEY, "best_before", F.inline("reached"))
-        self.output.commit(reached.where(F.col("milestone") > F.col("best_before")), batch)
-        self.totals.commit(progress, batch)
 
     @staticmethod
     def _first_reaching(milestone: int) -> Column:
@@ -143,12 +146,12 @@ class LateRecords(StreamJob):
         return events.select("topic_partition", "record_offset", "broker_time", "match_id")
 
     def store(self, rows: DataFrame, batch: str) -> None:
+        behind = F.unix_micros("high_water") - F.unix_micros("broker_time")
         with cached(rows):
             history = stack([self.high_water.read_or_empty(), rows])
-            arrivals = OrderedGroups.of(history, ["topic_partition"], ["record_offset"])
-        marked = arrivals.with_earlier_max("high_water", "broker_time").result()
-        behind = F.unix_micros("high_water") - F.unix_micros("broker_time")
-        late = marked.where(behind > self.allowed_seconds * _MICROS)
-        self.output.commit(late.withColumn("late_seconds", F.call_function("div", behind, F.lit(_MICROS))), batch)
-        newest = arrivals.result().groupBy("topic_partition").agg(F.max("broker_time").alias("broker_time"))
-        self.high_water.commit(newest, batch)
+            arrivals = OrderedGroups.of(history, ["topic_partition"], ["record_offset"], largest_group=rows.count() + 1)
+            marked = arrivals.with_earlier_max("high_water", "broker_time").result()
+            late = marked.where(behind > self.allowed_seconds * _MICROS)
+            self.output.commit(late.withColumn("late_seconds", F.call_function("div", behind, F.lit(_MICROS))), batch)
+            newest = history.groupBy("topic_partition").agg(F.max("broker_time").alias("broker_time"))
+            self.high_water.commit(newest, batch)

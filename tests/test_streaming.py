@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebox import schemas
+from scorebox.operators import ordered
 from scorebox.plans import history
 from scorebox.queries import live
 from scorebox.session import overrides
@@ -69,6 +70,8 @@ STATEMENTS = {
 @pytest.mark.parametrize("kind", STATEMENTS, ids=lambda kind: kind.__name__)
 def test_job_survives_a_crash_before_each_of_its_commits(spark, odd_data, feed, kind, monkeypatch):
     monkeypatch.setattr(tables, "FEWEST_BATCHES_TO_COMPACT", 2)
+    # The first two batches are cut into blocks like large ones, and the last isn't.
+    monkeypatch.setattr(ordered, "MOST_UNCUT_ROWS", 200)
     records, job = read_table(odd_data, "feed_records"), kind(spark, feed.output)
     feed.append(records[:700])
     feed.run(job)
