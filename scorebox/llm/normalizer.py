@@ -11,6 +11,9 @@ from scorebox.llm.text import starts_character
 # U+2581, which stands for a space inside pieces.
 SPACE_MARK = "▁".encode()
 
+# By position in a text: the length of the source that is replaced there, and its replacement.
+Matches = dict[int, tuple[int, bytes]]
+
 
 class CharacterMap:
     """A model's compiled replacement rules: a double-array trie of sources, then their zero-terminated targets.
@@ -25,8 +28,8 @@ class CharacterMap:
         self._children = (self._units >> 10) << ((self._units & 0x200) >> 6)
         self._targets = compiled[4 + size :]
 
-    def longest_matches(self, data: np.ndarray) -> dict[int, tuple[int, bytes]]:
-        """For each position where a rule applies, the length of the longest source there and its target.
+    def longest_matches(self, data: np.ndarray) -> Matches:
+        """The rule with the longest source at each position where any applies.
 
         All positions descend the trie together, a byte at a time.
         """
@@ -49,6 +52,19 @@ class CharacterMap:
         return matches
 
 
+def _replace(text: bytes, matches: Matches, done: int) -> tuple[bytes, np.ndarray]:
+    """The text from offset `done` on with its matches replaced from left to right, and the origins of that."""
+    data = np.frombuffer(text + b"\0", np.uint8)
+    origins = np.maximum.accumulate(np.arange(len(data), dtype=np.int32) * starts_character(data))
+    parts, sources = [], []
+    for start, (length, target) in sorted(matches.items()):
+        if start >= done:
+            parts += text[done:start], target
+            sources += origins[done:start], np.full(len(target), start, np.int32)
+            done = start + length
+    return b"".join([*parts, text[done:]]), np.concatenate([*sources, origins[done:]])
+
+
 @dataclass(frozen=True)
 class Normalizer:
     """A model's normalization settings. `protected` are its user-defined pieces, which no rule may touch."""
@@ -65,37 +81,29 @@ class Normalizer:
 
         All bytes of one character, or of one rule's target, point to where their source begins.
         """
-        if not text:
+        matches, start = self._matches(text), 0
+        while self.squeezes_spaces and (match := matches.get(start, (1, text[start : start + 1])))[1] == b" ":
+            start += match[0]
+        if start == len(text):
             return b"", np.zeros(1, np.int32)
-        text, origins = self._replace(text)
+        text, origins = _replace(text, matches, start)
         if self.squeezes_spaces:
             text, origins = self._squeeze(text, origins)
-            if not text:
-                return text, origins
         if self.adds_space and self.space_is_suffix:
             text, origins = text + b" ", np.concatenate([origins, origins[-1:]])
-        elif self.adds_space:
-            text, origins = b" " + text, np.concatenate([origins[:1], origins])
+        elif self.adds_space and (text or not self.squeezes_spaces):
+            text, origins = b" " + text, np.concatenate([[start], origins], dtype=np.int32)
         if self.marks_spaces:
             widths = np.where(np.frombuffer(text + b"\0", np.uint8) == 0x20, len(SPACE_MARK), 1)
             text, origins = text.replace(b" ", SPACE_MARK), np.repeat(origins, widths)
         return text, origins
 
-    def _replace(self, text: bytes) -> tuple[bytes, np.ndarray]:
-        """From left to right, replace the longest prefix that has a rule."""
-        data = np.frombuffer(text + b"\0", np.uint8)
-        origins = np.maximum.accumulate(np.arange(len(data), dtype=np.int32) * starts_character(data))
-        matches = self.rules.longest_matches(data[:-1])
+    def _matches(self, text: bytes) -> Matches:
+        matches = self.rules.longest_matches(np.frombuffer(text, np.uint8))
         if self.protected:
             pieces = b"|".join(map(re.escape, sorted(self.protected, key=len, reverse=True)))
             matches |= {found.start(): (len(found[1]), found[1]) for found in re.finditer(b"(?=(%b))" % pieces, text)}
-        parts, sources, done = [], [], 0
-        for start, (length, target) in sorted(matches.items()):
-            if start >= done:
-                parts += text[done:start], target
-                sources += origins[done:start], np.full(len(target), start, np.int32)
-                done = start + length
-        return b"".join([*parts, text[done:]]), np.concatenate([*sources, origins[done:]])
+        return matches
 
     def _squeeze(self, text: bytes, origins: np.ndarray) -> tuple[bytes, np.ndarray]:
         """Drop spaces at both ends, and those that continue a run which an earlier source character began."""
