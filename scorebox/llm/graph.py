@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scorebox.functions.columns import fan_out
 from scorebox.functions.joins import lookup
 from scorebox.operators.components import connected_components
-from scorebox.sources.scratch import materialize
+from scorebox.llm.steps import stored
 
 
 def relabel(rows: DataFrame, labels: DataFrame, *names: str) -> DataFrame:
@@ -29,6 +29,6 @@ def components(links: DataFrame) -> DataFrame:
     degrees = edges.groupBy("target").agg(F.count("*").alias("degree"))
     itself = F.struct(F.count("*").alias("degree"), F.col("source").alias("target"))
     best = F.greatest(F.max(F.struct("degree", "target")), itself)["target"]
-    stars = materialize(lookup(edges, degrees, ["target"]).groupBy("source").agg(best).toDF("node", "component"))
-    between = materialize(relabel(edges, stars, "source", "target").where("source != target").distinct())
-    return stars if between.isEmpty() else materialize(relabel(stars, connected_components(between), "component"))
+    stars = stored(lookup(edges, degrees, ["target"]).groupBy("source").agg(best).toDF("node", "component"))
+    between = stored(relabel(edges, stars, "source", "target").where("source != target").distinct())
+    return stars if between.isEmpty() else stored(relabel(stars, connected_components(between), "component"))

@@ -17,8 +17,7 @@ from scorebox.functions.columns import add_up
 from scorebox.functions.joins import lookup
 from scorebox.llm import graph, shingle_index
 from scorebox.llm.shingle_index import PARITY_WORDS, ShingleIndex
-from scorebox.llm.steps import broadcast_if_small, one_row_per_id, stores_result
-from scorebox.sources.scratch import materialize
+from scorebox.llm.steps import broadcast_if_small, one_row_per_id, stored, stores_result
 
 # The holders of one shingle are compared in tiles of about this many a side, each under a join key of its own.
 TILE_SETS = 256
@@ -73,7 +72,7 @@ def _candidates_across(prefixes: DataFrame, index: ShingleIndex, percent: int) -
     )
     contested = lookup(prefixes, grids.where("rows > 0"), ["holders"])
     contested = contested.where(_is_enough(F.col("remaining"), F.col("size") + F.col("smallest"), percent))
-    contested = materialize(contested.join(index.parities, "set_id"))
+    contested = stored(contested.join(index.parities, "set_id"))
     outsiders = _tiled(contested.where("group != largest_group"), "row", "column").alias("a")
     pairs = outsiders.join(_tiled(contested, "column", "row").alias("b"), ["holders", "row", "column"])
 
@@ -107,13 +106,12 @@ def groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     components are exactly those of all links.
     """
     index = shingle_index.build(documents, words, percent)
-    early = graph.components(materialize(_verified(_hub_candidates(index, percent), index, percent)))
+    early = graph.components(stored(_verified(_hub_candidates(index, percent), index, percent)))
     grouped = graph.relabel(index.prefixes.withColumn("group", F.col("set_id")), early, "group")
     bridges = _verified(_candidates_across(grouped, index, percent), index, percent)
-    late = graph.components(materialize(graph.relabel(bridges.select("left", "right"), early, "left", "right")))
+    late = graph.components(stored(graph.relabel(bridges.select("left", "right"), early, "left", "right")))
 
-    members = graph.relabel(graph.relabel(index.members, early, "set_id"), late, "set_id")
-    members = materialize(members)
+    members = stored(graph.relabel(graph.relabel(index.members, early, "set_id"), late, "set_id"))
     smallest = members.groupBy("set_id").agg(F.min("doc_id").alias("component_id"))
     return lookup(members, smallest, ["set_id"]).drop("set_id")
 

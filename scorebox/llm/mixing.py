@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions.columns import add_up
-from scorebox.llm.steps import attach, broadcast_if_small, stores_result
-from scorebox.sources.scratch import materialize
+from scorebox.llm.steps import attach, broadcast_if_small, stored, stores_result
 
 # The default budget leaves this much of the scarcest domain unused, as some of it lies in other domains' documents.
 _RESERVE = 0.05
@@ -76,7 +75,7 @@ def fit_rates(
         if all(abs(totals[domain] - targets[domain]) <= tolerance * sum(targets.values()) for domain in available):
             break
         if step % _STEPS_PER_TABLE == 0:
-            rates = materialize(rates)
+            rates = stored(rates)
         gradient = add_up(_posterior(name) * ((totals[name] - targets[name]) / available[name]) for name in available)
         moved = F.least(F.greatest(F.col("rate") - length * gradient, F.lit(0.0)), F.lit(float(max_rate)))
         travelled, *reached = rates.agg(

@@ -22,7 +22,7 @@ from scorebox.functions.joins import lookup
 from scorebox.llm.batches import map_slices, text_function
 from scorebox.llm.passage_matching import CHECKS, FINDINGS, TOKENS, WINDOWS, PassageSearch
 from scorebox.llm.ragged import from_lists, owners, ranges, running_total
-from scorebox.llm.steps import attach, broadcast_if_small, one_row_per_id, stores_result, with_ids
+from scorebox.llm.steps import attach, broadcast_if_small, one_row_per_id, stored, stores_result, with_ids
 from scorebox.llm.text import split_words, utf8_bytes
 from scorebox.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def _checks(documents: DataFrame, search: PassageSearch) -> DataFrame:
         F.min("doc_id").alias("source_id"),
         F.min_by("centre", F.when(~F.col("is_repeat"), F.col("doc_id"))).alias("source_centre"),
     )
-    firsts = materialize(firsts.where("windows > 1").drop("windows"))
+    firsts = stored(firsts.where("windows > 1").drop("windows"))
     later = windows.join(firsts, "signature").where("doc_id != source_id OR centre != source_centre")
     hit = F.struct(
         "source_id",
@@ -82,7 +82,7 @@ def find_repeats(documents: DataFrame, search: PassageSearch = STANDARD_SEARCH)
     that it was matched with. Passages that touch are merged, and they come in reading order.
     """
     documents = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id"))
-    findings = materialize(_findings(documents, _checks(documents, search), search))
+    findings = stored(_findings(documents, _checks(documents, search), search))
     found = findings.select("doc_id", F.inline("passages")).union(_verbatim_repeats(findings, search))
 
     reading_order = Window.partitionBy("doc_id").orderBy("first_word")

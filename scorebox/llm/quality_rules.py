@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from scorebox.functions.columns import fan_out, or_zero
 from scorebox.functions.joins import lookup
-from scorebox.llm.steps import attach, broadcast_if_small, stores_result
-from scorebox.sources.scratch import materialize
+from scorebox.llm.steps import attach, broadcast_if_small, stored, stores_result
 
 # Cutoffs lie on a grid from 0 to 1, so a stratum of any size comes down to this many counts for each rule.
 GRID = 1_000
@@ -57,7 +56,7 @@ def most_failures_allowed(tests: DataFrame) -> DataFrame:
 
 def _tests(counts: DataFrame, n_rules: int, risk: float, confidence: float) -> DataFrame:
     """For each stratum, its `n` good documents, how many `rules` they can certify, and each rule's risk and error."""
-    strata = materialize(counts.where("place = 1").groupBy("stratum").agg(F.sum("good").alias("n")).where("n > 0"))
+    strata = stored(counts.where("place = 1").groupBy("stratum").agg(F.sum("good").alias("n")).where("n > 0"))
     error = (1 - confidence) / max(strata.count(), 1)
     choices = F.sequence(F.lit(1), F.lit(n_rules))
     rules = F.array_max(F.filter(choices, lambda count: F.pow(1 - risk / count, F.col("n")) <= error / count))
@@ -88,7 +87,7 @@ def calibrate(
     holdout = measured.where("NOT base_failed").groupBy("doc_id").agg(F.max(facts).alias("it")).join(verdicts, "doc_id")
     each_rule = [{"place": F.lit(at + 1), "rule": F.lit(it), "level": F.get("it.levels", at)} for at, it in enumerate(rules)]
     counts = holdout.select("it.stratum", "is_good", fan_out(*each_rule)).groupBy("stratum", "place", "rule", "level")
-    counts = materialize(counts.agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad")))
+    counts = stored(counts.agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad")))
 
     mildest_first = Window.partitionBy("stratum", "rule").orderBy(F.desc("level"))
     beyond = mildest_first.rowsBetween(Window.unboundedPreceding, -1)
@@ -111,7 +110,7 @@ def apply_cutoffs(
     """
     rules = rules or standard_rules()
     limits = F.array(*(F.min(F.when(F.col("rule") == name, F.round(F.col("cutoff") * GRID))) for name in rules))
-    by_stratum = materialize(cutoffs.groupBy("stratum").agg(limits.alias("limits")))
+    by_stratum = stored(cutoffs.groupBy("stratum").agg(limits.alias("limits")))
     size = len(rules) + or_zero(F.octet_length(F.col("stratum").cast("string")))
     signals = F.array(*map(_level, rules.values()))
     rows = measured.drop("failed_rules", "kept")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from scorebox.functions.joins import lookup
 from scorebox.llm.batches import map_slices
 from scorebox.llm.ragged import changes, owners, running_total, to_lists
-from scorebox.llm.steps import broadcast_if_small, one_row_per_id
+from scorebox.llm.steps import broadcast_if_small, one_row_per_id, stored
 from scorebox.llm.text import hash_shingles
 from scorebox.sources.scratch import materialize
 
@@ -113,16 +113,16 @@ def build(documents: DataFrame, words: int, percent: int) -> ShingleIndex:
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be at least 1, and percent from 1 to 100")
     documents = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id"))
-    loners = materialize(_loners(documents, words, percent))
+    loners = stored(_loners(documents, words, percent))
     others = documents.join(broadcast_if_small(loners.select("doc_id")), "doc_id", "left_anti")
     schema = "doc_id long, n_shingles long, digest binary, parity array<long>, shingles array<long>"
     described = materialize(map_slices(others, partial(_whole_sets, words), schema))
 
-    names = materialize(described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("set_id")))
+    names = stored(described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("set_id")))
     named = lookup(described, names, ["digest"], "left").select("doc_id", "n_shingles", F.coalesce("set_id", "doc_id"))
     members = loners.withColumn("set_id", F.col("doc_id")).union(named)
     sets = described.withColumnsRenamed({"doc_id": "set_id", "n_shingles": "size"})
     sets = sets.join(broadcast_if_small(names.select("set_id")), "set_id", "left_semi")
-    segments = materialize(_segments(sets, percent))
+    segments = stored(_segments(sets, percent))
     prefixes = segments.select("set_id", "size", F.inline("prefix"))
     return ShingleIndex(members, segments.drop("prefix"), prefixes, sets.select("set_id", "parity"))

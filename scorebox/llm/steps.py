@@ -14,13 +14,26 @@ from scorebox.sources.scratch import materialize, scratch_path, short_lived_scra
 
 # A hash table of this many numbers takes under 100 MB.
 BROADCAST_VALUES = 2_000_000
-_EXAMPLES_PER_TASK = 2_500
+_EXAMPLES_PER_FILE = 2_500
 # Once a step's result is in the shared folder, nothing can need its shuffle files again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+def _one_part_per_core(rows: DataFrame) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """`materialize` for a table of ids and figures, in one file per core.
+
+    A session's partitions are sized for texts. They would scatter such a table over files that cost more to
+    open than to read.
+    """
+    return materialize(_one_part_per_core(rows))
+
+
 def stores_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a job on a DataFrame run at once, keep its result in the shared folder and remove its intermediates."""
+    """Make a job on a DataFrame run at once, keep its result like `stored` and remove its intermediates."""
 
     @wraps(job)
     def run(rows: DataFrame, *args: object, **kwargs: object) -> DataFrame:
@@ -28,19 +41,19 @@ def stores_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         path = scratch_path(spark, job.__name__.strip("_"))
         with short_lived_scratch(spark), defaults(spark, _RELEASE_SHUFFLES):
             result = job(rows, *args, **kwargs)
-            result.write.parquet(path)
+            _one_part_per_core(result).write.parquet(path)
         return spark.read.schema(result.schema).parquet(path)
 
     return run
 
 
-def broadcast_if_small(stored: DataFrame, values_per_row: Column | None = None) -> DataFrame:
+def broadcast_if_small(table: DataFrame, values_per_row: Column | None = None) -> DataFrame:
     """Have a stored table of numbers broadcast if a count shows it small; a larger one is left to a shuffle join.
 
     Spark's own threshold is meant for ordinary joins. Here a broadcast spares a shuffle of every text.
     """
-    size = F.lit(len(stored.columns)) if values_per_row is None else values_per_row
-    return F.broadcast(stored) if (stored.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_VALUES else stored
+    size = F.lit(len(table.columns)) if values_per_row is None else values_per_row
+    return F.broadcast(table) if (table.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_VALUES else table
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], how: str, **carried: Column) -> DataFrame:
@@ -50,7 +63,7 @@ def attach(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], how: s
 
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents that a one-column table of ids names."""
-    return documents.join(broadcast_if_small(materialize(ids.toDF("doc_id"))), "doc_id", "left_semi")
+    return documents.join(broadcast_if_small(stored(ids.toDF("doc_id"))), "doc_id", "left_semi")
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:
@@ -59,7 +72,7 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     Only ids are shuffled to find such rows, and only their texts afterwards.
     """
     ids = documents.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
-    repeated = materialize(ids.where("count > 1").select("doc_id"))
+    repeated = stored(ids.where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return documents
     repeated = broadcast_if_small(repeated)
@@ -78,5 +91,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
     present = known.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = examples.repartition(math.ceil(max_examples / _EXAMPLES_PER_TASK), "doc_id")
-    return materialize(examples.groupBy("doc_id", "label").agg(F.make_valid_utf8(F.max("text")).alias("text")))
+    examples = examples.groupBy("doc_id", "label").agg(F.make_valid_utf8(F.max("text")).alias("text"))
+    return materialize(examples.repartition(math.ceil(max_examples / _EXAMPLES_PER_FILE)))

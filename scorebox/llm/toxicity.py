@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from scorebox.llm.batches import map_slices, sliced, text_function
 from scorebox.llm.optimize import minimize, sigmoid
 from scorebox.llm.ragged import bounds_of, changes, from_lists, owners, to_lists
-from scorebox.llm.steps import labelled_sample
+from scorebox.llm.steps import labelled_sample, stored
 from scorebox.llm.text import GOLDEN_GAMMA
-from scorebox.sources.scratch import materialize, short_lived_scratch
+from scorebox.sources.scratch import short_lived_scratch
 
 NGRAM_SIZES = (3, 4, 5)
 _BUCKET_BITS = 22
@@ -82,7 +82,7 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _telling_ngrams(examples: DataFrame, max_features: int, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
     """The buckets whose counts differ most surely between the classes, and their add-one log-count ratios."""
     partial = examples.mapInArrow(_count_ngrams, "bucket long, clean int, toxic int")
-    counts = materialize(partial.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+    counts = stored(partial.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     totals = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"), F.count("*").alias("seen")).first()
     if not (totals.clean and totals.toxic):
         return np.empty(0, np.int64), np.empty(0)
