@@ -13,7 +13,7 @@ the greatest of their texts; rows without an id take no part; other columns are
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.functions.columns import add_up
+from scorebox.functions.columns import add_up, sum_of
 from scorebox.functions.joins import lookup
 from scorebox.llm import graph, shingle_index
 from scorebox.llm.shingle_index import PARITY_WORDS, ShingleIndex
@@ -36,7 +36,7 @@ def _verified(candidates: DataFrame, index: ShingleIndex, percent: int) -> DataF
     """`left, right, overlap, sizes` for the candidates whose partial overlaps add up to a link."""
     pairs = lookup(candidates, index.segments.toDF("left", "left_size", "fragment", "ours"), ["left"])
     pairs = lookup(pairs, index.segments.toDF("right", "right_size", "fragment", "theirs"), ["right", "fragment"])
-    partial_overlap = F.size(F.array_intersect("ours", "theirs"))
+    partial_overlap = sum_of(F.map_values(F.map_zip_with("ours", "theirs", lambda _, a, b: F.when(a == b, a))))
     sizes = (F.col("left_size") + F.col("right_size")).alias("sizes")
     summed = pairs.groupBy("left", "right", sizes).agg(F.sum(partial_overlap).alias("overlap"))
     return summed.where(_is_enough(F.col("overlap"), F.col("sizes"), percent))

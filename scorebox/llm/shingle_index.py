@@ -30,9 +30,10 @@ class ShingleIndex(NamedTuple):
     """A set is named by the smallest `doc_id` that has it.
 
     members: `doc_id, n_shingles, set_id` for every document.
-    segments: `set_id, size, fragment, shingles`, the shared shingles of a set that fall in one fragment.
-    prefixes: `set_id, size, holders, remaining` for the shingles that could be the first one common to a link.
-        `holders` is a hash of the sets that hold the shingle; `remaining` counts the set's shingles from it on.
+    segments: `set_id, size, fragment, runs`, the shared shingles of a set that fall in one fragment. Shingles that
+        the very same sets hold form a run; `runs` maps a hash of those `holders` to the run's length.
+    prefixes: `set_id, size, holders, remaining` for the runs that could be the first one common to a link.
+        `remaining` counts the set's shingles from that run on.
     parities: `set_id, parity`, a bit for each of 512 hash ranges that tells whether the set has an odd number there.
     """
 
@@ -88,23 +89,24 @@ def _loners(documents: DataFrame, words: int, percent: int) -> DataFrame:
 def _segments(sets: DataFrame, percent: int) -> DataFrame:
     """The sets' shared shingles by fragment, each segment with its part of the set's `prefix`.
 
-    The order is by frequency, then by holders. Shingles with the same holders are neighbours in it and propose the
-    same pairs, so a prefix lists such a run once. A fragment is a doubling of frequency.
+    The order is by frequency, then by holders. A set has all of a run or none of it, so only the run's
+    length is kept. A fragment is a doubling of frequency.
     """
     postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     place = F.count("*").alias("frequency"), F.bit_xor(F.xxhash64("set_id")).alias("holders")
     order = postings.groupBy("shingle").agg(*place).where("frequency > 1")
     shared = lookup(postings, order, ["shingle"]).repartition("set_id")
-    runs = shared.groupBy("set_id", "size", "frequency", "holders").agg(F.collect_list("shingle").alias("shingles"))
+    runs = shared.groupBy("set_id", "size", "frequency", "holders").agg(F.count("*").alias("length"))
 
     whole_set = Window.partitionBy("set_id")
     from_the_end = whole_set.orderBy(F.desc("frequency"), F.desc("holders"))
-    count = F.sum(F.size("shingles"))
+    count = F.sum("length")
     runs = runs.withColumns({"remaining": count.over(from_the_end), "shared": count.over(whole_set)})
     runs = runs.where(100 * F.col("shared") >= percent * F.col("size"))
     prefix = F.when(100 * F.col("remaining") >= percent * F.col("size"), F.struct("holders", "remaining"))
     return runs.groupBy("set_id", "size", F.floor(F.log2("frequency")).alias("fragment")).agg(
-        F.flatten(F.collect_list("shingles")).alias("shingles"), F.collect_list(prefix).alias("prefix")
+        F.map_from_entries(F.collect_list(F.struct("holders", "length"))).alias("runs"),
+        F.collect_list(prefix).alias("prefix"),
     )
 
 
