@@ -18,9 +18,8 @@ from scorebox.functions.columns import add_up, named
 from scorebox.functions.cricket import DEATH_OVERS, MIDDLE_OVERS, POWERPLAY, match_phase
 from scorebox.models.store import HELD_OUT_FROM, load_parameters, save_evaluation, save_parameters
 from scorebox.operators.archive import REGULAR_INNINGS, SHORT_FORMAT_OVERS, innings_rows
-from scorebox.sources.scratch import small_table
-
-REPORTED_PASSAGES = 100
+from scorebox.operators.ordered import number_rows
+from scorebox.sources.scratch import materialize, small_table
 
 # What a ball can bring, and the sign for it. Three runs count as two, five as four and more than six as six.
 OUTCOMES = {"dots": ".", "singles": "1", "twos": "2", "fours": "4", "sixes": "6", "extras": "+", "wickets": "W"}
@@ -160,8 +159,8 @@ def _in_order() -> WindowSpec:
     return Window.partitionBy("doc_id", "innings_no").orderBy("at")
 
 
-def most_unusual(scored_overs: DataFrame, passages: int = REPORTED_PASSAGES) -> DataFrame:
-    """The strangest passages of two overs in a row. Of passages that overlap, the stranger is shown.
+def most_unusual(scored_overs: DataFrame) -> DataFrame:
+    """Every passage of two overs that is stranger than those overlapping it, the strangest in `place` 1.
 
     `score` is the G statistic of a passage's outcomes against those its contexts led the model to expect.
     So a wild finish isn't flagged for being a finish, but a scoreless one is. `excess_of`, `seen` and
@@ -169,10 +168,7 @@ def most_unusual(scored_overs: DataFrame, passages: int = REPORTED_PASSAGES) ->
     """
     is_peak = F.col("at") == F.max_by("at", F.struct("score", -F.col("at"))).over(_in_order().rowsBetween(-1, 1))
     peaks = _passages(scored_overs).withColumn("is_peak", is_peak).where("is_peak").drop("is_peak")
-    top = peaks.orderBy(F.desc("score"), "doc_id", "innings_no", "at").limit(passages)
-    ranked = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("order"), *peaks.columns)))
-    numbered = top.agg(ranked.alias("ranked")).select(F.posexplode("ranked"))
-    return numbered.select((F.col("pos") + 1).alias("place"), "col.*").drop("order", "at")
+    return number_rows(materialize(peaks), [F.desc("score"), "doc_id", "innings_no", "at"], "place").drop("at")
 
 
 def evaluate(scored_overs: DataFrame, model_path: str) -> dict:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions.cricket import STRIKE_RATE_BALLS, rate
@@ -15,79 +15,59 @@ from scorebox.sources.scratch import materialize
 
 FEWEST_MATCHES = 5
 RESAMPLES = 600
-STRATUM_MATCHES = 512
+CHUNK_MATCHES = 2_048
 
 _CAREER = ("batsman", "matches", "strike_rate")
 _SUMS = ("runs", "balls")
-_STRATUM = ("seed", "own.runs", "own.balls")
 
 
-def _resampler(resamples: int) -> Callable[[pa.Array, pa.Array, pa.Array], np.ndarray]:
-    """A function from strata to their runs and balls in each resample. As a closure it ships with the tasks."""
-
-    def resample(seeds: pa.Array, runs: pa.Array, balls: pa.Array) -> np.ndarray:
-        totals = np.empty((2, len(seeds), resamples), np.int64)
-        for row, seed in enumerate(seeds.to_pylist()):
-            size = len(runs[row])
-            draws = np.random.default_rng(abs(seed)).integers(size, size=(size, resamples))
-            totals[:, row] = [amounts[row].values.to_numpy()[draws].sum(axis=0) for amounts in (runs, balls)]
-        return totals
-
-    return resample
-
-
-def _whole_careers(strata: DataFrame, resamples: int, tail: int) -> DataFrame:
-    """Intervals of careers that are a single stratum. Only the two bounds leave the Python worker."""
-    resample = _resampler(resamples)
-
-    @F.arrow_udf("struct<low: double, high: double>")
-    def interval(seeds: pa.Array, runs: pa.Array, balls: pa.Array) -> pa.Array:
-        scored, faced = resample(seeds, runs, balls)
-        rates = np.sort(scored.astype(float) * STRIKE_RATE_BALLS / faced)
-        return pa.StructArray.from_arrays([rates[:, tail - 1], rates[:, -tail]], ("low", "high"))
-
-    return strata.withColumn("interval", interval(*_STRATUM)).select(*_CAREER, "interval.*")
-
-
-def _split_careers(strata: DataFrame, resamples: int, tail: int) -> DataFrame:
-    """Intervals of careers of several strata, whose totals are added up resample by resample."""
-    resample = _resampler(resamples)
+def _chunk_totals(resamples: int) -> Callable[..., Column]:
+    """A function from chunks to their runs and balls in each resample. As a closure it ships with the tasks."""
 
     @F.arrow_udf("array<struct<runs: long, balls: long>>")
-    def totals(seeds: pa.Array, runs: pa.Array, balls: pa.Array) -> pa.Array:
-        pairs = pa.StructArray.from_arrays(list(resample(seeds, runs, balls).reshape(2, -1)), _SUMS)
+    def totals(seeds: pa.Array, sizes: pa.Array, places: pa.Array, runs: pa.Array, balls: pa.Array) -> pa.Array:
+        sums = np.empty((2, len(seeds), resamples), np.int64)
+        for row, (seed, place) in enumerate(zip(seeds.to_pylist(), places.to_pylist(), strict=True)):
+            career = sizes[row].values.to_numpy()
+            counts = np.random.default_rng(seed).multinomial(career.sum(), career / career.sum(), resamples)
+            resample = np.repeat(np.arange(resamples), counts[:, place - 1])
+            draws = np.random.default_rng([seed, place]).integers(career[place - 1], size=len(resample))
+            sums[:, row] = [np.bincount(resample, it[row].values.to_numpy()[draws], resamples) for it in (runs, balls)]
+        pairs = pa.StructArray.from_arrays(list(sums.reshape(2, -1)), _SUMS)
         return pa.ListArray.from_arrays(np.arange(len(seeds) + 1, dtype=np.int32) * resamples, pairs)
 
-    return (
-        strata.select(*_CAREER, F.posexplode_outer(totals(*_STRATUM)).alias("resample", "total"))
-        .groupBy(*_CAREER, "resample")
-        .agg(rate(F.sum("total.runs"), F.sum("total.balls"), STRIKE_RATE_BALLS).alias("rate"))
-        .groupBy(*_CAREER)
-        .agg(F.sort_array(F.collect_list("rate")).alias("rates"))
-        .select(*_CAREER, F.element_at("rates", tail).alias("low"), F.element_at("rates", -tail).alias("high"))
-    )
+    return totals
 
 
 def strike_rate_intervals(
-    events: DataFrame, coverage: float = 0.9, resamples: int = RESAMPLES, stratum_matches: int = STRATUM_MATCHES
+    events: DataFrame, coverage: float = 0.9, resamples: int = RESAMPLES, chunk_matches: int = CHUNK_MATCHES
 ) -> DataFrame:
     """Each batsman's career strike rate, with the range that holds `coverage` of its resampled values.
 
-    A career is resampled as one array. One too long for that is dealt at random into strata, which are
-    resampled apart and added up; that loses about one part in `stratum_matches` of the variance. Draws
-    are seeded by the batsman's name, so the same input gives the same intervals.
+    A career is dealt into chunks that each fit a task. A multinomial, which all its chunks draw alike, says how
+    many of a resample's matches come from each chunk, and the chunk then draws those. That is exactly uniform
+    sampling from the whole career. Draws are seeded by the batsman's name, so the same input gives the same result.
     """
     matches = materialize(batting_by_match(events).select("batsman", "match_id", *_SUMS))
     careers = matches.groupBy("batsman").agg(
         F.count("*").alias("matches"), rate(F.sum("runs"), F.sum("balls"), STRIKE_RATE_BALLS).alias("strike_rate")
     )
-    stratum = F.pmod(F.xxhash64("match_id"), F.ceil(F.col("matches") / stratum_matches))
-    strata = (
+    chunk = F.pmod(F.xxhash64("match_id"), F.ceil(F.col("matches") / chunk_matches)).alias("chunk")
+    chunks = materialize(
         lookup(matches, careers.where(F.col("matches") >= FEWEST_MATCHES), ["batsman"])
-        .groupBy(*_CAREER, F.xxhash64("batsman", stratum).alias("seed"))
-        .agg(F.sort_array(F.collect_list(F.struct(*_SUMS))).alias("own"))
+        .groupBy(*_CAREER, chunk)
+        .agg(F.sort_array(F.collect_list(F.struct(*_SUMS))).alias("own"), F.count("*").alias("size"))
     )
-    is_split, tail = F.col("matches") > stratum_matches, math.ceil(resamples * (1 - coverage) / 2)
-    return _whole_careers(strata.where(~is_split), resamples, tail).unionByName(
-        _split_careers(strata.where(is_split), resamples, tail)
+    siblings = chunks.groupBy("batsman").agg(F.sort_array(F.collect_list(F.struct("chunk", "size"))).alias("all"))
+    seed, place = F.shiftrightunsigned(F.xxhash64("batsman"), 1), F.array_position("all.chunk", F.col("chunk"))
+    totals = _chunk_totals(resamples)(seed, "all.size", place, "own.runs", "own.balls")
+    tail = math.ceil(resamples * (1 - coverage) / 2)
+    return (
+        lookup(chunks, siblings, ["batsman"])
+        .select(*_CAREER, F.posexplode_outer(totals).alias("resample", "total"))
+        .groupBy(*_CAREER, "resample")
+        .agg(rate(F.sum("total.runs"), F.sum("total.balls"), STRIKE_RATE_BALLS).alias("rate"))
+        .groupBy(*_CAREER)
+        .agg(F.sort_array(F.collect_list("rate")).alias("rates"))
+        .select(*_CAREER, F.element_at("rates", tail).alias("low"), F.element_at("rates", -tail).alias("high"))
     )

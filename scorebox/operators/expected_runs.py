@@ -4,10 +4,9 @@ A state is the legal `balls` bowled and the `wickets` lost. Deliveries lead from
 makes an innings a Markov chain. A state leads only to itself, after a wide, or to a later one.
 """
 
-from collections import defaultdict
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebox.functions import documents
@@ -15,10 +14,7 @@ from scorebox.functions.columns import fan_out, named, or_zero, present
 from scorebox.functions.cricket import BATTING, BOWLING, STRIKE_RATE_BALLS, rate
 from scorebox.functions.joins import lookup
 from scorebox.operators.archive import twenty_over_matches
-from scorebox.sources.scratch import materialize, small_table
-
-# Twenty overs have about 120 x 10 states with three or four exits each, however many matches there are.
-MOST_MOVES_SOLVED_DIRECTLY = 50_000
+from scorebox.sources.scratch import materialize
 
 
 def _deliveries(docs: DataFrame) -> DataFrame:
@@ -48,58 +44,35 @@ def _deliveries(docs: DataFrame) -> DataFrame:
     return balls.select("delivery", F.struct("balls", "wickets").alias("state"), following.alias("following"))
 
 
-def _solve_directly(moves: list[Row]) -> list[tuple]:
-    """One pass from the last state back to the first."""
-    exits = defaultdict(list)
-    for move in moves:
-        exits[move.state].append(move)
-    values, table = {None: 0.0}, []
-    for state, own in sorted(exits.items(), reverse=True):
-        onward = [move for move in own if move.following != state]
-        runs = sum(move.runs for move in own) + sum(move.deliveries * values[move.following] for move in onward)
-        values[state] = runs / sum(move.deliveries for move in onward)
-        table.append((*state, sum(move.deliveries for move in own), values[state]))
-    return table
-
-
-def _solve_by_doubling(moves: DataFrame) -> DataFrame:
-    """Each pass doubles how far ahead every state looks, so the passes are the logarithm of the longest innings."""
-    moves = materialize(moves)
-    leaving = F.when(~F.col("following").eqNullSafe(F.col("state")), F.col("deliveries"))
-    values = moves.groupBy("state").agg(
-        F.sum("deliveries").alias("deliveries"), (F.sum("runs") / F.sum(leaving)).alias("expected_runs")
-    )
-    chance = leaving / F.sum(leaving).over(Window.partitionBy("state"))
-    leaps = moves.select("state", "following", chance.alias("chance")).dropna()
-    while not leaps.isEmpty():
-        ahead = lookup(leaps, values.withColumnRenamed("state", "following"), ["following"])
-        gains = ahead.groupBy("state").agg(F.sum(F.col("chance") * F.col("expected_runs")).alias("gain"))
-        gained = values.join(gains, "state", "left")
-        values = materialize(gained.withColumn("expected_runs", F.col("expected_runs") + or_zero("gain")).drop("gain"))
-        leaps = materialize(
-            lookup(leaps, leaps.toDF("following", "beyond", "onward"), ["following"])
-            .groupBy("state", F.col("beyond").alias("following"))
-            .agg(F.sum(F.col("chance") * F.col("onward")).alias("chance"))
-        )
-    return values.select("state.*", "deliveries", "expected_runs")
-
-
-def expected_runs(docs: DataFrame, most_direct_moves: int = MOST_MOVES_SOLVED_DIRECTLY) -> DataFrame:
+def _equations(moves: DataFrame) -> DataFrame:
+    """Each state's value as a sum of `weight` times the value of a later `following` state; null stands for 1."""
+    state, deliveries = Window.partitionBy("state"), F.col("deliveries")
+    leaving = F.sum(F.when(~F.col("following").eqNullSafe(F.col("state")), deliveries)).over(state)
+    onward = F.when(F.col("following") != F.col("state"), deliveries)
+    terms = fan_out({"following": "following", "amount": onward}, {"following": F.lit(None), "amount": "runs"})
+    listed = moves.withColumn("leaving", leaving).select("state", "leaving", terms).where(present("amount"))
+    return listed.groupBy("state", "following").agg(F.sum(F.col("amount") / F.col("leaving")).alias("weight"))
+
+
+def expected_runs(docs: DataFrame) -> DataFrame:
     """`balls, wickets, deliveries, expected_runs` for every state that occurs.
 
-    One aggregation reduces the archive to the chain's moves. Their number follows from the length of an
-    innings, so they are solved at once unless overlong innings make them more than `most_direct_moves`.
+    One aggregation reduces the archive to the chain's moves. Each pass then substitutes the equations into
+    themselves, which doubles how far they look ahead, so the passes are the logarithm of the longest innings.
     """
-    moves = (
+    moves = materialize(
         _deliveries(docs)
         .groupBy("state", "following")
         .agg(F.count("*").alias("deliveries"), F.sum(documents.total_runs(F.col("delivery"))).alias("runs"))
     )
-    fetched = moves.take(most_direct_moves + 1)
-    if len(fetched) > most_direct_moves:
-        return _solve_by_doubling(moves)
-    columns = "balls int, wickets int, deliveries long, expected_runs double"
-    return small_table(docs.sparkSession, _solve_directly(fetched), columns)
+    equations = materialize(_equations(moves))
+    while not equations.where(present("following")).isEmpty():
+        later = equations.toDF("following", "beyond", "onward")
+        substituted = equations.join(later, "following").selectExpr("state", "beyond", "weight * onward")
+        terms = equations.where(~present("following")).union(substituted)
+        equations = materialize(terms.groupBy("state", "following").agg(F.sum("weight").alias("weight")))
+    visits = moves.groupBy("state").agg(F.sum("deliveries").alias("deliveries"))
+    return visits.join(equations, "state").select("state.*", "deliveries", F.col("weight").alias("expected_runs"))
 
 
 def run_impact(docs: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from scorebox.sources.scratch import materialize
 FORM_MATCHES = 10
 FEWEST_FORM_MATCHES = 5
 FEWEST_PASSAGE_BALLS = 12
-MOST_RATES_PER_TASK = 1_000_000
 
 # The modified z-score of Iglewicz and Hoaglin (1993), and the cut-off they recommend for it.
 MEDIAN_DEVIATION_SCALE = 0.6745
@@ -68,11 +67,9 @@ def out_of_context(docs: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame
     return scored.where(is_extreme("z_score", threshold)).drop("deviation")
 
 
-def _medians(histogram: DataFrame, value: Column, name: str, in_one_task: bool) -> DataFrame:
+def _medians(histogram: DataFrame, value: Column, name: str) -> DataFrame:
     """The exact median of a value that occurs `count` times per row. One row per role, so two at any scale."""
     weighed = histogram.select("metric_type", value.alias("value"), "count")
-    if in_one_task:
-        return weighed.groupBy("metric_type").agg(F.percentile("value", 0.5, F.col("count")).alias(name))
     ranked = OrderedGroups.of(weighed, ["metric_type"], ["value"]).with_running_sums(through=F.col("count")).result()
     halves = weighed.groupBy("metric_type").agg((F.sum("count") / 2).alias("half"))
     is_middle = F.col("half").between(F.col("through") - F.col("count"), F.col("through"))
@@ -80,18 +77,15 @@ def _medians(histogram: DataFrame, value: Column, name: str, in_one_task: bool)
     return middle.groupBy("metric_type").agg(F.avg("value").alias(name))
 
 
-def far_from_median(
-    performances: DataFrame, threshold: float = ROBUST_THRESHOLD, most_rates_per_task: int = MOST_RATES_PER_TASK
-) -> DataFrame:
+def far_from_median(performances: DataFrame, threshold: float = ROBUST_THRESHOLD) -> DataFrame:
     """Performances far from their population's exact median, in units of its median deviation.
 
-    Both medians are read off a histogram of the rates. Rates have two decimals, so its size follows from
-    their range, not from their number. If wild scores make it too large for a task, it is sorted by all.
+    Both medians are read off a histogram of the rates, which all tasks sort and sum up together.
     """
     rates = materialize(performances.groupBy("metric_type", "rate").count())
-    in_one_task, offset = rates.count() <= most_rates_per_task, F.col("rate") - F.col("median_rate")
-    centres = F.broadcast(_medians(rates, F.col("rate"), "median_rate", in_one_task))
-    spreads = F.broadcast(_medians(rates.join(centres, "metric_type"), F.abs(offset), "median_deviation", in_one_task))
+    offset = F.col("rate") - F.col("median_rate")
+    centres = F.broadcast(materialize(_medians(rates, F.col("rate"), "median_rate")))
+    spreads = F.broadcast(_medians(rates.join(centres, "metric_type"), F.abs(offset), "median_deviation"))
     return (
         performances.join(centres, "metric_type")
         .join(spreads, "metric_type")

@@ -66,12 +66,11 @@ def test_rows_are_numbered_across_blocks(spark):
 
 
 @pytest.mark.usefixtures("many_blocks")
-@pytest.mark.parametrize("most_rates_per_task", [0, 1000])
-def test_medians_are_exact_in_one_task_or_in_many(spark, most_rates_per_task):
+def test_medians_are_exact_across_blocks(spark):
     populations = {"Batting": [1.0, 2.0, 2.0, 5.0, 7.5, 90.0], "Bowling": [3.0, 4.0, 4.0, 6.0, 9.0]}
     rates = [(role, rate) for role, own in populations.items() for rate in own]
     performances = small_table(spark, rates, "metric_type string, rate double")
-    found = outliers.far_from_median(performances, threshold=0, most_rates_per_task=most_rates_per_task)
+    found = outliers.far_from_median(performances, threshold=0)
     assert rows_of(found, "metric_type", "median_rate", "median_deviation") == [
         (role, median(own), median(abs(rate - median(own)) for rate in own))
         for role, own in populations.items()
