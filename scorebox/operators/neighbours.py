@@ -1,9 +1,9 @@
 """Exact nearest neighbours among scoring profiles, without comparing everybody with everybody.
 
 Sorting along a Z-order curve puts some near profiles beside each one, which bounds how far off its true
-neighbours can be (Yao, Li and Kumar, 2010). Each profile then searches just that far, in a grid whose
-cells are about as wide. Crowded regions get small cells, so the work per profile doesn't grow with the
-number of batsmen.
+neighbours can be (Yao, Li and Kumar, 2010). Each profile then searches just that far, down a tree of bounding
+boxes packed along the same curve (Kamel and Faloutsos, 1993). Every box has eight children however crowded its
+region is, so no join key is hot, and a lone profile's wide search enters a crowd only as far as it reaches.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scorebox.functions.columns import add_up, named
 from scorebox.functions.joins import lookup
 from scorebox.functions.statistics import squared_distance
+from scorebox.operators.ordered import number_rows
 from scorebox.operators.players import PROFILE
 from scorebox.sources.scratch import materialize
 
@@ -21,7 +22,8 @@ _SHARES = tuple(PROFILE)
 # Shares add up to 1, so four of them place a profile, and no two profiles are 2 apart.
 _AXES = _SHARES[:-1]
 _EVERYWHERE = 2.0
-_CELL = tuple(f"{axis}_cell" for axis in _AXES)
+_CHILD_BITS = 3
+_STRETCH_BITS = 12
 _CURVE_STEPS = 2**15 - 1
 _SLACK = 1e-12
 
@@ -43,46 +45,58 @@ def _distinct_points(profiles: DataFrame, wanted: int) -> DataFrame:
     return seated.groupBy(*_SHARES).agg(F.collect_list("batsman").alias("names"))
 
 
-def _with_search_radius(points: DataFrame, wanted: int) -> DataFrame:
-    """Add a `radius` that surely holds `wanted` points, and the `width` of the grid to search it in.
+def _along_the_curve(points: DataFrame, wanted: int) -> DataFrame:
+    """Add each point's `node`, its place on the curve from 0, and a `radius` that surely holds `wanted` points.
 
     Any points will do for an upper bound, so it doesn't matter where the curve is cut into stretches.
     """
-    curve = points.withColumn("z", _z_order()).repartitionByRange("z").withColumn("stretch", F.spark_partition_id())
-    beside = Window.partitionBy("stretch").orderBy("z").rowsBetween(-4 * wanted, 4 * wanted)
-    nearby = curve.withColumn("nearby", F.collect_list(F.struct(*_SHARES)).over(beside))
+    curve = number_rows(points, [_z_order(), *_SHARES], "node").withColumn("node", F.col("node") - 1)
+    stretch = Window.partitionBy(F.shiftright("node", _STRETCH_BITS)).orderBy("node")
+    beside = F.collect_list(F.struct(*_SHARES)).over(stretch.rowsBetween(-8 * wanted, 8 * wanted))
     radius = F.get(F.sort_array(F.transform("nearby", _distance_to)), wanted - 1)
-    bounded = nearby.select(*points.columns, (F.coalesce(radius, F.lit(_EVERYWHERE)) + _SLACK).alias("radius"))
-    return bounded.withColumn("width", F.pow(F.lit(2.0), F.ceil(F.log2("radius"))))
-
-
-def _cells_in_reach(points: DataFrame) -> DataFrame:
-    """One row per point and grid cell that its search radius touches."""
-    radius, width = F.col("radius"), F.col("width")
-    nearest_corner = []
-    for axis, cell in zip(_AXES, _CELL, strict=True):
-        low, high = F.greatest(F.col(axis) - radius, F.lit(0.0)), F.col(axis) + radius
-        points = points.withColumn(cell, F.explode(F.sequence(F.floor(low / width), F.floor(high / width))))
-        nearest_corner.append(F.least(F.greatest(F.col(axis), F.col(cell) * width), (F.col(cell) + 1) * width))
-    return points.where(squared_distance([F.col(axis) for axis in _AXES], nearest_corner) <= radius * radius)
+    bounded = curve.withColumn("nearby", beside).withColumn("radius", F.coalesce(radius, F.lit(_EVERYWHERE)) + _SLACK)
+    return bounded.drop("nearby")
+
+
+def _parent() -> Column:
+    return F.shiftright("node", _CHILD_BITS)
+
+
+def _levels_of_boxes(points: DataFrame) -> list[DataFrame]:
+    """`node, low, high` for each level between the root and the points, from the top. Stored, their sizes are known."""
+    corners = {"low": F.min, "high": F.max}
+    level, levels = points.select("node", *(F.struct(*_SHARES).alias(corner) for corner in corners)), []
+    enclosing = [
+        F.struct(*named({name: extreme(f"{corner}.{name}") for name in _SHARES})).alias(corner)
+        for corner, extreme in corners.items()
+    ]
+    last_node = max(points.count() - 1, 0)
+    while last_node := last_node >> _CHILD_BITS:
+        level = materialize(level.groupBy(_parent().alias("node")).agg(*enclosing))
+        levels.insert(0, level)
+    return levels
+
+
+def candidates(profiles: DataFrame, wanted: int) -> DataFrame:
+    """Each distinct profile and its `radius` beside every `other` profile of the lowest boxes within that radius."""
+    points = materialize(_along_the_curve(_distinct_points(profiles, wanted), wanted))
+    nearest_corner = [F.least(F.greatest(name, f"low.{name}"), f"high.{name}") for name in _SHARES]
+    in_reach = F.sqrt(squared_distance([F.col(name) for name in _SHARES], nearest_corner)) <= F.col("radius")
+    root = F.shiftright("node", 63)
+    searches = points.select(*_SHARES, "radius", root.alias("parent"))
+    for boxes in _levels_of_boxes(points):
+        entered = searches.join(boxes.withColumn("parent", _parent()), "parent").where(in_reach)
+        searches = entered.select(*_SHARES, "radius", F.col("node").alias("parent"))
+    residents = points.select(_parent().alias("parent"), F.struct(*_SHARES, "names").alias("other"))
+    return searches.join(residents, "parent")
 
 
 def nearest_peers(profiles: DataFrame, peers: int = PEERS) -> DataFrame:
     """`batsman, place, peer, distance` for each batsman's closest others; ties go by name."""
     wanted = peers + 1
     profiles = materialize(profiles.select("batsman", *_SHARES))
-    points = materialize(_with_search_radius(_distinct_points(profiles, wanted), wanted))
-    # Widths are powers of two between the slack and 4, so there are 42 at the very most.
-    widths = [row.width for row in points.select("width").distinct().collect()]
-    residents = points.withColumn("width", F.explode(F.lit(widths).cast("array<double>"))).select(
-        "width",
-        *named({cell: F.floor(F.col(axis) / F.col("width")) for axis, cell in zip(_AXES, _CELL, strict=True)}),
-        F.struct(*_SHARES, "names").alias("other"),
-    )
-    # Spark's size estimates ignore that both sides were multiplied, so it must not choose to broadcast one.
     found = (
-        _cells_in_reach(points.drop("names"))
-        .join(residents.hint("merge"), ["width", *_CELL])
+        candidates(profiles, wanted)
         .withColumn("distance", _distance_to(F.col("other")))
         .where(F.col("distance") <= F.col("radius"))
         .select(*_SHARES, "distance", F.explode("other.names").alias("peer"))

@@ -98,10 +98,20 @@ def test_intervals_lie_at_the_right_percentiles_and_repeat(spark, odd_data):
     assert found and found == rows_of(players.strike_rate_intervals(spark, odd_data))
 
 
-def test_a_career_split_into_strata_keeps_its_interval(spark):
+def test_a_career_split_into_chunks_keeps_its_interval(spark):
     rng = random.Random(5)
     events = [event(rng.choice((0, 0, 1, 4, 6)), match_id=str(rng.randrange(400))) for _ in range(3000)]
-    assert_sound_intervals(rows_of(bootstrap.strike_rate_intervals(frame(spark, events), stratum_matches=50)), events)
+    assert_sound_intervals(rows_of(bootstrap.strike_rate_intervals(frame(spark, events), chunk_matches=50)), events)
+
+
+def test_a_long_career_in_tiny_chunks_is_resampled_as_a_whole(spark):
+    # Resampling chunks of four apart would lose a quarter of the variance.
+    rng = np.random.default_rng(5)
+    runs = rng.choice((0, 0, 1, 4, 6), 600)
+    events = frame(spark, [event(int(scored), match_id=str(number)) for number, scored in enumerate(runs)])
+    found = bootstrap.strike_rate_intervals(events, resamples=2_000, chunk_matches=4).first()
+    plain = np.quantile(100 * rng.choice(runs, (20_000, len(runs))).mean(axis=1), (0.05, 0.95))
+    assert (found.low, found.high) == pytest.approx(plain, abs=0.04 * np.ptp(plain))
 
 
 def assert_nearest(found: list[tuple], profiles: dict[str, np.ndarray]) -> None:
@@ -130,3 +140,14 @@ def test_neighbours_among_crowds_copies_and_loners(spark, batsmen):
     columns = ", ".join(["batsman string", *(f"{share} double" for share in PROFILE)])
     table = small_table(spark, [(name, *shares) for name, shares in profiles.items()], columns)
     assert_nearest(rows_of(neighbours.nearest_peers(table)), profiles)
+
+
+def test_comparisons_per_profile_stay_flat_as_the_crowd_grows(spark):
+    def comparisons(batsmen: int) -> float:
+        shares = np.random.default_rng(7).dirichlet([35, 35, 10, 12, 6], batsmen).tolist()
+        columns = ", ".join(["batsman string", *(f"{share} double" for share in PROFILE)])
+        table = small_table(spark, [(str(number), *own) for number, own in enumerate(shares)], columns)
+        return neighbours.candidates(table, wanted=6).count() / batsmen
+
+    few, many = comparisons(1_500), comparisons(30_000)
+    assert many < 1.3 * few < 300
