@@ -99,6 +99,6 @@ def settle(
             bound, movement, *products = observed.get.values()
             log.debug("Sweep %d: error at most %s", sweep, bound)
             if bound is None or bound <= tolerance or movement <= _FLOATING_POINT_FLOOR:
-                return materialize(state.select(*nodes.columns))
+                return materialize(state.select(*nodes.columns), into=nodes.sparkSession)
             state = state.withColumn("value", _blend(blender.weights(products[: blender.remembered + 1])))
     raise NotConverged(f"The error is still up to {bound} after {MOST_SWEEPS} sweeps")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions.joins import lookup
-from scorebox.session import cached, overrides
+from scorebox.session import cached, session_like
 from scorebox.sources.scratch import checkpoint, materialize
 
 EDGES_PER_TASK = 1_000_000
@@ -73,6 +73,7 @@ def laid_out(nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER
 
     A hub's edges are dealt into slices that each fit a task, and its value is sent to every slice.
     Edges are cached in column order, so a pass that filters on their first column skips the others.
+    The network lives in a session of its own; hand results back with `materialize(rows, into=...)`.
     """
     spark = nodes.sparkSession
     degrees = edges.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("degree"))
@@ -96,6 +97,7 @@ def laid_out(nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER
         # On a graph this small, generating code takes longer than it saves.
         "spark.sql.codegen.wholeStage": edge_count > _FEWEST_EDGES_PER_TASK,
     }
-    edges = edges.repartition(tasks, *_edge_key(has_hubs)).sortWithinPartitions(edges.columns[0])
-    with overrides(spark, fixed_plan), cached(edges):
-        yield Network(checkpoint(nodes.drop("degree").repartition(tasks, "node")), edges, has_hubs)
+    session = session_like(spark, fixed_plan)
+    nodes, edges = materialize(nodes.drop("degree"), into=session), materialize(edges, into=session)
+    with cached(edges.repartition(tasks, *_edge_key(has_hubs)).sortWithinPartitions(edges.columns[0])) as placed:
+        yield Network(checkpoint(nodes.repartition(tasks, "node")), placed, has_hubs)

@@ -94,9 +94,9 @@ def elo_history(docs: DataFrame, step: float = ELO_STEP, edges_per_task: int = E
     months = sorted(row.month for row in meetings.select("month").distinct().collect())
     team, month_end = F.col("source").alias("node"), _month_end(step)
     teams = meetings.select(team, F.lit(ELO_START).alias("value")).distinct()
-    history = [empty_table(docs.sparkSession, f"node string, diary {_DIARY}")]
     with laid_out(teams, meetings, edges_per_task) as network:
         ratings = network.nodes
+        history = [empty_table(ratings.sparkSession, f"node string, diary {_DIARY}")]
         for stretch in batched(months, _MONTHS_PER_CHECKPOINT):
             ratings = ratings.withColumn("diary", F.array().cast(_DIARY))
             for month in stretch:
@@ -104,7 +104,8 @@ def elo_history(docs: DataFrame, step: float = ELO_STEP, edges_per_task: int = E
                 ratings = games.groupBy(team).agg(*month_end)
             ratings = checkpoint(ratings)
             history.append(ratings)
-    return stack(history).select(F.col("node").alias("team"), F.inline("diary")).where(present("games"))
+    diaries = stack(history).select(F.col("node").alias("team"), F.inline("diary"))
+    return materialize(diaries.where(present("games")), into=docs.sparkSession)
 
 
 def pools(docs: DataFrame) -> DataFrame:

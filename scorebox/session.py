@@ -80,6 +80,15 @@ def defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[No
             spark.conf.unset(key)
 
 
+def session_like(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A new session on the same cluster, with this one's SQL settings and then these. No other job notices them."""
+    session = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in {**changed, **settings}.items():
+        session.conf.set(key, str(value))
+    return session
+
+
 def run_through(rows: DataFrame) -> None:
     """Compute every row and keep none."""
     with defaults(rows.sparkSession, SCAN_SETTINGS):

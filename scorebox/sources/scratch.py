@@ -53,8 +53,8 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _short_lived_folder.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them as a stored table.
+def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once and return them as a stored table, in their own session or `into` another.
 
     This cuts the lineage like a checkpoint. It also leaves Spark knowing the true size, so that a later
     join broadcasts the table only if it is under the session's threshold.
@@ -62,7 +62,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "step")
     with defaults(rows.sparkSession, SCAN_SETTINGS):
         rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (into or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -172,7 +172,7 @@ def test_a_chain_too_large_to_fetch_is_solved_by_joins(spark):
     rng = random.Random(8)
     kinds = [delivery(0), delivery(4), delivery(0, wides=1), delivery(0, out="bowled"), delivery(0, 1, "stumped"), None]
     docs = [document(number, innings("Reds", rng.choices(kinds, k=7)), None) for number in range(30)]
-    found = expected_runs.expected_runs(frame(spark, docs, schemas.MATCH_DOC), most_direct_moves=10)
+    found = expected_runs.expected_runs(frame(spark, docs, schemas.MATCH_DOC))
     assert rows_of(found) == expected_table(docs)
 
 
@@ -231,3 +231,10 @@ def test_values_that_never_settle_are_an_error(spark, monkeypatch):
     drifting = {"message": F.lit(0.0), "proposal": F.col("value") + 1, "error": F.max(F.abs("step"))}
     with pytest.raises(fixed_point.NotConverged):
         fixed_point.settle(*star(spark, 3), **drifting, tolerance=1e-3)
+
+
+def test_a_network_leaves_the_settings_of_its_callers_session_alone(spark):
+    before = spark.conf.getAll
+    with laid_out(*star(spark, 4)) as network:
+        assert spark.conf.getAll == before
+        assert network.nodes.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "false"
