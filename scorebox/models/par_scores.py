@@ -5,15 +5,17 @@ F falls from 1 to 0 as wickets go (Duckworth and Lewis, 1998). Here F is a power
 left. The curve is fitted to the expected-runs table, which it smooths and extends to states never seen.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions import documents
+from scorebox.functions.columns import named, present, sum_of
 from scorebox.functions.cricket import BALLS_PER_OVER, WICKETS_PER_INNINGS
 from scorebox.models.store import HELD_OUT_FROM, load_parameters, save_evaluation, save_parameters
-from scorebox.operators.archive import SHORT_FORMAT_OVERS
+from scorebox.operators.archive import SHORT_FORMAT_OVERS, twenty_over_matches
 from scorebox.operators.expected_runs import expected_runs
 
 # A chase must last this long for the match to have a result.
@@ -47,22 +49,43 @@ def fit(docs: DataFrame, model_path: str, held_out_from: date = HELD_OUT_FROM) -
     save_parameters(docs.sparkSession, model_path, decay=decay, power=power)
 
 
-def score(chase_states: DataFrame, model_path: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
-    """The saved model's `par_score`, and the `lead` over it, between the overs of each chase from a day on."""
-    model = load_parameters(chase_states.sparkSession, model_path)
+def breaks(docs: DataFrame) -> DataFrame:
+    """Each twenty-over chase, whatever its outcome, as it stood after every completed over.
+
+    An over is complete if another follows it or it has all its legal balls. A retirement costs no wicket.
+    `chase_won` is null after a tie or without a result, and serves only the evaluation.
+    """
+    chase, winner = documents.nth_innings(2), F.col("info.outcome.winner")
+
+    def per_over(amount: Callable[[Column], Column]) -> Column:
+        return F.transform(chase["overs"], lambda over: sum_of(over["deliveries"], amount))
+
+    def so_far(amounts: str) -> Column:
+        return sum_of(F.slice(amounts, 1, F.col("overs"))).alias(amounts)
+
+    summary = {
+        "day": documents.match_date(),
+        "first_total": documents.runs_in(documents.nth_innings(1)["overs"]),
+        "chase_won": F.when(present(winner), winner.eqNullSafe(chase["team"])),
+        "runs": per_over(documents.total_runs),
+        "wickets": per_over(documents.wickets_lost),
+        "balls": per_over(documents.legal_balls),
+    }
+    chases = twenty_over_matches(docs).select("doc_id", *named(summary))
+    ended = chases.select("*", F.posexplode("balls").alias("at", "bowled")).withColumn("overs", F.col("at") + 1)
+    complete = ended.where((F.col("overs") < F.size("balls")) | (F.col("bowled") >= BALLS_PER_OVER))
+    return complete.select("doc_id", "overs", "first_total", so_far("runs"), so_far("wickets"), "chase_won", "day")
+
+
+def score(breaks: DataFrame, model_path: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
+    """The saved model's `par_score`, and the `lead` over it, at the `breaks` of each chase from a day on."""
+    model = load_parameters(breaks.sparkSession, model_path)
     shape = F.lit(model["decay"]), F.lit(model["power"])
     left = _resources(_INNINGS_BALLS - BALLS_PER_OVER * F.col("overs"), F.col("wickets"), *shape)
     used = 1 - left / _resources(F.lit(_INNINGS_BALLS), F.lit(0), *shape)
-    breaks = chase_states.where((F.col("day") >= held_out_from) & (F.col("over_no") > FEWEST_OVERS)).select(
-        "doc_id",
-        (F.col("over_no") - 1).alias("overs"),
-        (F.col("target") - 1).alias("first_total"),
-        (F.col("target") - F.col("runs_needed")).alias("runs"),
-        "wickets",
-        "chase_won",
-    )
+    later = breaks.where((F.col("day") >= held_out_from) & (F.col("overs") >= FEWEST_OVERS)).drop("day")
     par = F.floor(F.col("first_total") * used)
-    return breaks.withColumns({"par_score": par, "lead": F.col("runs") - par})
+    return later.withColumns({"par_score": par, "lead": F.col("runs") - par})
 
 
 def evaluate(scored: DataFrame, model_path: str) -> dict:
@@ -72,6 +95,7 @@ def evaluate(scored: DataFrame, model_path: str) -> dict:
         return F.avg((is_ahead != F.col("chase_won")).cast("int"))
 
     scores_faster = F.col("runs") * SHORT_FORMAT_OVERS > F.col("first_total") * F.col("overs")
-    rows, model, baseline = scored.agg(F.count("*"), wrong_calls(F.col("lead") > 0), wrong_calls(scores_faster)).first()
+    decided = scored.where(present("chase_won"))
+    rows, model, baseline = decided.agg(F.count("*"), *map(wrong_calls, (F.col("lead") > 0, scores_faster))).first()
     spark = scored.sparkSession
     return save_evaluation(spark, model_path, measure="share of wrong calls", rows=rows, model=model, baseline=baseline)

@@ -66,11 +66,11 @@ def chase_turning_points(spark: SparkSession, data_dir: str, model_path: str | N
 def rain_par_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Learn what balls and wickets are worth, and say who would win later chases if rain ended them.
 
-    One row per break between overs, from the fifth, of each twenty-over chase from 2025 on.
+    One row per completed over, from the fifth, of each twenty-over chase from 2025 on, rained-off ones included.
     """
     model_path = model_path or scratch_path(spark, "model")
     par_scores.fit(datasets.spread_docs(spark, data_dir, *datasets.SCORE_FIELDS), model_path)
-    scored = materialize(par_scores.score(win_probability.chase_states(_scoresheets(spark, data_dir)), model_path))
+    scored = materialize(par_scores.score(par_scores.breaks(_scoresheets(spark, data_dir)), model_path))
     par_scores.evaluate(scored, model_path)
     return scored
 
@@ -102,7 +102,7 @@ def boundary_chance_model(spark: SparkSession, data_dir: str, model_path: str |
 
 
 def unusual_passage_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Learn what usually follows what in each situation, and rank the hundred strangest passages of play.
+    """Learn what usually follows what in each situation, and rank the passages of play by how strange they are.
 
     One row per passage of two overs, with its balls as signs and the outcome that stood out most.
     """

@@ -12,7 +12,7 @@ from scorebox.models.store import load_evaluation
 from scorebox.queries import learned
 from scorebox.sources.scratch import small_table
 from tests.builders import delivery, document, event, innings, read_table, rows_of, write_tables
-from tests.plain import dig, match_day, plain_scores, profiles_in, score_of
+from tests.plain import deliveries_of, dig, match_day, plain_scores, profiles_in, score_of
 
 
 @pytest.fixture(scope="module")
@@ -105,14 +105,48 @@ def test_every_scored_chase_has_one_turning_point(spark, odd_data):
 
 def test_par_rises_with_every_over_and_wicket_up_to_the_first_total(spark, odd_data, tmp_path):
     assert not learned.rain_par_scores(spark, odd_data, str(tmp_path)).isEmpty()
-    states = [(1, over, 200, wickets, True, date.max, 201) for over in range(6, 23) for wickets in range(12)]
-    columns = "doc_id long, over_no int, runs_needed long, wickets long, chase_won boolean, day date, target long"
+    states = [(1, overs, 200, 1, wickets, date.max) for overs in range(5, 22) for wickets in range(12)]
+    columns = "doc_id long, overs int, first_total long, runs long, wickets long, day date"
     scored = par_scores.score(small_table(spark, states, columns), str(tmp_path))
     par = np.array(rows_of(scored, "overs", "wickets", "par_score"))[:, 2].reshape(17, 12)
     assert (np.diff(par, axis=0) >= 0).all() and (np.diff(par, axis=1) >= 0).all()
     assert 0 < par[0, 0] <= 50 and (par[15:] == 200).all() and (par[:, 10:] == 200).all()
 
 
+def test_a_rained_off_chase_has_a_par_where_it_stopped_and_a_retirement_does_not_move_it(spark, tmp_path):
+    over, hurt = [delivery()] * 6, [delivery(out="retired hurt"), *[delivery()] * 5]
+    chases = {1: [over] * 8, 2: [hurt, *[over] * 7, over[:4]]}
+    rained_off = {"day": date(2025, 5, 1), "outcome": {"result": "no result"}}
+    first = innings("Reds", *[over] * 20)
+    docs = [document(doc_id, first, innings("Blues", *overs), **rained_off) for doc_id, overs in chases.items()]
+    scored = learned.rain_par_scores(spark, write_tables(tmp_path, match_docs=docs))
+    found = rows_of(scored, "doc_id", "overs", "runs", "wickets", "par_score", "chase_won")
+    # With nothing to learn from, par is just under the first innings' run rate.
+    assert found == [(doc_id, overs, 6 * overs, 0, 6 * overs - 1, None) for doc_id in chases for overs in range(5, 9)]
+
+
+@pytest.mark.parametrize(
+    ("query", "side", "known", "columns"),
+    [
+        (learned.win_probability_model, 1, "over_no <= 11", ("doc_id", "over_no", "probability")),
+        (learned.innings_total_forecast, 0, "true", ("doc_id", "forecast")),
+    ],
+)
+def test_predictions_ignore_the_later_overs_and_winners_of_scored_matches(
+    spark, data_root, tmp_path, query, side, known, columns
+):
+    folder = str(data_root / "sf0.01")
+    docs, scored = read_table(folder, "match_docs"), {doc["doc_id"] for doc in held_out_matches(folder)}
+    for doc in docs:
+        if doc["doc_id"] in scored and dig(doc, "info.outcome.winner"):
+            doc["info"]["outcome"]["winner"] = doc["innings"][1]["team"]
+            for over in doc["innings"][side]["overs"][10:]:
+                over["deliveries"] = [delivery(6, out="run out")] * 6
+    before, after = query(spark, folder), query(spark, write_tables(tmp_path, match_docs=docs))
+    assert rows_of(before) != rows_of(after)
+    assert np.allclose(rows_of(before.where(known), *columns), rows_of(after.where(known), *columns))
+
+
 def test_forecasts_start_from_the_score_after_ten_overs(spark, odd_data):
     expected = [
         (doc["doc_id"], *score_of(first, 10), score_of(first)[0])
@@ -170,7 +204,9 @@ def test_a_planted_collapse_is_the_most_unusual_passage_and_a_scoreless_finish_c
     found = rows_of(report, "place", "doc_id", "first_over", "last_over", "outcomes", "excess_of", "seen")
     assert found[0][:5] == (1, -1, 8, 9, "6W6W6W 6W6W6W")
     assert (-1, 16, 17, "...... ......", "dots", 12) in [row[1:] for row in found[:10]]
-    assert [row[0] for row in found] == list(range(1, 101))
-    assert [row[1] for row in found].count(-1) == 2
+    assert [row[0] for row in found] == list(range(1, len(found) + 1))
+    assert [row[1] for row in found[:100]].count(-1) == 2
+    played = {doc["doc_id"] for doc in docs for side in doc.get("innings") or [] if any(deliveries_of(side))}
+    assert {row[1] for row in found} >= played
     evaluation = load_evaluation(spark, model)
     assert evaluation["model"] < evaluation["baseline"]
