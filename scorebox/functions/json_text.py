@@ -4,6 +4,9 @@
 `{}` from garbage, and one stray scalar in a list of objects makes it lose its place in the document.
 """
 
+import re
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +15,9 @@ from scorebox.functions.columns import let
 from scorebox.schemas import TEXT, struct
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_fault"}
-_CLOSED = struct(closed=T.BooleanType(), _fault=TEXT)
+# A field name that no text can know, and so can't forge.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+_NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 # The next member of an object, if its value is a string without escapes or begins as an integer does.
 _PLAIN_MEMBER = r'\G([{,] *+"[^"\\]*+": *+)(?:(")[^"\\\x00-\x1f]*+"|-?(?:0|[1-9]\d*+))'
@@ -24,22 +29,67 @@ def parse_object(text: Column, schema: T.StructType | T.MapType) -> Column:
     A value of the wrong type becomes null at any depth and its neighbours stay. A text field takes
     any value, as its JSON text. Documents that fit the schema, nearly all, are parsed once.
     """
-    # The envelope's last field is only reached if the text ends where its first value does.
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    if isinstance(schema, T.MapType):
+        return _sole_object(text, schema)
+
+    def parse(spelled: Column) -> Column:
+        fitting = let(_sole_object(spelled, struct(schema, **{_SEAL: TEXT})), lambda it: it.dropFields(_SEAL))
+        is_object = _sole_object(spelled, struct(**{_SEAL: TEXT})).isNotNull()
+        return F.coalesce(fitting, F.when(is_object, _parse_by_level(spelled, schema)))
+
+    return let(_with_numbers_as_written(text, schema), parse)
+
+
+def _sole_object(text: Column, kind: T.StructType | T.MapType) -> Column:
+    """The text parsed as the first of a list of two. The sealed second is in that list only if the text is whole."""
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+
+    def unwrap(parsed: Column) -> Column:
+        values = parsed[_SEAL]
+        return F.when(parsed["_fault"].isNull() & F.get(values, 1)[_SEAL].isNotNull(), F.get(values, 0))
+
+    return let(F.from_json(envelope, struct(_fault=TEXT, **{_SEAL: T.ArrayType(kind)}), _STRICT), unwrap)
+
+
+def _with_numbers_as_written(text: Column, schema: T.StructType) -> Column:
+    """Quote the numbers in text fields that Spark would respell: 1.50 as 1.5, 1e2 as 100.0 and -0 as 0."""
+    names = "|".join(re.escape(field.name) for field in schema if field.dataType == TEXT)
+    if not names:
+        return text
+    quoted = F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_NUMBER_TOKEN})(?=\s*+[,}}])', '$1"$2"')
+    return F.when(text.rlike(r":\s*+(?:-?\d++[.eE]|-0)"), quoted).otherwise(text)
 
-    def is_whole(parsed: Column) -> Column:
-        return parsed["closed"] & parsed["_fault"].isNull()
 
-    def sole_value(kind: T.DataType, otherwise: Column | None = None) -> Column:
-        return let(
-            F.from_json(envelope, struct(_CLOSED, values=T.ArrayType(kind)), _STRICT),
-            lambda parsed: F.when(is_whole(parsed) & (F.size(parsed["values"]) == 1), parsed["values"][0]).otherwise(
-                otherwise
-            ),
-        )
+def parse_typed(text: Column, schema: T.StructType) -> Column:
+    """Like `parse_object`, but a text field takes only a string; see `parse_untyped` for how they are told apart."""
+    return let(parse_object(_mark_strings(text), _with_marked_names(schema)), lambda marked: _unmark(marked, schema))
 
-    is_object = text.rlike(r"^\s*\{") & sole_value(TEXT).isNotNull()
-    return sole_value(schema, otherwise=F.when(is_object, _parse_by_level(text, schema)))
+
+def _mark_strings(text: Column) -> Column:
+    return F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
+
+
+def _with_marked_names(kind: T.DataType) -> T.DataType:
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_marked_names(kind.elementType))
+    if isinstance(kind, T.MapType):
+        return T.MapType(TEXT, _with_marked_names(kind.valueType))
+    if isinstance(kind, T.StructType):
+        return struct(**{f"s{field.name}": _with_marked_names(field.dataType) for field in kind})
+    return kind
+
+
+def _unmark(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda item: _unmark(item, kind.elementType))
+    if isinstance(kind, T.MapType):
+        entries = object_entries(value)
+        values = _unmark(entries["value"], T.ArrayType(kind.valueType))
+        return F.map_from_arrays(F.transform(entries["key"], untyped_name), values)
+    if isinstance(kind, T.StructType):
+        fields = [_unmark(value[f"s{field.name}"], field.dataType).alias(field.name) for field in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return F.when(value.startswith("s"), untyped_name(value)) if kind == TEXT else value
 
 
 def _is_nested(kind: T.DataType) -> bool:
@@ -90,7 +140,7 @@ def parse_untyped(text: Column) -> Column:
 
     Read as text, `"1"` and `1` look alike, so every string token, keys included, first gets a leading s.
     """
-    return parse_object(F.regexp_replace(text, _STRING_TOKEN, '"s$1"'), T.MapType(TEXT, TEXT))
+    return parse_object(_mark_strings(text), T.MapType(TEXT, TEXT))
 
 
 def untyped_name(key: Column) -> Column:

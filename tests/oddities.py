@@ -6,11 +6,14 @@ from datetime import timedelta
 from pathlib import Path
 
 from tests.builders import message, read_table, write_tables
+from tests.plain import dig
 
 ODD_TEXTS = ("", " ", "007", "7", "a/b:c%d=e", "Zo\u00eb", "Zoe\u0308", "\U0001f3cf", "\uffee", "null", "x" * 300)
 ODD_NUMBERS = (-1, 0, 4, 6, 63, 64, 99, 2**31 - 1, -(2**31))
 ODD_JSON_VALUES = (None, "four", "1", 3.5, True, 2**40, [], {})
 UNREADABLE = ("", " ", "[]", "null", "42", "not json", "<html></html>", '{"over": 1', '{"over": 1} x', "{}{}")
+# Texts that would be well-formed inside a list in an object.
+UNREADABLE += ('{"over":1}],"x":[', '{"over":1}],"closed":true} junk', '{"over":1},{}]}', '{"over":1},{}],"x":[0')
 
 _NEW_IDS = 10**12
 
@@ -64,8 +67,15 @@ def _odd_records(records: list[dict], rng: random.Random) -> list[dict]:
     ]
 
 
+def _first_unique_number(docs: list[dict]) -> int:
+    numbers = [dig(doc, "info.event.match_number") for doc in docs]
+    return next(number for number in numbers if number and numbers.count(number) == 1)
+
+
 def _odd_documents(docs: list[dict], rng: random.Random) -> list[dict]:
     copies = [_damage(doc, rng, chance) or {} for chance in (0.01, 0.08) for doc in docs]
+    # One match gets no copy under its number, so that it can still be compared with its feed.
+    copies = [copy for copy in copies if dig(copy, "info.event.match_number") != _first_unique_number(docs)]
     return [doc | {"doc_id": _NEW_IDS + number} for number, doc in enumerate(copies)]
 
 

@@ -45,6 +45,14 @@ def test_a_text_field_takes_any_value_as_its_json_text(spark):
     assert [it["match_id"] for it in decoded(spark, *payloads)] == ["58", "007", "true", "2.5", "[1,2]", "Zoë"]
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ("1.50", "1e2", "-0", "0.12345678901234567890123", "1E+2")
+    payloads = [f'{{"inning" : {number} , "over": {number}, "team": "\\"inning\\": 1.50,"}}' for number in numbers]
+    found = [(it["inning"], it["team"]) for it in decoded(spark, *payloads)]
+    assert found == [(number, '"inning": 1.50,') for number in numbers]
+    assert decoded(spark, '{"inning": 01.5}', '{"inning": 1.}', '{"inning": 1.5x}') == [None] * 3
+
+
 def test_fields_are_read_by_exact_name_at_the_top_level_only(spark):
     payload = ' {"Over": 1, "review": {"over": 77}, "ball": 1, "_fault": "x", "ball": 2}\r\n'
     assert decoded(spark, payload, "{}") == [{"ball": 2}, {}]
@@ -88,6 +96,8 @@ def test_a_file_gets_the_first_status_that_applies(spark):
     lopsided = delivery() | {"runs": {"batter": 1, "extras": 0, "total": 2}}
     cases = {
         match_json(7, sound)[:-5]: ("unreadable", None),
+        match_json(7, sound) + '],"x":[': ("unreadable", None),
+        match_json(7, sound) + '],"closed":true} junk': ("unreadable", None),
         match_json("7", innings("Reds", [delivery(bowler=None)])): ("no_match_number", None),
         match_json(7, sound, innings("Reds", [delivery(bowler=None), lopsided])): ("incomplete", None),
         match_json(7, {"team": "Reds", "overs": [3]}): ("incomplete", None),
@@ -118,5 +128,13 @@ def test_a_file_becomes_a_typed_document(spark, players):
     info = {"dates": ["2024-05-01", "soon"], "season": 2024, "players": players, "registry": {"people": {"Ash": "a1"}}}
     typed = match_files.to_documents(files(spark, json.dumps({"info": info, "innings": []}))).first().info
     assert [str(day) for day in typed.dates] == ["2024-05-01", "None"]
-    assert (typed.season, typed.registry) == ("2024", [("Ash", "a1")])
+    assert (typed.season, typed.registry) == (None, [("Ash", "a1")])
     assert typed.players == (None if players == "mistyped" else [("Reds", ["Ash"])])
+
+
+def test_only_strings_reach_the_text_fields_of_a_typed_document(spark):
+    info = {"season": "2024", "city": {"name": "x"}, "venue": True, "teams": ['sly "s"', 7, ""]}
+    body = json.dumps({"info": info, "innings": [innings("Reds", [delivery(batter=12, bowler="12")])]})
+    typed = match_files.to_documents(files(spark, body)).first()
+    assert [typed.info[name] for name in info] == ["2024", None, None, ['sly "s"', None, ""]]
+    assert typed.innings[0].overs[0].deliveries[0][:2] == (None, "12")
