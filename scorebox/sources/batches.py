@@ -4,10 +4,11 @@ Plain Parquet has no transactions. So a batch is written to a folder of its own,
 an empty marker file names it. That takes no rename, so it holds up on object stores too.
 
     _batches/batch_number=7/      the rows of the seventh batch
-    _batches/compacted-7-T/       everything up to batch 7, and streamed files older than time T
+    _batches/compacted-7-T/       everything up to batch 7, and the folder's own files up to mark T
     _batches/tried/NAME/7         batch NAME was about to land as number 7
     _batches/done/0/7-NAME        and it did; a thousand markers share a folder
     _batches/compactions/7-T      the compacted folder is complete and verified
+    ../_TABLE.absorbed/NAME       batch NAME landed before the table was last replaced, which empties its folder
 
 No lookup lists all markers, so a stream that commits every few seconds doesn't slow down with age.
 """
@@ -25,10 +26,14 @@ MARKERS_PER_FOLDER = 1000
 
 
 class Compaction(NamedTuple):
-    """What a compacted copy replaces: batches up to a number, and streamed files older than a time."""
+    """What a compacted copy replaces: batches up to a number, and the folder's own files up to a mark.
+
+    For a folder that a stream writes to, the mark is the time in microseconds before which the files were written.
+    For any other it is how many files have been replaced so far, and the copy lists them.
+    """
 
     last_batch: int
-    streamed_before_micros: int
+    own_files_mark: int
 
 
 def _sortable(number: int) -> str:
@@ -54,7 +59,7 @@ class BatchLog:
         return f"{self.folder}/{NUMBER}={number}"
 
     def compacted_folder(self, compaction: Compaction) -> str:
-        return f"{self.folder}/compacted-{compaction.last_batch}-{compaction.streamed_before_micros}"
+        return f"{self.folder}/compacted-{compaction.last_batch}-{compaction.own_files_mark}"
 
     def number_of(self, batch: str) -> int:
         """The number, from 1, under which a named batch landed; 0 if it hasn't."""
@@ -62,7 +67,18 @@ class BatchLog:
         return number if number and self._done(number, batch).exists() else 0
 
     def has(self, batch: str) -> bool:
-        return self.number_of(batch) > 0
+        return self.number_of(batch) > 0 or self._absorbed(_file_name(batch)).exists()
+
+    def absorb(self, source: "BatchLog") -> None:
+        """Remember, where replacing the table can't reach, that it holds every batch which `source` has."""
+        landed = {marker.partition("-")[2] for marker in source._at("done/*/*").all_matches()}
+        for name in landed.union(source._absorbed("*").all_matches()).difference(self._absorbed("*").all_matches()):
+            self._absorbed(name).make_folder()
+
+    def replaced_files(self, compaction: Compaction | None) -> set[int]:
+        """The ids of the plain files in the table's folder that a compacted copy stands for."""
+        listing = self._listing(compaction) if compaction else None
+        return set(map(int, listing.read_text().split())) if listing and listing.exists() else set()
 
     def last_number(self) -> int:
         """The number of the newest batch that landed; 0 if none has."""
@@ -93,9 +109,18 @@ class BatchLog:
         self._at(f"tried/{_file_name(batch)}/{_sortable(number)}").make_folder()
         self._done(number, batch).create()
 
-    def mark_compaction(self, compaction: Compaction) -> None:
+    def mark_compaction(self, compaction: Compaction, replaced_files: set[int]) -> None:
+        if replaced_files:
+            self._listing(compaction).create("\n".join(map(str, replaced_files)))
         self._at("compactions/" + "-".join(map(_sortable, compaction))).create()
 
+    def _listing(self, compaction: Compaction) -> Location:
+        return Location(self.spark, f"{self.compacted_folder(compaction)}/_replaced_files")
+
+    def _absorbed(self, name: str) -> Location:
+        parent, slash, table = self.table_path.rpartition("/")
+        return Location(self.spark, f"{parent}{slash}_{table}.absorbed/{name}")
+
     def _done(self, number: int, batch: str) -> Location:
         return self._at(f"done/{_sortable(number // MARKERS_PER_FOLDER)}/{_sortable(number)}-{_file_name(batch)}")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from scorebox import schemas
-from scorebox.sources.layout import Layout
+from scorebox.sources.layout import BY_MATCH, Layout
 from scorebox.sources.tables import Table
 
 JSON_LINES = Layout(format="json")
@@ -48,7 +48,7 @@ def gold(spark: SparkSession, root: str) -> dict[str, Table]:
 
 def gold_totals(spark: SparkSession, root: str) -> Table:
     """The sums behind the three gold tables, to which a new batch is added."""
-    return Table(spark, f"{root}/totals", schemas.GOLD_TOTALS, schemas.GOLD_TOTALS_KEY)
+    return Table(spark, f"{root}/totals", schemas.GOLD_TOTALS, schemas.GOLD_TOTALS_KEY, BY_MATCH)
 
 
 def alerts(spark: SparkSession, path: str) -> Table:

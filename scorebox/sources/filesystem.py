@@ -16,6 +16,10 @@ class Location:
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
+    def full_name(self) -> str:
+        """The same for every way of writing this path."""
+        return self._store.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         return self._store.isFile(self._path)
 

@@ -1,6 +1,6 @@
 """How a table's rows are arranged in files."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ _LONGEST_FOLDER_VALUE = 80
 # Values that Spark would read back as null, skip when listing, or fail to create.
 _UNFIT_FOR_FOLDER = r"^__HIVE_DEFAULT_PARTITION__$|\._COPYING_$|\x00"
 
+# Keys are hashed to this many slots, which bounds the list of those that a batch of any size touches.
+KEY_SLOTS = 2**16
+
 # On a local disk Hadoop puts a checksum file beside each data file. Parquet pages carry their own.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
@@ -84,3 +87,60 @@ class Layout:
         if name in self.columns:
             known += [folder_value(F.lit(value)) for value in known]
         return F.col(name).isin(known) | (F.col(name).isNull() & F.lit(None in values))
+
+    def may_match(self, rows: DataFrame) -> Column:
+        """A test for the scan that keeps at least the stored rows which share a key with `rows`."""
+        return F.lit(True)
+
+    def compacted(self, files: int) -> "Layout":
+        """The layout of a compacted copy in about this many files."""
+        return self
+
+    def grouping(self, key: tuple[str, ...]) -> list[Column]:
+        """What the rows of one compacted file should have in common."""
+        return [F.col(name) for name in self.columns or key[:1]]
+
+
+@dataclass(frozen=True)
+class HashedLayout(Layout):
+    """For a table in which each batch looks up its earlier rows by `hashed`.
+
+    Every file is sorted by a hash slot of that column, so a lookup skips the pages of other slots. A compacted
+    copy also has a folder for each of its `buckets` of slots, and a lookup opens only the folders it needs.
+    """
+
+    hashed: str = "match_id"
+    buckets: int = 0
+
+    @property
+    def folders(self) -> tuple[str, ...]:
+        return ("buckets", "bucket") if self.buckets else ()
+
+    def to_stored(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("key_slot", self._slot())
+        if self.buckets:
+            rows = rows.withColumns({"buckets": F.lit(self.buckets), "bucket": F.col("key_slot") % self.buckets})
+        return rows.sortWithinPartitions(*self.folders, "key_slot")
+
+    def load(self, spark: SparkSession, schema: T.StructType, paths: list[str], **options: str) -> DataFrame:
+        stored = schemas.struct(schema, key_slot=schemas.INT, buckets=schemas.INT, bucket=schemas.INT)
+        return super().load(spark, stored, paths, **options)
+
+    def may_match(self, rows: DataFrame) -> Column:
+        slots = ", ".join(str(slot) for (slot,) in rows.select(self._slot()).distinct().collect())
+        if not slots:
+            return F.lit(False)
+        in_folder = f"buckets IS NULL OR exists(array({slots}), slot -> slot % buckets = bucket)"
+        return F.expr(in_folder) & F.expr(f"key_slot IS NULL OR key_slot IN ({slots})")
+
+    def compacted(self, files: int) -> "HashedLayout":
+        return replace(self, buckets=min(files, KEY_SLOTS))
+
+    def grouping(self, key: tuple[str, ...]) -> list[Column]:
+        return [self._slot() % self.buckets]
+
+    def _slot(self) -> Column:
+        return F.pmod(F.hash(self.hashed), KEY_SLOTS)
+
+
+BY_MATCH = HashedLayout()

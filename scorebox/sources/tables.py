@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,14 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from scorebox.functions.joins import lookup, stack
 from scorebox.schemas import conform
-from scorebox.session import overrides, together
+from scorebox.session import SCAN_SETTINGS, defaults, overrides, together
 from scorebox.sources.batches import NUMBER, BatchLog, Compaction
 from scorebox.sources.filesystem import Location
 from scorebox.sources.layout import Layout
 from scorebox.sources.scratch import as_schema, empty_table
 
 TARGET_FILE_BYTES = 128 * 2**20
-MOST_PUSHED_KEYS = 200
 # Beyond 32 folders Spark starts a job just to list them, which doubles the time a live batch takes.
 FEWEST_BATCHES_TO_COMPACT = 30
 
@@ -27,6 +26,10 @@ FEWEST_BATCHES_TO_COMPACT = 30
 _SHUFFLE_BLOAT = 4
 _SMALLEST_SPLIT_FILE_BYTES = 2 * 2**20
 _WRITTEN_AT = "_metadata.file_modification_time"
+# A hash of a file's partition folders and name, which stays the same when the table is moved.
+_FILE_ID = "xxhash64(regexp_extract(_metadata.file_path, '(/[^/]+=[^/]*)*/[^/]+$', 0))"
+# Plain readers don't see batches. This file makes them fail, with its name in the error, instead of missing rows.
+_STOP_SIGN = "~this-table-has-batches--use-scorebox-export.parquet"
 
 
 class CompactionError(RuntimeError):
@@ -62,9 +65,12 @@ class Table:
         """Write the table, failing if its folder is taken."""
         return self._save(rows, self.path, "errorifexists")
 
-    def overwrite(self, rows: DataFrame) -> "Table":
+    def overwrite(self, rows: DataFrame, source: "Table | None" = None) -> "Table":
         """Replace the whole table, committed batches included.
 
+        Their names stay landed, and so do those of the `source` that the rows were rebuilt from. So a
+        batch that the new rows already hold isn't added again by a late retry.
+
         Spark empties the folder first. So one that a stream writes to, or that holds anything but a
         table like this, is taken for a mistyped path and refused.
         """
@@ -73,6 +79,8 @@ class Table:
         is_table = any(all(name.startswith(prefix) for name in names) for prefix in prefixes)
         if not is_table or self._is_streamed() or Location(self.spark, self.path).is_file():
             raise FileExistsError(f"{self.path} holds something other than this table")
+        for log in {self.log, (source or self).log}:
+            self.log.absorb(log)
         return self._save(rows, self.path, "overwrite")
 
     def commit(self, rows: DataFrame, batch: str) -> "Table":
@@ -80,6 +88,8 @@ class Table:
         if not self.log.has(batch):
             number = self.log.last_number() + 1
             self._save(rows, self.log.batch_folder(number), "overwrite")
+            if number == 1:
+                self._stop_plain_readers()
             self.log.mark_batch(number, batch)
         return self
 
@@ -110,12 +120,12 @@ class Table:
     def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows that share `keys` with any of `rows`.
 
-        A live batch touches few matches. If the first key has few values, they go into the scan too.
+        The layout narrows the scan to the files and pages that can hold them, however many there are.
         """
         if not self.exists():
             return empty_table(self.spark, self.schema)
-        values = [row[0] for row in rows.select(keys[0]).distinct().take(MOST_PUSHED_KEYS + 1)]
-        stored = self.read(**{keys[0]: values}) if len(values) <= MOST_PUSHED_KEYS else self.read()
+        may_match = self.layout.may_match(rows)
+        stored = self._assemble([part.where(may_match) for part in self._parts()], {})
         return lookup(stored, rows.select(*keys).distinct(), keys, "left_semi")
 
     def is_fragmented(self) -> bool:
@@ -134,10 +144,12 @@ class Table:
 
         Writers may carry on meanwhile. The replaced files are left for the store's retention policy.
         """
-        covered = Compaction(self.log.last_number(), self._newest_streamed_file())
-        if covered == self.log.last_compaction():
+        earlier = self.log.last_compaction()
+        plain_files = self.log.replaced_files(earlier) | self._plain_file_ids()
+        covered = Compaction(self.log.last_number(), self._newest_streamed_file() or len(plain_files))
+        if covered == earlier:
             return self
-        parts = self._parts(covered)
+        parts = self._parts(covered, plain_files)
         rows = self._assemble(parts, {})
         old_files, old_bytes = _files_and_bytes(parts)
         # A table smaller than one file is still shared among the cores, as far as that halves its files.
@@ -147,14 +159,16 @@ class Table:
         # A group that outgrows its share of the table is split over several tasks and files.
         share = max(old_bytes // files, _SMALLEST_SPLIT_FILE_BYTES)
         sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": share * _SHUFFLE_BLOAT}
-        arranged = rows.hint("rebalance", files, *(self.layout.columns or self.key[:1]))
+        layout = self.layout.compacted(files)
+        groups = {f"_group_{at}": value for at, value in enumerate(layout.grouping(self.key))}
+        arranged = rows.withColumns(groups).hint("rebalance", files, *groups).drop(*groups)
         with overrides(self.spark, sizing):
             # In key order, a later search for a few keys can skip nearly every page.
-            self._save(arranged.sortWithinPartitions(*self.key) if self.key else arranged, folder, "overwrite")
+            layout.save(arranged.sortWithinPartitions(*self.key) if self.key else arranged, folder, "overwrite")
         expected, written = rows.count(), self._load(folder).count()
         if written != expected:
             raise CompactionError(f"{folder} holds {written} rows instead of {expected}")
-        self.log.mark_compaction(covered)
+        self.log.mark_compaction(covered, plain_files)
         return self
 
     def _save(self, rows: DataFrame, path: str, mode: str) -> "Table":
@@ -165,8 +179,25 @@ class Table:
         return self.layout.load(self.spark, self.schema, list(paths), **options)
 
     def _own_files(self) -> Location:
-        """What a plain reader sees in the table's folder."""
-        return Location(self.spark, f"{self.path}/[^_.]*")
+        """The data files, or partition folders, that lie directly in the table's folder."""
+        return Location(self.spark, f"{self.path}/[^_.~]*")
+
+    def _load_own_files(self) -> DataFrame:
+        return self._load(self.path, pathGlobFilter="[^~]*")
+
+    def _plain_file_ids(self) -> set[int]:
+        """One number for each file that a batch job has written into the folder, as in Spark's own listing."""
+        if self._is_streamed() or not self._own_files().last_match():
+            return set()
+        return {file_id for (file_id,) in self._load_own_files().selectExpr(_FILE_ID).distinct().collect()}
+
+    def _stop_plain_readers(self) -> None:
+        """Readers of a partitioned folder look only inside partitions, so there the sign goes into one."""
+        is_partitioned = "=" in (self._own_files().last_match() or "")
+        partition = "".join(f"{name}=__HIVE_DEFAULT_PARTITION__/" for name in self.layout.columns if is_partitioned)
+        sign = Location(self.spark, f"{self.path}/{partition}{_STOP_SIGN}")
+        if not sign.exists():
+            sign.create("Read this table through scorebox, or run `python -m scorebox export` for plain Parquet.\n")
 
     def _is_streamed(self) -> bool:
         return Location(self.spark, f"{self.path}/_spark_metadata").exists()
@@ -175,21 +206,22 @@ class Table:
         """When the newest committed file was written. A file still to come may share that time, but no earlier."""
         if not self._is_streamed():
             return 0
-        return self._load(self.path).agg(F.unix_micros(F.max(_WRITTEN_AT))).first()[0] or 0
+        return self._load_own_files().agg(F.unix_micros(F.max(_WRITTEN_AT))).first()[0] or 0
 
-    def _parts(self, until: Compaction | None = None) -> list[DataFrame]:
+    def _parts(self, until: Compaction | None = None, plain_files: Collection[int] = ()) -> list[DataFrame]:
         """The live pieces of the table as stored: a compacted copy, the folder's own files, later batches."""
         compaction = self.log.last_compaction()
         first = compaction.last_batch + 1 if compaction else 1
         last = until.last_batch if until else self.log.last_number()
         parts = [self._load(self.log.compacted_folder(compaction))] if compaction else []
         if self._is_streamed():
-            streamed = self._load(self.path)
+            streamed = self._load_own_files()
             if compaction:
                 streamed = streamed.where(~_is_replaced_by(compaction))
             parts.append(streamed.where(_is_replaced_by(until)) if until else streamed)
-        elif not compaction and (last == 0 or self._own_files().last_match()):
-            parts.append(self._load(self.path))
+        elif (last == 0 and not compaction) or self._own_files().last_match():
+            own = self._load_own_files().where(~_is_one_of(self.log.replaced_files(compaction)))
+            parts.append(own.where(_is_one_of(plain_files)) if until else own)
         if not parts:
             # A table that began with a batch usually has its whole history in that one.
             parts.append(self._load(self.log.batch_folder(first)))
@@ -213,19 +245,32 @@ class Table:
         return stack(part.to(self.schema) for part in (*kept, newest))
 
 
+def _side_by_side(write: Callable[[Table, DataFrame], Table], contents: Mapping[Table, DataFrame]) -> None:
+    """The settings that the writes need are made once, here, so that no thread changes the session."""
+    spark, settings = next(iter(contents)).spark, dict(SCAN_SETTINGS)
+    for table in contents:
+        settings |= table.layout.write_settings
+    with defaults(spark, settings):
+        together(spark, *(partial(write, table, rows) for table, rows in contents.items()))
+
+
 def overwrite_all(contents: Mapping[Table, DataFrame]) -> None:
     """Replace several independent tables side by side."""
-    together(next(iter(contents)).spark, *(partial(table.overwrite, rows) for table, rows in contents.items()))
+    _side_by_side(Table.overwrite, contents)
 
 
 def commit_all(contents: Mapping[Table, DataFrame], batch: str) -> None:
     """Land one named batch in several independent tables side by side."""
-    together(next(iter(contents)).spark, *(partial(table.commit, rows, batch) for table, rows in contents.items()))
+    _side_by_side(partial(Table.commit, batch=batch), contents)
+
+
+def _is_one_of(file_ids: Collection[int]) -> Column:
+    return F.expr(f"{_FILE_ID} IN ({', '.join(f'{it}L' for it in file_ids)})") if file_ids else F.lit(False)
 
 
 def _is_replaced_by(compaction: Compaction) -> Column:
     """A test on file metadata, which Spark applies before it opens any file."""
-    return F.col(_WRITTEN_AT) < F.timestamp_micros(F.lit(compaction.streamed_before_micros))
+    return F.col(_WRITTEN_AT) < F.timestamp_micros(F.lit(compaction.own_files_mark))
 
 
 def _files_and_bytes(parts: list[DataFrame]) -> tuple[int, int]:

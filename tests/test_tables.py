@@ -2,14 +2,16 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from scorebox.queries import upkeep
 from scorebox.session import overrides
 from scorebox.sources import batches, scratch, tables
 from scorebox.sources.batches import BatchLog
 from scorebox.sources.filesystem import Location
-from scorebox.sources.layout import Layout
+from scorebox.sources.layout import HashedLayout, Layout
 from scorebox.sources.scratch import small_table
 from scorebox.sources.tables import CompactionError, Table
 from tests.builders import rows_of
@@ -73,16 +75,57 @@ def test_a_keyed_batch_replaces_all_rows_of_its_keys_null_included(keyed, rows):
     assert rows_of(keyed.read()) == [(None, 2), ("", 0), ("a", 2), ("b", 0), ("c", 3), ("c", 4)]
 
 
-@pytest.mark.parametrize("pushed_keys", [0, 200])
-def test_matching_finds_the_same_rows_however_many_keys_there_are(keyed, rows, monkeypatch, pushed_keys):
-    monkeypatch.setattr(tables, "MOST_PUSHED_KEYS", pushed_keys)
-    keyed.upsert(rows(("a", 1), ("b", 1), (None, 1))).upsert(rows(("a", 2)))
-    assert rows_of(keyed.matching(rows(("a", 9), ("a", 9), (None, 9), ("z", 9)), ["name"])) == [(None, 1), ("a", 2)]
+@pytest.mark.parametrize("layout", [Layout(), HashedLayout(hashed="name")], ids=["plain", "hashed"])
+@pytest.mark.parametrize("strangers", [1, 3_000])
+def test_matching_finds_the_same_rows_however_many_keys_there_are(spark, tmp_path, rows, layout, strangers):
+    table = Table(spark, str(tmp_path / "table"), COLUMNS, ["name"], layout)
+    table.upsert(rows(("a", 1), ("b", 1), (None, 1))).upsert(rows(("a", 2)))
+    wanted = rows(("a", 9), ("a", 9), (None, 9), *((f"z{number}", 9) for number in range(strangers)))
+    assert rows_of(table.matching(wanted, ["name"])) == [(None, 1), ("a", 2)]
+    assert rows_of(table.matching(rows(), ["name"])) == []
+
+
+def test_a_lookup_opens_only_the_files_of_its_bucket(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path / "table"), COLUMNS, ["name"], HashedLayout(hashed="name"))
+    table.upsert(rows(*((str(number), number) for number in range(500)))).compact(target_file_bytes=1_000)
+    files = list(tmp_path.glob("table/_batches/compacted-*/*/bucket=*/*.parquet"))
+    others = [file for file in files if "7" not in pq.ParquetFile(file).read()["name"].to_pylist()]
+    assert len(others) == len(files) - 1 >= 4
+    for file in others:
+        # Deliberately corrupted, so that opening one would fail.
+        file.write_text("not Parquet")
+    table.upsert(rows(("8", 0)))
+    assert rows_of(table.matching(rows(("7", 0)), ["name"])) == [("7", 7)]
+
+
+@pytest.mark.parametrize("folders", [(), ("name",)])
+def test_plain_appends_are_read_before_and_after_any_compaction(spark, tmp_path, rows, folders):
+    table = Table(spark, str(tmp_path / "table"), COLUMNS, layout=Layout(("name",)))
+    for value in range(6):
+        rows(("a b", value), ("c/d", value)).write.parquet(table.path, "append", list(folders))
+        assert rows_of(table.read()) == [(name, so_far) for name in ("a b", "c/d") for so_far in range(value + 1)]
+        if value >= 3:
+            table.compact()
+    assert table.read().count() == 12
+    assert all("compacted" in file for (file,) in table.read().select(F.input_file_name()).collect())
 
 
-def test_overwriting_forgets_earlier_batches(plain, rows):
-    plain.commit(rows(("a", 1)), "first").overwrite(rows(("a", 2)))
+@pytest.mark.parametrize("partitioned", [True, False])
+def test_a_plain_reader_fails_instead_of_missing_a_batch(spark, tmp_path, rows, partitioned):
+    table = Table(spark, str(tmp_path / "table"), COLUMNS, layout=Layout(("name",), partitioned))
+    table.overwrite(rows(("a", 1))).commit(rows(("b", 2)), "first")
+    for reader in (spark.read, spark.read.schema(COLUMNS)):
+        with pytest.raises(Exception, match="this-table-has-batches"):
+            reader.parquet(table.path).collect()
+    assert rows_of(table.read()) == rows_of(table.compact().read()) == [("a", 1), ("b", 2)]
+    assert spark.read.parquet(table.overwrite(rows(("c", 3))).path).count() == 1
+
+
+def test_overwriting_replaces_the_rows_of_earlier_batches_and_remembers_their_names(plain, rows):
+    plain.commit(rows(("a", 1)), "day-1/*").overwrite(rows(("a", 2)))
     assert rows_of(plain.read(), "value") == [(2,)]
+    plain.overwrite(rows(("a", 3))).commit(rows(("a", 1)), "day-1/*").commit(rows(("a", 4)), "day-2")
+    assert rows_of(plain.read(), "value") == [(3,), (4,)]
 
 
 @pytest.mark.parametrize("stranger", ["", "notes.txt", "silver/part-0.parquet", "_spark_metadata/0"])
@@ -121,7 +164,7 @@ def test_superseded_folders_are_all_those_that_readers_no_longer_open(plain, row
         plain.commit(rows(("a", 1)), batch).compact()
     plain.commit(rows(("a", 1)), "third")
     in_use = {Path(file).parent.name for file in plain.read().inputFiles()}
-    written = {file.parent.name for file in Path(plain.path).rglob("*.parquet")}
+    written = {file.parent.name for file in Path(plain.path).rglob("part-*.parquet")}
     assert {Path(folder).name for folder in plain.log.superseded_folders()} == written - in_use
     assert (len(written), len(in_use)) == (5, 2)
 
