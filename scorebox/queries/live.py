@@ -152,6 +152,35 @@ GROUP BY 1, 2
 """
 
 
+def stream_fall_of_wickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover from changes in the batting pair the wickets that the feed lacks, and keep them current.
+
+    One row per innings and player out, with the ball and the score. A late or corrected ball can move or withdraw one.
+    """
+    return _catch_up(boards.FallOfWickets, spark, data_dir)
+
+
+FALL_OF_WICKETS_SQL = f"""
+WITH current AS (
+    FROM {DECODED_FEED} WHERE {sql.HAS_BALL_KEY}
+    QUALIFY row_number() OVER (
+        PARTITION BY match_id, inning, "over", ball ORDER BY broker_time DESC, record_offset DESC) = 1
+), paired AS (
+    SELECT *, count(*) OVER (PARTITION BY match_id, inning ORDER BY "over" DESC, ball DESC) AS from_end
+    FROM (SELECT *, sum(coalesce(runs_total, 0)) OVER (PARTITION BY match_id, inning ORDER BY "over", ball) AS score
+          FROM current)
+    WHERE batsman IS NOT NULL AND non_striker IS NOT NULL
+), last_seen AS (
+    FROM (SELECT *, unnest([batsman, non_striker]) AS player_out FROM paired)
+    QUALIFY row_number() OVER (PARTITION BY match_id, inning, player_out ORDER BY from_end) = 1
+)
+SELECT match_id, inning, player_out,
+       (row_number() OVER (PARTITION BY match_id, inning ORDER BY "over", ball, player_out))::INTEGER AS wicket_no,
+       "over", ball, score::BIGINT AS score
+FROM last_seen WHERE from_end > 1
+"""
+
+
 def stream_windowed_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each innings' run rate over ten-minute windows that start every five minutes.
 

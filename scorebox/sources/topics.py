@@ -17,6 +17,8 @@ from scorebox.sources.scratch import empty_table
 
 DEFAULT_TOPIC = "match_events"
 KAFKA_SCHEME = "kafka://"
+# A backlog is worked off in batches of at most this many records, so that a failure repeats only one of them.
+RECORDS_PER_BATCH = 5_000_000
 
 _PUBLISHED = schemas.struct(schemas.RECORD, file_id=schemas.LONG, seq=schemas.INT)
 
@@ -30,7 +32,8 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read_options(self) -> dict[str, str]:
-        return {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
+        pacing = {"maxOffsetsPerTrigger": str(RECORDS_PER_BATCH)}
+        return {"subscribe": self.name, "startingOffsets": "earliest", **pacing, **self._connection()}
 
     def write_options(self) -> dict[str, str]:
         return {"topic": self.name, **self._connection()}

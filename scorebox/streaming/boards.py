@@ -3,7 +3,9 @@
 Each batch recomputes only the innings or matches it touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorebox.functions.columns import named, or_zero, present
@@ -16,12 +18,14 @@ from scorebox.functions.cricket import (
     published_rate,
     rate,
 )
+from scorebox.functions.joins import stack
 from scorebox.functions.statistics import Z_THRESHOLD, is_extreme
 from scorebox.operators import alerts
 from scorebox.operators.ranking import QUALIFYING_BALLS_FACED, QUALIFYING_OVERS, TOP_PLACES, top_places
 from scorebox.schemas import BALL_KEY, INNINGS_KEY
 from scorebox.session import cached
 from scorebox.sources import catalog
+from scorebox.sources.layout import BY_MATCH
 from scorebox.sources.tables import Table
 from scorebox.streaming.runtime import StreamJob
 
@@ -40,19 +44,48 @@ def _qualified_players(shares: DataFrame, keys: list[str], fewest_overs: float)
     )
 
 
-class Scoreboard(StreamJob):
-    """A score per innings in which a resent or corrected ball replaces its earlier version."""
+class _CurrentBalls(StreamJob):
+    """Keeps the latest version of each ball, and works out anew every innings that a batch touches.
+
+    An innings has one row per position however often it is sent, so it stays small even under a busy match id.
+    """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, output: Table, kept_fields: str):
         self.balls = Table(
             spark,
             f"{path}/balls",
             "match_id string, inning string, over int, ball int, versions long,"
-            " current struct<broker_time: timestamp, record_offset: long, runs: int, legal: int>",
+            f" current struct<broker_time: timestamp, record_offset: long, runs: int, {kept_fields}>",
             key=INNINGS_KEY,
+            layout=BY_MATCH,
         )
+        super().__init__(spark, output, self.balls)
+
+    @abstractmethod
+    def kept(self) -> list[Column]:
+        """The values of an event for `kept_fields`."""
+
+    @abstractmethod
+    def describe(self, balls: DataFrame) -> DataFrame:
+        """The output rows of some whole innings."""
+
+    def transform(self, events: DataFrame) -> DataFrame:
+        version = F.struct("broker_time", "record_offset", or_zero("runs_total").alias("runs"), *self.kept())
+        return events.where(present(*BALL_KEY)).select(*BALL_KEY, *named({"versions": F.lit(1), "current": version}))
+
+    def store(self, rows: DataFrame, batch: str) -> None:
+        with cached(rows):
+            versions = rows.unionByName(self.balls.matching(rows, INNINGS_KEY)).groupBy(*BALL_KEY)
+            self.balls.commit(versions.agg(*named({"versions": F.sum("versions"), "current": F.max("current")})), batch)
+        self.output.commit(self.describe(self.balls.read_batch(batch)), batch)
+
+
+class Scoreboard(_CurrentBalls):
+    """A score per innings in which a resent or corrected ball replaces its earlier version."""
+
+    def __init__(self, spark: SparkSession, path: str):
         board = Table(
             spark,
             f"{path}/scoreboard",
@@ -60,25 +93,48 @@ class Scoreboard(StreamJob):
             " legal_balls long, run_rate double",
             key=INNINGS_KEY,
         )
-        super().__init__(spark, board, self.balls)
+        super().__init__(spark, path, board, "legal: int")
 
-    def transform(self, events: DataFrame) -> DataFrame:
-        counted = named({"runs": or_zero("runs_total"), "legal": legal_flag()})
-        version = F.struct("broker_time", "record_offset", *counted)
-        return events.where(present(*BALL_KEY)).select(*BALL_KEY, *named({"versions": F.lit(1), "current": version}))
+    def kept(self) -> list[Column]:
+        return [legal_flag().alias("legal")]
 
-    def store(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows):
-            versions = rows.unionByName(self.balls.matching(rows, INNINGS_KEY)).groupBy(*BALL_KEY)
-            self.balls.commit(versions.agg(*named({"versions": F.sum("versions"), "current": F.max("current")})), batch)
-        innings = self.balls.read_batch(batch).groupBy(*INNINGS_KEY)
-        scores = innings.agg(
+    def describe(self, balls: DataFrame) -> DataFrame:
+        scores = balls.groupBy(*INNINGS_KEY).agg(
             F.count("*").alias("deliveries"),
             F.sum(F.col("versions") - 1).alias("superseded"),
             F.sum("current.runs").alias("total_runs"),
             F.sum("current.legal").alias("legal_balls"),
         )
-        self.output.commit(scores.withColumn("run_rate", published_rate("total_runs", "legal_balls")), batch)
+        return scores.withColumn("run_rate", published_rate("total_runs", "legal_balls"))
+
+
+class FallOfWickets(_CurrentBalls):
+    """The wickets that the feed doesn't carry, read from changes in the batting pair.
+
+    A player is out on the last ball that names them, once a later ball names a whole pair. So a retirement
+    counts and a wicket on the last ball doesn't. Every innings also stores a row without a player, so that a
+    correction can replace its wickets with none.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        columns = "match_id string, inning string, player_out string, wicket_no int, over int, ball int, score long"
+        super().__init__(spark, path, Table(spark, f"{path}/wickets", columns, key=INNINGS_KEY), "pair: array<string>")
+
+    def kept(self) -> list[Column]:
+        return [F.when(present("batsman", "non_striker"), F.array("batsman", "non_striker")).alias("pair")]
+
+    def describe(self, balls: DataFrame) -> DataFrame:
+        innings = Window.partitionBy(*INNINGS_KEY)
+        scored = balls.withColumn("score", F.sum("current.runs").over(innings.orderBy("over", "ball")))
+        players = scored.withColumn("player_out", F.explode("current.pair")).groupBy(*INNINGS_KEY, "player_out")
+        last_seen = players.agg(F.max(F.struct("over", "ball", "score")).alias("last"))
+        out = last_seen.withColumn("end", F.max("last").over(innings)).where(F.col("last") < F.col("end"))
+        wicket_no = F.row_number().over(innings.orderBy("last", "player_out")).alias("wicket_no")
+        wickets = out.select(*INNINGS_KEY, "player_out", wicket_no, "last.*")
+        return stack([wickets, balls.select(*INNINGS_KEY).distinct()])
+
+    def result(self) -> DataFrame:
+        return super().result().where(present("player_out"))
 
 
 class LiveAlerts(StreamJob):
@@ -125,6 +181,7 @@ class ChaseTracker(StreamJob):
             f"{path}/innings",
             "match_id string, inning string, began timestamp, runs long, balls long",
             key=INNINGS_KEY,
+            layout=BY_MATCH,
         )
         chases = Table(
             spark,
@@ -180,7 +237,7 @@ class Leaderboard(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, places: int = TOP_PLACES):
         columns = "board string, match_id string, player string, runs long, balls long, rate double"
-        self.qualifiers = Table(spark, f"{path}/qualifiers", columns, key=["match_id", "board", "player"])
+        self.qualifiers = Table(spark, f"{path}/qualifiers", columns, ["match_id", "board", "player"], BY_MATCH)
         leaders = Table(spark, f"{path}/leaderboard", f"{columns}, place int", key=["match_id", "board"])
         super().__init__(spark, leaders, self.qualifiers)
         self.places = places

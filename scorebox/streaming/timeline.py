@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorebox.functions.columns import named, or_zero, present
-from scorebox.functions.joins import stack
+from scorebox.functions.joins import lookup, stack
 from scorebox.operators.ordered import OrderedGroups
 from scorebox.schemas import INNINGS_KEY
 from scorebox.session import cached
+from scorebox.sources.layout import BY_MATCH
 from scorebox.sources.scratch import materialize
 from scorebox.sources.tables import Table
 from scorebox.streaming.runtime import ALLOWED_LATENESS_SECONDS, StreamJob
@@ -30,19 +31,20 @@ class PlaySessions(StreamJob):
     """Each match's stretches of continuous play. Gaps between them are breaks, rain or feed outages.
 
     Spark's session windows emit a session only after a watermark has closed it. Here open sessions
-    show at once, and an event of any age can still extend one or join two.
+    show at once, and an event of any age can still extend one or join two. A batch rewrites only the
+    sessions that it changes; one that has merged into another is stored with no events.
     """
 
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str, longest_pause_seconds: int = LONGEST_PAUSE_SECONDS):
         columns = "match_id string, session_start timestamp, session_end timestamp, events long, runs long"
-        super().__init__(spark, Table(spark, path, columns, key=["match_id"]))
+        super().__init__(spark, Table(spark, path, columns, ["match_id", "session_start"], BY_MATCH))
         self.pause = longest_pause_seconds
 
     def transform(self, events: DataFrame) -> DataFrame:
         instant = {"session_start": "broker_time", "session_end": "broker_time"}
-        counted = {"events": F.lit(1), "runs": or_zero("runs_total")}
+        counted = {"events": F.lit(1), "runs": or_zero("runs_total"), "is_new": F.lit(True)}
         return events.where(present("match_id")).select("match_id", *named(instant | counted))
 
     def store(self, rows: DataFrame, batch: str) -> None:
@@ -50,14 +52,29 @@ class PlaySessions(StreamJob):
         # it comes down to six rows an hour before anything is put in order.
         slots = self._merge(rows.withColumn("part", F.floor(F.unix_seconds("session_start") / self.pause)))
         with cached(slots):
-            self.output.commit(self._sessions(slots.unionByName(self.output.matching(slots, ["match_id"]))), batch)
-
-    def _sessions(self, spans: DataFrame) -> DataFrame:
+            spans = materialize(self._number_sessions(stack([slots, self._stored_near(slots)])))
+        sessions = self._merge(spans)
+        stored = spans.where(F.col("is_new").isNull()).drop("part")
+        merged_away = lookup(stored, sessions, self.output.key, "left_anti").withColumn("events", F.lit(0))
+        self.output.commit(sessions.where("is_new").unionByName(merged_away), batch)
+
+    def result(self) -> DataFrame:
+        return super().result().where(F.col("events") > 0)
+
+    def _stored_near(self, slots: DataFrame) -> DataFrame:
+        """The stored sessions that come within a pause of the time that a batch covers for their match."""
+        pause = F.make_dt_interval(secs=F.lit(self.pause))
+        reach = slots.groupBy("match_id").agg(F.min("session_start") - pause, F.max("session_end") + pause)
+        reach = reach.toDF("match_id", "since", "until")
+        stored = lookup(self.output.matching(slots, ["match_id"]), reach, ["match_id"])
+        return stored.where("events > 0 AND session_end >= since AND session_start <= until").drop("since", "until")
+
+    def _number_sessions(self, spans: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("match_id").orderBy("session_start", "session_end")
         quiet_since = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         resumes = F.unix_micros("session_start") - F.unix_micros(quiet_since) > self.pause * _MICROS
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self._merge(spans.withColumn("resumes", resumes).withColumn("part", F.count_if("resumes").over(so_far)))
+        return spans.withColumn("part", resumes).withColumn("part", F.count_if("part").over(so_far))
 
     @staticmethod
     def _merge(spans: DataFrame) -> DataFrame:
@@ -66,6 +83,7 @@ class PlaySessions(StreamJob):
             F.max("session_end").alias("session_end"),
             F.sum("events").alias("events"),
             F.sum("runs").alias("runs"),
+            F.max("is_new").alias("is_new"),
         )
         return merged.drop("part")
 
@@ -80,7 +98,8 @@ class Milestones(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, milestones: Sequence[int] = MILESTONES):
         key = "match_id string, inning string, batsman string"
-        self.totals = Table(spark, f"{path}/totals", f"{key}, scored long, faced long, best long", key=_BATSMAN_KEY)
+        totals = f"{key}, scored long, faced long, best long"
+        self.totals = Table(spark, f"{path}/totals", totals, _BATSMAN_KEY, BY_MATCH)
         announcements = Table(
             spark,
             f"{path}/announcements",

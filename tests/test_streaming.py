@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from scorebox import schemas
 from scorebox.operators import ordered
 from scorebox.plans import history
-from scorebox.queries import live
+from scorebox.queries import definitions, live
+from scorebox.queries.stacked import live_rows
 from scorebox.session import overrides
 from scorebox.sources import catalog, tables
 from scorebox.sources.batches import BatchLog
@@ -56,9 +57,10 @@ def feed(spark, tmp_path):
 STATEMENTS = {
     ingest.Quarantine: live.DEAD_LETTERS_SQL,
     ingest.DistinctEvents: f"SELECT * EXCLUDE (event_time) FROM ({live.DISTINCT_EVENTS_SQL})",
-    metrics.LiveScores: live.TEAM_SCORE_SQL,
+    metrics.LiveScores: definitions.live_rows_of(definitions.DECODED_FEED),
     metrics.Momentum: live.WINDOWED_RUN_RATE_SQL,
     boards.Scoreboard: live.SCOREBOARD_SQL,
+    boards.FallOfWickets: live.FALL_OF_WICKETS_SQL,
     boards.ChaseTracker: live.CHASES_SQL,
     boards.Leaderboard: live.LIVE_LEADERBOARD_SQL,
     timeline.PlaySessions: live.PLAY_SESSIONS_SQL,
@@ -83,7 +85,10 @@ def test_job_survives_a_crash_before_each_of_its_commits(spark, odd_data, feed,
             break
     feed.run(job)
     feed.append(records[-150:])
-    assert_matches_sql(feed.run(kind(spark, feed.output)).drop("event_time"), STATEMENTS[kind], odd_data)
+    result = feed.run(kind(spark, feed.output)).drop("event_time")
+    if kind is metrics.LiveScores:
+        result = live_rows({name: table.read() for name, table in job.scores.items()})
+    assert_matches_sql(result, STATEMENTS[kind], odd_data)
 
 
 def test_bronze_takes_a_replayed_batch_once_and_can_be_compacted_between_batches(spark, feed):
@@ -145,6 +150,22 @@ def test_a_late_event_joins_two_sessions(spark, feed):
     assert sorted(sessions.toArrow()["session_start"].to_pylist()) == [START, at(1800.001)]
 
 
+def test_a_batch_rewrites_only_the_sessions_that_it_touches(spark, feed):
+    job, hours = timeline.PlaySessions(spark, feed.output), tuple(range(0, 36_000, 3_600))
+    feed.run(job, *[message(match_id="1")] * len(hours), seconds=hours)
+    sessions = feed.run(job, *[message(match_id="1")] * 2, seconds=(hours[1] + 60, hours[8] - 60))
+    assert [events for _, events in rows_of(sessions, "session_start", "events")] == [1, 2, 1, 1, 1, 1, 1, 1, 2, 1]
+    # The ninth session now starts earlier, so its old row is withdrawn.
+    assert rows_of(spark.read.parquet(job.output.log.batch_folder(2)), "events") == [(0,), (2,), (2,)]
+
+
+def test_a_late_ball_moves_a_wicket_and_a_correction_withdraws_it(spark, feed):
+    job, columns = boards.FallOfWickets(spark, feed.output), ("player_out", "wicket_no", "ball", "score")
+    assert rows_of(feed.run(job, message(4), message(1, ball=3, batsman="Eve")), *columns) == [("Ash", 1, 1, 4)]
+    assert rows_of(feed.run(job, message(2, ball=2)), *columns) == [("Ash", 1, 2, 6)]
+    assert rows_of(feed.run(job, message(1, ball=3))) == []
+
+
 def test_a_total_that_falls_and_rises_is_announced_once(spark, feed):
     job = timeline.Milestones(spark, feed.output)
     feed.run(job, message(49), message(1), message(-10))
@@ -183,6 +204,7 @@ def test_a_kafka_address_is_read_from_its_earliest_record():
     connection = {"kafka.bootstrap.servers": "first:9092,second:9092", "maxOffsetsPerTrigger": "10"}
     assert topic.read_options() == {"subscribe": "match_events", "startingOffsets": "earliest", **connection}
     assert open_topic("kafka://first:9092/replays").write_options()["topic"] == "replays"
+    assert int(open_topic("kafka://first:9092").read_options()["maxOffsetsPerTrigger"]) > 0
 
 
 def test_kafka_rows_map_to_records_and_messages_to_kafka_rows(spark):
