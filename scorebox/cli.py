@@ -2,12 +2,13 @@
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from scorebox.plans import daily, history, incremental, medallion, publish
+from scorebox.plans import daily, formats, history, incremental, lake, medallion, publish
 from scorebox.queries.index import QUERIES
 from scorebox.session import build_session
 from scorebox.sources import catalog, datasets
@@ -25,6 +26,7 @@ STREAM_JOBS = {
     "bowler-stats": metrics.BowlerStats,
     "momentum": metrics.Momentum,
     "scoreboard": boards.Scoreboard,
+    "wickets": boards.FallOfWickets,
     "alerts": boards.LiveAlerts,
     "chases": boards.ChaseTracker,
     "leaderboard": boards.Leaderboard,
@@ -85,6 +87,10 @@ COMMANDS: dict[str, Callable] = {
     "dashboard": medallion.refresh_dashboard,
     "daily": daily.run_daily,
     "from-files": publish.run_from_files,
+    "by-format": formats.run_by_format,
+    "fixture-gold": history.refresh_fixture_gold,
+    "apply-batch": lake.apply_batch,
+    "export": lake.export_tables,
     "validate": publish.validate_files,
     "baselines": medallion.publish_baselines,
     "add-to-silver": incremental.add_to_silver,
@@ -123,6 +129,11 @@ _HELP = {
     "threshold": "standard deviations from the mean that raise an alert (default: %(default)s)",
     "places": "how many top places each match shows (default: %(default)s)",
     "retry_delay": "seconds to wait before retrying a failed stage (default: %(default)s)",
+    "middle_from": "the first of the middle overs, counted from 0 (default: %(default)s)",
+    "death_from": "the first of the death overs, counted from 0 (default: %(default)s)",
+    "balls_per_over": "the legal balls that make an over (default: %(default)s)",
+    "match_key": "a SQL expression that names a document's match (default: %(default)s)",
+    "rules": 'JSON such as {"50": [10, 40], "20x5": [5, 15, 5]}',
     "rows": "how many rows to print (default: %(default)s)",
     "job": "one of: %(choices)s",
     "query": "one of: %(choices)s",
@@ -138,6 +149,8 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument(name, choices=_CHOICES.get(name), metavar=name, help=explanation)
     elif isinstance(default, bool):
         parser.add_argument(option, action=argparse.BooleanOptionalAction, default=default, help=explanation)
+    elif isinstance(default, Mapping):
+        parser.add_argument(option, type=json.loads, default=default, help=explanation)
     else:
         parser.add_argument(option, type=str if default is None else type(default), default=default, help=explanation)
     if name == "interval":
@@ -162,7 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.name != "spark":
+            if parameter.name not in ("spark", "listed"):
                 _add_argument(command, parameter)
     return parser
 

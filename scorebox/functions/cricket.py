@@ -13,6 +13,8 @@ BOUNDARY_RUNS = (4, 6)
 # The two roles a player is measured in, and the three phases of an innings, as dashboards show them.
 BATTING, BOWLING = "Batting", "Bowling"
 POWERPLAY, MIDDLE_OVERS, DEATH_OVERS = "Powerplay", "Middle Overs", "Death Overs"
+# The overs, counted from 0, with which the later phases of a twenty-over innings begin.
+MIDDLE_FROM, DEATH_FROM = 6, 16
 
 
 def legal_flag(wides: ColumnOrName = "extras_wides", no_balls: ColumnOrName = "extras_no_balls") -> Column:
@@ -20,13 +22,15 @@ def legal_flag(wides: ColumnOrName = "extras_wides", no_balls: ColumnOrName = "e
     return (column(wides).eqNullSafe(0) & column(no_balls).eqNullSafe(0)).cast("int")
 
 
-def match_phase(over: ColumnOrName = "over", middle_from: int = 6, death_from: int = 16) -> Column:
+def match_phase(
+    over: ColumnOrName = "over", middle_from: int | Column = MIDDLE_FROM, death_from: int | Column = DEATH_FROM
+) -> Column:
     """The phase of an over, counted from 0. An unknown over falls in the last phase."""
     number = column(over)
     return F.when(number < middle_from, POWERPLAY).when(number < death_from, MIDDLE_OVERS).otherwise(DEATH_OVERS)
 
 
-def overs_notation(balls: ColumnOrName, balls_per_over: int = BALLS_PER_OVER) -> Column:
+def overs_notation(balls: ColumnOrName, balls_per_over: int | Column = BALLS_PER_OVER) -> Column:
     """Balls as a scoreboard writes them: 15 is 2.3, two overs and three balls."""
     count = column(balls)
     return F.floor(count / balls_per_over) + count % balls_per_over / 10

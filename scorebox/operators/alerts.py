@@ -1,12 +1,14 @@
 """Alerts on performances that lie far from the mean of all performances in the same role."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox import schemas
 from scorebox.functions.columns import named, present
 from scorebox.functions.cricket import BATTING, BOWLING, balls_per_rate, overs_notation, published_rate
-from scorebox.functions.joins import stack
+from scorebox.functions.joins import lookup, stack
 from scorebox.functions.statistics import Z_THRESHOLD, is_extreme, sample_deviation, z_score
 from scorebox.sources.scratch import materialize
 
@@ -18,12 +20,12 @@ FEWEST_OVERS = 1.0
 ALERT_COLUMNS = {BATTING: ("strike_rate", "sr_z_score"), BOWLING: ("economy_rate", "econ_z_score")}
 
 
-def performances(player_stats: DataFrame, bowler_stats: DataFrame) -> DataFrame:
-    """Both populations as `metric_type, player_name, match_id, rate`. A bowler needs a full over."""
+def performances(player_stats: DataFrame, bowler_stats: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
+    """Both populations as `metric_type, player_name, match_id, rate` and `apart`. A bowler needs a full over."""
     members = {BATTING: player_stats, BOWLING: bowler_stats.where(F.col("overs_bowled") >= FEWEST_OVERS)}
     return stack(
         rows.withColumns({"metric_type": F.lit(role), "rate": F.col(ALERT_COLUMNS[role][0])}).select(
-            *PERFORMANCE_KEY, "rate"
+            *PERFORMANCE_KEY, "rate", *apart
         )
         for role, rows in members.items()
     )
@@ -47,38 +49,41 @@ def performances_in(totals: DataFrame) -> DataFrame:
     return _by_performance(totals).select(*PERFORMANCE_KEY, rate.alias("rate")).where(present("rate"))
 
 
+def _populations(performances: DataFrame, *apart: str) -> DataFrame:
+    return performances.groupBy("metric_type", *apart).agg(
+        F.count("rate").alias("members"),
+        F.avg("rate").alias("mean_rate"),
+        sample_deviation("rate").alias("stddev_rate"),
+    )
+
+
 def baselines(performances: DataFrame) -> DataFrame:
     """Size, mean and sample standard deviation of each population: two rows, even if one is empty."""
     one_row = performances.sparkSession.range(1, numPartitions=1)
     roles = one_row.select(F.explode(F.lit(list(ROLES))).alias("metric_type"))
-    return (
-        stack([performances, roles])
-        .groupBy("metric_type")
-        .agg(
-            F.count("rate").alias("members"),
-            F.avg("rate").alias("mean_rate"),
-            sample_deviation("rate").alias("stddev_rate"),
-        )
-    )
+    return _populations(stack([performances, roles]))
 
 
-def score(performances: DataFrame, against: DataFrame | None = None) -> DataFrame:
-    """Add each rate's two-place `z_score` against given baselines, or against its own population."""
-    against = baselines(performances) if against is None else against
-    # One row per role, so the broadcast holds two rows at any scale.
-    scored = performances.join(F.broadcast(against), "metric_type")
+def score(performances: DataFrame, against: DataFrame | None = None, apart: Sequence[str] = ()) -> DataFrame:
+    """Add each rate's two-place `z_score` against given baselines, or against its own population.
+
+    Performances that differ in a column of `apart` belong to different populations.
+    """
+    against = _populations(performances, *apart) if against is None else against
+    # Without further keys there is one row per role, so the broadcast holds two rows at any scale.
+    scored = lookup(performances, against if apart else F.broadcast(against), ["metric_type", *apart])
     z = F.round(z_score("rate", "mean_rate", "stddev_rate"), 2)
     return scored.select(*performances.columns, z.alias("z_score"))
 
 
-def raise_alerts(performances: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
+def raise_alerts(performances: DataFrame, threshold: float = Z_THRESHOLD, apart: Sequence[str] = ()) -> DataFrame:
     """One alert per performance whose score reaches the threshold, high or low."""
     shown = {"is_anomaly": F.lit(True), "z_score_threshold": F.lit(float(threshold))}
     for role, (rate_name, score_name) in ALERT_COLUMNS.items():
         in_role = F.col("metric_type") == role
         shown |= {rate_name: F.when(in_role, F.col("rate")), score_name: F.when(in_role, F.col("z_score"))}
-    extreme = score(performances).where(is_extreme("z_score", threshold))
-    return extreme.withColumns(shown).select(*schemas.ALERT.names)
+    extreme = score(performances, apart=apart).where(is_extreme("z_score", threshold))
+    return extreme.withColumns(shown).select(*schemas.ALERT.names, *apart)
 
 
 def changes(totals: DataFrame, added: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebox import schemas
 from scorebox.functions.columns import blank_to_null, named, once, or_zero, present
-from scorebox.functions.cricket import legal_flag, match_phase
+from scorebox.functions.cricket import DEATH_FROM, MIDDLE_FROM, legal_flag, match_phase
 from scorebox.functions.json_text import parse_object, utf8_text
 from scorebox.schemas import BALL_KEY, conform
 
@@ -37,18 +37,25 @@ def to_bronze(events: DataFrame) -> DataFrame:
     return conform(events.withColumns(_flags()), schemas.BRONZE)
 
 
-def to_silver(events: DataFrame) -> DataFrame:
+def to_silver(events: DataFrame, middle_from: int = MIDDLE_FROM, death_from: int = DEATH_FROM) -> DataFrame:
     """Events under silver's names and types, with missing runs as 0 and their phase. Every row stays."""
+    return conform(with_silver_columns(events, middle_from, death_from), schemas.SILVER)
+
+
+def with_silver_columns(
+    events: DataFrame, middle_from: int | Column = MIDDLE_FROM, death_from: int | Column = DEATH_FROM
+) -> DataFrame:
+    """Like `to_silver`, but all other columns stay too."""
     derived = {
         "match_id": blank_to_null(F.col("match_id").cast("string")),
         "batting_team": blank_to_null("team"),
         "striker": F.col("batsman"),
         "total_runs": or_zero("runs_total"),
         "batter_runs": or_zero("runs_batter"),
-        "match_phase": match_phase(),
+        "match_phase": match_phase("over", middle_from, death_from),
         **_flags(),
     }
-    return conform(events.withColumns(derived), schemas.SILVER)
+    return events.withColumns(derived)
 
 
 def deliveries_per_phase(silver: DataFrame) -> DataFrame:

@@ -4,12 +4,14 @@ All three start as `totals`, plain sums under one common set of columns. So one
 serve them all, and a new batch merges in by addition. Rates are worked out from totals last.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions.columns import ColumnOrName, fan_out, named
-from scorebox.functions.cricket import STRIKE_RATE_BALLS, overs_notation, published_rate
-from scorebox.schemas import GOLD_TOTALS_KEY
+from scorebox.functions.cricket import BALLS_PER_OVER, STRIKE_RATE_BALLS, overs_notation, published_rate
+from scorebox.schemas import GOLD_TOTALS, GOLD_TOTALS_KEY
 
 PLAYER_TABLES = ("player_stats", "bowler_stats")
 
@@ -29,16 +31,24 @@ def _contributions() -> dict[str, dict[str, ColumnOrName]]:
     }
 
 
-def totals(silver: DataFrame, *tables: str) -> DataFrame:
-    """Runs, balls and wickets per row of the named gold tables, or of all three."""
+def totals(silver: DataFrame, *tables: str, apart: Sequence[str] = ()) -> DataFrame:
+    """Runs, balls and wickets per row of the named gold tables, or of all three.
+
+    Columns named in `apart` split a match further, and follow its id in the finished tables.
+    """
     shares = _contributions()
     variants = [{"gold_table": F.lit(table), **shares[table]} for table in tables or shares]
-    return merge_totals(silver.select("match_id", fan_out(*variants)))
+    return merge_totals(silver.select("match_id", *apart, fan_out(*variants)))
+
+
+def _apart(totals: DataFrame) -> list[str]:
+    return [name for name in totals.columns if name not in GOLD_TOTALS.names]
 
 
 def merge_totals(parts: DataFrame) -> DataFrame:
     """Add up partial totals that share a key."""
-    return parts.groupBy(*GOLD_TOTALS_KEY).agg(*(F.sum(name).alias(name) for name in ("runs", "balls", "wickets")))
+    sums = [F.sum(name).alias(name) for name in ("runs", "balls", "wickets")]
+    return parts.groupBy(*GOLD_TOTALS_KEY, *_apart(parts)).agg(*sums)
 
 
 def player_stats(totals: DataFrame) -> DataFrame:
@@ -46,44 +56,52 @@ def player_stats(totals: DataFrame) -> DataFrame:
     return totals.where((F.col("gold_table") == "player_stats") & (F.col("balls") > 0)).select(
         F.col("name").alias("player_name"),
         "match_id",
+        *_apart(totals),
         F.col("runs").alias("total_runs"),
         F.col("balls").alias("balls_faced"),
         published_rate("runs", "balls", STRIKE_RATE_BALLS).alias("strike_rate"),
     )
 
 
-def bowler_stats(totals: DataFrame) -> DataFrame:
+def bowler_stats(totals: DataFrame, balls_per_over: int | Column = BALLS_PER_OVER) -> DataFrame:
     """Runs conceded (extras too), overs and economy per bowler and match with a legal ball."""
     return totals.where((F.col("gold_table") == "bowler_stats") & (F.col("balls") > 0)).select(
         F.col("name").alias("player_name"),
         "match_id",
+        *_apart(totals),
         F.col("runs").alias("runs_conceded"),
         F.col("balls").alias("legal_balls_bowled"),
-        overs_notation("balls").alias("overs_bowled"),
-        published_rate("runs", "balls").alias("economy_rate"),
+        overs_notation("balls", balls_per_over).alias("overs_bowled"),
+        published_rate("runs", "balls", balls_per_over).alias("economy_rate"),
     )
 
 
-def phase_summary(totals: DataFrame) -> DataFrame:
+def phase_summary(totals: DataFrame, balls_per_over: int | Column = BALLS_PER_OVER) -> DataFrame:
     """Runs and run rate per match, batting team and phase. Without a legal ball the rate is null."""
     phases = totals.where(F.col("gold_table") == "phase_summary").withColumnRenamed("name", "batting_team")
-    return describe_phases(phases, "match_id")
+    return describe_phases(phases, "match_id", *_apart(totals), balls_per_over=balls_per_over)
 
 
-def describe_phases(phases: DataFrame, match: str) -> DataFrame:
+def describe_phases(phases: DataFrame, *match: str, balls_per_over: int | Column = BALLS_PER_OVER) -> DataFrame:
     """The phase table's columns from `runs, balls, wickets` per match, batting team and phase."""
     return phases.select(
-        match,
+        *match,
         "batting_team",
         "match_phase",
         *named({"phase_runs": "runs", "phase_legal_balls": "balls", "phase_wickets_lost": "wickets"}),
-        published_rate("runs", "balls").alias("phase_run_rate"),
+        published_rate("runs", "balls", balls_per_over).alias("phase_run_rate"),
     )
 
 
-FROM_TOTALS = {"player_stats": player_stats, "bowler_stats": bowler_stats, "phase_summary": phase_summary}
+def finish(totals: DataFrame, balls_per_over: int | Column = BALLS_PER_OVER) -> dict[str, DataFrame]:
+    """The three gold tables by name, from their totals."""
+    return {
+        "player_stats": player_stats(totals),
+        "bowler_stats": bowler_stats(totals, balls_per_over),
+        "phase_summary": phase_summary(totals, balls_per_over),
+    }
 
 
 def build(silver: DataFrame, table: str) -> DataFrame:
     """One gold table straight from silver."""
-    return FROM_TOTALS[table](totals(silver, table))
+    return finish(totals(silver, table))[table]

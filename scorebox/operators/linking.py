@@ -1,9 +1,10 @@
 """What the feed's labels stand for: the fixture behind a match id, and the name behind a spelling."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.functions.columns import named, or_zero, present, utc_day
+from scorebox.functions import documents
+from scorebox.functions.columns import blank_to_null, named, present, utc_day
 from scorebox.functions.joins import lookup
 from scorebox.operators.archive import delivery_rows
 from scorebox.schemas import INNINGS_KEY
@@ -11,42 +12,72 @@ from scorebox.sources.scratch import materialize
 
 _PLAYERS = ("batsman", "bowler", "non_striker")
 _BALL_CONTENT = ("inning", "over", "ball", *_PLAYERS, "runs_total")
-_SIGNATURE = ("least_hash", "greatest_hash")
 
+# Two innings between the same players agree in a ball or two by chance, so a link takes an over's worth.
+FEWEST_SHARED_BALLS = 6
+# A match can last into a second day, and its balls can be sent a day late.
+MOST_DAYS_TO_FEED = 2
 
-def _over_signatures(balls: DataFrame, *owner: str) -> DataFrame:
-    """Each over as the least and greatest hash of its balls, a MinHash signature (Broder, 1997).
 
-    Repeats don't change it and a lost ball mostly doesn't, and it is found before anything is shuffled.
+def fingerprint() -> Column:
+    """A hash of a ball's innings, position, players and runs; null if any of them is unknown."""
+    return F.when(present(*_BALL_CONTENT), F.xxhash64(*_BALL_CONTENT))
+
+
+def official_balls(docs: DataFrame) -> DataFrame:
+    """The distinct `doc_id, match_date, inning, bowler, print` of the documents' deliveries, stored."""
+    deliveries = delivery_rows(docs, documents.match_date().alias("match_date"))
+    as_fed = deliveries.withColumns({"inning": F.col("team"), **documents.event_fields(F.col("delivery"))})
+    balls = as_fed.select("doc_id", "match_date", "inning", "bowler", fingerprint().alias("print"))
+    return materialize(balls.distinct())
+
+
+def fixture_links(events: DataFrame, official: DataFrame) -> DataFrame:
+    """`match_id, inning, doc_id, shared_balls, fed_balls, document_balls` for each fed innings and its documents.
+
+    Links go by the distinct fingerprints of single balls, never by number or date. So a number that several fixtures
+    share links to all their documents, even on one day, and a match sent again under another number is recognized.
+    The two sides must share half the balls of the smaller, which lets a feed that broke off link too.
     """
-    content = F.xxhash64(*_BALL_CONTENT)
-    overs = balls.where(present("inning", "over", "ball")).groupBy(*owner, "over")
-    return overs.agg(F.min(content).alias("least_hash"), F.max(content).alias("greatest_hash"))
+    fed = events.select(blank_to_null("match_id").alias("match_id"), "inning", fingerprint().alias("print"))
+    fed = materialize(fed.dropna().distinct())
+    shared = fed.join(official, ["inning", "print"]).groupBy(*INNINGS_KEY, "doc_id")
+    shared = shared.agg(F.count("*").alias("shared_balls")).where(F.col("shared_balls") >= FEWEST_SHARED_BALLS)
+    fed_sizes = fed.groupBy(*INNINGS_KEY).agg(F.count("*").alias("fed_balls"))
+    official_sizes = official.groupBy("doc_id", "inning").agg(F.count("print").alias("document_balls"))
+    sized = lookup(lookup(shared, fed_sizes, INNINGS_KEY), official_sizes, ["doc_id", "inning"])
+    return sized.where(2 * F.col("shared_balls") >= F.least("fed_balls", "document_balls"))
 
 
-def fixture_links(events: DataFrame, docs: DataFrame) -> DataFrame:
-    """The official document behind each match id, innings and UTC day of the feed, going by the balls alone.
+def with_fixtures(events: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add `doc_id` and `fed_date`, which together with the match id name each event's fixture.
 
-    That tells apart the fixtures that share a number, and recognizes a match sent again under another.
-    Each over of the feed votes for the first document that has it. `doc_id` is the one with at least half
-    of the `overs`, or null; `matched_overs` are the votes of the best.
+    A match id is shared if it has over two innings or links to several documents. Any other is one fixture, with its
+    document if it has one. Under a shared id, an event belongs to a linked document of its UTC day or the two before
+    in which its bowler bowls to that side: one that has the very ball, then the latest, then the first by id. Without
+    one, the event's day is its `fed_date`, which is null everywhere else.
     """
-    sending = (*INNINGS_KEY, "day")
-    fed = _over_signatures(events.where(present("match_id")).withColumn("day", utc_day("event_time")), *sending)
-    as_fed = {"inning": "team", "batsman": "delivery.batter", "runs_total": "delivery.runs.total"}
-    official = delivery_rows(docs).select("*", "delivery.bowler", "delivery.non_striker", *named(as_fed))
-    sources = _over_signatures(official, "doc_id", "inning").groupBy(*_SIGNATURE).agg(F.min("doc_id").alias("doc_id"))
-    # Judging by the compressed archive, Spark would underestimate its overs and might broadcast them.
-    matched = lookup(fed, sources.hint("merge"), _SIGNATURE, "left")
-    votes = matched.groupBy(*sending, "doc_id").agg(F.count("*").alias("votes"))
-    candidate = F.when(present("doc_id"), F.struct((-F.col("votes")).alias("order"), "doc_id", "votes"))
-    elected = votes.groupBy(*sending).agg(F.sum("votes").alias("overs"), F.min(candidate).alias("best"))
-    return elected.select(
-        *sending,
-        F.when(2 * F.col("best.votes") >= F.col("overs"), F.col("best.doc_id")).alias("doc_id"),
-        "overs",
-        or_zero("best.votes").alias("matched_overs"),
-    )
+    official = official_balls(docs)
+    links = materialize(fixture_links(events, official).select(*INNINGS_KEY, "doc_id"))
+    events = events.withColumn("match_id", blank_to_null("match_id"))
+    innings = events.select(*INNINGS_KEY).dropna().distinct().join(links, list(INNINGS_KEY), "left")
+    is_shared = (F.count_distinct("inning") > 2) | ~F.min("doc_id").eqNullSafe(F.max("doc_id"))
+    numbers = innings.groupBy("match_id").agg(is_shared.alias("is_shared"), F.min("doc_id").alias("only_document"))
+    numbers = materialize(numbers)
+
+    contested = links.join(numbers.where("is_shared"), "match_id", "left_semi").join(official, ["doc_id", "inning"])
+    days = F.sequence("match_date", F.date_add("match_date", MOST_DAYS_TO_FEED))
+    contested = materialize(contested.withColumn("day", F.explode(days)))
+    latest_first = F.min(F.struct(-F.unix_date("match_date"), "doc_id"))["doc_id"]
+    placed = events.withColumns({"day": utc_day("event_time"), "print": fingerprint()})
+    placed = lookup(placed, numbers, ["match_id"], "left")
+    for clue in ("print", "bowler"):
+        keys = [*INNINGS_KEY, "day", clue]
+        best = contested.where(present(clue)).groupBy(*keys).agg(latest_first.alias(f"by_{clue}"))
+        placed = lookup(placed, materialize(best), keys, "left")
+    doc_id = F.when(F.col("is_shared"), F.coalesce("by_print", "by_bowler")).otherwise(F.col("only_document"))
+    fed_date = F.when(F.col("is_shared") & doc_id.isNull(), F.col("day"))
+    return placed.select(*events.columns, *named({"doc_id": doc_id, "fed_date": fed_date}))
 
 
 def name_variants(events: DataFrame) -> DataFrame:

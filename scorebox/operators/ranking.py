@@ -1,6 +1,6 @@
 """The top places of each group, and the dashboard's two rankings."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,13 +22,25 @@ def top_places(rows: DataFrame, group: Sequence[str], order: Column, places: int
     return ranked.where(F.col("place") <= places)
 
 
-def top_batsmen(player_stats: DataFrame, places: int = TOP_PLACES) -> DataFrame:
+def top_batsmen(player_stats: DataFrame, places: int = TOP_PLACES, apart: Sequence[str] = ()) -> DataFrame:
     """Each match's fastest scorers."""
     qualified = player_stats.where(F.col("balls_faced") >= QUALIFYING_BALLS_FACED)
-    return top_places(qualified, ["match_id"], F.desc("strike_rate"), places).drop("place")
+    return top_places(qualified, ["match_id", *apart], F.desc("strike_rate"), places).drop("place")
 
 
-def top_bowlers(bowler_stats: DataFrame, places: int = TOP_PLACES) -> DataFrame:
+def top_bowlers(bowler_stats: DataFrame, places: int = TOP_PLACES, apart: Sequence[str] = ()) -> DataFrame:
     """Each match's most economical bowlers."""
     qualified = bowler_stats.where(F.col("overs_bowled") >= QUALIFYING_OVERS)
-    return top_places(qualified, ["match_id"], F.asc("economy_rate"), places).drop("place")
+    return top_places(qualified, ["match_id", *apart], F.asc("economy_rate"), places).drop("place")
+
+
+def dashboard_contents(
+    gold: Mapping[str, DataFrame], alerts: DataFrame, places: int = TOP_PLACES, apart: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """The four artifacts by name. Matches that differ in a column of `apart` are ranked separately."""
+    return {
+        "top_batsmen": top_batsmen(gold["player_stats"], places, apart),
+        "top_bowlers": top_bowlers(gold["bowler_stats"], places, apart),
+        "phase_summary": gold["phase_summary"],
+        "anomalies": alerts,
+    }

@@ -2,13 +2,15 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from functools import cache
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebox.functions.columns import or_zero
+from scorebox.functions.cricket import BALLS_PER_OVER, DEATH_FROM, MIDDLE_FROM
 from scorebox.functions.joins import stack
 from scorebox.functions.statistics import Z_THRESHOLD
 from scorebox.operators.ranking import TOP_PLACES
@@ -30,9 +32,22 @@ class StageFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Outputs:
-    """Where a refresh keeps its tables under one root."""
+    """Where the jobs keep their tables under one root, and silver as a finished refresh has read it."""
 
     root: str
+    silver_rows: DataFrame | None = field(default=None, compare=False)
+
+    @property
+    def bronze(self) -> str:
+        return f"{self.root}/bronze"
+
+    @property
+    def deliveries(self) -> str:
+        return f"{self.root}/deliveries"
+
+    @property
+    def unplaced_events(self) -> str:
+        return f"{self.root}/unplaced_events"
 
     @property
     def silver(self) -> str:
@@ -80,26 +95,30 @@ def run_daily(
     places: int = TOP_PLACES,
     retry_delay: float = RETRY_DELAY_SECONDS,
     partitioned: bool = True,
+    middle_from: int = MIDDLE_FROM,
+    death_from: int = DEATH_FROM,
+    balls_per_over: int = BALLS_PER_OVER,
 ) -> Outputs:
     """Rebuild silver, gold, alerts and the dashboard from bronze, retrying a failed stage once.
 
     Every stage replaces its outputs whole, so after a stop at any point it is enough to run again.
     Alerts finish before the dashboard starts, because the dashboard copies them.
     """
-    out = Outputs(output_root)
+    out, phases = Outputs(output_root), (middle_from, death_from)
+    silver_rows = cache(catalog.silver(spark, out.silver).read)
     stages = {
-        "silver": lambda: medallion.refresh_silver(spark, bronze_path, out.silver, partitioned),
-        "gold": lambda: medallion.refresh_gold(spark, out.silver, out.gold),
+        "silver": lambda: medallion.refresh_silver(spark, bronze_path, out.silver, partitioned, *phases),
+        "gold": lambda: medallion.refresh_gold(spark, out.silver, out.gold, balls_per_over, silver_rows()),
         "alerts": lambda: medallion.refresh_alerts(spark, out.gold, out.alerts, threshold),
         "dashboard": lambda: medallion.refresh_dashboard(spark, out.gold, out.alerts, out.dashboard, places),
     }
     for name, stage in stages.items():
         _run_with_retry(name, stage, retry_delay)
         log.info("Stage %s is done", name)
-    return out
+    return replace(out, silver_rows=silver_rows())
 
 
-def measure_outputs(spark: SparkSession, output_root: str) -> DataFrame:
+def measure_outputs(spark: SparkSession, output_root: str, silver_rows: DataFrame | None = None) -> DataFrame:
     """Count the rows, matches and runs of each stored output. Alerts name no match and hold no runs."""
     parts, scored = [], []
     tables = Outputs(output_root).tables(spark)
@@ -108,7 +127,8 @@ def measure_outputs(spark: SparkSession, output_root: str) -> DataFrame:
         for runs in set(_RUN_COLUMNS) & set(table.schema.names):
             columns += [F.col("match_id"), F.col(runs).alias("runs")]
             scored.append(name)
-        parts.append(table.read().select(*columns))
+        rows = silver_rows if name == "silver" and silver_rows is not None else table.read()
+        parts.append(rows.select(*columns))
     names = small_table(spark, [(name,) for name in tables], "output string")
     is_scored = F.col("output").isin(scored)
     return (

@@ -9,24 +9,41 @@ from pyspark.sql import functions as F
 
 from scorebox import schemas
 from scorebox.functions.columns import present
+from scorebox.functions.cricket import BALLS_PER_OVER, DEATH_FROM, MIDDLE_FROM
 from scorebox.functions.rules import first_fault
 from scorebox.operators import events, gold, match_files, sketches
 from scorebox.plans.publish import quarantined_files
 from scorebox.schemas import BALL_KEY
 from scorebox.session import cached
 from scorebox.sources import catalog
+from scorebox.sources.layout import BY_MATCH
 from scorebox.sources.scratch import materialize
 from scorebox.sources.tables import Table, commit_all
 
 ARCHIVED_DOC = schemas.struct(schemas.MATCH_DOC, file_id=schemas.LONG, action=schemas.TEXT)
 
 
-def add_to_silver(arrivals: DataFrame, silver_path: str, batch: str, partitioned: bool = True) -> Table:
+def add_to_silver(
+    arrivals: DataFrame,
+    silver_path: str,
+    batch: str,
+    partitioned: bool = True,
+    middle_from: int = MIDDLE_FROM,
+    death_from: int = DEATH_FROM,
+) -> Table:
     """Clean a batch of bronze events and append it to silver."""
-    return catalog.silver(arrivals.sparkSession, silver_path, partitioned).commit(events.to_silver(arrivals), batch)
-
-
-def merge_into_gold(arrivals: DataFrame, gold_root: str, batch: str) -> dict[str, Table]:
+    cleaned = events.to_silver(arrivals, middle_from, death_from)
+    return catalog.silver(arrivals.sparkSession, silver_path, partitioned).commit(cleaned, batch)
+
+
+def merge_into_gold(
+    arrivals: DataFrame,
+    gold_root: str,
+    batch: str,
+    middle_from: int = MIDDLE_FROM,
+    death_from: int = DEATH_FROM,
+    balls_per_over: int = BALLS_PER_OVER,
+) -> dict[str, Table]:
     """Add a batch of bronze events to the gold tables, touching only the rows it changes.
 
     The sums come from the stored totals, which also remember a bowler who has conceded runs but has no
@@ -36,9 +53,9 @@ def merge_into_gold(arrivals: DataFrame, gold_root: str, batch: str) -> dict[str
     spark = arrivals.sparkSession
     tables, totals = catalog.gold(spark, gold_root), catalog.gold_totals(spark, gold_root)
     if not totals.log.has(batch):
-        added = materialize(gold.totals(events.to_silver(arrivals)))
+        added = materialize(gold.totals(events.to_silver(arrivals, middle_from, death_from)))
         changed = materialize(gold.merge_totals(added.unionByName(totals.matching(added, totals.key))))
-        commit_all({tables[name]: finish(changed) for name, finish in gold.FROM_TOTALS.items()}, batch)
+        commit_all({tables[name]: rows for name, rows in gold.finish(changed, balls_per_over).items()}, batch)
         totals.commit(changed, batch)
     return tables
 
@@ -51,7 +68,7 @@ def add_monthly_sketches(arrivals: DataFrame, sketches_path: str, batch: str) ->
 
 def current_deliveries(spark: SparkSession, path: str) -> Table:
     """The table with one current version of each ball."""
-    return Table(spark, path, schemas.TIMED_EVENT, key=BALL_KEY)
+    return Table(spark, path, schemas.TIMED_EVENT, BALL_KEY, BY_MATCH)
 
 
 def upsert_deliveries(arrivals: DataFrame, deliveries_path: str, quarantine_path: str, batch: str) -> Table:

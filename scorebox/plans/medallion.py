@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebox.functions.cricket import BALLS_PER_OVER, DEATH_FROM, MIDDLE_FROM
 from scorebox.functions.statistics import Z_THRESHOLD
 from scorebox.operators import alerts, events, gold, ranking
 from scorebox.operators.ordered import number_rows
@@ -12,23 +13,43 @@ ALERT_PREVIEW_ROWS = 20
 PHASE_PREVIEW_ROWS = 10
 
 
-def refresh_silver(spark: SparkSession, bronze_path: str, silver_path: str, partitioned: bool = True) -> Table:
+def refresh_silver(
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    partitioned: bool = True,
+    middle_from: int = MIDDLE_FROM,
+    death_from: int = DEATH_FROM,
+) -> Table:
     """Replace the silver table with the cleaned form of all bronze events."""
-    cleaned = events.to_silver(catalog.bronze(spark, bronze_path).read())
-    return catalog.silver(spark, silver_path, partitioned).overwrite(cleaned)
+    bronze = catalog.bronze(spark, bronze_path)
+    cleaned = events.to_silver(bronze.read(), middle_from, death_from)
+    return catalog.silver(spark, silver_path, partitioned).overwrite(cleaned, source=bronze)
+
 
+def refresh_gold(
+    spark: SparkSession,
+    silver_path: str,
+    gold_root: str,
+    balls_per_over: int = BALLS_PER_OVER,
+    listed: DataFrame | None = None,
+) -> dict[str, Table]:
+    """Replace the batting, bowling and phase tables from the stored silver table.
 
-def refresh_gold(spark: SparkSession, silver_path: str, gold_root: str) -> dict[str, Table]:
-    """Replace the batting, bowling and phase tables from the stored silver table."""
-    return write_gold(catalog.silver(spark, silver_path).read(), gold_root)
+    A caller that has already read that table passes it as `listed`, which spares listing its folders again.
+    """
+    silver = catalog.silver(spark, silver_path)
+    return write_gold(silver.read() if listed is None else listed, gold_root, balls_per_over, source=silver)
 
 
-def write_gold(silver: DataFrame, gold_root: str) -> dict[str, Table]:
+def write_gold(
+    silver: DataFrame, gold_root: str, balls_per_over: int = BALLS_PER_OVER, source: Table | None = None
+) -> dict[str, Table]:
     """Replace the three gold tables, and the totals behind them, from one scan of silver rows."""
     spark = silver.sparkSession
-    totals = catalog.gold_totals(spark, gold_root).overwrite(gold.totals(silver)).read()
+    totals = catalog.gold_totals(spark, gold_root).overwrite(gold.totals(silver), source).read()
     tables = catalog.gold(spark, gold_root)
-    overwrite_all({tables[name]: finish(totals) for name, finish in gold.FROM_TOTALS.items()})
+    overwrite_all({tables[name]: rows for name, rows in gold.finish(totals, balls_per_over).items()})
     return tables
 
 
@@ -59,13 +80,8 @@ def refresh_dashboard(
     spark: SparkSession, gold_root: str, alerts_path: str, dashboard_root: str, places: int = ranking.TOP_PLACES
 ) -> dict[str, Table]:
     """Replace the four JSON artifacts from the stored gold tables and alerts."""
-    tables = catalog.gold(spark, gold_root)
-    contents = {
-        "top_batsmen": ranking.top_batsmen(tables["player_stats"].read(), places),
-        "top_bowlers": ranking.top_bowlers(tables["bowler_stats"].read(), places),
-        "phase_summary": tables["phase_summary"].read(),
-        "anomalies": catalog.alerts(spark, alerts_path).read(),
-    }
+    stored = {name: table.read() for name, table in catalog.gold(spark, gold_root).items()}
+    contents = ranking.dashboard_contents(stored, catalog.alerts(spark, alerts_path).read(), places)
     artifacts = catalog.dashboard(spark, dashboard_root)
     overwrite_all({artifacts[name]: rows for name, rows in contents.items()})
     return artifacts

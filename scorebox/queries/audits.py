@@ -131,12 +131,15 @@ WINDOW same_number AS (PARTITION BY match_id) QUALIFY documents > 1
 
 
 def feed_fixture_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the official document behind each fed innings, even under a shared or mistyped match id.
+    """Find the official documents behind each fed innings, even under a shared or mistyped match id.
 
-    One row per match id, innings and UTC day. `doc_id` is null if no document has half of its overs.
+    One row per match id, innings and document that share at least six balls, and half of those of the smaller side.
     """
-    docs = datasets.match_docs(spark, data_dir, "batter", "bowler", "non_striker", "runs.total")
-    return linking.fixture_links(datasets.ball_events(spark, data_dir), docs)
+    docs = datasets.spread_docs(spark, data_dir, "batter", "bowler", "non_striker", "runs", "extras")
+    return linking.fixture_links(datasets.ball_events(spark, data_dir), linking.official_balls(docs))
+
+
+FIXTURE_LINKS_SQL = f"WITH {sql.FIXTURE_LINKS} FROM links"
 
 
 def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,23 @@ FROM (SELECT doc_id, innings_no, team, over_no, o."over" AS "over",
       FROM {DOCUMENT_OVERS})
 )"""
 
+_BALL = 'inning, "over", ball, batsman, bowler, non_striker, runs_total'
+
+# Common table expressions: the documents' `official` balls, and their `links` with the innings of the feed.
+FIXTURE_LINKS = f"""
+official AS MATERIALIZED (
+    SELECT DISTINCT doc_id, team AS inning, "over", ball, d.batter AS batsman, d.bowler AS bowler,
+           d.non_striker AS non_striker, d.runs.total AS runs_total
+    FROM {DOCUMENT_DELIVERIES}
+), links AS MATERIALIZED (
+    SELECT match_id, inning, doc_id, count(*) AS shared_balls, min(fed) AS fed_balls, min(listed) AS document_balls
+    FROM (SELECT *, count(*) OVER (PARTITION BY match_id, inning) AS fed
+          FROM (SELECT DISTINCT match_id, {_BALL} FROM ball_events WHERE match_id <> '') WHERE COLUMNS(*) IS NOT NULL)
+    JOIN (SELECT *, count(*) OVER (PARTITION BY doc_id, inning) AS listed FROM official WHERE COLUMNS(*) IS NOT NULL)
+    USING ({_BALL})
+    GROUP BY 1, 2, 3 HAVING shared_balls >= 6 AND 2 * shared_balls >= least(fed_balls, document_balls)
+)"""
+
 
 def team_score_of(events: str) -> str:
     return f"""(

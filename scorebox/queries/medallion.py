@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebox.operators import alerts, events, gold, ranking
-from scorebox.plans import daily, medallion
+from scorebox.plans import daily, formats, history, medallion
 from scorebox.queries import definitions as sql
 from scorebox.queries.stacked import dashboard_rows, gold_rows
 from scorebox.sources import catalog, datasets
@@ -193,7 +193,7 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per output, so that a stage that lost rows or runs shows at a glance.
     """
     out = daily.run_daily(spark, datasets.table_path(data_dir, "ball_events"), scratch_path(spark, "daily"))
-    return daily.measure_outputs(spark, out.root)
+    return daily.measure_outputs(spark, out.root, out.silver_rows)
 
 
 _MEASURED = {
@@ -213,3 +213,88 @@ DAILY_OUTPUTS_SQL = " UNION ALL ".join(
     ]
     + [f"SELECT '{name}', count(*), NULL, NULL FROM ({ALERTS_SQL})" for name in ("alerts", "dashboard_anomalies")]
 )
+
+
+def gold_by_fixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the gold tables per fixture instead of per match number, so that one-off fixtures stay apart.
+
+    One row per gold row. A fixture is a match id with its document, or with the day it was fed if a shared id has none.
+    """
+    paths = (datasets.table_path(data_dir, name) for name in ("ball_events", "match_docs"))
+    return gold_rows(history.refresh_fixture_gold(spark, *paths, scratch_path(spark, "gold")), "doc_id", "fed_date")
+
+
+FIXTURE_GOLD_SQL = f"""
+WITH {sql.FIXTURE_LINKS}, numbers AS (
+    SELECT match_id, count(DISTINCT inning) > 2 OR count(DISTINCT doc_id) > 1 AS is_shared, min(doc_id) AS only_document
+    FROM (SELECT DISTINCT match_id, inning FROM ball_events WHERE match_id <> '')
+    LEFT JOIN links USING (match_id, inning) GROUP BY 1
+), fed AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS id, timezone('UTC', event_time)::DATE AS day
+    FROM ball_events LEFT JOIN numbers USING (match_id)
+), chosen AS (
+    SELECT id, doc_id FROM fed f JOIN links USING (match_id, inning) JOIN official o USING (doc_id, inning, bowler)
+    JOIN (SELECT doc_id, list_min(info.dates) AS played FROM match_docs) USING (doc_id)
+    WHERE is_shared AND day - played BETWEEN 0 AND 2
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY
+        (f."over" = o."over" AND f.ball = o.ball AND f.batsman = o.batsman AND f.non_striker = o.non_striker
+         AND f.runs_total = o.runs_total) IS TRUE DESC, played DESC, doc_id) = 1
+), placed AS MATERIALIZED (
+    SELECT fed.* REPLACE (json_array(nullif(match_id, ''), if(is_shared, doc_id, only_document),
+                                     if(is_shared AND doc_id IS NULL, day, NULL))::VARCHAR AS match_id)
+    FROM fed LEFT JOIN chosen USING (id)
+)
+SELECT gold_table, g.match_id ->> 0 AS match_id, (g.match_id ->> 1)::BIGINT AS doc_id,
+       (g.match_id ->> 2)::DATE AS fed_date, * EXCLUDE (gold_table, match_id)
+FROM ({sql.gold_rows_of("placed")}) AS g
+"""
+
+
+def batch_run_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the match documents to the dashboard, each playing format with its own phases, overs and alert baselines.
+
+    One row per dashboard record, led by its format. Matches are keyed by document, so no two can merge.
+    """
+    docs_path = datasets.table_path(data_dir, "match_docs")
+    artifacts = formats.run_by_format(spark, docs_path, scratch_path(spark, "formats"))
+    return dashboard_rows(artifacts, "overs_limit", "balls_per_over")
+
+
+FORMAT_DASHBOARDS_SQL = f"""
+WITH formats AS (
+    SELECT doc_id, if(info.overs > 0, info.overs, 20) AS overs_limit,
+           if(info.balls_per_over > 0, info.balls_per_over, 6) AS balls_per_over
+    FROM match_docs
+), played AS MATERIALIZED (FROM {sql.DOCUMENT_DELIVERIES} JOIN formats USING (doc_id)),
+sums AS (
+    SELECT doc_id, 'Batting' AS kind, d.batter AS name, sum(off_bat)::BIGINT AS runs, count(*) AS balls
+    FROM played WHERE d.batter IS NOT NULL GROUP BY ALL
+    UNION ALL
+    SELECT doc_id, 'Bowling', d.bowler, sum(total)::BIGINT, sum(legal)::BIGINT FROM played GROUP BY ALL
+    UNION ALL
+    SELECT doc_id, CASE WHEN "over" < if(overs_limit = 50, 10, 6) THEN 'Powerplay'
+                        WHEN "over" < if(overs_limit = 50, 40, 16) THEN 'Middle Overs' ELSE 'Death Overs' END,
+           team, sum(total)::BIGINT, sum(legal)::BIGINT
+    FROM played GROUP BY ALL
+), rated AS MATERIALIZED (
+    SELECT *, balls // balls_per_over + balls % balls_per_over / 10 AS overs,
+           {sql.rounded("runs / nullif(balls, 0) * if(kind = 'Batting', 100, balls_per_over)")} AS rate
+    FROM sums JOIN formats USING (doc_id)
+), scored AS (
+    SELECT *, avg(rate) OVER peers AS mean,
+           if(max(rate) OVER peers > min(rate) OVER peers, stddev_samp(rate) OVER peers, NULL) AS deviation
+    FROM rated WHERE kind = 'Batting' OR kind = 'Bowling' AND overs >= 1
+    WINDOW peers AS (PARTITION BY overs_limit, balls_per_over, kind)
+)
+SELECT overs_limit, balls_per_over, if(kind = 'Batting', 'top_batsmen', 'top_bowlers') AS artifact,
+       doc_id::VARCHAR AS match_id, name, NULL::VARCHAR AS detail, runs, balls, rate, NULL::DOUBLE AS z_score
+FROM rated WHERE kind = 'Batting' AND balls >= 10 OR kind = 'Bowling' AND overs >= 2
+QUALIFY rank() OVER (PARTITION BY doc_id, kind ORDER BY if(kind = 'Batting', -rate, rate)) <= 5
+UNION ALL
+SELECT overs_limit, balls_per_over, 'phase_summary', doc_id::VARCHAR, name, kind, runs, balls, rate, NULL
+FROM rated WHERE kind NOT IN ('Batting', 'Bowling')
+UNION ALL
+SELECT overs_limit, balls_per_over, 'anomalies', NULL, name, kind, NULL, NULL, rate,
+       {sql.rounded("(rate - mean) / deviation")} AS z
+FROM scored WHERE abs(z) >= 2
+"""

@@ -13,7 +13,7 @@ _ALIASES = {
     "name": ("player_name", "batting_team"),
     "player": ("batsman", "bowler"),
     "detail": ("match_phase", "metric_type"),
-    "runs": ("total_runs", "runs_scored", "runs_conceded", "phase_runs"),
+    "runs": ("runs_total", "total_runs", "runs_scored", "runs_conceded", "phase_runs"),
     "balls": ("total_balls", "balls_faced", "balls_bowled", "legal_balls_bowled", "phase_legal_balls"),
     "overs": ("overs_bowled",),
     "wickets": ("phase_wickets_lost",),
@@ -38,13 +38,14 @@ def live_rows(outputs: Mapping[str, DataFrame]) -> DataFrame:
     return stack_outputs("output", outputs, ("match_id", "inning", "player", "runs", "balls", "overs", "rate"))
 
 
-def gold_rows(tables: Mapping[str, Table]) -> DataFrame:
+def gold_rows(tables: Mapping[str, Table], *apart: str) -> DataFrame:
     """The three gold tables as read back."""
-    columns = ("match_id", "name", "match_phase", "runs", "balls", "overs", "wickets", "rate")
+    columns = ("match_id", *apart, "name", "match_phase", "runs", "balls", "overs", "wickets", "rate")
     return stack_outputs("gold_table", {name: table.read() for name, table in tables.items()}, columns)
 
 
-def dashboard_rows(artifacts: Mapping[str, Table]) -> DataFrame:
+def dashboard_rows(artifacts: Mapping[str, Table], *apart: str) -> DataFrame:
     """The four dashboard artifacts as read back."""
     columns = ("match_id", "name", "detail", "runs", "balls", "rate", "z_score")
-    return stack_outputs("artifact", {name: table.read() for name, table in artifacts.items()}, columns)
+    stacked = stack_outputs("artifact", {name: table.read() for name, table in artifacts.items()}, (*apart, *columns))
+    return stacked.select(*apart, "artifact", *columns)

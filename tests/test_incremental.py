@@ -6,7 +6,7 @@ import pytest
 
 from scorebox import schemas
 from scorebox.operators import events
-from scorebox.plans import incremental, medallion
+from scorebox.plans import daily, incremental, lake, medallion
 from scorebox.plans.publish import quarantined_files
 from scorebox.sources import catalog
 from scorebox.sources.batches import BatchLog
@@ -78,3 +78,42 @@ def test_the_archive_takes_only_higher_revisions(spark, tmp_path):
         (4, "inserted", 15),
     ]
     assert rows_of(quarantined_files(spark, paths[1]).read(), "body", "status") == [("{}", "no_revision")]
+
+
+def test_an_export_is_current_after_a_stop_a_refresh_and_a_retry(spark, tmp_path):
+    root, target = str(tmp_path / "lake"), str(tmp_path / "export")
+
+    def exported() -> dict[str, list[tuple]]:
+        folders = lake.export_tables(spark, root, target)
+        return {name: rows_of(spark.read.parquet(folder)) for name, folder in folders.items()}
+
+    lake.apply_batch(frame(spark, [event(6), event(1, ball=2)]), root, "sunday")
+    correction = frame(spark, [event(4, seconds=60)])
+    with crash_in(incremental, "merge_into_gold"), pytest.raises(Crash):
+        lake.apply_batch(correction, root, "monday")
+    daily.run_daily(spark, daily.Outputs(root).bronze, root)
+    refreshed = exported()
+    assert [len(rows) for rows in refreshed.values()] == [3, 3, 2, 1, 1, 1]
+    assert refreshed["player_stats"] == [("Ash", "7", 11, 3, 366.67)]
+    lake.apply_batch(correction, root, "monday")
+    assert exported() == refreshed
+    with pytest.raises(FileExistsError):
+        lake.export_tables(spark, root, f"{root}/gold/..")
+
+
+def test_phase_bounds_and_balls_per_over_reach_full_and_incremental_jobs(spark, tmp_path):
+    out, rules = daily.Outputs(str(tmp_path)), {"middle_from": 10, "death_from": 40, "balls_per_over": 5}
+    catalog.bronze(spark, out.bronze).create(events.to_bronze(frame(spark, [event(2, over=9)] * 12)))
+    daily.run_daily(spark, out.bronze, out.root, **rules)
+    gold = incremental.merge_into_gold(frame(spark, [event(2, over=39)]), out.gold, "monday", **rules)
+    assert rows_of(gold["bowler_stats"].read()) == [("Bo", "7", 26, 13, 2.3, 10.0)]
+    phases = rows_of(gold["phase_summary"].read(), "match_phase", "phase_run_rate")
+    assert phases == [("Middle Overs", 10.0), ("Powerplay", 10.0)]
+
+
+def test_the_alert_preview_is_short_and_untruncated(spark, tmp_path, capsys):
+    out, name = daily.Outputs(str(tmp_path)), "A batsman whose name is longer than twenty letters"
+    balls = [event(6 * (number < 25), batsman=f"{name} {number}") for number in range(300)]
+    medallion.write_gold(events.to_silver(frame(spark, balls)), out.gold)
+    assert medallion.refresh_alerts(spark, out.gold, out.alerts, preview=True).read().count() == 25
+    assert capsys.readouterr().out.count(name) == medallion.ALERT_PREVIEW_ROWS

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import date
 
 from scorebox import schemas
 from scorebox.operators import linking
@@ -12,56 +13,81 @@ from tests.plain import deliveries_of, dig
 A_DAY = 86_400
 
 
-def scores(seed: int) -> list[list[int]]:
+def scores(seed: int) -> list[list[tuple[str, int]]]:
+    """Six overs as each ball's batsman and runs."""
     rng = random.Random(seed)
-    return [rng.choices((0, 1, 2, 4, 6), k=6) for _ in range(6)]
+    return [[(f"Batsman {seed}", runs) for runs in rng.choices((0, 1, 2, 4, 6), k=6)] for _ in range(6)]
 
 
-def as_document(doc_id: int, overs: list[list[int]]) -> dict:
-    return document(doc_id, innings("Reds", *([delivery(runs) for runs in over] for over in overs)))
+def as_document(doc_id: int, overs: list[list[tuple]]) -> dict:
+    return document(doc_id, innings("Reds", *([delivery(runs, batter=name) for name, runs in over] for over in overs)))
 
 
-def as_feed(overs: list[list[int]], match_id: str | None, day: int) -> list[dict]:
+def as_feed(overs: list[list[tuple]], match_id: str | None, day: int) -> list[dict]:
     return [
-        event(runs, day * A_DAY, match_id=match_id, over=number, ball=ball)
+        event(runs, day * A_DAY, match_id=match_id, over=number, ball=ball, batsman=name)
         for number, over in enumerate(overs)
-        for ball, runs in enumerate(over, 1)
+        for ball, (name, runs) in enumerate(over, 1)
     ]
 
 
-def test_fixtures_are_told_apart_by_their_balls_whatever_their_id(spark):
-    docs = [as_document(10, scores(1)), as_document(20, scores(2)), as_document(21, scores(2)), {"doc_id": 30}]
+def test_fixtures_are_told_apart_by_their_balls_whatever_their_id_and_day(spark):
+    docs = [*(as_document(seed, scores(seed)) for seed in (1, 2, 3, 4)), as_document(20, scores(2)), {"doc_id": 30}]
     feed = [
         *as_feed(scores(1), "1", day=0) * 2,
-        *as_feed(scores(2)[:4] + scores(3)[4:], "1", day=1),
-        *as_feed(scores(1), "001", day=2),
-        *as_feed(scores(1)[:1] + scores(4)[1:], "1", day=3),
+        *as_feed(scores(2)[:4], "1", day=0),
+        *as_feed(scores(3), "1", day=0),
+        *as_feed(scores(4)[:1], "1", day=3),
+        *as_feed(scores(1)[:2], "001", day=2),
         *as_feed(scores(1), None, day=4),
         {"event_time": START},
     ]
-    links = linking.fixture_links(frame(spark, feed), frame(spark, docs, schemas.MATCH_DOC))
-    found = [row[1:] for row in rows_of(links, "day", "match_id", "doc_id", "overs", "matched_overs")]
-    assert found == [("1", 10, 6, 6), ("1", 20, 6, 4), ("001", 10, 6, 6), ("1", None, 6, 1)]
+    links = linking.fixture_links(frame(spark, feed), linking.official_balls(frame(spark, docs, schemas.MATCH_DOC)))
+    found = rows_of(links, "match_id", "doc_id", "shared_balls")
+    assert found == [("001", 1, 12), ("1", 1, 36), ("1", 2, 24), ("1", 3, 36), ("1", 20, 24)]
+
+
+def test_every_event_gets_one_fixture(spark):
+    docs = frame(spark, [as_document(seed, scores(seed)) for seed in (1, 2, 3)], schemas.MATCH_DOC)
+    feed = [
+        *as_feed(scores(1), "1", day=0),
+        *as_feed(scores(2), "1", day=2) * 2,
+        event(44, match_id="1"),
+        event(match_id="1", bowler="Stranger"),
+        *as_feed(scores(2), "1", day=3),
+        *as_feed(scores(3), "007", day=9),
+        *[event(match_id=number) for number in ("7", "", None)],
+    ]
+    fixtures = linking.with_fixtures(frame(spark, feed), docs).groupBy("match_id", "doc_id", "fed_date").count()
+    assert rows_of(fixtures) == [
+        (None, None, None, 2),
+        ("007", 3, None, 36),
+        ("1", None, date(2024, 5, 1), 1),
+        ("1", None, date(2024, 5, 4), 36),
+        ("1", 1, None, 37),
+        ("1", 2, None, 72),
+        ("7", None, None, 1),
+    ]
 
 
 def test_links_agree_with_the_match_numbers_they_never_looked_at(spark, data_root):
     folder = str(data_root / "sf0.01")
     docs = {doc["doc_id"]: doc for doc in read_table(folder, "match_docs")}
     numbers = {doc_id: dig(doc, "info.event.match_number") for doc_id, doc in docs.items()}
-    links = rows_of(audits.feed_fixture_links(spark, folder).where("overs >= 5"), "match_id", "doc_id")
+    links = rows_of(audits.feed_fixture_links(spark, folder), "match_id", "doc_id")
     fed = defaultdict(set)
     for ball in read_table(folder, "ball_events"):
         fed[ball["match_id"]].add((ball["batsman"], ball["bowler"]))
     for match_id, doc_id in links:
-        if doc_id and numbers[doc_id] is None:
+        if numbers[doc_id] is None:
             # A document without a number is checked by who faced whom instead.
             contests = {(it["batter"], it["bowler"]) for side in docs[doc_id]["innings"] for it in deliveries_of(side)}
             assert len(contests & fed[match_id]) > 0.9 * len(contests)
-        elif doc_id:
+        else:
             assert numbers[doc_id] == int(match_id)
     uses = Counter(map(str, numbers.values()))
-    documented = [doc_id for match_id, doc_id in links if uses[match_id] == 1]
-    assert documented.count(None) < 0.02 * len(documented)
+    documented = {match_id for match_id in fed if uses[match_id] == 1}
+    assert len(documented - dict(links).keys()) < 0.02 * len(documented)
 
 
 def test_case_spacing_and_unicode_form_make_a_variant_but_an_accent_does_not(spark):
