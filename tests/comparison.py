@@ -52,6 +52,7 @@ def _same(left: object, right: object) -> bool:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names, order and types, and the same rows as often, in any order."""
+    assert expected.num_rows, "nothing is expected, so a query that finds nothing would pass"
     columns = [[(field.name, _kind(field.type)) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"columns {columns[0]} instead of {columns[1]}"
     for got, wanted in zip(_in_order(actual), _in_order(expected), strict=False):
