@@ -77,10 +77,12 @@ def _candidates_across(prefixes: DataFrame, index: ShingleIndex, percent: int) -
     pairs = outsiders.join(_tiled(contested, "column", "row").alias("b"), ["holders", "row", "column"])
 
     sizes = F.col("a.size") + F.col("b.size")
-    differing = add_up(F.bit_count(F.get("a.parity", at).bitwiseXOR(F.get("b.parity", at))) for at in range(PARITY_WORDS))
+    unlike = (F.get("a.parity", at).bitwiseXOR(F.get("b.parity", at)) for at in range(PARITY_WORDS))
+    bounds = F.least("a.remaining", "b.remaining"), F.shiftright(sizes - add_up(map(F.bit_count, unlike)), 1)
     pairs = pairs.where("b.group = b.largest_group OR a.group < b.group")
-    pairs = pairs.where(_is_enough(F.least("a.remaining", "b.remaining"), sizes, percent))
-    return _as_pairs(pairs.where(_is_enough(F.shiftright(sizes - differing, 1), sizes, percent)), "a.set_id", "b.set_id")
+    for bound in bounds:
+        pairs = pairs.where(_is_enough(bound, sizes, percent))
+    return _as_pairs(pairs, "a.set_id", "b.set_id")
 
 
 @stores_result

@@ -139,7 +139,9 @@ class PassageSearch:
             "unsettled": self._digests(part["doubtful"], tokens, bounds, verbatim),
         }
 
-    def _similar_stretches(self, ours: np.ndarray, theirs: np.ndarray, check: np.ndarray, starts: np.ndarray) -> Intervals:
+    def _similar_stretches(
+        self, ours: np.ndarray, theirs: np.ndarray, check: np.ndarray, starts: np.ndarray
+    ) -> Intervals:
         """The runs from `starts` that share enough tokens, trimmed to shared tokens, merged, and still long enough.
 
         A token is paired with the one opposite, or else with an unpaired equal that an insertion has moved.

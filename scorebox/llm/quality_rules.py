@@ -1,4 +1,4 @@
-"""Quality rules whose cutoffs are certified to reject few good documents ("Learn then Test", Angelopoulos et al., 2021).
+"""Quality rules whose cutoffs are certified to reject few good documents (Angelopoulos et al., 2021).
 
 For every stratum and rule, a cutoff is certified if so few good holdout documents lie beyond it that an exact binomial
 test rules out a larger true share than the rule's part of the risk. A stricter cutoff only rejects more, so the
@@ -85,7 +85,9 @@ def calibrate(
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("label").cast("boolean")).alias("is_good")).dropna()
     facts = F.struct(F.col(stratum).alias("stratum"), F.array(*map(_level, rules.values())).alias("levels"))
     holdout = measured.where("NOT base_failed").groupBy("doc_id").agg(F.max(facts).alias("it")).join(verdicts, "doc_id")
-    each_rule = [{"place": F.lit(at + 1), "rule": F.lit(it), "level": F.get("it.levels", at)} for at, it in enumerate(rules)]
+    each_rule = [
+        {"place": F.lit(at + 1), "rule": F.lit(name), "level": F.get("it.levels", at)} for at, name in enumerate(rules)
+    ]
     counts = holdout.select("it.stratum", "is_good", fan_out(*each_rule)).groupBy("stratum", "place", "rule", "level")
     counts = stored(counts.agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad")))
 

@@ -76,7 +76,8 @@ WITH RECURSIVE worded AS MATERIALIZED (
     SELECT doc_id, count(s) AS n FROM worded LEFT JOIN postings USING (doc_id) GROUP BY doc_id
 ), links AS MATERIALIZED (
     SELECT a, b
-    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common FROM postings x JOIN postings y USING (s) GROUP BY ALL)
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+          FROM postings x JOIN postings y USING (s) GROUP BY ALL)
     JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * common >= 85 * (x.n + y.n - common)
 ), reach(doc_id, other) AS (

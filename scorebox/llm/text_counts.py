@@ -71,4 +71,5 @@ def measure(documents: DataFrame) -> DataFrame:
     counts = let(words, lambda its_words: let(lines, lambda its_lines: _counts(text, its_words, its_lines)))
     counted = documents.drop(*COUNTS).select(F.struct("*").alias("row"), once(counts).alias("counts"))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    return counted.select("row.*", "counts.*").withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
+    too_short = F.col("n_words") < MIN_WORDS
+    return counted.select("row.*", "counts.*").withColumn("base_failed", too_short | too_repetitive)

@@ -82,8 +82,9 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _telling_ngrams(examples: DataFrame, max_features: int, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
     """The buckets whose counts differ most surely between the classes, and their add-one log-count ratios."""
     partial = examples.mapInArrow(_count_ngrams, "bucket long, clean int, toxic int")
-    counts = stored(partial.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
-    totals = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"), F.count("*").alias("seen")).first()
+    both = [F.sum(name).alias(name) for name in ("clean", "toxic")]
+    counts = stored(partial.groupBy("bucket").agg(*both))
+    totals = counts.agg(*both, F.count("*").alias("seen")).first()
     if not (totals.clean and totals.toxic):
         return np.empty(0, np.int64), np.empty(0)
 

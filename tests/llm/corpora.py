@@ -19,10 +19,10 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     "One  two\tTHREE\r\nfour\x0bfive\x0csix ",
-    "no break em\u0085next\x1cfile",
+    "no\u00a0break\u2003em\u0085next\x1cfile",
     "Élan élan ÉLAN İ ẞ",
     "日本語のテキスト、句読点。",
-    "🙂 \U0001f9d1‍\U0001f680 é ﻿�",
+    "🙂 \U0001f9d1\u200d\U0001f680 e\u0301 \ufeff\ufffd",
     "nul\x00inside a\x00 a",
     "▁marked ▁▁twice <s> <unk> <0x41> <|endoftext|>",
     "x" * 5_000,
@@ -69,11 +69,11 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in (*names, "row", "odd.name")})
 
 
-def query_sql(statement: str, **tables: DataFrame | Path) -> pa.Table:
-    """Run DuckDB SQL on DataFrames or Parquet files."""
+def query_sql(statement: str, **tables: Path) -> pa.Table:
+    """Run DuckDB SQL on Parquet files."""
     with duckdb.connect() as connection:
         for name, table in tables.items():
-            connection.register(name, connection.read_parquet(str(table)) if isinstance(table, Path) else table.toArrow())
+            connection.read_parquet(str(table)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -28,7 +28,8 @@ def test_sparse_vectors_full_of_ties_in_any_blocking(spark, k, skip_own_id, task
     expected = []
     for query_id, query in asked.items():
         scores = {key: sum(weight * it.get(term, 0) for term, weight in query.items()) for key, it in corpus.items()}
-        best = sorted((key for key in corpus if key != query_id or not skip_own_id), key=lambda key: (-scores[key], key))
+        allowed = [key for key in corpus if key != query_id or not skip_own_id]
+        best = sorted(allowed, key=lambda key: (-scores[key], key))
         expected += [(query_id, rank, key, scores[key]) for rank, key in enumerate(best[:k], 1)]
     found = exact_search.top_k(sparse(spark, asked), sparse(spark, corpus), k, skip_own_id, task_rows, task_rows)
     assert rows_of(found) == sorted(expected)
@@ -57,7 +58,7 @@ def test_scores_are_exact_beyond_a_double_and_never_wrap(spark):
 
 def test_quantizing_floors_and_leaves_out_unusable_vectors(spark):
     vectors = [[0.5, 0.001, -0.001], [], None, [1.0, None], [math.nan], [-math.inf]]
-    dense = small_table(spark, [(key, vector, 7) for key, vector in enumerate(vectors)], "n int, v array<float>, id int")
+    dense = small_table(spark, [(*row, 7) for row in enumerate(vectors)], "n int, v array<float>, id int")
     assert rows_of(exact_search.quantized(dense, "n", "v")) == [(0, [0, 2], [128, -1]), (1, [], [])]
 
 

@@ -44,7 +44,9 @@ def plain_components(nodes, links) -> dict[int, int]:
     return {node: min(group) for node, group in groups.items()}
 
 
-@pytest.mark.parametrize(("words", "percent", "tile_sets", "broadcast"), [(4, 85, 256, 10**6), (5, 80, 3, 0), (2, 30, 9, 0)])
+@pytest.mark.parametrize(
+    ("words", "percent", "tile_sets", "broadcast"), [(4, 85, 256, 10**6), (5, 80, 3, 0), (2, 30, 9, 0)]
+)
 def test_groups_are_the_components_of_all_links(spark, monkeypatch, words, percent, tile_sets, broadcast):
     monkeypatch.setattr(jaccard_join, "TILE_SETS", tile_sets)
     monkeypatch.setattr(steps, "BROADCAST_VALUES", broadcast)

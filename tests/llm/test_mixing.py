@@ -16,7 +16,7 @@ NAMES = ("a", "b", "c")
 
 
 def table(spark, tokens, posteriors):
-    rows = [(at, int(n), dict(zip(NAMES, map(float, p)))) for at, (n, p) in enumerate(zip(tokens, posteriors, strict=True))]
+    rows = [(at, int(n), dict(zip(NAMES, map(float, posteriors[at]), strict=True))) for at, n in enumerate(tokens)]
     return materialize(small_table(spark, rows, "doc_id long, n_tokens long, posteriors map<string, double>"))
 
 
@@ -105,7 +105,9 @@ def test_a_label_with_too_many_values_is_refused(spark):
 def test_the_query_meets_the_weights_and_recognizes_unlabelled_languages(spark, sample):
     mixed = queries.domain_mix(spark, sample)
     totals = mixing.domain_tokens(mixed, F.col("rate"))
-    assert {name: it / sum(totals.values()) for name, it in totals.items()} == pytest.approx(inputs.MIX_WEIGHTS, abs=1e-3)
-    unlabelled = inputs.read(spark, sample, "documents").join(inputs.read(spark, sample, "labels"), "doc_id", "left_anti")
+    shares = {name: tokens / sum(totals.values()) for name, tokens in totals.items()}
+    assert shares == pytest.approx(inputs.MIX_WEIGHTS, abs=1e-3)
+    marks = inputs.read(spark, sample, "labels")
+    unlabelled = inputs.read(spark, sample, "documents").join(marks, "doc_id", "left_anti")
     plausible = F.col("posteriors")[F.col("lang")] + F.col("posteriors")[inputs.LOW_QUALITY]
     assert mixed.join(unlabelled, "doc_id").agg(F.avg(plausible)).first()[0] > 0.95

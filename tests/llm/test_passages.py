@@ -68,7 +68,7 @@ def test_exact_and_near_repeats_go_and_everything_else_stays(spark):
         1: shared[:50],
         2: shared[:49],
         3: [word.upper() for word in shared],
-        4: edited(shared, 30, 70, 100),
+        4: edited(shared, 30, 85),
         5: [*shared[:40], "inserted", *shared[40:80], *shared[81:]],
         6: edited(shared, *range(0, 120, 12)),
         7: prose(70, 60) * 3,
@@ -109,19 +109,22 @@ def test_no_verbatim_repeat_is_missed_among_common_phrases(spark, monkeypatch, s
     for row in passages.cut_repeats(documents(spark, texts), search).collect():
         assert removed(row) >= expected[row.doc_id]
         for at in removed(row) - expected[row.doc_id]:
-            assert any(is_similar(run, row.doc_id) for run in runs[row.doc_id][max(at - search.min_words + 2, 1) : at + 2])
+            around = runs[row.doc_id][max(at - search.min_words + 2, 1) : at + 2]
+            assert any(is_similar(run, row.doc_id) for run in around)
 
 
 def test_cuts_keep_the_layout_and_reach_the_end_of_a_long_text(spark):
     shared, long = " ".join(prose(0, 60)), " ".join(prose(1, 80_000))
-    texts = [shared, f"é\n\n{shared}\n\nü\n", f" {shared} tail", f"head\n{shared}\n", f" {shared}\n", f"{long} {shared}"]
+    texts = [shared, f"é\n\n{shared}\n\nü\n", f" {shared} tail", f"head\n{shared}\n", f" {shared}\n"]
+    texts.append(f"{long} {shared}")
     cut = passages.cut_repeats(documents(spark, texts))
     assert [text for _, text in rows_of(cut, "doc_id", "text")] == [shared, "é\n\nü\n", " tail", "head", "", long]
 
 
 def test_odd_and_repeated_rows_keep_their_columns(spark):
     shared = " ".join(prose(0, 60))
-    rows = [*enumerate(ODD_TEXTS), (20, shared), (20, shared), (21, shared), (21, ""), (None, shared), (22, "again " * 99)]
+    rows = [*enumerate(ODD_TEXTS), (20, shared), (20, shared), (21, shared), (21, ""), (None, shared)]
+    rows.append((22, "again " * 99))
     given_rows = with_clashes(rows_with_ids(spark, rows), "passages", "removed_words", "source_id")
     cut = passages.cut_repeats(given_rows)
     assert sorted(cut.columns) == sorted(given_rows.columns)

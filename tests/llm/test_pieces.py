@@ -2,7 +2,6 @@
 
 import random
 from hashlib import sha256
-from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -20,7 +19,8 @@ SPACE_AS_SUFFIX = b"\x12\x03\xc0\x01\x01"
 UNIGRAM = b"\x12\x02\x18\x01"
 USER_DEFINED_PIECE = b"\x0a\x09\x0a\x05" + "[ﬁ]".encode() + b"\x18\x04"
 
-FRAGMENTS = [" ", " ", "  ", "\t", "\n", "the", "A", "ing", "ﬁ", "[ﬁ]", "①", "㍿", "é", "ｶﾞ", "¨", " ", "\x01", "▁", "🦩"]
+FRAGMENTS = [" ", " ", "  ", "\t", "\n", "the", "A", "ing"]
+FRAGMENTS += ["ﬁ", "[ﬁ]", "①", "㍿", "e\u0301", "ｶﾞ", "¨", "\u00a0", "\x01", "▁", "🦩"]
 
 
 def with_rules(serialized: bytes, rules: str | None, adds_space: bool, squeezes_spaces: bool) -> bytes:
@@ -49,12 +49,14 @@ def library(model):
     return SentencePieceProcessor(model_proto=model.serialized)
 
 
-@pytest.mark.parametrize(("rules", "adds", "squeezes"), list(product([None, "nmt_nfkc_cf"], [True, False], [True, False])))
+@pytest.mark.parametrize("rules", [None, "nmt_nfkc_cf"])
+@pytest.mark.parametrize("adds", [True, False])
+@pytest.mark.parametrize("squeezes", [True, False])
 def test_ids_and_spans_under_any_normalizer(model, rules, adds, squeezes):
     assert_encodes_like_the_library(with_rules(model.serialized, rules, adds, squeezes))
 
 
-@pytest.mark.parametrize("change", [SPACE_AS_SUFFIX, UNIGRAM, USER_DEFINED_PIECE])
+@pytest.mark.parametrize("change", [SPACE_AS_SUFFIX, UNIGRAM, USER_DEFINED_PIECE], ids=["suffix", "unigram", "own"])
 def test_ids_and_spans_under_other_kinds_of_model(model, change):
     assert_encodes_like_the_library(with_rules(model.serialized, "nfkc", True, True) + change)
 
@@ -83,7 +85,7 @@ def test_odd_long_and_repeated_rows_round_trip(spark, model, library):
 def test_bytes_that_are_not_text_and_ids_that_are_not_pieces(spark, model, library):
     # The text is deliberately corrupted for the test.
     broken = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").cast("string").alias("text"))
-    assert pieces.encode(broken, model).first().ids == library.encode("a�b")
+    assert pieces.encode(broken, model).first().ids == library.encode("a\ufffdb")
     lists = small_table(spark, [(None,), ([None, -1, 10**6],)], "ids array<int>")
     assert rows_of(lists.select(pieces.decode("ids", model).alias("text"))) == [("",), (library.decode([0] * 3),)]
 

@@ -53,7 +53,8 @@ def rules(spark):
 def test_counts_of_odd_repetitive_and_long_texts(spark):
     rng, run = random.Random(0), prose(0, 9)
     texts = ["".join(rng.choices(["a ", "b ", "a\n", "<|> ", "\n \n"], [9, 4, 2, 1, 1], k=k)) for k in range(150)]
-    texts += [prose(1, 19), prose(1, 20), run + prose(2, 42) + run, run + prose(2, 41) + run, run + prose(3, 60_000) + run]
+    texts += [prose(1, 19), prose(1, 20), run + prose(2, 42) + run, run + prose(2, 41) + run]
+    texts.append(run + prose(3, 60_000) + run)
     rows = [*enumerate(ODD_TEXTS + texts), (None, "twice"), (None, "twice")]
     measured = text_counts.measure(materialize(with_clashes(rows_with_ids(spark, rows), "n_words", "counts")))
     found = measured.select("text", "counts", *CHECKED).collect()
@@ -84,7 +85,7 @@ def test_the_true_false_rejection_stays_under_the_risk_in_every_stratum(spark, r
     rows = [(str(site), *map(float, pair), 1) for site in range(25) for pair in rng.random((400, 2))]
     rows += [(str(site), *map(float, pair), 0) for site in range(25) for pair in rng.uniform(0.7, 1, (400, 2))]
     cutoffs = quality_rules.calibrate(*signals(spark, rows), "site", rules, risk=0.2, confidence=0.9)
-    kept = rows_of(cutoffs.groupBy("stratum").agg(F.product("cutoff").alias("kept"), F.count("*").alias("n")), "kept", "n")
+    kept = rows_of(cutoffs.groupBy("stratum").agg(F.product("cutoff"), F.count("*")).drop("stratum"))
     assert len(kept) == 25 and all(0.8 <= share < 0.95 and n_rules == 2 for share, n_rules in kept)
 
 

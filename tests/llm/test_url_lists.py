@@ -107,7 +107,7 @@ def test_random_histories_agree_with_a_replay(spark, monkeypatch, broadcast):
         ]
         return bool(applying) and not max(applying)[2]
 
-    entries = [(name, "".join(place), action, dated, until) for (name, place, dated), (action, until) in history.items()]
+    entries = [(name, "".join(place), action, dated, end) for (name, place, dated), (action, end) in history.items()]
     expected = [replay(*place, today) for place, today in visits]
     assert 50 < sum(expected) < 450
     assert blocked(spark, entries, [(f"http://{host}{path}", today) for (host, path), today in visits]) == expected
