@@ -15,21 +15,24 @@ from scorebox.sources.scratch import materialize, scratch_path, short_lived_scra
 # A hash table of this many numbers takes under 100 MB.
 BROADCAST_VALUES = 2_000_000
 _EXAMPLES_PER_FILE = 2_500
+_PARTITIONS_PER_NARROW_FILE = 16
 # Once a step's result is in the shared folder, nothing can need its shuffle files again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def _one_part_per_core(rows: DataFrame) -> DataFrame:
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def _in_few_parts(rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_NARROW_FILE
+    return rows.repartition(max(parts, spark.sparkContext.defaultParallelism))
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """`materialize` for a table of ids and figures, in one file per core.
+    """`materialize` for a table of ids and figures, in fewer files than there are partitions, but one for each core.
 
     A session's partitions are sized for texts. They would scatter such a table over files that cost more to
     open than to read.
     """
-    return materialize(_one_part_per_core(rows))
+    return materialize(_in_few_parts(rows))
 
 
 def stores_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -41,7 +44,7 @@ def stores_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         path = scratch_path(spark, job.__name__.strip("_"))
         with short_lived_scratch(spark), defaults(spark, _RELEASE_SHUFFLES):
             result = job(rows, *args, **kwargs)
-            _one_part_per_core(result).write.parquet(path)
+            _in_few_parts(result).write.parquet(path)
         return spark.read.schema(result.schema).parquet(path)
 
     return run
