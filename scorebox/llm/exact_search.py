@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebox.llm.ragged import changes, from_lists, owners
@@ -89,7 +89,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
     """Each row in one of its own side's parts, once for every part of the other side."""
-    part: Column = F.pmod(F.xxhash64("id"), own_count).cast("int")
+    part = F.pmod(F.xxhash64(*rows.columns), own_count).cast("int")
     return rows.withColumn(own, part).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
 
 
