@@ -118,6 +118,7 @@ _HELP = {
     "files": "a folder or glob of match JSON files, or a .parquet table of them",
     "arrivals": "where the new bronze events are",
     "docs": "where the archive of match documents is",
+    "silver": "where the silver table is",
     "topic": "kafka://host:port[/topic], or a folder",
     "batch": "a name for this batch; a table lands each name once",
     "data_dir": "the folder with the input tables",
@@ -175,7 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.name not in ("spark", "listed"):
+            if parameter.name != "spark":
                 _add_argument(command, parameter)
     return parser
 

@@ -2,8 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, field, replace
-from functools import cache
+from dataclasses import dataclass, field
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +31,10 @@ class StageFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Outputs:
-    """Where the jobs keep their tables under one root, and silver as a finished refresh has read it."""
+    """Where the jobs keep their tables under one root, and silver as a refresh has listed it."""
 
     root: str
-    silver_rows: DataFrame | None = field(default=None, compare=False)
+    listed_silver: Table | None = field(default=None, compare=False)
 
     @property
     def bronze(self) -> str:
@@ -67,7 +66,7 @@ class Outputs:
 
     def tables(self, spark: SparkSession) -> dict[str, Table]:
         return {
-            "silver": catalog.silver(spark, self.silver),
+            "silver": self.listed_silver or catalog.silver(spark, self.silver),
             **catalog.gold(spark, self.gold),
             "alerts": catalog.alerts(spark, self.alerts),
             **{f"dashboard_{name}": table for name, table in catalog.dashboard(spark, self.dashboard).items()},
@@ -104,31 +103,30 @@ def run_daily(
     Every stage replaces its outputs whole, so after a stop at any point it is enough to run again.
     Alerts finish before the dashboard starts, because the dashboard copies them.
     """
-    out, phases = Outputs(output_root), (middle_from, death_from)
-    silver_rows = cache(catalog.silver(spark, out.silver).read)
+    silver = catalog.silver(spark, Outputs(output_root).silver).listed_once()
+    out, phases = Outputs(output_root, silver), (middle_from, death_from)
     stages = {
         "silver": lambda: medallion.refresh_silver(spark, bronze_path, out.silver, partitioned, *phases),
-        "gold": lambda: medallion.refresh_gold(spark, out.silver, out.gold, balls_per_over, silver_rows()),
+        "gold": lambda: medallion.refresh_gold(spark, silver, out.gold, balls_per_over),
         "alerts": lambda: medallion.refresh_alerts(spark, out.gold, out.alerts, threshold),
         "dashboard": lambda: medallion.refresh_dashboard(spark, out.gold, out.alerts, out.dashboard, places),
     }
     for name, stage in stages.items():
         _run_with_retry(name, stage, retry_delay)
         log.info("Stage %s is done", name)
-    return replace(out, silver_rows=silver_rows())
+    return out
 
 
-def measure_outputs(spark: SparkSession, output_root: str, silver_rows: DataFrame | None = None) -> DataFrame:
+def measure_outputs(spark: SparkSession, outputs: str | Outputs) -> DataFrame:
     """Count the rows, matches and runs of each stored output. Alerts name no match and hold no runs."""
     parts, scored = [], []
-    tables = Outputs(output_root).tables(spark)
+    tables = (Outputs(outputs) if isinstance(outputs, str) else outputs).tables(spark)
     for name, table in tables.items():
         columns = [F.lit(name).alias("output"), F.lit(True).alias("stored")]
         for runs in set(_RUN_COLUMNS) & set(table.schema.names):
             columns += [F.col("match_id"), F.col(runs).alias("runs")]
             scored.append(name)
-        rows = silver_rows if name == "silver" and silver_rows is not None else table.read()
-        parts.append(rows.select(*columns))
+        parts.append(table.read().select(*columns))
     names = small_table(spark, [(name,) for name in tables], "output string")
     is_scored = F.col("output").isin(scored)
     return (

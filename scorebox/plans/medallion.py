@@ -28,18 +28,11 @@ def refresh_silver(
 
 
 def refresh_gold(
-    spark: SparkSession,
-    silver_path: str,
-    gold_root: str,
-    balls_per_over: int = BALLS_PER_OVER,
-    listed: DataFrame | None = None,
+    spark: SparkSession, silver: str | Table, gold_root: str, balls_per_over: int = BALLS_PER_OVER
 ) -> dict[str, Table]:
-    """Replace the batting, bowling and phase tables from the stored silver table.
-
-    A caller that has already read that table passes it as `listed`, which spares listing its folders again.
-    """
-    silver = catalog.silver(spark, silver_path)
-    return write_gold(silver.read() if listed is None else listed, gold_root, balls_per_over, source=silver)
+    """Replace the batting, bowling and phase tables from the stored silver table."""
+    source = catalog.silver(spark, silver) if isinstance(silver, str) else silver
+    return write_gold(source.read(), gold_root, balls_per_over, source)
 
 
 def write_gold(

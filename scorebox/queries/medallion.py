@@ -193,7 +193,7 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per output, so that a stage that lost rows or runs shows at a glance.
     """
     out = daily.run_daily(spark, datasets.table_path(data_dir, "ball_events"), scratch_path(spark, "daily"))
-    return daily.measure_outputs(spark, out.root, out.silver_rows)
+    return daily.measure_outputs(spark, out)
 
 
 _MEASURED = {

@@ -3,7 +3,8 @@
 import math
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import partial
+from copy import copy
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -109,6 +110,12 @@ class Table:
         """The current rows. `read(match_id=["7"])` opens only the files that can hold that match."""
         return self._assemble(self._parts(), among)
 
+    def listed_once(self) -> "Table":
+        """This table for several readers, as the first of them finds it. Listing a folder per match is slow."""
+        shared = copy(self)
+        shared._parts = cache(self._parts)
+        return shared
+
     def read_or_empty(self) -> DataFrame:
         """Like `read`, but a table that nothing was written to yet is empty instead of an error."""
         return self.read() if self.exists() else empty_table(self.spark, self.schema)
