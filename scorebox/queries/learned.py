@@ -69,8 +69,9 @@ def rain_par_scores(spark: SparkSession, data_dir: str, model_path: str | None =
     One row per completed over, from the fifth, of each twenty-over chase from 2025 on, rained-off ones included.
     """
     model_path = model_path or scratch_path(spark, "model")
-    par_scores.fit(datasets.spread_docs(spark, data_dir, *datasets.SCORE_FIELDS), model_path)
-    scored = materialize(par_scores.score(par_scores.breaks(_scoresheets(spark, data_dir)), model_path))
+    docs = datasets.spread_docs(spark, data_dir, *datasets.SCORE_FIELDS)
+    par_scores.fit(docs, model_path)
+    scored = materialize(par_scores.score(par_scores.breaks(docs), model_path))
     par_scores.evaluate(scored, model_path)
     return scored
 
