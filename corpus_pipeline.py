@@ -8,6 +8,7 @@ and ends with no tokens, rows that share an id become one when near duplicates g
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebox.functions.columns import once
 from scorebox.llm import domains, inputs, jaccard_join, mixing, passages, pieces, toxicity
 from scorebox.sources.scratch import materialize
 
@@ -29,7 +30,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages of 50 words or more that an earlier document has, and drop documents of which nothing is left."""
     cut, was_cut = passages.cut_repeats(docs.select(DOCUMENT_COLUMNS)), F.col("removed_words") > 0
     n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", n_chars).where(~was_cut | (F.col("n_chars") > 0)).select(DOCUMENT_COLUMNS)
+    return cut.withColumn("n_chars", once(n_chars)).where(~was_cut | (F.col("n_chars") > 0)).select(DOCUMENT_COLUMNS)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
