@@ -28,8 +28,8 @@ _CHARACTER_MAP, _ADDS_SPACE, _SQUEEZES_SPACES, _MARKS_SPACES = 2, 3, 4, 5
 _NO_NORMALIZATION = bytes([_NORMALIZER_SPEC << 3 | 2, 6, _CHARACTER_MAP << 3 | 2, 0, _ADDS_SPACE << 3, 0])
 _NO_NORMALIZATION += bytes([_SQUEEZES_SPACES << 3, 0])
 
-# Each distinct word of a slice is cut into pieces once, so larger slices save work.
-_SLICE_BYTES = 3 << 20
+# Each distinct word of a slice is cut into pieces once, so larger slices save work, but they take 80 bytes a byte.
+_SLICE_BYTES = 1 << 19
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
