@@ -2,7 +2,7 @@
 
 Sorting along a Z-order curve puts some near profiles beside each one, which bounds how far off its true
 neighbours can be (Yao, Li and Kumar, 2010). Each profile then searches just that far, down a tree of bounding
-boxes packed along the same curve (Kamel and Faloutsos, 1993). Every box has eight children however crowded its
+boxes packed along the same curve (Kamel and Faloutsos, 1993). Every box has four children however crowded its
 region is, so no join key is hot, and a lone profile's wide search enters a crowd only as far as it reaches.
 """
 
@@ -22,7 +22,7 @@ _SHARES = tuple(PROFILE)
 # Shares add up to 1, so four of them place a profile, and no two profiles are 2 apart.
 _AXES = _SHARES[:-1]
 _EVERYWHERE = 2.0
-_CHILD_BITS = 3
+_CHILD_BITS = 2
 _STRETCH_BITS = 12
 _CURVE_STEPS = 2**15 - 1
 _SLACK = 1e-12

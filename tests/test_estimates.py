@@ -142,7 +142,7 @@ def test_neighbours_among_crowds_copies_and_loners(spark, batsmen):
     assert_nearest(rows_of(neighbours.nearest_peers(table)), profiles)
 
 
-def test_comparisons_per_profile_stay_flat_as_the_crowd_grows(spark):
+def test_comparisons_per_profile_level_off_as_the_crowd_grows(spark):
     def comparisons(batsmen: int) -> float:
         shares = np.random.default_rng(7).dirichlet([35, 35, 10, 12, 6], batsmen).tolist()
         columns = ", ".join(["batsman string", *(f"{share} double" for share in PROFILE)])
@@ -150,4 +150,5 @@ def test_comparisons_per_profile_stay_flat_as_the_crowd_grows(spark):
         return neighbours.candidates(table, wanted=6).count() / batsmen
 
     few, many = comparisons(1_500), comparisons(30_000)
-    assert many < 1.3 * few < 300
+    # In a small crowd many profiles lie at its edge, with fewer boxes around them.
+    assert many < 1.5 * few < 170
