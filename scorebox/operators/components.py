@@ -9,7 +9,7 @@ from scorebox.functions.joins import lookup
 from scorebox.sources.scratch import materialize
 
 
-def _follow(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
+def follow(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
     """Replace a column of nodes by their leaders; a node without one leads itself."""
     led = lookup(rows, leaders.toDF(name, "_leader"), [name], "left")
     return led.withColumn(name, F.coalesce("_leader", name)).drop("_leader")
@@ -27,11 +27,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = F.least(*(F.struct(F.xxhash64(F.lit(level), end), F.col(end).alias("node")) for end in edges.columns))
         leaders = materialize(edges.groupBy("source").agg(F.min(lowest)["node"]).toDF("node", "component"))
         levels.append(leaders)
-        contracted = _follow(_follow(edges, "source", leaders), "target", leaders)
+        contracted = follow(follow(edges, "source", leaders), "target", leaders)
         edges = materialize(contracted.where(F.col("source") != F.col("target")).distinct())
         if edges.isEmpty():
             break
     components = levels.pop()
     while levels:
-        components = _follow(levels.pop(), "component", components)
+        components = follow(levels.pop(), "component", components)
     return components

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebox.functions.cricket import BALLS_PER_OVER, DEATH_FROM, MIDDLE_FROM
 from scorebox.operators.events import to_bronze
 from scorebox.plans import incremental
 from scorebox.plans.daily import Outputs
@@ -21,13 +22,21 @@ def tables(spark: SparkSession, lake_root: str) -> dict[str, Table]:
     }
 
 
-def apply_batch(arrivals: DataFrame, lake_root: str, batch: str, partitioned: bool = True) -> None:
+def apply_batch(
+    arrivals: DataFrame,
+    lake_root: str,
+    batch: str,
+    partitioned: bool = True,
+    middle_from: int = MIDDLE_FROM,
+    death_from: int = DEATH_FROM,
+    balls_per_over: int = BALLS_PER_OVER,
+) -> None:
     """Add one named batch of events to bronze, silver, the current deliveries and gold, each exactly once."""
     out = Outputs(lake_root)
     catalog.bronze(arrivals.sparkSession, out.bronze, partitioned).commit(to_bronze(arrivals), batch)
-    incremental.add_to_silver(arrivals, out.silver, batch, partitioned)
+    incremental.add_to_silver(arrivals, out.silver, batch, partitioned, middle_from, death_from)
     incremental.upsert_deliveries(arrivals, out.deliveries, out.unplaced_events, batch)
-    incremental.merge_into_gold(arrivals, out.gold, batch)
+    incremental.merge_into_gold(arrivals, out.gold, batch, middle_from, death_from, balls_per_over)
 
 
 def export_tables(spark: SparkSession, lake_root: str, export_root: str) -> dict[str, str]:
