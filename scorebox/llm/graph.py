@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from scorebox.functions.columns import fan_out
 from scorebox.functions.joins import lookup
-from scorebox.operators.components import connected_components
+from scorebox.operators.components import connected_components, follow
 from scorebox.llm.steps import stored
 
 
 def relabel(rows: DataFrame, labels: DataFrame, *names: str) -> DataFrame:
     """Replace the nodes in these columns by their label in a table of nodes and labels, if they have one."""
     for name in names:
-        labelled = lookup(rows, labels.toDF(name, "_label"), [name], "left")
-        rows = labelled.withColumn(name, F.coalesce("_label", name)).drop("_label")
+        rows = follow(rows, name, labels)
     return rows
 
 
