@@ -6,13 +6,29 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebox.llm.ragged import changes
 
 # Working arrays take some tens of times the text; at this size they stay close to the processor's cache.
 SLICE_BYTES = 1 << 18
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on, send Python 2 MB of rows at a time, unless the session's owner has chosen a size.
+
+    Spark's own limit suits short rows. With texts it makes both sides keep buffers of hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 << 20)
+
+
+def _release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
@@ -26,6 +42,7 @@ def sliced(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) ->
     """The same rows in batches that are never empty and are bounded by the size of their `text` column."""
     for batch in batches:
         yield from (batch[part] for part in _slices(batch["text"], slice_bytes))
+    _release_memory()
 
 
 def map_slices(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
@@ -43,7 +60,9 @@ def text_function(
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = _slices(columns[0], slice_bytes)
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+        result = pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+        _release_memory()
+        return result
 
     in_tasks = F.arrow_udf(apply, result_type)
     return lambda text, *others: in_tasks(F.make_valid_utf8(text), *others)
