@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scorebox.functions.columns import once
 from scorebox.llm import domains, inputs, jaccard_join, mixing, passages, pieces, toxicity
+from scorebox.llm.batches import prefer_small_batches
 from scorebox.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -17,17 +18,20 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier of the labelled documents finds more likely toxic than not; without labels, nothing."""
+    prefer_small_batches(spark)
     model = toxicity.fit(docs, inputs.labels(spark, sf_dir, "toxic"))
     return toxicity.drop_toxic(docs.select(DOCUMENT_COLUMNS), model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 80% Jaccard similarity on shingles of five words."""
+    prefer_small_batches(spark)
     return jaccard_join.drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), words=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has, and drop documents of which nothing is left."""
+    prefer_small_batches(spark)
     cut, was_cut = passages.cut_repeats(docs.select(DOCUMENT_COLUMNS)), F.col("removed_words") > 0
     n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", once(n_chars)).where(~was_cut | (F.col("n_chars") > 0)).select(DOCUMENT_COLUMNS)
@@ -42,6 +46,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """`doc_id, ids, starts, ends, n_tokens`: each document's pieces, and their byte spans in its text as cut."""
+    prefer_small_batches(spark)
     model = pieces.PieceModel.load(inputs.tokenizer_file(inputs.PIECE_MODEL))
     return pieces.encode(docs, model).withColumn("n_tokens", F.size("ids").cast("long"))
 
