@@ -20,7 +20,8 @@ from scorebox.llm.steps import labelled_sample, stored
 from scorebox.llm.text import GOLDEN_GAMMA
 from scorebox.sources.scratch import short_lived_scratch
 
-NGRAM_SIZES = (3, 4, 5)
+# Six characters tell a word that starts with a five-letter stem from one that merely contains it.
+NGRAM_SIZES = (3, 4, 5, 6)
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
 

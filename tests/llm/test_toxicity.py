@@ -29,7 +29,7 @@ def test_ratios_are_those_of_naive_bayes(spark):
     counts = [Counter(), Counter()]
     for body, toxic in texts:
         padded = f" {body or ''} ".lower().replace("\n", " ")
-        counts[toxic].update({padded[at : at + n] for n in (3, 4, 5) for at in range(len(padded) - n + 1)})
+        counts[toxic].update({padded[at : at + n] for n in (3, 4, 5, 6) for at in range(len(padded) - n + 1)})
     seen = counts[0].keys() | counts[1].keys()
     shares = [{gram: (side[gram] + 1) / (side.total() + len(seen)) for gram in seen} for side in counts]
     bodies, marks = zip(*texts, strict=True)
@@ -44,6 +44,17 @@ def test_an_insult_counts_in_any_case_inflection_and_place(spark, model):
     assert [predicted for _, predicted in rows_of(scored, "doc_id", "predicted")] == [1] * 3 + [0] * 5
 
 
+def test_a_stem_is_told_from_clean_words_that_hold_all_its_shorter_parts(spark):
+    def sentence(seed: int) -> str:
+        first, second, third = prose(seed, 3, "abc")
+        return f"zyxw{first} ozyxwi{second} {'zyxwi' * (seed % 2)}{third}"
+
+    texts = documents(spark, [sentence(seed) for seed in range(220)])
+    fitted = toxicity.fit(texts, labels(spark, [(seed, seed % 2) for seed in range(200)]))
+    unseen = toxicity.score(texts.where("doc_id >= 200"), fitted)
+    assert rows_of(unseen, "doc_id", "predicted") == [(seed, seed % 2) for seed in range(200, 220)]
+
+
 def test_odd_and_repeated_rows_keep_their_columns(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "vexjaw"), (50, "vexjaw"), (50, "vexjaw")]
     given = with_clashes(rows_with_ids(spark, rows), "score", "predicted", "label")
