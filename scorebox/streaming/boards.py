@@ -18,7 +18,7 @@ from scorebox.functions.cricket import (
     published_rate,
     rate,
 )
-from scorebox.functions.joins import stack
+from scorebox.functions.joins import lookup, stack
 from scorebox.functions.statistics import Z_THRESHOLD, is_extreme
 from scorebox.operators import alerts
 from scorebox.operators.ranking import QUALIFYING_BALLS_FACED, QUALIFYING_OVERS, TOP_PLACES, top_places
@@ -172,25 +172,13 @@ class LiveAlerts(StreamJob):
 class ChaseTracker(StreamJob):
     """Target, runs needed, balls left and required rate of every match with exactly two innings.
 
-    A third innings name means that several fixtures share the match id, and withdraws the row.
+    A third innings name means that several fixtures share the match id, and withdraws the row for good. So a
+    match's row keeps its three earliest innings, and a batch reads no more than those however busy the id is.
     """
 
     def __init__(self, spark: SparkSession, path: str, innings_balls: int = INNINGS_BALLS):
-        self.innings = Table(
-            spark,
-            f"{path}/innings",
-            "match_id string, inning string, began timestamp, runs long, balls long",
-            key=INNINGS_KEY,
-            layout=BY_MATCH,
-        )
-        chases = Table(
-            spark,
-            f"{path}/chases",
-            "match_id string, first_team string, chasing_team string, target long, runs long, runs_needed long,"
-            " balls_left long, required_rate double, is_chase boolean",
-            key=["match_id"],
-        )
-        super().__init__(spark, chases, self.innings)
+        columns = "match_id string, sides array<struct<began: timestamp, inning: string, runs: long, balls: long>>"
+        super().__init__(spark, Table(spark, f"{path}/sides", columns, ["match_id"], BY_MATCH))
         self.innings_balls = innings_balls
 
     def transform(self, events: DataFrame) -> DataFrame:
@@ -205,12 +193,16 @@ class ChaseTracker(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        changed = self.innings.commit(rows, batch).read_batch(batch)
-        innings = self.innings.matching(changed, ["match_id"])
-        side = F.struct("began", "inning", "runs", "balls")
-        matches = innings.groupBy("match_id").agg(
-            F.min(side).alias("first"), F.max(side).alias("second"), (F.count("*") == 2).alias("is_chase")
-        )
+        place = F.row_number().over(Window.partitionBy("match_id").orderBy("began", "inning"))
+        sides = F.sort_array(F.collect_list(F.struct("began", "inning", "runs", "balls"))).alias("sides")
+        with cached(rows):
+            earlier = self.output.matching(rows, ["match_id"]).select("match_id", F.inline("sides"))
+            innings = rows.unionByName(lookup(earlier, rows.select(*INNINGS_KEY), INNINGS_KEY, "left_anti"))
+            earliest = innings.withColumn("place", place).where("place <= 3")
+            self.output.commit(earliest.groupBy("match_id").agg(sides), batch)
+
+    def result(self) -> DataFrame:
+        both = {"first": F.get("sides", 0), "second": F.get("sides", 1)}
         target = F.col("first.runs") + 1
         needed = F.greatest(target - F.col("second.runs"), F.lit(0))
         left = F.greatest(self.innings_balls - F.col("second.balls"), F.lit(0))
@@ -223,10 +215,7 @@ class ChaseTracker(StreamJob):
             "balls_left": left,
             "required_rate": rate(needed, left),
         }
-        self.output.commit(matches.select("match_id", "is_chase", *named(chase)), batch)
-
-    def result(self) -> DataFrame:
-        return super().result().where("is_chase").drop("is_chase")
+        return super().result().where("size(sides) = 2").withColumns(both).select("match_id", *named(chase))
 
 
 class Leaderboard(StreamJob):

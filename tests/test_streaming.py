@@ -166,6 +166,16 @@ def test_a_late_ball_moves_a_wicket_and_a_correction_withdraws_it(spark, feed):
     assert rows_of(feed.run(job, message(1, ball=3))) == []
 
 
+def test_a_shared_match_id_withdraws_its_chase_and_keeps_three_innings_at_most(spark, feed):
+    job = boards.ChaseTracker(spark, feed.output)
+    feed.run(job, message(6, inning="Owls"), message(1, inning="Bats"), seconds=(100, 200))
+    chase = feed.run(job, message(2, inning="Bats"), seconds=(300,))
+    assert rows_of(chase, "first_team", "target", "runs", "balls_left") == [("Owls", 7, 3, 118)]
+    assert feed.run(job, *(message(inning=f"Side {number}") for number in range(20))).isEmpty()
+    assert feed.run(job, message(inning="Side 0"), message(inning="Bats")).isEmpty()
+    assert rows_of(job.output.read().selectExpr("size(sides) AS kept")) == [(3,)]
+
+
 def test_a_total_that_falls_and_rises_is_announced_once(spark, feed):
     job = timeline.Milestones(spark, feed.output)
     feed.run(job, message(49), message(1), message(-10))
