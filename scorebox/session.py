@@ -14,6 +14,9 @@ SCAN_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
+# On a local disk Hadoop puts a checksum file beside each data file. Parquet pages carry their own.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from scorebox import schemas
 from scorebox.functions.columns import blank_to_null
-from scorebox.session import SCAN_SETTINGS, defaults
+from scorebox.session import NO_CHECKSUM_FILES, SCAN_SETTINGS, defaults
 
 # Escaping can triple a value's length, and a folder name, column included, has 255 bytes.
 _LONGEST_FOLDER_VALUE = 80
@@ -18,9 +18,6 @@ _UNFIT_FOR_FOLDER = r"^__HIVE_DEFAULT_PARTITION__$|\._COPYING_$|\x00"
 # Keys are hashed to this many slots, which bounds the list of those that a batch of any size touches.
 KEY_SLOTS = 2**16
 
-# On a local disk Hadoop puts a checksum file beside each data file. Parquet pages carry their own.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
 
 def folder_value(value: Column) -> Column:
     """The value itself if it can name a folder, else its digest."""
@@ -47,7 +44,7 @@ class Layout:
 
     @property
     def write_options(self) -> dict[str, str]:
-        return _NO_CHECKSUM_FILES if self.partitioned else {}
+        return NO_CHECKSUM_FILES if self.partitioned else {}
 
     @property
     def write_settings(self) -> dict[str, str]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from scorebox.session import SCAN_SETTINGS, defaults, is_local
+from scorebox.session import NO_CHECKSUM_FILES, SCAN_SETTINGS, defaults, is_local
 from scorebox.sources.filesystem import Location
 
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
@@ -53,15 +53,16 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _short_lived_folder.reset(outer)
 
 
-def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, into: SparkSession | None = None, path: str | None = None) -> DataFrame:
     """Compute `rows` once and return them as a stored table, in their own session or `into` another.
 
     This cuts the lineage like a checkpoint. It also leaves Spark knowing the true size, so that a later
-    join broadcasts the table only if it is under the session's threshold.
+    join broadcasts the table only if it is under the session's threshold. For the table to outlive a
+    `short_lived_scratch` block, give it a `scratch_path` taken outside.
     """
-    path = scratch_path(rows.sparkSession, "step")
+    path = path or scratch_path(rows.sparkSession, "step")
     with defaults(rows.sparkSession, SCAN_SETTINGS):
-        rows.write.parquet(path)
+        rows.write.options(**NO_CHECKSUM_FILES).parquet(path)
     return (into or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
