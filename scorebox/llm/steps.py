@@ -23,11 +23,12 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 def _in_few_parts(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_NARROW_FILE
-    return rows.repartition(max(parts, spark.sparkContext.defaultParallelism))
+    most = max(parts, spark.sparkContext.defaultParallelism)
+    return rows.hint("rebalance", most).coalesce(most)
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """`materialize` for a table of ids and figures, in fewer files than there are partitions, but one for each core.
+    """`materialize` for a table of ids and figures, in fewer files than there are partitions, or one if it is small.
 
     A session's partitions are sized for texts. They would scatter such a table over files that cost more to
     open than to read.
@@ -43,9 +44,7 @@ def stores_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         spark = rows.sparkSession
         path = scratch_path(spark, job.__name__.strip("_"))
         with short_lived_scratch(spark), defaults(spark, _RELEASE_SHUFFLES):
-            result = job(rows, *args, **kwargs)
-            _in_few_parts(result).write.parquet(path)
-        return spark.read.schema(result.schema).parquet(path)
+            return materialize(_in_few_parts(job(rows, *args, **kwargs)), path=path)
 
     return run
 
