@@ -1,7 +1,9 @@
 """The work inside one task of the search for repeated passages: windows, the interval join and verification."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,12 @@ FINDINGS = (
     "doc_id long, passages array<struct<first_word: long, end_word: long, source_id: long>>,"
     " unsettled array<struct<first_word: long, digest: long>>"
 )
+PLACES = "doc_id long, position int, token long"
+PROBES = f"{PLACES}, first int, last int"
+PASSAGES = "doc_id long, first_word long, end_word long, source_id long"
+
+# Runs, or pairs of contexts, are worked through so many at a time, which keeps the arrays at a few megabytes.
+_AT_ONCE = 2_048
 
 
 def _columns(lists: pa.Array, *names: str) -> list[np.ndarray]:
@@ -39,14 +47,42 @@ def _by_row(row: np.ndarray, n_rows: int, **fields: np.ndarray) -> pa.ListArray:
     return to_lists(to_structs(**fields), np.searchsorted(row, np.arange(n_rows + 1)))
 
 
+def _uncut(words: Intervals, passages: pa.Array) -> Intervals:
+    """Each range of words from its first to its last outside its row's merged `passages`; reversed if there is none."""
+    row, first_word, end_word = _columns(passages, "first_word", "end_word")
+    opens, ends = (np.append(-1, row << POSITION_BITS | word) for word in (first_word, end_word))
+    origin = words.group << POSITION_BITS
+    first, last = origin + words.first, origin + words.last
+    at_first, at_last = np.searchsorted(opens, [first, last], "right") - 1
+    first, last = np.maximum(first, ends[at_first]), np.where(last < ends[at_last], opens[at_last] - 1, last)
+    return Intervals(words.group, first - origin, last - origin)
+
+
+class _Contexts(NamedTuple):
+    """The tokens around some places. Each context starts `offset` tokens into its text and `lead` before its place."""
+
+    row: np.ndarray
+    doc_id: np.ndarray
+    offset: np.ndarray
+    lead: np.ndarray
+    tokens: np.ndarray
+    bounds: np.ndarray
+
+
+def _contexts(lists: pa.Array) -> _Contexts:
+    row, doc_id, position, offset = _columns(lists, "doc_id", "position", "offset")
+    tokens, bounds = from_lists(from_lists(lists)[0].field("tokens"))
+    return _Contexts(row, doc_id, offset, position - offset, tokens.to_numpy().view(np.uint32), bounds)
+
+
 @dataclass(frozen=True)
 class PassageSearch:
     """What counts as a repeat, and how hard it is looked for.
 
     A token is a shingle of `shingle_words` words with A-Z in lower case. A run of `min_words` words is a repeat if
     its tokens, as a multiset, have a Jaccard similarity of `percent` or more with such a run of another document.
-    It is verified if `min_votes` of its `n_hashes` min-hashes point to that document. With the defaults, chance
-    hides a run at the threshold once in 150 times; a verbatim repeat is never missed.
+    It is verified if the two have `min_votes` of their `n_hashes` min-hashes in common, whoever else has those. With
+    the defaults, chance hides a run at the threshold once in 150 times; a verbatim repeat is never missed.
     """
 
     min_words: int = 50
@@ -66,6 +102,11 @@ class PassageSearch:
         """The tokens of the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def min_shared(self) -> int:
+        """The tokens that two runs of `width` have in common at the least if they are similar."""
+        return math.ceil(2 * self.width * self.percent / (100 + self.percent))
+
     def windows(self, part: pa.RecordBatch) -> dict:
         """`WINDOWS`. The reach to either side stops where no shortest passage around the centre can go."""
         tokens, bounds = hash_shingles(part["text"], self.shingle_words)
@@ -139,6 +180,109 @@ class PassageSearch:
             "unsettled": self._digests(part["doubtful"], tokens, bounds, verbatim),
         }
 
+    def places(self, part: pa.RecordBatch) -> dict:
+        """`PLACES`: the tokens of every run that starts in `min_votes` or more of its document's `hits`."""
+        tokens, bounds = hash_shingles(part["text"], self.shingle_words)
+        starts = Intervals(*_columns(part["hits"], "first", "last")).covered(self.min_votes)
+        row, first, last = starts._replace(last=starts.last + self.width - 1).covered()
+        row, position = np.repeat(row, last - first + 1), ranges(first, last - first + 1)
+        return {
+            "doc_id": part["doc_id"].take(row),
+            "position": position.astype(np.int32),
+            "token": tokens[bounds[row] + position].view(np.int64),
+        }
+
+    def probes(self, part: pa.RecordBatch) -> dict:
+        """`PROBES` from each document's `known` places, whose token occurs earlier, and the `passages` cut so far.
+
+        A similar run has `min_shared` of a run's n known tokens, and so one of the `n - min_shared + 1` rarest. Those
+        are the probes. To lengthen a single cut passage it must also have an uncut token, so these serve if they are
+        rarer. `first` and `last` enclose the words that a probe's runs could still add to the cut.
+        """
+        row, position, token, holders = _columns(part["known"], "position", "token", "holders")
+        opens, ends = self._possible_runs(row, position)
+        words = Intervals(row[opens], position[opens], position[ends - 1] + self.shingle_words - 1)
+        uncut = _uncut(words, part["passages"])
+        open_runs = np.flatnonzero(uncut.first <= uncut.last)
+
+        rest = _uncut(Intervals(row, position, position + self.shingle_words - 1), part["passages"])
+        is_cut, rank, steps = rest.first > rest.last, np.argsort(np.lexsort((token, holders))), np.arange(self.width)
+        first, last = np.full(len(row), POSITION_MASK), np.full(len(row), -1)
+        for runs in np.array_split(open_runs, len(open_runs) // _AT_ONCE + 1):
+            n_known = (ends[runs] - opens[runs])[:, None]
+            at, is_known = opens[runs, None] + np.minimum(steps, n_known - 1), steps < n_known
+            ranks, edges = np.where(is_known, rank[at], len(row)), is_known & ~is_cut[at]
+            rarest = ranks <= np.take_along_axis(np.sort(ranks), n_known - self.min_shared, 1)
+            cut_ends = np.where(is_cut[at], rest.first[at], 0)
+            spans_gap = (is_cut[at] & (cut_ends < cut_ends.max(1, keepdims=True))).any(1)
+            by_edges = ~spans_gap & ((holders[at] * edges).sum(1) < (holders[at] * rarest).sum(1))
+            run, step = np.nonzero(np.where(by_edges[:, None], edges, rarest))
+            chosen = at[run, step]
+            np.minimum.at(first, chosen, uncut.first[runs[run]])
+            np.maximum.at(last, chosen, uncut.last[runs[run]])
+        chosen = np.flatnonzero(last >= 0)
+        return {
+            "doc_id": part["doc_id"].take(row[chosen]),
+            "position": position[chosen].astype(np.int32),
+            "token": token[chosen],
+            "first": first[chosen].astype(np.int32),
+            "last": last[chosen].astype(np.int32),
+        }
+
+    def matches(self, part: pa.RecordBatch) -> Iterator[dict]:
+        """`PASSAGES` from each row's `probes` and its `holders` of the same token, which are in order of id.
+
+        A probe meets the earlier holders, more at each turn, until one repeats all that it could cut or none is left.
+        """
+        probes, holders = _contexts(part["probes"]), _contexts(part["holders"])
+        _, first, last = _columns(part["probes"], "first", "last")
+        ids = np.union1d(probes.doc_id, holders.doc_id)
+        ours, theirs = (side.row << POSITION_BITS | np.searchsorted(ids, side.doc_id) for side in (probes, holders))
+        next_holder, end, turn = np.searchsorted(holders.row, probes.row), np.searchsorted(theirs, ours), 1
+        while len(waiting := np.flatnonzero(next_holder < end)):
+            for some in np.array_split(waiting, math.ceil(len(waiting) * turn / _AT_ONCE)):
+                counts = np.minimum(end[some] - next_holder[some], turn)
+                probe, holder = np.repeat(some, counts), ranges(next_holder[some], counts)
+                next_holder[some] += counts
+                similar = self._similar_contexts(probes, probe, holders, holder)
+                alike = np.column_stack([probe[similar.group], similar.first, similar.last])
+                similar = similar.where(np.unique(alike, axis=0, return_index=True)[1])
+                probe, holder, end_word = probe[similar.group], holder[similar.group], similar.last + self.shingle_words
+                end[probe[(similar.first <= first[probe]) & (end_word > last[probe])]] = 0
+                yield {
+                    "doc_id": probes.doc_id[probe],
+                    "first_word": similar.first,
+                    "end_word": end_word,
+                    "source_id": holders.doc_id[holder],
+                }
+            turn = min(2 * turn, _AT_ONCE)
+
+    def _possible_runs(self, row: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The runs that would be cut if one source had all these sorted places, each as a half-open range of them."""
+        viable = Intervals(row, np.maximum(position - self.width + 1, 0), position).covered(self.min_shared)
+        starts = ranges(viable.group << POSITION_BITS | viable.first, viable.last - viable.first + 1)
+        opens, ends = np.searchsorted(row << POSITION_BITS | position, [starts, starts + self.width])
+        trimmed = Intervals(row[opens], position[opens], position[ends - 1])
+        merged = trimmed.covered()
+        is_long = trimmed.meets(merged.where(merged.last - merged.first + 1 >= self.width))
+        return opens[is_long], ends[is_long]
+
+    def _similar_contexts(
+        self, probes: _Contexts, probe: np.ndarray, holders: _Contexts, holder: np.ndarray
+    ) -> Intervals:
+        """For each pair of contexts, aligned at their places, the similar stretches of tokens in the probe's text."""
+        lengths = probes.bounds[probe + 1] - probes.bounds[probe]
+        edges = bounds_of(lengths)
+        pair, at = owners(edges), ranges(np.zeros_like(lengths), lengths)
+        ours, theirs = pair << POSITION_BITS | probes.tokens[probes.bounds[probe][pair] + at], np.full(len(pair), -1)
+        opens, ends = holders.bounds[holder], holders.bounds[holder + 1]
+        opposite = (opens + holders.lead[holder] - probes.lead[probe])[pair] + at
+        aligned = (opposite >= opens[pair]) & (opposite < ends[pair])
+        theirs[aligned] = pair[aligned] << POSITION_BITS | holders.tokens[opposite[aligned]]
+        similar = self._similar_stretches(ours, theirs, pair, ranges(edges[:-1], lengths - self.width + 1))
+        offset = probes.offset[probe[similar.group]]
+        return Intervals(similar.group, offset + at[similar.first], offset + at[similar.last])
+
     def _similar_stretches(
         self, ours: np.ndarray, theirs: np.ndarray, check: np.ndarray, starts: np.ndarray
     ) -> Intervals:
@@ -156,7 +300,7 @@ class PassageSearch:
         leaves = np.minimum(paired, partner[paired]) + 1
         size = len(ours) + 1
         shared = np.cumsum(np.bincount(enters, minlength=size) - np.bincount(leaves, minlength=size))
-        starts = starts[shared[starts] >= math.ceil(2 * self.width * self.percent / (100 + self.percent))]
+        starts = starts[shared[starts] >= self.min_shared]
         first, last = paired[np.searchsorted(paired, starts)], paired[np.searchsorted(paired, starts + self.width) - 1]
         merged = Intervals(check[starts], first, last).covered()
         return merged.where(merged.last - merged.first + 1 >= self.width)

@@ -7,6 +7,9 @@
 4. The source's tokens for each stretch are fetched, and the passages in it are verified one by one.
 5. A passage made of common phrases may have its min-hashes claimed by different earlier documents. Such stretches
    are compared by a digest of every passage in them, so that no verbatim repeat escapes.
+6. The first holder of a signature may be unlike a passage that a later holder nearly has. So what is still uncut is
+   looked for among all holders of its signatures: by its rarest tokens, one of which any similar passage must have.
+   Identical holders are verified once, and the pairs of a common token are spread over tiles.
 
 The first document with a passage keeps it, and repeats inside one document are left alone. Rows that share an id are
 one document, with the greatest of their texts. Rows without an id, and null or short texts, hold no repeats.
@@ -20,17 +23,20 @@ from pyspark.sql import functions as F
 from scorebox.functions.columns import sum_of
 from scorebox.functions.joins import lookup
 from scorebox.llm.batches import map_slices, text_function
-from scorebox.llm.passage_matching import CHECKS, FINDINGS, TOKENS, WINDOWS, PassageSearch
+from scorebox.llm.passage_matching import CHECKS, FINDINGS, PASSAGES, PLACES, PROBES, TOKENS, WINDOWS, PassageSearch
 from scorebox.llm.ragged import from_lists, owners, ranges, running_total
 from scorebox.llm.steps import attach, broadcast_if_small, one_row_per_id, stored, stores_result, with_ids
 from scorebox.llm.text import split_words, utf8_bytes
 from scorebox.sources.scratch import materialize
 
 STANDARD_SEARCH = PassageSearch()
+# With the tokens around them, so many places take under 400 kB.
+PLACES_PER_TILE = 500
 
 
 @stores_result
-def _checks(documents: DataFrame, search: PassageSearch) -> DataFrame:
+def _shared_windows(documents: DataFrame, search: PassageSearch) -> DataFrame:
+    """The windows whose signature recurs, each with its range of passage starts and the signature's first holder."""
     windows = materialize(map_slices(documents, search.windows, WINDOWS))
     firsts = windows.groupBy("signature").agg(
         F.count("*").alias("windows"),
@@ -38,14 +44,20 @@ def _checks(documents: DataFrame, search: PassageSearch) -> DataFrame:
         F.min_by("centre", F.when(~F.col("is_repeat"), F.col("doc_id"))).alias("source_centre"),
     )
     firsts = stored(firsts.where("windows > 1").drop("windows"))
-    later = windows.join(firsts, "signature").where("doc_id != source_id OR centre != source_centre")
-    hit = F.struct(
+    return windows.join(firsts, "signature").select(
+        "doc_id",
+        "signature",
         "source_id",
         (F.col("source_centre") - F.col("centre")).alias("shift"),
         (F.col("centre") - F.col("reach_left")).alias("first"),
         (F.col("centre") + F.col("reach_right") - search.width + 1).alias("last"),
     )
-    hits = later.groupBy("doc_id").agg(F.collect_list(hit).alias("hits"))
+
+
+@stores_result
+def _checks(shared: DataFrame, search: PassageSearch) -> DataFrame:
+    later = shared.where("doc_id != source_id OR shift != 0")
+    hits = later.groupBy("doc_id").agg(F.collect_list(F.struct("source_id", "shift", "first", "last")).alias("hits"))
     return hits.mapInArrow(lambda batches: (pa.record_batch(search.checks(batch)) for batch in batches), CHECKS)
 
 
@@ -74,6 +86,98 @@ def _verbatim_repeats(findings: DataFrame, search: PassageSearch) -> DataFrame:
     return repeats.select("doc_id", "first_word", F.col("first_word") + search.min_words, "source_id")
 
 
+def _merged(found: DataFrame) -> DataFrame:
+    reading_order = Window.partitionBy("doc_id").orderBy("first_word")
+    reached = F.max("end_word").over(reading_order.rangeBetween(Window.unboundedPreceding, -1))
+    found = found.withColumn("opens", F.when(reached.isNull() | (reached < F.col("first_word")), F.col("first_word")))
+    found = found.withColumn("first_word", F.max("opens").over(reading_order))
+    merged = found.groupBy("doc_id", "first_word").agg(F.max("end_word"), F.min("source_id"))
+    merged = merged.toDF("doc_id", "first_word", "end_word", "source_id")
+    return merged.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(merged.columns[1:]))).alias("passages"))
+
+
+@stores_result
+def _repeats_of_first_holders(documents: DataFrame, shared: DataFrame, search: PassageSearch) -> DataFrame:
+    findings = materialize(_findings(documents, _checks(shared, search), search))
+    return _merged(findings.select("doc_id", F.inline("passages")).union(_verbatim_repeats(findings, search)))
+
+
+@stores_result
+def _contested(shared: DataFrame, repeats: DataFrame, search: PassageSearch) -> DataFrame:
+    """`doc_id, hits`: the windows with an earlier holder that aren't wholly cut, and all their earlier holders."""
+    is_cut = F.exists(
+        "passages", lambda it: (it.first_word <= F.col("first")) & (it.end_word >= F.col("last") + search.min_words)
+    )
+    later = shared.where("source_id < doc_id").join(repeats, "doc_id", "left")
+    wanted = later.where(~F.coalesce(is_cut, F.lit(False))).groupBy("signature").agg(F.max("doc_id").alias("last_id"))
+    held = lookup(shared, wanted, ["signature"]).where("doc_id <= last_id")
+    hits = held.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("hits"))
+    return hits.where(F.size("hits") >= search.min_votes)
+
+
+@stores_result
+def _shared_places(documents: DataFrame, contested: DataFrame, search: PassageSearch) -> DataFrame:
+    """`PLACES` for the tokens that several contested documents have, with their count and their first holder."""
+    suspects = with_ids(documents, contested.select("doc_id")).join(contested, "doc_id")
+    places = materialize(map_slices(suspects, search.places, PLACES))
+    tokens = places.groupBy("token").agg(
+        F.count("*").alias("holders"), F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
+    )
+    return places.join(stored(tokens.where("source_id < last_id").drop("last_id")), "token")
+
+
+@stores_result
+def _probes(places: DataFrame, repeats: DataFrame, search: PassageSearch) -> DataFrame:
+    listed = F.sort_array(F.collect_list(F.struct("position", "token", "holders"))).alias("known")
+    known = places.where("source_id < doc_id").groupBy("doc_id").agg(listed).join(repeats, "doc_id", "left")
+    return known.mapInArrow(lambda batches: (pa.record_batch(search.probes(batch)) for batch in batches), PROBES)
+
+
+def _with_contexts(documents: DataFrame, places: DataFrame, search: PassageSearch) -> DataFrame:
+    """Add `tokens`, which begin at `offset`: those of every run through a place, and of the runs that touch these."""
+    texts = map_slices(with_ids(documents, places.select("doc_id").distinct()), search.tokens, TOKENS)
+    position, offset, reach = F.col("position"), F.col("offset"), 2 * search.width - 1
+    places = places.withColumn("offset", F.greatest(position - reach, F.lit(0)))
+    around = F.slice("tokens", offset + 1, position + reach + 1 - offset)
+    return places.join(texts.toDF("doc_id", "tokens"), "doc_id").withColumn("tokens", around)
+
+
+def _tile_pairs(probes: DataFrame, holders: DataFrame) -> DataFrame:
+    """Lists of `probes` and of `holders`, so that each two places with one token meet in just one row."""
+    sides = {"probes": probes, "holders": holders}
+    n_tiles = F.ceil(F.count("*") / PLACES_PER_TILE)
+    ours, theirs = (places.groupBy("token").agg(n_tiles.alias(f"{name}_tiles")) for name, places in sides.items())
+    sizes = stored(ours.join(theirs, "token"))
+
+    def tiles(name: str, other: str) -> DataFrame:
+        tile = F.pmod(F.xxhash64("doc_id", "position"), F.col(f"{name}_tiles")).alias(f"{name}_tile")
+        place = F.struct("doc_id", *sides[name].drop("doc_id", "token").columns)
+        groups = lookup(sides[name], sizes, ["token"]).groupBy("token", f"{other}_tiles", tile)
+        partner = F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1))
+        return groups.agg(F.sort_array(F.collect_list(place)).alias(name)).withColumn(f"{other}_tile", partner)
+
+    keys = ["token", "probes_tile", "holders_tile"]
+    return tiles("probes", "holders").join(tiles("holders", "probes"), keys).select(*sides)
+
+
+@stores_result
+def _repeats_of_other_holders(
+    documents: DataFrame, shared: DataFrame, repeats: DataFrame, search: PassageSearch
+) -> DataFrame:
+    places = _shared_places(documents, _contested(shared, repeats, search), search)
+    probes = _probes(places, repeats, search)
+    wanted = probes.groupBy("token").agg(F.max("doc_id").alias("last_id"))
+    held = lookup(places, wanted, ["token"]).where("doc_id <= last_id").select("doc_id", "position", "token")
+    held = stored(held.join(probes, held.columns, "left"))
+    contexts = materialize(_with_contexts(documents, held, search))
+    identical = contexts.groupBy("token", "tokens", F.col("position") - F.col("offset"))
+    holders = identical.agg(F.min(F.struct("doc_id", "position", "offset")).alias("earliest"))
+    pairs = _tile_pairs(contexts.where("first IS NOT NULL"), holders.select("token", "earliest.*", "tokens"))
+    return pairs.mapInArrow(
+        lambda batches: (pa.record_batch(found) for batch in batches for found in search.matches(batch)), PASSAGES
+    )
+
+
 @stores_result
 def find_repeats(documents: DataFrame, search: PassageSearch = STANDARD_SEARCH) -> DataFrame:
     """`doc_id, passages` for each document that repeats an earlier one in part or whole.
@@ -82,16 +186,10 @@ def find_repeats(documents: DataFrame, search: PassageSearch = STANDARD_SEARCH)
     that it was matched with. Passages that touch are merged, and they come in reading order.
     """
     documents = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id"))
-    findings = materialize(_findings(documents, _checks(documents, search), search))
-    found = findings.select("doc_id", F.inline("passages")).union(_verbatim_repeats(findings, search))
-
-    reading_order = Window.partitionBy("doc_id").orderBy("first_word")
-    reached = F.max("end_word").over(reading_order.rangeBetween(Window.unboundedPreceding, -1))
-    found = found.withColumn("opens", F.when(reached.isNull() | (reached < F.col("first_word")), F.col("first_word")))
-    found = found.withColumn("first_word", F.max("opens").over(reading_order))
-    merged = found.groupBy("doc_id", "first_word").agg(F.max("end_word"), F.min("source_id"))
-    merged = merged.toDF("doc_id", "first_word", "end_word", "source_id")
-    return merged.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(merged.columns[1:]))).alias("passages"))
+    shared = _shared_windows(documents, search)
+    repeats = _repeats_of_first_holders(documents, shared, search)
+    further = _repeats_of_other_holders(documents, shared, repeats, search)
+    return _merged(repeats.select("doc_id", F.inline("passages")).union(further))
 
 
 def _without(texts: pa.Array, passages: pa.Array) -> pa.Array:

@@ -36,6 +36,34 @@ def verbatim_repeats(texts: dict[int, str], length: int) -> dict[int, set[int]]:
     return repeated
 
 
+def near_repeats(texts: list[list[str]]) -> dict[int, set[int]]:
+    """The words to cut at 80%, from laying each text beside every earlier one at every shift that aligns a shingle."""
+    shingles = [list(zip(*(words[step:] for step in range(5)), strict=False)) for words in texts]
+    places, repeated = {}, {doc_id: set() for doc_id in range(len(texts))}
+    for doc_id, ours in enumerate(shingles):
+        aligned = {}
+        for at, shingle in enumerate(ours):
+            for source, there in places.get(shingle, []):
+                aligned.setdefault((source, there - at), []).append(at)
+        for equal in aligned.values():
+            runs = ([at for at in equal if start <= at < start + 46] for start in range(len(ours) - 45))
+            similar = (run for run in runs if 100 * len(run) >= 80 * (92 - len(run)))
+            covered = {at for run in similar for at in range(run[0], run[-1] + 1)}
+            for start in covered:
+                if covered.issuperset(range(start, start + 46)):
+                    repeated[doc_id].update(range(start, start + 50))
+        for at, shingle in enumerate(ours):
+            places.setdefault(shingle, []).append((doc_id, at))
+    return repeated
+
+
+def decoys_of(words: list[str]) -> list[list[str]]:
+    """Made-up texts that claim the min-hashes of `words` without being like them."""
+    return [words[start : start + 5] * 12 for start in range(len(words) - 4)] + [
+        words[start : start + 6] * 10 for start in range(len(words) - 5)
+    ]
+
+
 def removed(row) -> set[int]:
     return {at for passage in row.passages for at in range(passage.first_word, passage.end_word)}
 
@@ -89,6 +117,37 @@ def test_a_repeat_is_found_although_earlier_documents_claim_all_its_hashes(spark
     assert rows_of(found) == [(51, [(0, 55, 50)])]
 
 
+def test_a_near_repeat_is_found_although_earlier_documents_claim_all_its_hashes(spark):
+    shared = prose(0, 55)
+    decoys = [shared[start : start + 6] * 10 for start in range(50)]
+    found = passages.find_repeats(documents(spark, [*decoys, prose(1, 9) + shared, edited(shared, 27) + prose(2, 9)]))
+    assert rows_of(found) == [(51, [(0, 55, 50)])]
+
+
+def test_near_repeats_behind_decoys_and_older_variants_match_brute_force(spark):
+    texts = []
+    for seed in range(40):
+        shared = prose(seed, 70 + seed)
+        texts += [*decoys_of(shared), edited(shared, *range(0, len(shared), 19)), prose(100 + seed, 30) + shared[:47]]
+        texts += [prose(200 + seed, seed) + shared, edited(shared, 15 + seed) + prose(300 + seed, seed)]
+    expected = {doc_id: words for doc_id, words in near_repeats(texts).items() if words}
+    found = {row.doc_id: removed(row) for row in passages.find_repeats(documents(spark, texts)).collect()}
+    assert len(expected) >= 40
+    assert found == expected
+
+
+def test_the_one_similar_holder_is_found_in_whichever_tile_it_lies(spark, monkeypatch):
+    monkeypatch.setattr(passages, "PLACES_PER_TILE", 3)
+    shared = prose(0, 55)
+    fragments = [shared[start : start + 30] + prose(start + 1, 25) for start in range(26)]
+    older = [*fragments, *fragments, *decoys_of(shared)]
+    copies = [edited(shared, 27), [*shared[:15], "inserted", *shared[15:]], shared[:38] + shared[39:]]
+    found = passages.find_repeats(documents(spark, [*older, shared, *copies]))
+    verbatim = [(len(fragments) + at, [(0, 55, at)]) for at in range(len(fragments))]
+    near = [(len(older) + at, [(0, len(copy), len(older))]) for at, copy in enumerate(copies, 1)]
+    assert rows_of(found) == verbatim + near
+
+
 @pytest.mark.parametrize("search", [PassageSearch(12, 2, 100, 4, 2), PassageSearch(10, 3, 80, 3, 3)])
 def test_no_verbatim_repeat_is_missed_among_common_phrases(spark, monkeypatch, search):
     monkeypatch.setattr(steps, "BROADCAST_VALUES", 0)
