@@ -35,6 +35,9 @@ PASSAGES = "doc_id long, first_word long, end_word long, source_id long"
 
 # Runs, or pairs of contexts, are worked through so many at a time, which keeps the arrays at a few megabytes.
 _AT_ONCE = 2_048
+_CANDIDATES_AT_ONCE = 1 << 18
+# The bound on shared tokens takes all tokens of a class for equal, which can only let more pairs through.
+_TOKEN_CLASSES = 1 << 12
 
 
 def _columns(lists: pa.Array, *names: str) -> list[np.ndarray]:
@@ -68,6 +71,17 @@ class _Contexts(NamedTuple):
     tokens: np.ndarray
     bounds: np.ndarray
 
+    def filled(self, which: np.ndarray, reach: int) -> np.ndarray:
+        """For some contexts, whether they have a token at each step from `reach` before their place to as far after."""
+        at = np.arange(-reach, reach + 1) + self.lead[which, None]
+        return (at >= 0) & (at < (self.bounds[which + 1] - self.bounds[which])[:, None])
+
+    def aligned(self, which: np.ndarray, reach: int) -> np.ndarray:
+        """The tokens at those steps for consecutive contexts, and 0 where there is none."""
+        tokens = np.zeros((len(which), 2 * reach + 1), np.uint32)
+        tokens[self.filled(which, reach)] = self.tokens[self.bounds[which[0]] : self.bounds[which[-1] + 1]]
+        return tokens
+
 
 def _contexts(lists: pa.Array) -> _Contexts:
     row, doc_id, position, offset = _columns(lists, "doc_id", "position", "offset")
@@ -75,6 +89,45 @@ def _contexts(lists: pa.Array) -> _Contexts:
     return _Contexts(row, doc_id, offset, position - offset, tokens.to_numpy().view(np.uint32), bounds)
 
 
+def _earlier_twins(tokens: np.ndarray) -> np.ndarray:
+    """Where each token of each row stood last and where first. The row's length if it is new there."""
+    size = tokens.shape[1]
+    ordered = np.sort(tokens.astype(np.int64) << POSITION_BITS | np.arange(size))
+    order, is_new = ordered & POSITION_MASK, np.ones(tokens.shape, bool)
+    is_new[:, 1:] = np.diff(ordered >> POSITION_BITS) != 0
+    first = np.take_along_axis(order, np.maximum.accumulate(is_new * np.arange(size), 1), 1)
+    twins = np.empty((2, *tokens.shape), np.int64)
+    twins[:, np.arange(len(tokens))[:, None], order] = np.where(is_new, size, [np.roll(order, 1, 1), first])
+    return twins
+
+
+def _may_pair(
+    own: np.ndarray, is_token: np.ndarray, twins: np.ndarray, opposite: np.ndarray, holds: np.ndarray
+) -> np.ndarray:
+    """By probe, step and holder, true at least where verification would pair the probe's token.
+
+    It must equal the one `opposite`, or else the holder must have it and all its earlier twins must equal theirs.
+    """
+    equal = np.ones((len(own), own.shape[1] + 1, opposite.shape[1]), bool)
+    np.equal(own.astype(np.uint8)[:, :, None], opposite, out=equal[:, :-1])
+    equal[:, :-1][~is_token] = True
+    paired = holds[own % _TOKEN_CLASSES]
+    for twin in twins:
+        paired &= equal[np.arange(len(own))[:, None], twin]
+    paired |= equal[:, :-1]
+    paired[~is_token] = False
+    return paired
+
+
+def _sliding_sums(values: np.ndarray, width: int) -> np.ndarray:
+    """The sums of every `width` neighbours along the second axis."""
+    if width == 1:
+        return values
+    halves = _sliding_sums(values, width // 2)
+    doubled = halves[:, : -(width // 2)] + halves[:, width // 2 :]
+    return doubled[:, :-1] + values[:, width - 1 :] if width % 2 else doubled
+
+
 @dataclass(frozen=True)
 class PassageSearch:
     """What counts as a repeat, and how hard it is looked for.
@@ -102,6 +155,11 @@ class PassageSearch:
         """The tokens of the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def reach(self) -> int:
+        """The tokens of a context to either side of its place."""
+        return 2 * self.width - 1
+
     @property
     def min_shared(self) -> int:
         """The tokens that two runs of `width` have in common at the least if they are similar."""
@@ -233,29 +291,65 @@ class PassageSearch:
         """`PASSAGES` from each row's `probes` and its `holders` of the same token, which are in order of id.
 
         A probe meets the earlier holders, more at each turn, until one repeats all that it could cut or none is left.
+        Only the pairs that pass a cheap bound on their shared tokens are verified.
         """
         probes, holders = _contexts(part["probes"]), _contexts(part["holders"])
         _, first, last = _columns(part["probes"], "first", "last")
-        ids = np.union1d(probes.doc_id, holders.doc_id)
-        ours, theirs = (side.row << POSITION_BITS | np.searchsorted(ids, side.doc_id) for side in (probes, holders))
-        next_holder, end, turn = np.searchsorted(holders.row, probes.row), np.searchsorted(theirs, ours), 1
-        while len(waiting := np.flatnonzero(next_holder < end)):
-            for some in np.array_split(waiting, math.ceil(len(waiting) * turn / _AT_ONCE)):
-                counts = np.minimum(end[some] - next_holder[some], turn)
-                probe, holder = np.repeat(some, counts), ranges(next_holder[some], counts)
-                next_holder[some] += counts
-                similar = self._similar_contexts(probes, probe, holders, holder)
-                alike = np.column_stack([probe[similar.group], similar.first, similar.last])
-                similar = similar.where(np.unique(alike, axis=0, return_index=True)[1])
-                probe, holder, end_word = probe[similar.group], holder[similar.group], similar.last + self.shingle_words
-                end[probe[(similar.first <= first[probe]) & (end_word > last[probe])]] = 0
-                yield {
-                    "doc_id": probes.doc_id[probe],
-                    "first_word": similar.first,
-                    "end_word": end_word,
-                    "source_id": holders.doc_id[holder],
-                }
-            turn = min(2 * turn, _AT_ONCE)
+        turn_of = np.log2(np.arange(len(holders.row)) - np.searchsorted(holders.row, holders.row) + 1).astype(np.int8)
+        is_settled = np.zeros(len(first), bool)
+        for ours, theirs in self._candidates(probes, holders):
+            turns = turn_of[theirs]
+            for turn in np.unique(turns):
+                waiting = np.flatnonzero((turns == turn) & ~is_settled[ours])
+                for start in range(0, len(waiting), _AT_ONCE):
+                    probe, holder = (side[waiting[start : start + _AT_ONCE]] for side in (ours, theirs))
+                    similar = self._similar_contexts(probes, probe, holders, holder)
+                    alike = np.column_stack([probe[similar.group], similar.first, similar.last])
+                    similar = similar.where(np.unique(alike, axis=0, return_index=True)[1])
+                    probe, end_word = probe[similar.group], similar.last + self.shingle_words
+                    is_settled[probe[(similar.first <= first[probe]) & (end_word > last[probe])]] = True
+                    yield {
+                        "doc_id": probes.doc_id[probe],
+                        "first_word": similar.first,
+                        "end_word": end_word,
+                        "source_id": holders.doc_id[holder[similar.group]],
+                    }
+
+    def _candidates(self, probes: _Contexts, holders: _Contexts) -> Iterator[np.ndarray]:
+        """Probes above the earlier holders of their row that may be similar, in lots of bounded size."""
+        found, n_found = [], 0
+        for row in np.unique(probes.row):
+            ours, theirs = (np.arange(*np.searchsorted(side.row, [row, row + 1])) for side in (probes, holders))
+            n_earlier = np.searchsorted(holders.doc_id[theirs], probes.doc_id[ours])
+            if not n_earlier.any():
+                continue
+            theirs = theirs[: n_earlier.max()]
+            own, opposite = probes.aligned(ours, self.reach), holders.aligned(theirs, self.reach)
+            holds = np.zeros((_TOKEN_CLASSES, len(theirs)), bool)
+            holds[opposite % _TOKEN_CLASSES, np.arange(len(theirs))[:, None]] = True
+            opposite, twins = opposite.T.astype(np.uint8, order="C"), _earlier_twins(own)
+            is_token, step = probes.filled(ours, self.reach), math.ceil(_AT_ONCE / len(theirs))
+            for start in range(0, len(ours), step):
+                some = slice(start, start + step)
+                n = n_earlier[some].max()
+                may_pair = _may_pair(own[some], is_token[some], twins[:, some], opposite[:, :n], holds[:, :n])
+                probe, holder = self._with_long_stretch(may_pair)
+                found.append(np.stack([ours[some][probe], theirs[holder]])[:, holder < n_earlier[some][probe]])
+                n_found += found[-1].shape[1]
+            if n_found >= _CANDIDATES_AT_ONCE:
+                yield np.hstack(found)
+                found, n_found = [], 0
+        if found:
+            yield np.hstack(found)
+
+    def _with_long_stretch(self, may_pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probes and holders with a similar run that opens on a paired token, and one no earlier that ends so."""
+        is_similar = _sliding_sums(may_pair.astype(np.min_scalar_type(self.width)), self.width) >= self.min_shared
+        probe, holder = np.nonzero(is_similar.any(1))
+        is_similar, paired = is_similar[probe, :, holder], may_pair[probe, :, holder]
+        has_opened = np.logical_or.accumulate(is_similar & paired[:, : is_similar.shape[1]], 1)
+        is_long = (has_opened & is_similar & paired[:, self.width - 1 :]).any(1)
+        return probe[is_long], holder[is_long]
 
     def _possible_runs(self, row: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The runs that would be cut if one source had all these sorted places, each as a half-open range of them."""

@@ -9,7 +9,8 @@
    are compared by a digest of every passage in them, so that no verbatim repeat escapes.
 6. The first holder of a signature may be unlike a passage that a later holder nearly has. So what is still uncut is
    looked for among all holders of its signatures: by its rarest tokens, one of which any similar passage must have.
-   Identical holders are verified once, and the pairs of a common token are spread over tiles.
+   Identical holders are verified once, and the pairs of a common token are spread over tiles, where a bound on their
+   shared tokens spares most of them the verification.
 
 The first document with a passage keeps it, and repeats inside one document are left alone. Rows that share an id are
 one document, with the greatest of their texts. Rows without an id, and null or short texts, hold no repeats.
@@ -34,6 +35,11 @@ STANDARD_SEARCH = PassageSearch()
 PLACES_PER_TILE = 500
 
 
+def _hashed(table: DataFrame) -> DataFrame:
+    """A table of numbers, to be joined without sorting the many rows that look it up."""
+    return broadcast_if_small(stored(table), otherwise="shuffle_hash")
+
+
 @stores_result
 def _shared_windows(documents: DataFrame, search: PassageSearch) -> DataFrame:
     """The windows whose signature recurs, each with its range of passage starts and the signature's first holder."""
@@ -44,7 +50,7 @@ def _shared_windows(documents: DataFrame, search: PassageSearch) -> DataFrame:
         F.min_by("centre", F.when(~F.col("is_repeat"), F.col("doc_id"))).alias("source_centre"),
     )
     firsts = stored(firsts.where("windows > 1").drop("windows"))
-    return windows.join(firsts, "signature").select(
+    return windows.join(firsts.hint("shuffle_hash"), "signature").select(
         "doc_id",
         "signature",
         "source_id",
@@ -82,7 +88,8 @@ def _findings(documents: DataFrame, checks: DataFrame, search: PassageSearch) ->
 def _verbatim_repeats(findings: DataFrame, search: PassageSearch) -> DataFrame:
     runs = findings.select("doc_id", F.inline("unsettled"))
     holders = runs.groupBy("digest").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-    repeats = lookup(runs, holders.where("source_id < last_id"), ["digest"]).where("source_id < doc_id")
+    holders = holders.where("source_id < last_id").hint("shuffle_hash")
+    repeats = lookup(runs, holders, ["digest"]).where("source_id < doc_id")
     return repeats.select("doc_id", "first_word", F.col("first_word") + search.min_words, "source_id")
 
 
@@ -108,9 +115,9 @@ def _contested(shared: DataFrame, repeats: DataFrame, search: PassageSearch) ->
     is_cut = F.exists(
         "passages", lambda it: (it.first_word <= F.col("first")) & (it.end_word >= F.col("last") + search.min_words)
     )
-    later = shared.where("source_id < doc_id").join(repeats, "doc_id", "left")
+    later = shared.where("source_id < doc_id").join(repeats.hint("shuffle_hash"), "doc_id", "left")
     wanted = later.where(~F.coalesce(is_cut, F.lit(False))).groupBy("signature").agg(F.max("doc_id").alias("last_id"))
-    held = lookup(shared, wanted, ["signature"]).where("doc_id <= last_id")
+    held = lookup(shared, _hashed(wanted), ["signature"]).where("doc_id <= last_id")
     hits = held.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("hits"))
     return hits.where(F.size("hits") >= search.min_votes)
 
@@ -123,7 +130,7 @@ def _shared_places(documents: DataFrame, contested: DataFrame, search: PassageSe
     tokens = places.groupBy("token").agg(
         F.count("*").alias("holders"), F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
     )
-    return places.join(stored(tokens.where("source_id < last_id").drop("last_id")), "token")
+    return places.join(stored(tokens.where("source_id < last_id").drop("last_id")).hint("shuffle_hash"), "token")
 
 
 @stores_result
@@ -136,7 +143,7 @@ def _probes(places: DataFrame, repeats: DataFrame, search: PassageSearch) -> Dat
 def _with_contexts(documents: DataFrame, places: DataFrame, search: PassageSearch) -> DataFrame:
     """Add `tokens`, which begin at `offset`: those of every run through a place, and of the runs that touch these."""
     texts = map_slices(with_ids(documents, places.select("doc_id").distinct()), search.tokens, TOKENS)
-    position, offset, reach = F.col("position"), F.col("offset"), 2 * search.width - 1
+    position, offset, reach = F.col("position"), F.col("offset"), search.reach
     places = places.withColumn("offset", F.greatest(position - reach, F.lit(0)))
     around = F.slice("tokens", offset + 1, position + reach + 1 - offset)
     return places.join(texts.toDF("doc_id", "tokens"), "doc_id").withColumn("tokens", around)
@@ -167,7 +174,7 @@ def _repeats_of_other_holders(
     places = _shared_places(documents, _contested(shared, repeats, search), search)
     probes = _probes(places, repeats, search)
     wanted = probes.groupBy("token").agg(F.max("doc_id").alias("last_id"))
-    held = lookup(places, wanted, ["token"]).where("doc_id <= last_id").select("doc_id", "position", "token")
+    held = lookup(places, _hashed(wanted), ["token"]).where("doc_id <= last_id").select("doc_id", "position", "token")
     held = stored(held.join(probes, held.columns, "left"))
     contexts = materialize(_with_contexts(documents, held, search))
     identical = contexts.groupBy("token", "tokens", F.col("position") - F.col("offset"))

@@ -4,11 +4,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from scorebox.llm import passages, queries, steps
+from scorebox.llm import passage_matching, passages, queries, steps
 from scorebox.llm.compact_windows import Intervals, compact_windows
 from scorebox.llm.passage_matching import PassageSearch
 from scorebox.llm.ragged import bounds_of
@@ -64,6 +65,16 @@ def decoys_of(words: list[str]) -> list[list[str]]:
     ]
 
 
+def tile_of(texts: list[list[int]], positions: list[int], search: PassageSearch) -> pa.RecordBatch:
+    """One row in which a place in each list of tokens is both a probe and a holder."""
+    places = []
+    for doc_id, (tokens, at) in enumerate(zip(texts, positions, strict=True)):
+        offset = max(at - 2 * search.width + 1, 0)
+        around = np.array(tokens[offset : at + 2 * search.width], np.int32)
+        places.append(dict(doc_id=doc_id, position=at, offset=offset, tokens=around, first=0, last=10_000))
+    return pa.record_batch({"probes": [places], "holders": [places]})
+
+
 def removed(row) -> set[int]:
     return {at for passage in row.passages for at in range(passage.first_word, passage.end_word)}
 
@@ -148,6 +159,38 @@ def test_the_one_similar_holder_is_found_in_whichever_tile_it_lies(spark, monkey
     assert rows_of(found) == verbatim + near
 
 
+def test_texts_that_share_only_a_short_refrain_are_not_verified_pair_by_pair(monkeypatch):
+    rng, search, verified = random.Random(0), PassageSearch(), []
+    refrain, verify = rng.sample(range(2**31), 4), PassageSearch._similar_contexts
+    texts = [rng.sample(range(2**31), 60) + refrain * (4 + n % 5) + rng.sample(range(2**31), 60) for n in range(200)]
+
+    def counting(self, probes, probe, holders, holder):
+        verified.extend(probe)
+        return verify(self, probes, probe, holders, holder)
+
+    monkeypatch.setattr(PassageSearch, "_similar_contexts", counting)
+    found = list(search.matches(tile_of([*texts, texts[150]], [64] * 201, search)))
+    assert [pair for it in found for pair in zip(it["doc_id"], it["source_id"], strict=True)] == [(200, 150)]
+    assert len(verified) < len(texts)
+
+
+@pytest.mark.parametrize("search", [PassageSearch(), PassageSearch(12, 2, 100), PassageSearch(9, 3, 50)])
+@pytest.mark.parametrize("period", [1, 3, 7, 200])
+def test_the_bound_keeps_every_pair_that_verification_accepts(search, period):
+    rng, texts = random.Random(period), []
+    base = (rng.sample(range(-(2**31), 2**31), period) * 200)[: 4 * search.width]
+    for _ in range(80):
+        text = base[: rng.randrange(2 * search.width, len(base))]
+        for at in rng.choices(range(len(text)), k=rng.randrange(7)):
+            text[at : at + rng.randrange(2)] = rng.choices([0, rng.randrange(2**31), *base[:2]], k=rng.randrange(3))
+        texts.append(text)
+    tile = tile_of(texts, [search.width - rng.randrange(3) for _ in texts], search)
+    contexts, (probe, holder) = passage_matching._contexts(tile["probes"]), np.tril_indices(len(texts), -1)
+    accepted = search._similar_contexts(contexts, probe, contexts, holder).group
+    kept = {pair for lot in search._candidates(contexts, contexts) for pair in zip(*lot, strict=True)}
+    assert len(accepted) and kept.issuperset(zip(probe[accepted], holder[accepted], strict=True))
+
+
 @pytest.mark.parametrize("search", [PassageSearch(12, 2, 100, 4, 2), PassageSearch(10, 3, 80, 3, 3)])
 def test_no_verbatim_repeat_is_missed_among_common_phrases(spark, monkeypatch, search):
     monkeypatch.setattr(steps, "BROADCAST_VALUES", 0)
