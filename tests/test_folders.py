@@ -73,3 +73,16 @@ def test_an_interrupted_write_shows_no_rows_and_can_run_again(table, rows):
         table.overwrite(many)
     assert not list(Path(table.path).iterdir())
     assert (table.overwrite(many).read().count(), len(table.read().inputFiles())) == (25_000, 1)
+
+
+def test_compaction_reads_the_small_files_once(spark, table, rows, monkeypatch, discovered):
+    appended, load = Table(spark, table.path, COLUMNS, layout=table.layout), Layout.load
+    for value in range(4):
+        appended.commit(rows(("a", "Reds", value), ("b", "Reds", value)), f"batch {value}")
+    reads = spark.sparkContext.accumulator(0)
+    noted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(Layout, "load", lambda *arguments, **options: load(*arguments, **options).where(noted()))
+    appended.compact()
+    assert reads.value == 8 + 8
+    assert rows_of(appended.read()) == [(name, "Reds", value) for name in "ab" for value in range(4)]
+    assert not discovered
