@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from scorebox.queries import medallion
 from scorebox.sources import folders
 from scorebox.sources.layout import Layout
 from scorebox.sources.scratch import small_table
 from scorebox.sources.tables import Table
-from tests.builders import rows_of
+from tests.builders import event, rows_of, write_tables
 from tests.faults import Crash, crash_in
 from tests.oddities import ODD_TEXTS
 
@@ -86,3 +87,9 @@ def test_compaction_reads_the_small_files_once(spark, table, rows, monkeypatch,
     assert reads.value == 8 + 8
     assert rows_of(appended.read()) == [(name, "Reds", value) for name in "ab" for value in range(4)]
     assert not discovered
+
+
+def test_the_daily_run_leaves_no_folder_to_discovery(spark, tmp_path, discovered):
+    data = write_tables(tmp_path / "data", ball_events=[event(4, match_id="007"), event(2, match_id="7")])
+    assert ("silver", 2, 2, 6) in rows_of(medallion.daily_batch_run(spark, data))
+    assert not discovered
