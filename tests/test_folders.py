@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from scorebox.queries import medallion
+from scorebox.queries import medallion, upkeep
 from scorebox.sources import folders
 from scorebox.sources.layout import Layout
 from scorebox.sources.scratch import small_table
@@ -93,3 +93,10 @@ def test_the_daily_run_leaves_no_folder_to_discovery(spark, tmp_path, discovered
     data = write_tables(tmp_path / "data", ball_events=[event(4, match_id="007"), event(2, match_id="7")])
     assert ("silver", 2, 2, 6) in rows_of(medallion.daily_batch_run(spark, data))
     assert not discovered
+
+
+def test_a_refresh_of_silver_leaves_no_folder_to_discovery(spark, tmp_path, discovered):
+    data = write_tables(tmp_path / "data", ball_events=[event(4)], ball_arrivals=[event(2), event(1, match_id="")])
+    found = rows_of(upkeep.silver_incremental_refresh(spark, data), "match_id", "deliveries", "added", "total_runs")
+    assert found == [(None, 1, 1, 1), ("7", 2, 1, 6)]
+    assert not discovered
