@@ -6,12 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from scorebox.queries import medallion, upkeep
+from scorebox.queries import live, medallion, upkeep
 from scorebox.sources import folders
 from scorebox.sources.layout import Layout
 from scorebox.sources.scratch import small_table
 from scorebox.sources.tables import Table
-from tests.builders import event, rows_of, write_tables
+from tests.builders import event, message, record, rows_of, write_tables
 from tests.faults import Crash, crash_in
 from tests.oddities import ODD_TEXTS
 
@@ -100,3 +100,9 @@ def test_a_refresh_of_silver_leaves_no_folder_to_discovery(spark, tmp_path, disc
     found = rows_of(upkeep.silver_incremental_refresh(spark, data), "match_id", "deliveries", "added", "total_runs")
     assert found == [(None, 1, 1, 1), ("7", 2, 1, 6)]
     assert not discovered
+
+
+def test_streamed_bronze_is_read_back_without_discovery(spark, tmp_path, discovered):
+    data = write_tables(tmp_path / "data", feed_records=[record(0, message(match_id="007")), record(1, None)])
+    assert rows_of(live.stream_bronze_ingest(spark, data), "match_id", "inning") == [(None, None), ("007", "Reds")]
+    assert not discovered
