@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from scorebox import schemas
 from scorebox.functions.columns import present
 from scorebox.functions.cricket import BALLS_PER_OVER, DEATH_FROM, MIDDLE_FROM
+from scorebox.functions.joins import sift
 from scorebox.functions.rules import first_fault
 from scorebox.operators import events, gold, match_files, sketches
 from scorebox.plans.publish import quarantined_files
 from scorebox.schemas import BALL_KEY
-from scorebox.session import cached
+from scorebox.session import cached, sized_for
 from scorebox.sources import catalog
 from scorebox.sources.layout import BY_MATCH
 from scorebox.sources.scratch import materialize
@@ -68,7 +69,7 @@ def add_monthly_sketches(arrivals: DataFrame, sketches_path: str, batch: str) ->
 
 def current_deliveries(spark: SparkSession, path: str) -> Table:
     """The table with one current version of each ball."""
-    return Table(spark, path, schemas.TIMED_EVENT, BALL_KEY, BY_MATCH)
+    return Table(spark, path, schemas.TIMED_EVENT, BALL_KEY, BY_MATCH, sift)
 
 
 def upsert_deliveries(arrivals: DataFrame, deliveries_path: str, quarantine_path: str, batch: str) -> Table:
@@ -78,8 +79,11 @@ def upsert_deliveries(arrivals: DataFrame, deliveries_path: str, quarantine_path
     """
     spark, arrivals = arrivals.sparkSession, arrivals.select(*schemas.TIMED_EVENT.names)
     table, quarantine = current_deliveries(spark, deliveries_path), Table(spark, quarantine_path, schemas.TIMED_EVENT)
-    winners = events.current_versions(arrivals.unionByName(table.matching(arrivals, BALL_KEY)))
-    commit_all({table: winners, quarantine: arrivals.where(~present(*BALL_KEY))}, batch)
+    versions = arrivals.unionByName(table.matching(arrivals, BALL_KEY))
+    # The balls of an over have most of their text in common, so together they take far less room, shuffled or stored.
+    winners = events.current_versions(versions.repartition(*schemas.INNINGS_KEY, "over"))
+    with sized_for(arrivals):
+        commit_all({table: winners, quarantine: arrivals.where(~present(*BALL_KEY))}, batch)
     return table
 
 

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebox.functions import joins
 from scorebox.functions.joins import lookup
 from scorebox.operators import events, gold, outliers, ranking
 from scorebox.operators.ordered import BLOCK, OrderedGroups, number_rows
+from scorebox.plans import incremental
 from scorebox.queries import matches, medallion
 from scorebox.session import overrides
 from scorebox.sources import catalog, datasets, scratch
@@ -86,6 +88,25 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(spark, plan_of):
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+@pytest.mark.parametrize("words", [1, 2**20])
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_sifting_is_exact_however_full_its_filter_is(spark, monkeypatch, words, how):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = spark.range(900).selectExpr("string(nullif(id % 7, 0)) AS name", "int(nullif(id % 50, 0)) AS ball", "id")
+    wanted, keys = rows.where("id % 350 < 30").selectExpr("name", "bigint(ball) AS ball"), ["name", "ball"]
+    assert rows_of(joins.sift(rows, wanted, keys, how)) == rows_of(lookup(rows, wanted, keys, how))
+
+
+def test_deliveries_that_no_batch_changed_are_read_without_a_shuffle(spark, tmp_path):
+    paths = str(tmp_path / "current"), str(tmp_path / "quarantine")
+    incremental.upsert_deliveries(frame(spark, [event(ball=ball) for ball in range(100)]), *paths, "history")
+    table = incremental.upsert_deliveries(frame(spark, [event(4, seconds=9)]), *paths, "correction")
+    with overrides(spark, SPLIT_SMALL_PARTITIONS | {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        found = table.read().select("runs_total", F.spark_partition_id()).collect()
+    assert sorted(runs for runs, _ in found) == [1] * 99 + [4]
+    assert len({task for runs, task in found if runs == 1}) == 1
+
+
 def test_a_hot_match_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
     numbered = frame(spark, [event()]).withColumn("ball", F.explode(F.sequence(F.lit(1), F.lit(30_000)))).repartition(8)
     balls = numbered.withColumn("match_id", F.when(F.col("ball") <= 20, "small").otherwise("hot"))
