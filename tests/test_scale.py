@@ -5,6 +5,7 @@ from collections import defaultdict
 from itertools import accumulate
 from statistics import median
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from scorebox.plans import incremental
 from scorebox.queries import matches, medallion
 from scorebox.session import overrides
 from scorebox.sources import catalog, datasets, scratch
+from scorebox.sources.layout import Layout
 from scorebox.sources.scratch import small_table
 from scorebox.streaming.ingest import BronzeIngest
 from tests.builders import event, frame, message, record, rows_of, write_tables
@@ -116,6 +118,16 @@ def test_a_hot_match_is_written_by_several_tasks_and_a_small_one_by_one(spark, t
     assert hot > 1 and small == 1
 
 
+def test_a_sorted_write_takes_more_tasks_for_more_input_instead_of_larger_ones(spark, tmp_path):
+    source, target = str(tmp_path / "source"), tmp_path / "sorted"
+    rows = spark.range(500_000, numPartitions=4).selectExpr("sha2(string(id), 256) AS name")
+    rows.write.parquet(source, compression="none")
+    with overrides(spark, {"spark.sql.files.minPartitionNum": 1}):
+        Layout(("name",)).save(spark.read.parquet(source), str(target), "overwrite")
+    sizes = [pq.read_metadata(file).num_rows for file in target.glob("*.parquet")]
+    assert sum(sizes) == 500_000 and max(sizes) <= 250_000
+
+
 def test_a_stream_too_shares_out_only_its_hot_match(spark, tmp_path):
     records = [record(ball, message(match_id="small" if ball < 20 else "hot", ball=ball)) for ball in range(20_000)]
     topic, bronze = datasets.feed(write_tables(tmp_path / "data", feed_records=records)), tmp_path / "bronze"
