@@ -128,6 +128,15 @@ def test_a_sorted_write_takes_more_tasks_for_more_input_instead_of_larger_ones(s
     assert sum(sizes) == 500_000 and max(sizes) <= 250_000
 
 
+def test_a_large_compacted_file_can_be_read_by_several_tasks(spark, tmp_path):
+    balls = frame(spark, [event()]).drop("ball").crossJoin(spark.range(1_200_000, numPartitions=1).toDF("ball"))
+    table = catalog.bronze(spark, str(tmp_path / "bronze"), partitioned=False)
+    table.commit(events.to_bronze(balls).coalesce(1), "history").compact()
+    footers = [pq.read_metadata(file) for file in tmp_path.glob("bronze/_batches/compacted-*/*.parquet")]
+    sizes = [footer.row_group(at).num_rows for footer in footers for at in range(footer.num_row_groups)]
+    assert sum(sizes) == 1_200_000 and max(sizes) <= 600_000
+
+
 def test_a_stream_too_shares_out_only_its_hot_match(spark, tmp_path):
     records = [record(ball, message(match_id="small" if ball < 20 else "hot", ball=ball)) for ball in range(20_000)]
     topic, bronze = datasets.feed(write_tables(tmp_path / "data", feed_records=records)), tmp_path / "bronze"
