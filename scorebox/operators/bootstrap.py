@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scorebox.functions.cricket import STRIKE_RATE_BALLS, rate
 from scorebox.functions.joins import lookup
 from scorebox.operators.players import batting_by_match
+from scorebox.session import sized_for
 from scorebox.sources.scratch import materialize
 
 FEWEST_MATCHES = 5
@@ -48,26 +49,33 @@ def strike_rate_intervals(
     many of a resample's matches come from each chunk, and the chunk then draws those. That is exactly uniform
     sampling from the whole career. Draws are seeded by the batsman's name, so the same input gives the same result.
     """
-    matches = materialize(batting_by_match(events).select("batsman", "match_id", *_SUMS))
-    careers = matches.groupBy("batsman").agg(
-        F.count("*").alias("matches"), rate(F.sum("runs"), F.sum("balls"), STRIKE_RATE_BALLS).alias("strike_rate")
-    )
     chunk = F.pmod(F.xxhash64("match_id"), F.ceil(F.col("matches") / chunk_matches)).alias("chunk")
-    chunks = materialize(
-        lookup(matches, careers.where(F.col("matches") >= FEWEST_MATCHES), ["batsman"])
-        .groupBy(*_CAREER, chunk)
-        .agg(F.sort_array(F.collect_list(F.struct(*_SUMS))).alias("own"), F.count("*").alias("size"))
-    )
+    with sized_for(events):
+        matches = materialize(batting_by_match(events).select("batsman", "match_id", *_SUMS))
+        careers = matches.groupBy("batsman").agg(
+            F.count("*").alias("matches"), rate(F.sum("runs"), F.sum("balls"), STRIKE_RATE_BALLS).alias("strike_rate")
+        )
+        chunks = materialize(
+            lookup(matches, careers.where(F.col("matches") >= FEWEST_MATCHES), ["batsman"])
+            .groupBy(*_CAREER, chunk)
+            .agg(F.sort_array(F.collect_list(F.struct(*_SUMS))).alias("own"), F.count("*").alias("size"))
+        )
     siblings = chunks.groupBy("batsman").agg(F.sort_array(F.collect_list(F.struct("chunk", "size"))).alias("all"))
     seed, place = F.shiftrightunsigned(F.xxhash64("batsman"), 1), F.array_position("all.chunk", F.col("chunk"))
     totals = _chunk_totals(resamples)(seed, "all.size", place, "own.runs", "own.balls")
     tail = math.ceil(resamples * (1 - coverage) / 2)
-    return (
-        lookup(chunks, siblings, ["batsman"])
+    # A career of one chunk has its whole resamples in one row. Only longer ones are added up across rows.
+    is_whole = F.col("matches") <= chunk_matches
+    whole = chunks.where(is_whole).withColumn("all", F.array(F.struct("chunk", "size"))).withColumn("totals", totals)
+    rates = F.transform("totals", lambda total: rate(total["runs"], total["balls"], STRIKE_RATE_BALLS))
+    added_up = (
+        lookup(chunks.where(~is_whole), siblings, ["batsman"])
         .select(*_CAREER, F.posexplode_outer(totals).alias("resample", "total"))
         .groupBy(*_CAREER, "resample")
         .agg(rate(F.sum("total.runs"), F.sum("total.balls"), STRIKE_RATE_BALLS).alias("rate"))
         .groupBy(*_CAREER)
         .agg(F.sort_array(F.collect_list("rate")).alias("rates"))
-        .select(*_CAREER, F.element_at("rates", tail).alias("low"), F.element_at("rates", -tail).alias("high"))
     )
+    resampled = whole.select(*_CAREER, F.sort_array(rates).alias("rates")).union(added_up)
+    low, high = (F.element_at("rates", at) for at in (tail, -tail))
+    return resampled.select(*_CAREER, low.alias("low"), high.alias("high"))

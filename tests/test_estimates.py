@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scorebox.operators import bootstrap, neighbours, sketches
 from scorebox.operators.players import PROFILE
@@ -114,6 +115,16 @@ def test_a_long_career_in_tiny_chunks_is_resampled_as_a_whole(spark):
     assert (found.low, found.high) == pytest.approx(plain, abs=0.04 * np.ptp(plain))
 
 
+def test_only_careers_of_several_chunks_take_a_row_per_resample(spark, monkeypatch):
+    careers = {"Ash": 5, "Bo": 8, "Cy": 40}
+    events = [event(n % 5, batsman=name, match_id=str(n)) for name, matches in careers.items() for n in range(matches)]
+    exploded, explode = spark.sparkContext.accumulator(0), F.posexplode_outer
+    noted = F.udf(lambda _: exploded.add(1) or True, "boolean")
+    monkeypatch.setattr(F, "posexplode_outer", lambda totals: explode(F.when(noted("batsman"), totals)))
+    assert_sound_intervals(rows_of(bootstrap.strike_rate_intervals(frame(spark, events), chunk_matches=20)), events)
+    assert exploded.value == 2
+
+
 def assert_nearest(found: list[tuple], profiles: dict[str, np.ndarray]) -> None:
     expected = []
     for batsman, own in sorted(profiles.items()):
