@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebox.functions import documents
 from scorebox.functions.columns import blank_to_null, named, present, utc_day
-from scorebox.functions.joins import lookup
+from scorebox.functions.joins import lookup, stack
 from scorebox.operators.archive import delivery_rows
 from scorebox.schemas import INNINGS_KEY
 from scorebox.sources.scratch import materialize
@@ -29,7 +29,8 @@ def official_balls(docs: DataFrame) -> DataFrame:
     deliveries = delivery_rows(docs, documents.match_date().alias("match_date"))
     as_fed = deliveries.withColumns({"inning": F.col("team"), **documents.event_fields(F.col("delivery"))})
     balls = as_fed.select("doc_id", "match_date", "inning", "bowler", fingerprint().alias("print"))
-    return materialize(balls.distinct())
+    # Kept together, a document's balls compress well and are counted before the next shuffle.
+    return materialize(balls.repartition("doc_id").distinct())
 
 
 def fixture_links(events: DataFrame, official: DataFrame) -> DataFrame:
@@ -40,8 +41,8 @@ def fixture_links(events: DataFrame, official: DataFrame) -> DataFrame:
     The two sides must share half the balls of the smaller, which lets a feed that broke off link too.
     """
     fed = events.select(blank_to_null("match_id").alias("match_id"), "inning", fingerprint().alias("print"))
-    fed = materialize(fed.dropna().distinct())
-    shared = fed.join(official, ["inning", "print"]).groupBy(*INNINGS_KEY, "doc_id")
+    fed = materialize(fed.dropna().repartition(*INNINGS_KEY).distinct())
+    shared = fed.join(official.select("doc_id", "print"), "print").groupBy(*INNINGS_KEY, "doc_id")
     shared = shared.agg(F.count("*").alias("shared_balls")).where(F.col("shared_balls") >= FEWEST_SHARED_BALLS)
     fed_sizes = fed.groupBy(*INNINGS_KEY).agg(F.count("*").alias("fed_balls"))
     official_sizes = official.groupBy("doc_id", "inning").agg(F.count("print").alias("document_balls"))
@@ -64,20 +65,24 @@ def with_fixtures(events: DataFrame, docs: DataFrame) -> DataFrame:
     is_shared = (F.count_distinct("inning") > 2) | ~F.min("doc_id").eqNullSafe(F.max("doc_id"))
     numbers = innings.groupBy("match_id").agg(is_shared.alias("is_shared"), F.min("doc_id").alias("only_document"))
     numbers = materialize(numbers)
+    shared_numbers = materialize(numbers.where("is_shared").select("match_id"))
 
-    contested = links.join(numbers.where("is_shared"), "match_id", "left_semi").join(official, ["doc_id", "inning"])
+    contested = materialize(links.join(shared_numbers, "match_id", "left_semi")).join(official, ["doc_id", "inning"])
     days = F.sequence("match_date", F.date_add("match_date", MOST_DAYS_TO_FEED))
-    contested = materialize(contested.withColumn("day", F.explode(days)))
+    contested = materialize(contested).withColumn("day", F.explode(days))
     latest_first = F.min(F.struct(-F.unix_date("match_date"), "doc_id"))["doc_id"]
-    placed = events.withColumns({"day": utc_day("event_time"), "print": fingerprint()})
-    placed = lookup(placed, numbers, ["match_id"], "left")
+    # Only the events of shared ids are placed ball by ball.
+    placed = lookup(events, shared_numbers, ["match_id"], "left_semi")
+    placed = placed.withColumns({"day": utc_day("event_time"), "print": fingerprint()})
     for clue in ("print", "bowler"):
         keys = [*INNINGS_KEY, "day", clue]
         best = contested.where(present(clue)).groupBy(*keys).agg(latest_first.alias(f"by_{clue}"))
         placed = lookup(placed, materialize(best), keys, "left")
-    doc_id = F.when(F.col("is_shared"), F.coalesce("by_print", "by_bowler")).otherwise(F.col("only_document"))
-    fed_date = F.when(F.col("is_shared") & doc_id.isNull(), F.col("day"))
-    return placed.select(*events.columns, *named({"doc_id": doc_id, "fed_date": fed_date}))
+    doc_id = F.coalesce("by_print", "by_bowler")
+    fixture = {"doc_id": doc_id, "fed_date": F.when(doc_id.isNull(), F.col("day"))}
+    others = lookup(events, numbers, ["match_id"], "left").where("is_shared IS NOT TRUE")
+    others = others.select(*events.columns, F.col("only_document").alias("doc_id"))
+    return stack([placed.select(*events.columns, *named(fixture)), others])
 
 
 def name_variants(events: DataFrame) -> DataFrame:

@@ -94,3 +94,19 @@ def test_case_spacing_and_unicode_form_make_a_variant_but_an_accent_does_not(spa
     usual, strays = "Zo\u00eb Ash", [" Zo\u00eb  Ash", "ZO\u00cb ASH", "Zoe\u0308 Ash", "Zo\u00eb\u00a0Ash"]
     balls = [event(batsman=name) for name in (usual, *strays, "Zoe Ash", "", " ", None)] + [event(bowler=usual)]
     assert rows_of(linking.name_variants(frame(spark, balls))) == [(stray, 1, usual, 2) for stray in strays]
+
+
+def test_only_events_under_a_shared_number_are_placed_ball_by_ball(spark, monkeypatch):
+    fed = [ball for seed, match_id in enumerate(("1", "1", "7", None)) for ball in as_feed(scores(seed), match_id, 0)]
+    docs = frame(spark, [as_document(seed, scores(seed)) for seed in range(3)], schemas.MATCH_DOC)
+    looked_up, lookup = set(), linking.lookup
+
+    def watched(rows, table, keys, *how):
+        if "day" in keys:
+            looked_up.update(rows_of(rows, "match_id"))
+        return lookup(rows, table, keys, *how)
+
+    monkeypatch.setattr(linking, "lookup", watched)
+    found = Counter(rows_of(linking.with_fixtures(frame(spark, fed), docs), "match_id", "doc_id", "fed_date"))
+    assert found == {("1", 0, None): 36, ("1", 1, None): 36, ("7", 2, None): 36, (None, None, None): 36}
+    assert looked_up == {("1",)}
