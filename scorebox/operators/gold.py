@@ -15,6 +15,19 @@ from scorebox.schemas import GOLD_TOTALS, GOLD_TOTALS_KEY
 
 PLAYER_TABLES = ("player_stats", "bowler_stats")
 
+# All that `totals` needs of silver.
+SILVER_COLUMNS = (
+    "match_id",
+    "batting_team",
+    "match_phase",
+    "striker",
+    "bowler",
+    "total_runs",
+    "batter_runs",
+    "is_legal_delivery",
+    "is_wicket",
+)
+
 
 def _contributions() -> dict[str, dict[str, ColumnOrName]]:
     """What one silver row adds to each table. A row without a striker adds no ball to anyone's batting."""

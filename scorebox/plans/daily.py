@@ -122,11 +122,12 @@ def measure_outputs(spark: SparkSession, outputs: str | Outputs) -> DataFrame:
     parts, scored = [], []
     tables = (Outputs(outputs) if isinstance(outputs, str) else outputs).tables(spark)
     for name, table in tables.items():
-        columns = [F.lit(name).alias("output"), F.lit(True).alias("stored")]
-        for runs in set(_RUN_COLUMNS) & set(table.schema.names):
-            columns += [F.col("match_id"), F.col(runs).alias("runs")]
+        if runs := set(_RUN_COLUMNS) & set(table.schema.names):
+            rows = table.scan("match_id", *runs).toDF("match_id", "runs")
             scored.append(name)
-        parts.append(table.read().select(*columns))
+        else:
+            rows = table.read().select()
+        parts.append(rows.withColumns({"output": F.lit(name), "stored": F.lit(True)}))
     names = small_table(spark, [(name,) for name in tables], "output string")
     is_scored = F.col("output").isin(scored)
     return (

@@ -6,6 +6,7 @@ from scorebox.functions.cricket import BALLS_PER_OVER, DEATH_FROM, MIDDLE_FROM
 from scorebox.functions.statistics import Z_THRESHOLD
 from scorebox.operators import alerts, events, gold, ranking
 from scorebox.operators.ordered import number_rows
+from scorebox.session import sized_for
 from scorebox.sources import catalog
 from scorebox.sources.tables import Table, overwrite_all
 
@@ -23,8 +24,10 @@ def refresh_silver(
 ) -> Table:
     """Replace the silver table with the cleaned form of all bronze events."""
     bronze = catalog.bronze(spark, bronze_path)
-    cleaned = events.to_silver(bronze.read(), middle_from, death_from)
-    return catalog.silver(spark, silver_path, partitioned).overwrite(cleaned, source=bronze)
+    cleaned = events.to_silver(bronze.scan(), middle_from, death_from)
+    # A partition that outgrew a task would be split, and would leave several files in each of its folders.
+    with sized_for(cleaned):
+        return catalog.silver(spark, silver_path, partitioned).overwrite(cleaned, source=bronze)
 
 
 def refresh_gold(
@@ -32,7 +35,7 @@ def refresh_gold(
 ) -> dict[str, Table]:
     """Replace the batting, bowling and phase tables from the stored silver table."""
     source = catalog.silver(spark, silver) if isinstance(silver, str) else silver
-    return write_gold(source.read(), gold_root, balls_per_over, source)
+    return write_gold(source.scan(*gold.SILVER_COLUMNS), gold_root, balls_per_over, source)
 
 
 def write_gold(

@@ -35,7 +35,7 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per bronze event, repeats and empty rows included. Missing runs become 0.
     """
     bronze_path = datasets.table_path(data_dir, "ball_events")
-    return medallion.refresh_silver(spark, bronze_path, scratch_path(spark, "silver")).read()
+    return medallion.refresh_silver(spark, bronze_path, scratch_path(spark, "silver")).scan()
 
 
 SILVER_EVENTS_SQL = f"SELECT * FROM {sql.silver_of('ball_events')}"

@@ -11,7 +11,7 @@ from scorebox.sources import folders
 from scorebox.sources.layout import Layout
 from scorebox.sources.scratch import small_table
 from scorebox.sources.tables import Table
-from tests.builders import event, message, record, rows_of, write_tables
+from tests.builders import START, event, message, record, rows_of, write_tables
 from tests.faults import Crash, crash_in
 from tests.oddities import ODD_TEXTS
 
@@ -42,6 +42,19 @@ def discovered(spark, monkeypatch):
     return found
 
 
+@pytest.fixture
+def listed(spark, monkeypatch):
+    """The files in partition folders that Spark's reader has been given to list and open one by one."""
+    found, load = [], type(spark.read).load
+
+    def watched(reader, paths, *arguments, **options):
+        found.extend(file for path in paths for file in Path(path).glob("*=*/*=*/*.parquet"))
+        return load(reader, paths, *arguments, **options)
+
+    monkeypatch.setattr(type(spark.read), "load", watched)
+    return found
+
+
 def test_folders_are_named_as_by_spark_and_read_without_discovery(spark, table, rows, tmp_path, discovered):
     names = (*ODD_TEXTS, None, "a+b c", "%2B%41", "x=y/z", "{a}[b]^#?:\\", "tab\t\x7f", "é ")
     given = [(name, side, number) for number, name in enumerate(names) for side in (name, "Reds")]
@@ -106,3 +119,34 @@ def test_streamed_bronze_is_read_back_without_discovery(spark, tmp_path, discove
     data = write_tables(tmp_path / "data", feed_records=[record(0, message(match_id="007")), record(1, None)])
     assert rows_of(live.stream_bronze_ingest(spark, data), "match_id", "inning") == [(None, None), ("007", "Reds")]
     assert not discovered
+
+
+def test_the_daily_run_lists_and_reads_silver_in_its_tasks(spark, tmp_path, listed):
+    data = write_tables(tmp_path / "data", ball_events=[event(4, match_id="007"), event(2, match_id="7")])
+    assert {("silver", 2, 2, 6), ("phase_summary", 2, 2, 6)} < set(rows_of(medallion.daily_batch_run(spark, data)))
+    assert rows_of(medallion.bronze_to_silver(spark, data), "match_id", "total_runs") == [("007", 4), ("7", 2)]
+    assert not listed
+
+
+def test_a_scan_gives_the_rows_of_a_read_whoever_wrote_them(spark, table, monkeypatch, listed):
+    monkeypatch.setattr(folders, "_FOLDERS_PER_TASK", 3)
+    schema = f"{COLUMNS}, seen timestamp"
+    names = (*ODD_TEXTS, None, "a+b c", "%2B%41", "x=y/z", "tab\t\x7f", "nul\x00", folders.NULL_FOLDER, "a._COPYING_")
+    given = small_table(spark, [(name, side, 1, START) for name in names for side in (name, "Reds")], schema)
+    many = given.where("name = 'x=y/z'").withColumn("value", F.explode(F.sequence(F.lit(1), F.lit(12_000))))
+    table = Table(spark, table.path, schema, layout=table.layout).overwrite(given.union(many)).commit(given, "again")
+    plain = small_table(spark, [("007", "Reds", START)], "name string, side string, seen timestamp")
+    plain.write.parquet(table.path, "append", ["name", "side"])
+    scanned = rows_of(table.scan()), rows_of(table.scan("side")), rows_of(table.scan(batch="again"))
+    assert not listed
+    assert scanned == (rows_of(table.read()), rows_of(table.read(), "side"), rows_of(table.read_batch("again")))
+    assert table.scan("value").count() == len(scanned[0]) == 4 * len(names) + 24_001
+
+
+def test_a_scan_skips_replaced_rows_and_files(spark, table, rows, tmp_path):
+    table.create(rows(("a", "Reds", 1), ("b", None, 1))).upsert(rows(("a", "Reds", 2)))
+    assert rows_of(table.scan("name", "value")) == [("a", 2), ("b", 1)]
+    appended = Table(spark, str(tmp_path / "appended"), COLUMNS, layout=table.layout)
+    assert rows_of(appended.overwrite(rows()).scan()) == []
+    appended.commit(rows(("a", "Reds", 1)), "first").compact().commit(rows(("a", "Reds", 2)), "second")
+    assert rows_of(appended.scan("value")) == [(1,), (2,)]
