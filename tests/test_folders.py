@@ -150,3 +150,10 @@ def test_a_scan_skips_replaced_rows_and_files(spark, table, rows, tmp_path):
     assert rows_of(appended.overwrite(rows()).scan()) == []
     appended.commit(rows(("a", "Reds", 1)), "first").compact().commit(rows(("a", "Reds", 2)), "second")
     assert rows_of(appended.scan("value")) == [(1,), (2,)]
+
+
+def test_refreshed_silver_is_listed_and_read_in_tasks(spark, tmp_path, listed):
+    data = write_tables(tmp_path / "data", ball_events=[event(4)], ball_arrivals=[event(2), event(1, match_id="007")])
+    found = rows_of(upkeep.silver_incremental_refresh(spark, data), "match_id", "deliveries", "added", "total_runs")
+    assert found == [("007", 1, 1, 1), ("7", 2, 1, 6)]
+    assert not listed
