@@ -81,7 +81,7 @@ def stream_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for instalment in (offset <= halfway, offset > halfway):
         topic.append(records.where(instalment))
         tables = consumer.run_consumer(spark, topic, f"{root}/output", f"{root}/checkpoints", interval=None)
-    results = {name: table.read_or_empty() for name, table in tables.items()}
+    results = {name: table.scan() if name == "bronze" else table.read_or_empty() for name, table in tables.items()}
     stored = results["bronze"].groupBy(*schemas.INNINGS_KEY)
     results["bronze"] = stored.agg(F.sum("runs_total").alias("runs"), F.count("*").alias("balls"))
     return live_rows(results)

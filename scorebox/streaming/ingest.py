@@ -26,6 +26,9 @@ class BronzeIngest(StreamJob):
     def transform(self, events: DataFrame) -> DataFrame:
         return to_bronze(events)
 
+    def result(self) -> DataFrame:
+        return self.output.scan() if self.output.exists() else super().result()
+
     def _writer(self, rows: DataFrame, preview: bool) -> DataStreamWriter:
         return self.output.stream_writer(rows)
 

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebox.queries import live, medallion, upkeep
-from scorebox.sources import folders
+from scorebox.sources import datasets, folders
 from scorebox.sources.layout import Layout
 from scorebox.sources.scratch import small_table
 from scorebox.sources.tables import Table
+from scorebox.streaming.ingest import BronzeIngest
 from tests.builders import START, event, message, record, rows_of, write_tables
 from tests.faults import Crash, crash_in
 from tests.oddities import ODD_TEXTS
@@ -157,3 +158,12 @@ def test_refreshed_silver_is_listed_and_read_in_tasks(spark, tmp_path, listed):
     found = rows_of(upkeep.silver_incremental_refresh(spark, data), "match_id", "deliveries", "added", "total_runs")
     assert found == [("007", 1, 1, 1), ("7", 2, 1, 6)]
     assert not listed
+
+
+def test_streamed_bronze_is_written_and_read_in_tasks(spark, tmp_path, listed):
+    data = write_tables(tmp_path / "data", feed_records=[record(0, message(match_id="007")), record(1, None)])
+    stored = BronzeIngest(spark, str(tmp_path / "bronze")).catch_up(datasets.feed(data), str(tmp_path / "checkpoint"))
+    assert rows_of(stored, "match_id", "inning") == [(None, None), ("007", "Reds")]
+    assert not listed
+    writers = [pq.read_metadata(file).created_by for file in tmp_path.glob("bronze/match_id=*/inning=*/*.parquet")]
+    assert len(writers) == 2 and all("arrow" in writer for writer in writers)

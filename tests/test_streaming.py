@@ -1,5 +1,6 @@
 """Streaming jobs end with the same result however the topic is cut up and wherever they are stopped."""
 
+import os
 import time
 from pathlib import Path
 
@@ -107,6 +108,41 @@ def test_bronze_takes_a_replayed_batch_once_and_can_be_compacted_between_batches
     assert rows_of(by_file, "runs") == [([1, 2],), ([3, 3],), ([4],)]
 
 
+def test_a_bronze_batch_that_stops_halfway_is_hidden_and_then_lands_once(spark, feed):
+    job = ingest.BronzeIngest(spark, feed.output)
+    feed.run(job, message(1))
+
+    def one_has_moved(*_) -> bool:
+        return len(list(Path(feed.output).glob("match_id=*/*/*.parquet"))) > 1
+
+    with crash_in(os, "rename", one_has_moved), pytest.raises(OutputFailed):
+        feed.run(job, message(2), message(3, match_id="8"), message(4, match_id="9"))
+    assert rows_of(job.result(), "runs_total") == rows_of(job.output.read(), "runs_total") == [(1,)]
+    with crash_in(BatchLog, "mark_batch"), pytest.raises(OutputFailed):
+        feed.run(job)
+    assert rows_of(history.compact_bronze(spark, feed.output).read(), "runs_total") == [(1,)]
+    assert rows_of(feed.run(job), "runs_total") == [(1,), (2,), (3,), (4,)]
+    assert spark.read.parquet(feed.output).count() == 4
+
+
+@pytest.mark.parametrize("partitioned", [True, False])
+def test_bronze_keeps_its_rows_when_the_stream_resumes_with_the_other_layout(spark, feed, partitioned):
+    feed.run(ingest.BronzeIngest(spark, feed.output, partitioned), message(1))
+    job = ingest.BronzeIngest(spark, feed.output, not partitioned)
+    feed.run(job, message(2))
+    assert Path(feed.output, "_spark_metadata").exists() != partitioned
+    assert rows_of(spark.read.parquet(feed.output, recursiveFileLookup=True), "runs_total") == [(1,), (2,)]
+
+
+def test_bronze_that_the_file_sink_began_is_read_without_its_uncommitted_files(spark, feed):
+    Path(feed.output, "_spark_metadata").mkdir(parents=True)
+    job = ingest.BronzeIngest(spark, feed.output)
+    feed.run(job, message(1))
+    (file,) = Path(feed.output).glob("match_id=*/*/*.parquet")
+    file.with_name("part-of-a-failed-task.parquet").write_bytes(file.read_bytes())
+    assert rows_of(feed.run(job, message(2)), "runs_total") == [(1,), (2,)]
+
+
 def test_every_record_is_either_clean_or_a_dead_letter(spark, feed):
     job = ingest.Quarantine(spark, feed.output)
     dead = feed.run(job, message(), message(over=None, batsman=""), message(runs_total=2), message(), message(44))
