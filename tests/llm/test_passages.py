@@ -9,11 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from scorebox.llm import passage_matching, passages, queries, steps
+from scorebox.llm import lots, passage_matching, passages, queries, steps
 from scorebox.llm.compact_windows import Intervals, compact_windows
 from scorebox.llm.passage_matching import PassageSearch
 from scorebox.llm.ragged import bounds_of
 from scorebox.llm.text import mix
+from scorebox.sources.scratch import small_table
 from tests.builders import read_table, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, lower_words, prose, rows_with_ids, with_clashes, words_of
 
@@ -101,6 +102,36 @@ def test_the_interval_join_finds_positions_covered_often_enough(listed, times):
     assert found == sorted(place for place in depth if depth[place] >= times)
 
 
+def test_the_windows_of_a_document_travel_in_one_row():
+    texts = [" ".join(prose(seed, 2_000)) for seed in range(3)]
+    windows = PassageSearch().windows(pa.record_batch({"doc_id": [7, 5, 6, 8], "text": [*texts, "too short"]}))
+    assert pa.record_batch(windows)["doc_id"].to_pylist() == [7, 5, 6]
+
+
+@pytest.mark.parametrize("n_lots", [1, 7, 300])
+def test_totals_are_those_of_the_corpus_however_it_is_dealt_into_lots(spark, n_lots):
+    rng, places = random.Random(0), {}
+    keys = {doc_id: [-(2**63), *(rng.randrange(-200, 200) for _ in range(9)), -(2**63)] for doc_id in range(-20, 20)}
+    given_kind = np.dtype([("key", "i8"), ("position", "i4")])
+    kind = np.dtype([(name, "i8") for name in ("key", "holders", "source_id", "source_position", "last_id")])
+    tally = lots.Tally(
+        given_kind,
+        kind,
+        lambda ids, records: dict(holders=1, source_id=ids, source_position=records["position"], last_id=ids),
+        lambda totals: totals["holders"] > 1,
+        lambda ids, _, totals: (ids, totals),
+    )
+    rows = []
+    for doc_id, own in keys.items():
+        rows.append((doc_id, lots.records_of(given_kind, key=own, position=range(len(own))).tobytes()))
+        for position, key in enumerate(own):
+            places.setdefault(key, []).append((doc_id, position))
+    totals = {key: (key, len(held), *min(held), max(held)[0]) for key, held in places.items() if len(held) > 1}
+    found = lots.with_totals(small_table(spark, rows, lots.PACKED), tally, n_lots).collect()
+    expected = [(doc_id, [totals[key] for key in own if key in totals]) for doc_id, own in keys.items()]
+    assert sorted((doc_id, np.frombuffer(records, kind).tolist()) for doc_id, records in found) == expected
+
+
 def test_exact_and_near_repeats_go_and_everything_else_stays(spark):
     shared = prose(0, 120)
     borrowed = {
