@@ -118,7 +118,7 @@ def test_a_bronze_batch_that_stops_halfway_is_hidden_and_then_lands_once(spark,
     with crash_in(os, "rename", one_has_moved), pytest.raises(OutputFailed):
         feed.run(job, message(2), message(3, match_id="8"), message(4, match_id="9"))
     assert rows_of(job.result(), "runs_total") == rows_of(job.output.read(), "runs_total") == [(1,)]
-    with crash_in(BatchLog, "mark_batch"), pytest.raises(OutputFailed):
+    with crash_in(BatchLog, "mark_number"), pytest.raises(OutputFailed):
         feed.run(job)
     assert rows_of(history.compact_bronze(spark, feed.output).read(), "runs_total") == [(1,)]
     assert rows_of(feed.run(job), "runs_total") == [(1,), (2,), (3,), (4,)]
