@@ -6,10 +6,15 @@ value, and what Spark groups and shuffles are blocks of them:
 1. The documents are dealt into lots of bounded size, and each lot sums up its own keys.
 2. Those sums are dealt into buckets by key and added up. However common a key is, it comes only once from each lot.
 3. Each lot gets back the totals of its keys.
+
+If every lot sent a block to every bucket, their number would grow with the square of the corpus. So a lot sends at most
+`MAX_FAN_OUT`. With more lots than that, each bucket serves only some of them, and deals its own sums on as a lot does,
+until all sums of a key have met. The totals come back by the same hops.
 """
 
 import math
 from collections.abc import Callable
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +30,12 @@ from scorebox.llm.text import utf8_bytes
 PACKED = "doc_id long, records binary"
 # The keys of so much text take some tens of megabytes while they are sorted.
 LOT_BYTES = 8 << 20
+# A block with the keys of so much text is well worth its row.
+BLOCK_BYTES = 32 << 10
+MAX_FAN_OUT = LOT_BYTES // BLOCK_BYTES
 
-_SMALLEST_LOT_BYTES = 32 << 10
+_ASKED = "lot long, bucket long, records binary"
+_ANSWERS = "lot long, records binary"
 _LOTS_PER_PARTITION = 3
 
 
@@ -97,23 +106,41 @@ def _summed(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return totals, total_of
 
 
+def _dealt(entries: np.ndarray, lot: int, fan_out: int, hop: int) -> pa.Table:
+    """A lot's sums in blocks. Their bucket is the lot's number in base `fan_out`, with digit `hop` from their key."""
+    (sums, _), unit = _summed(entries), fan_out**hop
+    digit = (sums["key"].astype(np.uint32) // unit % fan_out).astype(np.min_scalar_type(fan_out))
+    order = np.argsort(digit, kind="stable")
+    blocks = packed_by("digit", digit[order], sums.take(order))
+    bucket = lot + (blocks["digit"] - lot // unit % fan_out) * unit
+    return pa.table({"lot": np.full(len(bucket), lot), "bucket": bucket, "records": blocks["records"]})
+
+
+def _answered(records: np.ndarray, answers: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the records whose key has a total among the `answers`, and that total for each."""
+    totals, _ = unpack(answers["records"], kind)
+    keys, known = (pa.array(np.ascontiguousarray(it["key"])) for it in (records, totals))
+    total_of = pc.index_in(keys, known).fill_null(-1).to_numpy()
+    wanted = np.flatnonzero(total_of >= 0)
+    return wanted, totals.take(total_of[wanted])
+
+
 def count_lots(documents: DataFrame) -> int:
-    """Enough lots to bound the text of each and, unless there is little of it, to fill all partitions evenly."""
+    """Enough lots to bound the text of each and, as far as their blocks stay large, to fill all partitions evenly."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     even = _LOTS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(math.ceil(size / LOT_BYTES), min(even, size // _SMALLEST_LOT_BYTES + 1))
+    return max(math.ceil(size / LOT_BYTES), min(even, math.isqrt(size // BLOCK_BYTES)), 1)
 
 
 def with_totals(rows: DataFrame, tally: Tally, n_lots: int) -> DataFrame:
     """`PACKED` from `PACKED`: what `tally` makes of each document's records and the totals of their keys."""
+    n_hops = next(n for n in count(1) if MAX_FAN_OUT**n >= n_lots)
+    fan_out = next(n for n in count(1) if n**n_hops >= n_lots)
 
     def ask(lot: pa.Table) -> pa.Table:
         ids, records = _unpacked_by("doc_id", lot, tally.given)
-        sums, _ = _summed(records_of(tally.totals, key=records["key"], **tally.figures(ids, records)))
-        bucket = (sums["key"].astype(np.uint32) % n_lots).astype(np.min_scalar_type(n_lots))
-        order = np.argsort(bucket, kind="stable")
-        blocks = packed_by("bucket", bucket[order], sums.take(order))
-        return pa.table({"lot": pa.repeat(lot["lot"][0], len(blocks["bucket"])), **blocks})
+        entries = records_of(tally.totals, key=records["key"], **tally.figures(ids, records))
+        return _dealt(entries, lot["lot"][0].as_py(), fan_out, 0)
 
     def answer(bucket: pa.Table) -> pa.Table:
         lot, entries = _unpacked_by("lot", bucket, tally.totals)
@@ -121,17 +148,30 @@ def with_totals(rows: DataFrame, tally: Tally, n_lots: int) -> DataFrame:
         wanted = np.flatnonzero(tally.is_wanted(totals)[total_of])
         return pa.table(packed_by("lot", lot[wanted], totals.take(total_of[wanted])))
 
+    def pass_back(bucket: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(answers):
+            return bucket.select(["lot", "records"])[:0]
+        lot, entries = _unpacked_by("lot", bucket, tally.totals)
+        wanted, totals = _answered(entries, answers, tally.totals)
+        return pa.table(packed_by("lot", lot[wanted], totals))
+
+    def answers_to(asked: DataFrame, hop: int) -> DataFrame:
+        def pass_on(bucket: pa.Table) -> pa.Table:
+            return _dealt(unpack(bucket["records"], tally.totals)[0], bucket["bucket"][0].as_py(), fan_out, hop)
+
+        if hop == n_hops:
+            return asked.groupBy("bucket").applyInArrow(answer, _ANSWERS)
+        buckets = asked.repartition("bucket").groupBy("bucket")
+        answers = answers_to(buckets.applyInArrow(pass_on, _ASKED), hop + 1)
+        return buckets.cogroup(answers.groupBy("lot")).applyInArrow(pass_back, _ANSWERS)
+
     def finish(lot: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(answers):
             return lot.select(["doc_id", "records"])[:0]
-        (ids, records), (totals, _) = _unpacked_by("doc_id", lot, tally.given), unpack(answers["records"], tally.totals)
-        keys, known = (pa.array(np.ascontiguousarray(it["key"])) for it in (records, totals))
-        total_of = pc.index_in(keys, known).fill_null(-1).to_numpy()
-        wanted = np.flatnonzero(total_of >= 0)
-        finished = tally.finish(ids[wanted], records.take(wanted), totals.take(total_of[wanted]))
-        return pa.table(packed_by("doc_id", *finished))
+        ids, records = _unpacked_by("doc_id", lot, tally.given)
+        wanted, totals = _answered(records, answers, tally.totals)
+        return pa.table(packed_by("doc_id", *tally.finish(ids[wanted], records.take(wanted), totals)))
 
     lots = rows.withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(n_lots))).repartition("lot").groupBy("lot")
-    asked = lots.applyInArrow(ask, "lot long, bucket long, records binary")
-    answered = asked.groupBy("bucket").applyInArrow(answer, "lot long, records binary")
+    answered = answers_to(lots.applyInArrow(ask, _ASKED), 1)
     return lots.cogroup(answered.groupBy("lot")).applyInArrow(finish, PACKED)

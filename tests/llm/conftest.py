@@ -1,9 +1,24 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import GroupedData
 
 
 @pytest.fixture(scope="session")
 def sample(data_root) -> Path:
     """A data folder with a thousand documents."""
     return data_root / "sf0.01"
+
+
+@pytest.fixture
+def block_counts(monkeypatch) -> list[int]:
+    """Gathers the number of rows that each grouped Arrow function makes."""
+    counts, apply = [], GroupedData.applyInArrow
+
+    def counting(groups, function, schema):
+        blocks = apply(groups, function, schema)
+        counts.append(blocks.count())
+        return blocks
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counting)
+    return counts

@@ -76,6 +76,19 @@ def tile_of(texts: list[list[int]], positions: list[int], search: PassageSearch)
     return pa.record_batch({"probes": [places], "holders": [places]})
 
 
+def assert_shared_keys_are_counted(spark, keys: list[list[int]], n_lots: int) -> None:
+    given_kind, kind = np.dtype([("key", "i8")]), np.dtype([("key", "i8"), ("holders", "i8")])
+    tally = lots.Tally(
+        given_kind, kind, lambda *_: {"holders": 1}, lambda it: it["holders"] > 1, lambda ids, _, it: (ids, it)
+    )
+    rows = [(doc_id, lots.records_of(given_kind, key=own).tobytes()) for doc_id, own in enumerate(keys)]
+    holders = Counter(key for own in keys for key in own)
+    shared = ([(key, holders[key]) for key in own if holders[key] > 1] for own in keys)
+    expected = [(doc_id, totals) for doc_id, totals in enumerate(shared) if totals]
+    found = lots.with_totals(small_table(spark, rows, lots.PACKED), tally, n_lots).collect()
+    assert sorted((doc_id, np.frombuffer(records, kind).tolist()) for doc_id, records in found) == expected
+
+
 def removed(row) -> set[int]:
     return {at for passage in row.passages for at in range(passage.first_word, passage.end_word)}
 
@@ -132,6 +145,21 @@ def test_totals_are_those_of_the_corpus_however_it_is_dealt_into_lots(spark, n_l
     assert sorted((doc_id, np.frombuffer(records, kind).tolist()) for doc_id, records in found) == expected
 
 
+def test_blocks_do_not_grow_with_the_square_of_the_lots(spark, block_counts):
+    rng, n_lots = random.Random(0), 400
+    assert_shared_keys_are_counted(spark, [rng.sample(range(-50_000, 50_000), 200) for _ in range(800)], n_lots)
+    assert max(block_counts) <= 20 * n_lots
+
+
+@pytest.mark.parametrize("n_lots", [3, 4, 9, 10, 29])
+def test_totals_come_back_whole_over_any_number_of_hops(spark, monkeypatch, n_lots):
+    monkeypatch.setattr(lots, "MAX_FAN_OUT", 3)
+    rng = random.Random(0)
+    pool = [rng.randrange(-(2**63), 2**63) for _ in range(150)]
+    keys = [[pool[0], *rng.choices(pool, k=3)] for _ in range(30)] + [[lonely] for lonely in range(60)]
+    assert_shared_keys_are_counted(spark, keys, n_lots)
+
+
 def test_exact_and_near_repeats_go_and_everything_else_stays(spark):
     shared = prose(0, 120)
     borrowed = {
