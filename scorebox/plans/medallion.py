current_tables_export: give each sorting task a bounded share

Symptom: Compacting bronze and writing sorted silver spill to disk as the history grows.
Evidence: One task sorted a whole compacted file or scan split; on 0.06 GB both sorts already held 252 MB in a task, and loading bronze 151 MB.
Fix: Unpartitioned bronze loads and silver refreshes scan at most 6 MB a task, and a sorting compaction takes a task per 6 MB as far as that still halves its files, so compacted files are smaller.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2744 -> 2974 s, shuffle 5.38 -> 5.52 GB, spill 1.41 -> 0.00 GB, read 7.75 -> 7.82 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 906 -> 302 MB; at 6 GB of input CPU 14646 -> 12733 s, shuffle 43.92 -> 44.85 GB, spill 8.70 -> 0.00 GB, read 49.31 -> 49.73 GB, longest task 54 -> 6 s, peak JVM execution memory of a task 906 -> 403 MB; with hot keys, at 1 GB of input CPU 3062 -> 2215 s, shuffle 6.11 -> 6.25 GB, spill 1.50 -> 0.00 GB, read 8.22 -> 8.30 GB, longest task 24 -> 4 s, peak JVM execution memory of a task 906 -> 201 MB.

@@ -6,7 +6,7 @@ from scorebox.functions.cricket import BALLS_PER_OVER, DEATH_FROM, MIDDLE_FROM
 from scorebox.functions.statistics import Z_THRESHOLD
 from scorebox.operators import alerts, events, gold, ranking
 from scorebox.operators.ordered import number_rows
-from scorebox.session import sized_for
+from scorebox.session import sized_for, small_splits
 from scorebox.sources import catalog
 from scorebox.sources.tables import Table, overwrite_all
 
@@ -26,7 +26,7 @@ def refresh_silver(
     bronze = catalog.bronze(spark, bronze_path)
     cleaned = events.to_silver(bronze.scan(), middle_from, death_from)
     # A partition that outgrew a task would be split, and would leave several files in each of its folders.
-    with sized_for(cleaned):
+    with sized_for(cleaned), small_splits(spark, when=not partitioned):
         return catalog.silver(spark, silver_path, partitioned).overwrite(cleaned, source=bronze)
 
 

@@ -21,6 +21,9 @@ BOUNDED_TASKS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "24m",
 }
 
+# Sorted files compress harder, to a thirtieth of what their rows take in a sort. So many stored bytes make 200 MB.
+SORT_INPUT_BYTES = 6 * 2**20
+
 # On a local disk Hadoop puts a checksum file beside each data file. Parquet pages carry their own.
 NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
@@ -101,6 +104,14 @@ def sized_for(scan: DataFrame) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def small_splits(spark: SparkSession, when: bool = True) -> Iterator[None]:
+    """Inside the block, a task scans no more than it can sort in memory. A lower limit of the session still holds."""
+    too_large = when and spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() > SORT_INPUT_BYTES
+    with overrides(spark, {"spark.sql.files.maxPartitionBytes": SORT_INPUT_BYTES} if too_large else {}):
+        yield
+
+
 def session_like(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     """A new session on the same cluster, with this one's SQL settings and then these. No other job notices them."""
     session = spark.newSession()

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from scorebox.functions.joins import lookup, stack
 from scorebox.schemas import conform
-from scorebox.session import SCAN_SETTINGS, defaults, overrides, sized_for, together
+from scorebox.session import SCAN_SETTINGS, SORT_INPUT_BYTES, defaults, overrides, sized_for, together
 from scorebox.sources.batches import NUMBER, BatchLog, Compaction
 from scorebox.sources.filesystem import Location
 from scorebox.sources.folders import append_on_disk, are_filed_by, is_streamed_until, scan_on_disk, value_in_path
@@ -182,6 +182,7 @@ class Table:
         """Rewrite the table into few files and switch readers to them once their row count is verified.
 
         Writers may carry on meanwhile. The replaced files are left for the store's retention policy.
+        A task holds all rows of a file that it sorts, so a sorted table may get smaller files than the target.
         """
         earlier = self.log.last_compaction()
         plain_files = self.log.replaced_files(earlier) | self._plain_file_ids()
@@ -191,8 +192,9 @@ class Table:
         rows, tally = self._assemble(self._parts(covered, plain_files), {}), Observation()
         listing = Table(self.spark, self.path, self.schema, layout=FileListing())
         old_files, old_bytes = _files_and_bytes(listing._parts(covered, plain_files))
-        # A table smaller than one file is still shared among the cores, as far as that halves its files.
-        shared = min(self.spark.sparkContext.defaultParallelism, old_files // 2)
+        # The table is shared among the cores, and among sorts that fit in memory, as far as that halves its files.
+        sorts = math.ceil(old_bytes / SORT_INPUT_BYTES) if self.key or self.layout.columns else 0
+        shared = min(max(self.spark.sparkContext.defaultParallelism, sorts), old_files // 2)
         files = max(1, shared, math.ceil(old_bytes / target_file_bytes))
         folder = self.log.compacted_folder(covered)
         # A group that outgrows its share of the table is split over several tasks and files.

@@ -14,7 +14,8 @@ from scorebox.functions import joins
 from scorebox.functions.joins import lookup
 from scorebox.operators import events, gold, outliers, ranking
 from scorebox.operators.ordered import BLOCK, OrderedGroups, number_rows
-from scorebox.plans import incremental
+from scorebox.plans import history, incremental
+from scorebox.plans.medallion import refresh_silver
 from scorebox.queries import matches, medallion
 from scorebox.session import overrides
 from scorebox.sources import catalog, datasets, scratch
@@ -128,6 +129,36 @@ def test_a_sorted_write_takes_more_tasks_for_more_input_instead_of_larger_ones(s
     assert sum(sizes) == 500_000 and max(sizes) <= 250_000
 
 
+def test_no_task_sorts_much_of_a_long_history_on_its_way_to_silver(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    source, bronze, silver = (str(tmp_path / name) for name in ("source", "bronze", "silver"))
+    balls = spark.range(300_000, numPartitions=12).crossJoin(F.broadcast(frame(spark, [event()])))
+    bulky = {"match_id": F.expr("string(id % 997)"), "batsman": F.expr("sha2(string(id), 512)")}
+    balls.withColumns(bulky).write.parquet(source, compression="none")
+    with overrides(spark, {"spark.sql.files.maxPartitionBytes": "128m"}):
+        history.compact_bronze(spark, history.load_bronze(spark.read.parquet(source), bronze, commits=1).path)
+        refresh_silver(spark, bronze, silver, partitioned=False)
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
+    loaded, compacted, cleaned = (
+        [pq.read_metadata(file).num_rows for file in tmp_path.glob(f"{folder}/part-*.parquet")]
+        for folder in ("bronze/_batches/batch_number=1", "bronze/_batches/compacted-*", "silver")
+    )
+    for sizes in (loaded, compacted, cleaned):
+        assert sum(sizes) == 300_000 and max(sizes) <= 120_000
+    assert len(compacted) < len(loaded)
+
+
+def test_odd_and_repeated_events_survive_being_sorted_by_many_tasks(spark, tmp_path, monkeypatch):
+    for module in ("session", "sources.tables"):
+        monkeypatch.setattr(f"scorebox.{module}.SORT_INPUT_BYTES", 5_000)
+    source, bronze, silver = (str(tmp_path / name) for name in ("source", "bronze", "silver"))
+    odd = [event(None, match_id=number, inning=side) for number in (None, "", "7", "007") for side in (None, "", "A")]
+    frame(spark, odd * 2).repartition(8).write.parquet(source)
+    history.compact_bronze(spark, history.load_bronze(spark.read.parquet(source), bronze).path)
+    cleaned = refresh_silver(spark, bronze, silver, partitioned=False)
+    assert rows_of(cleaned.read()) == rows_of(events.to_silver(frame(spark, odd * 2).replace("", None, "inning")))
+
+
 def test_a_large_compacted_file_can_be_read_by_several_tasks(spark, tmp_path):
     balls = frame(spark, [event()]).drop("ball").crossJoin(spark.range(1_200_000, numPartitions=1).toDF("ball"))
     table = catalog.bronze(spark, str(tmp_path / "bronze"), partitioned=False)
