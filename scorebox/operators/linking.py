@@ -1,6 +1,6 @@
 """What the feed's labels stand for: the fixture behind a match id, and the name behind a spelling."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebox.functions import documents
@@ -33,21 +33,28 @@ def official_balls(docs: DataFrame) -> DataFrame:
     return materialize(balls.repartition("doc_id").distinct())
 
 
-def fixture_links(events: DataFrame, official: DataFrame) -> DataFrame:
+def fixture_links(events: DataFrame, official: DataFrame, keep_unlinked: bool = False) -> DataFrame:
     """`match_id, inning, doc_id, shared_balls, fed_balls, document_balls` for each fed innings and its documents.
 
     Links go by the distinct fingerprints of single balls, never by number or date. So a number that several fixtures
     share links to all their documents, even on one day, and a match sent again under another number is recognized.
     The two sides must share half the balls of the smaller, which lets a feed that broke off link too.
+    With `keep_unlinked`, what makes no link stays too, under a null `doc_id`, so that every fed innings has a row.
     """
     fed = events.select(blank_to_null("match_id").alias("match_id"), "inning", fingerprint().alias("print"))
-    fed = materialize(fed.dropna().repartition(*INNINGS_KEY).distinct())
-    shared = fed.join(official.select("doc_id", "print"), "print").groupBy(*INNINGS_KEY, "doc_id")
-    shared = shared.agg(F.count("*").alias("shared_balls")).where(F.col("shared_balls") >= FEWEST_SHARED_BALLS)
-    fed_sizes = fed.groupBy(*INNINGS_KEY).agg(F.count("*").alias("fed_balls"))
+    fed = fed.where(present(*INNINGS_KEY)).repartition(*INNINGS_KEY).distinct()
+    holder = F.row_number().over(Window.partitionBy("print").orderBy("doc_id"))
+    holders = official.where(present("print")).select("doc_id", "print", holder.alias("holder"))
+    # The join also measures each fed innings: a ball counts with the first document that holds it, or with none.
+    counts_here = present("print") & (F.col("holder").isNull() | (F.col("holder") == 1))
+    pairs = fed.join(holders, "print", "left").groupBy(*INNINGS_KEY, "doc_id")
+    pairs = pairs.agg(F.count("holder").alias("shared_balls"), F.count_if(counts_here).alias("fed_balls"))
+    # However many balls an innings has, this window holds only one row for each document that shares any.
+    pairs = pairs.withColumn("fed_balls", F.sum("fed_balls").over(Window.partitionBy(*INNINGS_KEY)))
     official_sizes = official.groupBy("doc_id", "inning").agg(F.count("print").alias("document_balls"))
-    sized = lookup(lookup(shared, fed_sizes, INNINGS_KEY), official_sizes, ["doc_id", "inning"])
-    return sized.where(2 * F.col("shared_balls") >= F.least("fed_balls", "document_balls"))
+    sized, shared = lookup(pairs, official_sizes, ["doc_id", "inning"], "left"), F.col("shared_balls")
+    is_link = (shared >= FEWEST_SHARED_BALLS) & (2 * shared >= F.least("fed_balls", "document_balls"))
+    return sized.withColumn("doc_id", F.when(is_link, F.col("doc_id"))) if keep_unlinked else sized.where(is_link)
 
 
 def with_fixtures(events: DataFrame, docs: DataFrame) -> DataFrame:
@@ -59,9 +66,9 @@ def with_fixtures(events: DataFrame, docs: DataFrame) -> DataFrame:
     one, the event's day is its `fed_date`, which is null everywhere else.
     """
     official = official_balls(docs)
-    links = materialize(fixture_links(events, official).select(*INNINGS_KEY, "doc_id"))
+    innings = materialize(fixture_links(events, official, keep_unlinked=True).select(*INNINGS_KEY, "doc_id"))
+    links = innings.where(present("doc_id"))
     events = events.withColumn("match_id", blank_to_null("match_id"))
-    innings = events.select(*INNINGS_KEY).dropna().distinct().join(links, list(INNINGS_KEY), "left")
     is_shared = (F.count_distinct("inning") > 2) | ~F.min("doc_id").eqNullSafe(F.max("doc_id"))
     numbers = innings.groupBy("match_id").agg(is_shared.alias("is_shared"), F.min("doc_id").alias("only_document"))
     numbers = materialize(numbers)
@@ -77,7 +84,7 @@ def with_fixtures(events: DataFrame, docs: DataFrame) -> DataFrame:
     for clue in ("print", "bowler"):
         keys = [*INNINGS_KEY, "day", clue]
         best = contested.where(present(clue)).groupBy(*keys).agg(latest_first.alias(f"by_{clue}"))
-        placed = lookup(placed, materialize(best), keys, "left")
+        placed = lookup(placed, best, keys, "left")
     doc_id = F.coalesce("by_print", "by_bowler")
     fixture = {"doc_id": doc_id, "fed_date": F.when(doc_id.isNull(), F.col("day"))}
     others = lookup(events, numbers, ["match_id"], "left").where("is_shared IS NOT TRUE")

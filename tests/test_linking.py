@@ -70,6 +70,26 @@ def test_every_event_gets_one_fixture(spark):
     ]
 
 
+def test_an_innings_is_measured_by_its_distinct_known_balls_whoever_holds_them(spark):
+    docs = frame(spark, [as_document(doc_id, scores(1)) for doc_id in (1, 1, 2, None)], schemas.MATCH_DOC)
+    feed = [*as_feed(scores(1), "1", day=0), event(44, match_id="1"), event(None, match_id="1"), event(match_id="")]
+    links = linking.fixture_links(frame(spark, feed * 2), linking.official_balls(docs))
+    assert rows_of(links) == [("1", "Reds", doc_id, 36, 37, 36) for doc_id in (None, 1, 2)]
+
+
+def test_one_pass_over_the_feed_finds_links_and_innings_without_a_known_ball(spark, monkeypatch):
+    unknown = [event(None, match_id="1", inning=side) for side in ("Blues", "")]
+    unknown += [event(None, match_id="7", inning=side) for side in ("Reds", "Blues", None)]
+    steps, materialize = [], linking.materialize
+    feed = materialize(frame(spark, [*as_feed(scores(1), "1", day=0), *unknown]))
+    monkeypatch.setattr(linking, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    placed = linking.with_fixtures(feed, frame(spark, [as_document(1, scores(1))], schemas.MATCH_DOC))
+    found = Counter(rows_of(placed, "match_id", "doc_id", "fed_date"))
+    assert found == {("1", 1, None): 36, ("1", None, date(2024, 5, 1)): 2, ("7", None, None): 3}
+    from_feed = [step.columns for step in steps if set(step.inputFiles()) & set(feed.inputFiles())]
+    assert from_feed == [["match_id", "inning", "doc_id"]]
+
+
 def test_links_agree_with_the_match_numbers_they_never_looked_at(spark, data_root):
     folder = str(data_root / "sf0.01")
     docs = {doc["doc_id"]: doc for doc in read_table(folder, "match_docs")}
