@@ -100,6 +100,16 @@ def test_sifting_is_exact_however_full_its_filter_is(spark, monkeypatch, words,
     assert rows_of(joins.sift(rows, wanted, keys, how)) == rows_of(lookup(rows, wanted, keys, how))
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_sifting_reads_its_keys_once_null_empty_and_repeated_ones_too(spark, plan_of, how):
+    rows = small_table(spark, [(name,) for name in (None, "", "7", "7", "007")], "name string")
+    wanted = scratch.materialize(small_table(spark, [(None,), ("7",), ("7",)], "name string"))
+    sifted = joins.sift(rows, wanted, ["name"], how)
+    found = sorted((name for (name,) in sifted.collect()), key=str)
+    assert found == {"left_semi": ["7", "7", None], "left_anti": ["", "007"]}[how]
+    assert plan_of(sifted).partition("== Initial Plan ==")[0].count("Scan parquet") == 1
+
+
 def test_deliveries_that_no_batch_changed_are_read_without_a_shuffle(spark, tmp_path):
     paths = str(tmp_path / "current"), str(tmp_path / "quarantine")
     incremental.upsert_deliveries(frame(spark, [event(ball=ball) for ball in range(100)]), *paths, "history")
